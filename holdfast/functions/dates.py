@@ -6,11 +6,10 @@ from holdfast.functions.sql import literal
 
 SECONDS_PER_DAY = 86_400
 
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_FULL_TIMESTAMP = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?{_ZONE}\z"
 # Groups: day, hour and minute, seconds with their fraction, zone.
-_ISO_8601 = (
-    r"\A(\d{4}-\d\d-\d\d)"
-    r"(?:[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-)
+_ISO_8601 = rf"\A(\d{{4}}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?{_ZONE}?)?\z"
 
 
 def date_number(day: date) -> int:
@@ -63,7 +62,8 @@ def parse_timestamp(text: str) -> str:
         f"coalesce(nullif(regexp_extract({text}, {literal(_ISO_8601)}, {group}), ''), {default})"
         for group, default in enumerate(["NULL", "'00:00'", "':00'", "'Z'"], start=1)
     )
-    return "try_cast(concat({}, 'T', {}, replace({}, ',', '.'), {}) AS timestamp)".format(*parts)
+    completed = "concat({}, 'T', {}, replace({}, ',', '.'), {})".format(*parts)
+    return f"try_cast(IF({text} RLIKE {literal(_FULL_TIMESTAMP)}, {text}, {completed}) AS timestamp)"
 
 
 def utc_date(timestamp: str) -> str:

@@ -48,6 +48,8 @@ def finite_number(token: str) -> str:
 
 def whole_number(token: str) -> str:
     """JSON text as a bigint if it is a whole number within 64 bits (5.0 and 5e0 too), else null."""
-    exact = f"try_cast({token} AS decimal(38, 18))"
-    is_whole = f"{exact} % 1 = 0 AND try_cast({token} AS double) % 1 = 0"
-    return f"coalesce(try_cast({token} AS bigint), IF({is_whole}, try_cast({exact} AS bigint), NULL))"
+    exact = "try_cast(token AS decimal(38, 18))"
+    is_whole = f"{exact} % 1 = 0 AND try_cast(token AS double) % 1 = 0"
+    # Inside a lambda this rare case is interpreted, and so adds nothing to the generated code.
+    unusual = f"transform(array({token}), token -> IF({is_whole}, try_cast({exact} AS bigint), NULL))[0]"
+    return f"coalesce(try_cast({token} AS bigint), {unusual})"

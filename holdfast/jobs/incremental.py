@@ -16,6 +16,8 @@ from holdfast.operators.rollups import BILLING_DATE, BILLING_MEASURES, LOG_DATE,
 from holdfast.schemas import BILLING_FEATURES, DEFAULT_SNAPSHOT, KEY, SOURCE_TABLES, USAGE_FEATURES
 from holdfast.sources.keyed_table import KeyedTable
 
+_BILLING_STATE = (*BILLING_MEASURES, Measure("new_rows", "1"))
+
 
 def _subscriber_table(rows: DataFrame, folder: str) -> KeyedTable:
     return KeyedTable(rows.sparkSession, folder, [KEY])
@@ -72,7 +74,7 @@ def _store_billing_state(totals: DataFrame, folder: str, snapshot: date) -> None
 
 def store_billing(billing: DataFrame, folder: str, snapshot: date) -> None:
     """Start the table of billing features that is advanced from snapshot to snapshot."""
-    totals = rollups.total(rollups.as_of(billing, BILLING_DATE, snapshot), [*BILLING_MEASURES, Measure("new_rows", "1")])
+    totals = rollups.total(rollups.as_of(billing, BILLING_DATE, snapshot), _BILLING_STATE)
     _store_billing_state(derive(totals, outcome="'inserted'"), folder, snapshot)
 
 
@@ -86,7 +88,7 @@ def advance_billing(billing: DataFrame, folder: str, snapshot: date) -> DataFram
     if snapshot < reached:
         raise ValueError(f"The billing features are already at {reached}, and cannot go back to {snapshot}")
     if snapshot > reached:
-        measures = [*BILLING_MEASURES, Measure("new_rows", "1"), Measure("was_stored", "false", "max")]
+        measures = [*_BILLING_STATE, Measure("was_stored", "false", "max")]
         between = rollups.as_of(billing, BILLING_DATE, snapshot).where(f"{BILLING_DATE} > {date_number(reached)}")
         earlier = derive(table.read(), new_rows="0L", was_stored="true")
         merged = rollups.absorb(earlier, between, measures)

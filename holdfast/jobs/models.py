@@ -48,7 +48,7 @@ def train(
     The final fit does not depend on the folds' scores, so it runs alongside them; it is published,
     with the run's settings and scores, only once they have all succeeded. Returns its version.
     """
-    data = TrainingSet.of(read_stored(spark, features), settings, inputs)
+    data = TrainingSet.of(read_stored(spark, features), settings, inputs, folded=cross_validate)
     if cross_validate:
         model, folds = concurrently(spark, [data.fit, lambda: _fold_scores(data)])
     else:

@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 Alert = Callable[[str], None]
 
 
-def _write_all(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def _write_all(
+    spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
         return write_report(reports[name](), files.join(folder, f"{name}.csv"))
 

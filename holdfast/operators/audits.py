@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.dates import SECONDS_PER_DAY, date_number, is_valid_date, valid_number_to_date
 from holdfast.functions.numbers import to_number
-from holdfast.functions.sql import literal, quote, struct
+from holdfast.functions.sql import literal, struct
 from holdfast.operators.features import Histories
-from holdfast.operators.frames import concat, derive, expand, name_of, project, summarize, with_every_column
+from holdfast.operators.frames import concat, derive, expand, project, summarize
 from holdfast.operators.preprocessing import is_plausible_age
+from holdfast.operators.profiling import control_totals
 from holdfast.operators.rollups import BILLING_DATE, LOG_DATE
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL
 
@@ -101,31 +102,9 @@ def impossible_listening_accounts(logs: DataFrame) -> DataFrame:
 
 
 def identifier_audit(frame: DataFrame, model_inputs: Sequence[str], key: str = KEY) -> DataFrame:
-    """Flag the key and every input whose values all differ: a model would memorize subscribers.
-
-    Distinct values are counted exactly, as groups of a shuffle rather than as a set per column.
-    """
-    columns = list(dict.fromkeys([key, *model_inputs]))
-    types = dict(frame.dtypes)
-
-    def record(column_no: int, column: str) -> str:
-        own = types[column] if types[column] in ("bigint", "double") else "string"
-        slots = {
-            f"as_{slot}": f"CAST({quote(column) if slot == own else 'NULL'} AS {slot})"
-            for slot in ("bigint", "double", "string")
-        }
-        return struct(column_no=str(column_no), **slots)
-
-    stacked = expand(frame, (record(*numbered) for numbered in enumerate(columns)))
-    values = summarize(stacked, stacked.columns, occurrences="count(*)")
-    counts = summarize(
-        with_every_column(values, columns),
-        ["column_no"],
-        row_count="coalesce(sum(occurrences), 0)",
-        distinct_count="count(as_bigint) + count(as_double) + count(as_string)",
-    )
+    """Flag the key and every input whose values all differ: a model would memorize subscribers."""
     return project(
-        derive(counts, column_name=name_of(columns)),
+        control_totals(project(frame, *dict.fromkeys([key, *model_inputs]))),
         "column_name",
         "row_count",
         "distinct_count",

@@ -5,18 +5,18 @@ is all the state a stream has to keep. Numbers fall into the baseline's deciles;
 a bin of its own. Scores are Jensen-Shannon distances between bin shares.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.bins import cut
-from holdfast.functions.numbers import to_number
-from holdfast.functions.sql import array, literal, quote, struct
+from holdfast.functions.sql import array, literal
 from holdfast.operators.distances import JENSEN_SHANNON
 from holdfast.operators.drift import dataset_verdict, with_distance_verdict
-from holdfast.operators.frames import derive, expand, project, summarize
+from holdfast.operators.frames import derive, name_of, project, stack_values, summarize
 from holdfast.operators.quantiles import distributions, nearest_rank_quantile
 
 # The inner edges of each numeric column, and None for each text column.
@@ -37,13 +37,16 @@ def decile_edges(baseline: DataFrame, numbers: Sequence[str], texts: Sequence[st
 
 def binned(frame: DataFrame, edges: Edges, *kept: str) -> DataFrame:
     """One row per input row and ``column_name``, with its ``bin`` as text; null for a null value."""
-
-    def bin_of(name: str) -> str:
-        if edges[name] is None:
-            return f"string({quote(name)})"
-        return cut(to_number(quote(name)), edges[name], [str(no) for no in range(len(edges[name]) + 1)])
-
-    return expand(frame, (struct(column_name=literal(name), bin=bin_of(name)) for name in edges), *kept)
+    numbers = [name for name in edges if edges[name] is not None]
+    texts = [name for name in edges if edges[name] is None]
+    same_place = zip_longest(*(edges[name] for name in numbers), fillvalue=math.inf)
+    edges_below = " + ".join(["0", *(f"int(value > get({literal(limits)}, column_no))" for limits in same_place)])
+    return project(
+        stack_values(frame, numbers, texts, *kept),
+        *kept,
+        column_name=name_of([*numbers, *texts]),
+        bin=f"IF(value IS NULL, category, string({edges_below}))",
+    )
 
 
 def baseline_bins(baseline: DataFrame, edges: Edges) -> DataFrame:

@@ -15,7 +15,7 @@ from holdfast.functions.churn import CHURN_THRESHOLD, decide
 from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import array, literal, quote
 from holdfast.operators.categories import category_counts
-from holdfast.operators.frames import literal_rows, project
+from holdfast.operators.frames import end_stage, literal_rows, project
 from holdfast.operators.ordering import top_per_group
 from holdfast.schemas import KEY
 
@@ -38,9 +38,9 @@ class InputEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParam
 
     vocabularies = Param(Params._dummy(), "vocabularies", "the known values of each text input")
 
-    def __init__(self, inputs: Sequence[str] = (), vocabularies: dict[str, list[str]] | None = None):
+    def __init__(self, inputCols: Sequence[str] = (), vocabularies: dict[str, list[str]] | None = None):
         super().__init__()
-        self._set(inputCols=list(inputs), vocabularies=vocabularies or {})
+        self._set(inputCols=list(inputCols), vocabularies=vocabularies or {})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         inputs, vocabularies = self.getInputCols(), self.getOrDefault(self.vocabularies)
@@ -60,7 +60,7 @@ class InputEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParam
             attributes.setdefault("nominal" if name in vocabularies else "numeric", []).append(attribute)
         vector = array_to_vector(F.expr(array(values)))
         metadata = {"ml_attr": {"num_attrs": len(inputs), "attrs": attributes}}
-        return dataset.select("*", vector.alias(INPUT_VECTOR, metadata=metadata))
+        return end_stage(dataset).select("*", vector.alias(INPUT_VECTOR, metadata=metadata))
 
 
 class InputEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -72,9 +72,9 @@ class InputEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
 
     maxCodes = Param(Params._dummy(), "maxCodes", "the most codes per text input", TypeConverters.toInt)
 
-    def __init__(self, inputs: Sequence[str] = (), max_codes: int = 64):
+    def __init__(self, inputCols: Sequence[str] = (), maxCodes: int = 64):
         super().__init__()
-        self._set(inputCols=list(inputs), maxCodes=max_codes)
+        self._set(inputCols=list(inputCols), maxCodes=maxCodes)
 
     def _fit(self, dataset: DataFrame) -> InputEncoderModel:
         inputs, types = self.getInputCols(), dict(dataset.dtypes)

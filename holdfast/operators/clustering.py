@@ -41,9 +41,8 @@ class ClusterModel:
         return cls(space, kmeans.fit_kmeans(space.with_z_scores(features), space.axes, clusters, seed=seed))
 
     def transform(self, features: DataFrame) -> DataFrame:
-        """Add ``kmeans_cluster``, ``squared_distance``, ``pca_1`` and ``pca_2``."""
-        assigned = self.clusters.assign(self.space.with_z_scores(features), self.space.axes)
-        return self.space.with_components(assigned)
+        """Add ``pca_1``, ``pca_2``, ``kmeans_cluster`` and ``squared_distance``."""
+        return self.clusters.assign(self.space.with_components(features), self.space.axes).drop(*self.space.axes)
 
     def to_document(self) -> dict[str, Any]:
         return asdict(self)

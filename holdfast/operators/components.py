@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     """Give each ``node`` of the edges ``(a, b)`` its ``component``. A lone node is a self-loop.
 
     Components are numbered from 0 in the order of their smallest nodes. A graph that is not small
-    is contracted by Spark: every node merges into its neighbour of least hash, which shrinks even
+    is shrunk by Spark: every node merges into its neighbour of least hash, which shortens even
     a long chain by a constant factor per step (Bögeholz, Brand and Todor, ICDE 2020).
     """
     found = project(edges, "a", "b").limit(small_graph_edges + 1).collect()
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
         columns = [pa.array(list(values), pa.int64()) for values in (numbers, numbers.values())]
         return edges.sparkSession.createDataFrame(pa.table(columns, ["node", "component"]))
 
-    groups = _contract(checkpoint(project(edges, "a", "b")), step=0)
+    groups = _merge_nodes(checkpoint(project(edges, "a", "b")), step=0)
     ranked = global_rank(summarize(groups, ["leader"], smallest="min(node)"), ["smallest"])
     numbers = project(ranked, "leader", component="rank - 1")
     return project(join_lookup(groups, numbers, ["leader"], numbers.count()), "node", "component")
@@ -53,7 +53,7 @@ def _search(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
     return numbers
 
 
-def _contract(edges: DataFrame, step: int) -> DataFrame:
+def _merge_nodes(edges: DataFrame, step: int) -> DataFrame:
     """Map each ``node`` of stored edges to a ``leader`` that its whole component shares."""
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     leaders = checkpoint(summarize(around, ["node"], leader=f"min_by(neighbour, xxhash64({step}, neighbour))"))
@@ -63,6 +63,6 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
     edges = edges.where("a != b")
     if edges.isEmpty():
         return leaders
-    above = project(_contract(edges, step + 1), top="leader", leader="node")
+    above = project(_merge_nodes(edges, step + 1), top="leader", leader="node")
     merged = join_salted(leaders, above, ["leader"], "left")
     return checkpoint(project(merged, "node", leader="coalesce(top, leader)"))

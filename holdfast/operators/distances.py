@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import quote, struct
 from holdfast.operators.frames import (
     concat,
@@ -16,6 +15,7 @@ from holdfast.operators.frames import (
     expand,
     name_of,
     project,
+    stack_values,
     summarize,
     with_every_column,
 )
@@ -86,12 +86,7 @@ _BASELINE_MOMENTS = {
 
 
 def _stack(frame: DataFrame, numbers: Sequence[str], texts: Sequence[str], *kept: str) -> DataFrame:
-    values = [
-        *((to_number(quote(name)), "string(NULL)") for name in numbers),
-        *(("double(NULL)", f"string({quote(name)})") for name in texts),
-    ]
-    records = (struct(column_no=str(no), value=v, category=c) for no, (v, c) in enumerate(values))
-    return expand(frame, records, *kept).where("value IS NOT NULL OR category IS NOT NULL")
+    return stack_values(frame, numbers, texts, *kept).where("value IS NOT NULL OR category IS NOT NULL")
 
 
 def _named(statistics: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:

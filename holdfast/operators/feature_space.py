@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import literal, quote
-from holdfast.operators.frames import derive
+from holdfast.operators.frames import derive, end_stage
 from holdfast.operators.moments import pairwise_moments
 
 # The behavioural features that clustering looks at.
@@ -85,7 +85,7 @@ class FeatureSpace:
             f"({to_number(quote(name), 0)} - {literal(mean)}) * {literal(1 / deviation)}" if deviation else "0D"
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         )
-        return derive(frame, **dict(zip(self.axes, scores)))
+        return derive(end_stage(frame), **dict(zip(self.axes, scores)))
 
     def standardize(self, frame: DataFrame) -> DataFrame:
         """Replace the features by their z-scores."""
@@ -93,9 +93,9 @@ class FeatureSpace:
         return scaled.drop(*self.axes)
 
     def with_components(self, frame: DataFrame) -> DataFrame:
-        """Add ``pca_1`` and ``pca_2``. Each points so that its largest loading is positive."""
+        """Add the z-scores, ``pca_1`` and ``pca_2``. A component's largest loading is positive."""
         coordinates = (
             " + ".join(f"{literal(weight)} * {quote(axis)}" for weight, axis in zip(loading, self.axes))
             for loading in self.loadings
         )
-        return derive(self.with_z_scores(frame), **dict(zip(COMPONENTS, coordinates))).drop(*self.axes)
+        return derive(end_stage(self.with_z_scores(frame)), **dict(zip(COMPONENTS, coordinates)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import date_number, parse_date
 from holdfast.functions.sql import literal, quote, quote_all, struct
 from holdfast.operators import rollups
-from holdfast.operators.frames import derive, expand, project
+from holdfast.operators.frames import derive, end_stage, expand, project
 from holdfast.operators.rollups import Measure
 from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, LABEL
 
@@ -94,6 +94,7 @@ def _with_members(cohort: DataFrame, histories: Histories) -> DataFrame:
 
 def _finish(joined: DataFrame, histories: Histories, snapshot: str, kept: Sequence[str]) -> DataFrame:
     """Derive dates, ratios and flags from the joined totals, and fill what is missing."""
+    joined = end_stage(joined)
     if histories.members is not None:
         registered = parse_date("registration_init_time")
         joined = derive(

@@ -11,6 +11,8 @@ from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import array, ddl, literal, quote, struct
 from holdfast.schemas import Schema
 
+_NO_PARTITION_LIMIT = 2**31 - 1
+
 
 def _named(expressions: dict[str, str]) -> list[str]:
     return [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
@@ -35,6 +37,15 @@ def derive_once(frame: DataFrame, /, *kept: str, **expressions: str) -> DataFram
     return expand(frame, [struct(**expressions)], *kept)
 
 
+def end_stage(frame: DataFrame) -> DataFrame:
+    """End the generated code here, without moving or changing a row.
+
+    Spark fuses neighbouring operators into one Java method, and the JVM never compiles a method
+    of over 8,000 bytes. Wide projections in a row exceed that, and then run several times slower.
+    """
+    return frame.coalesce(_NO_PARTITION_LIMIT)
+
+
 def expand(frame: DataFrame, records: Iterable[str], *kept: str) -> DataFrame:
     """Turn each row into one row per struct expression."""
     return frame.selectExpr(*map(quote, kept), f"inline({array(records)})")
@@ -68,7 +79,17 @@ def stack_numbers(frame: DataFrame, columns: Sequence[str], *kept: str) -> DataF
     A number is cheaper to hash, shuffle and sort than a name; :func:`name_of` restores the name.
     """
     values = array(to_number(quote(column)) for column in columns)
-    return frame.selectExpr(*map(quote, kept), f"posexplode({values}) AS (column_no, value)")
+    return end_stage(frame).selectExpr(*map(quote, kept), f"posexplode({values}) AS (column_no, value)")
+
+
+def stack_values(frame: DataFrame, numbers: Sequence[str], texts: Sequence[str], *kept: str) -> DataFrame:
+    """As :func:`stack_numbers`, followed by text columns, whose values go to ``category``."""
+    values = array([*(to_number(quote(name)) for name in numbers), *["double(NULL)"] * len(texts)])
+    categories = f"CAST({array(f'string({quote(name)})' for name in texts)} AS array<string>)"
+    stacked = end_stage(frame).selectExpr(
+        *map(quote, kept), f"{categories} AS category", f"posexplode({values}) AS (column_no, value)"
+    )
+    return derive(stacked, category=f"get(category, column_no - {len(numbers)})")
 
 
 def name_of(columns: Sequence[str]) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions import json_values
 from holdfast.functions.sql import quote
-from holdfast.operators.frames import derive, derive_once
+from holdfast.operators.frames import derive, derive_once, end_stage
 from holdfast.schemas import Schema
 
 OBJECT = "_object"
@@ -26,7 +26,7 @@ def with_fields(frame: DataFrame, parent: str, fields: Schema, quoted_numbers: b
         else:
             convert = json_values.finite_number if data_type == "double" else json_values.whole_number
             tokens[name], values[name] = f"to_json({variant})", convert(quote(name))
-    frame = derive(frame, **tokens)
+    frame = end_stage(derive(frame, **tokens))
     if quoted_numbers:
-        frame = derive(frame, **{name: json_values.unquote_number(quote(name)) for name in values})
+        frame = end_stage(derive(frame, **{name: json_values.unquote_number(quote(name)) for name in values}))
     return derive(frame, **values)

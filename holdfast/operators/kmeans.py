@@ -7,7 +7,7 @@ passes are needed. Centres and costs always come from passes over all points.
 """
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array, literal, quote
-from holdfast.operators.frames import derive, project, summarize
+from holdfast.operators.frames import derive, derive_once, end_stage, project, summarize
 from holdfast.operators.sampling import draw
 from holdfast.schemas import DEFAULT_SEED, KEY
 
@@ -48,11 +48,11 @@ class KMeansModel:
 
     def assign(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``kmeans_cluster``, ties to the lower number, and ``squared_distance`` to its mean."""
-        distances = array(_squared_distance(columns, map(literal, c)) for c in self.centres)
-        nearest = "int(array_position(_distances, array_min(_distances)) - 1)"
-        assigned = derive(derive(frame, _distances=distances), **{CLUSTER: nearest})
-        own_mean = (f"{literal(values)}[{CLUSTER}]" for values in zip(*self.means))
-        return derive(assigned, squared_distance=_squared_distance(columns, own_mean)).drop("_distances")
+        closeness = array(_closeness(columns, centre) for centre in self.centres)
+        nearest = "int(array_position(_closeness, array_max(_closeness)) - 1)"
+        assigned = derive(derive(end_stage(frame), _closeness=closeness), **{CLUSTER: nearest}).drop("_closeness")
+        own_mean = (f"get({literal(values)}, {CLUSTER})" for values in zip(*self.means))
+        return derive(end_stage(assigned), squared_distance=_squared_distance(columns, own_mean))
 
 
 def fit_kmeans(
@@ -65,7 +65,7 @@ def fit_kmeans(
 ) -> KMeansModel:
     """Cluster the rows of a stored frame by non-null double columns."""
     width = len(columns)
-    vectors = project(frame, point=array(map(quote, columns)))
+    vectors = project(end_stage(frame), point=array(map(quote, columns)))
     blocks = vectors.mapInArrow(_pack, "block binary").persist()
     try:
         over_all = partial(_distributed_totals, blocks)
@@ -85,9 +85,14 @@ def fit_kmeans(
         blocks.unpersist()
 
 
-def _squared_distance(columns: Sequence[str], coordinates) -> str:
-    gaps = (f"({quote(column)} - {coordinate})" for column, coordinate in zip(columns, coordinates))
-    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+def _squared_distance(columns: Sequence[str], coordinates: Iterable[str]) -> str:
+    return f"({' + '.join(f'pow({quote(name)} - {value}, 2)' for name, value in zip(columns, coordinates))})"
+
+
+def _closeness(columns: Sequence[str], centre: Sequence[float]) -> str:
+    """Greatest for the nearest centre: it differs from half the squared distance only by the point."""
+    products = " + ".join(f"{quote(name)} * {literal(value)}" for name, value in zip(columns, centre))
+    return f"{products} - {literal(np.dot(centre, centre) / 2)}"
 
 
 def _pack(batches):
@@ -156,11 +161,9 @@ def _coreset(
     count, spread = overall[0, 0, -2], _cost(overall)[0]
     distance = _squared_distance(columns, map(literal, overall[0, 0, :-2] / count))
     share = f"({literal(1 / count)} + {distance} / {literal(spread or 1.0)}) / 2"
-    candidates = project(
-        frame, luck=luck, chance=f"least({CORESET_SIZE} * {share}, 1)", point=array(map(quote, columns))
-    )
-    drawn = candidates.where("luck < chance").orderBy("luck", "point").limit(2 * CORESET_SIZE).collect()
-    return np.array([row.point for row in drawn]), 1 / np.array([row.chance for row in drawn])
+    candidates = derive_once(end_stage(frame), *columns, _luck=luck, _chance=f"least({CORESET_SIZE} * {share}, 1)")
+    rows = np.array(candidates.where("_luck < _chance").orderBy("_luck").limit(2 * CORESET_SIZE).collect())
+    return rows[:, :-2], 1 / rows[:, -1]
 
 
 def _seed_centres(

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import is_valid_date, month_end, valid_number_to_date
+from holdfast.functions.dates import date_number, is_valid_date, month_end, valid_number_to_date
 from holdfast.functions.sql import first_match, literal
 from holdfast.operators.frames import derive, project, summarize
 from holdfast.operators.rollups import BILLING_DATE, as_of
@@ -65,32 +65,36 @@ def expiring_cohort(
     return decided.where(f"expiry_date >= {literal(start)} AND expiry_date <= {literal(end)}")
 
 
-def membership_states(billing: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Every state that a membership was in, and how it turned out.
-
-    A state holds from its ``day`` until ``next_day``. Its ``renewal_date`` is the next purchase.
-    Cancellations before that purchase can move ``expiry_date`` back, to ``effective_expiry``.
-    """
-    days = summarize(
+def _billing_days(billing: DataFrame) -> DataFrame:
+    """What each subscriber did on each day, and the ``expiry_date`` that the day ended with."""
+    return summarize(
         _dated_events(billing),
         [KEY, "day"],
         expiry_date="coalesce(max(IF(cancels, expiry, NULL)), max(expiry))",
+        cancellations="count_if(cancels)",
         cancelled_to="min(IF(cancels, expiry, NULL))",
         bought="bool_or(NOT cancels)",
+        plan_days="max(IF(cancels, NULL, payment_plan_days))",
     )
+
+
+def _membership_states(billing: DataFrame, grace_days: int) -> DataFrame:
+    """Every state that a membership was in, from ``day`` until ``next_day``, with its label."""
     days = derive(
-        days,
+        _billing_days(billing),
         next_day=f"lag(day) OVER ({_BACKWARDS})",
         renewal_date=f"min(IF(bought, day, NULL)) OVER ({_BACKWARDS} {_LATER_DAYS})",
     )
     until_renewal = f"PARTITION BY {KEY}, renewal_date ORDER BY day DESC {_LATER_DAYS}"
-    days = derive(days, effective_expiry=f"least(expiry_date, min(cancelled_to) OVER ({until_renewal}))")
-    gap = "datediff(renewal_date, effective_expiry)"
-    return derive(days, gap_days=gap, **{LABEL: f"IF({gap} <= {grace_days}, 0L, 1L)"})
+    return _with_label(derive(days, cancelled_to=f"min(cancelled_to) OVER ({until_renewal})"), grace_days)
 
 
-def _holds_on(snapshot: str) -> str:
-    return f"day <= {snapshot} AND (next_day IS NULL OR next_day > {snapshot})"
+def _with_label(memberships: DataFrame, grace_days: int) -> DataFrame:
+    """Label by ``expiry_date``, ``renewal_date`` and the earliest expiry ``cancelled_to`` before that."""
+    effective_expiry = "least(expiry_date, cancelled_to)"
+    gap = f"datediff(renewal_date, {effective_expiry})"
+    label = f"IF({gap} <= {grace_days}, 0L, 1L)"
+    return derive(memberships, effective_expiry=effective_expiry, gap_days=gap, **{LABEL: label})
 
 
 def label_churn(
@@ -100,14 +104,19 @@ def label_churn(
     end: date | None = None,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
-    """The subscribers of :func:`expiring_cohort`, labelled by what they did after the snapshot."""
-    start = start or snapshot + timedelta(days=1)
-    end = end or month_end(start)
-    expiring = membership_states(billing, grace_days).where(
-        f"{_holds_on(literal(snapshot))} "
-        f"AND expiry_date >= {literal(start)} AND expiry_date <= {literal(end)}"
+    """The subscribers of :func:`expiring_cohort`, labelled by what they did after the snapshot.
+
+    The renewal is the first purchase. Cancellations before it can move the expiry back.
+    """
+    days = _billing_days(billing.where(f"{BILLING_DATE} > {date_number(snapshot)}"))
+    outcomes = summarize(
+        derive(days, renewal_date=f"min(IF(bought, day, NULL)) OVER (PARTITION BY {KEY})"),
+        [KEY],
+        renewal_date="min(renewal_date)",
+        cancelled_to="min(IF(day >= renewal_date, NULL, cancelled_to))",
     )
-    return project(expiring, KEY, "expiry_date", "effective_expiry", "renewal_date", "gap_days", LABEL)
+    labelled = _with_label(expiring_cohort(billing, snapshot, start, end).join(outcomes, KEY, "left"), grace_days)
+    return project(labelled, KEY, "expiry_date", "effective_expiry", "renewal_date", "gap_days", LABEL)
 
 
 def monthly_churn_rates(billing: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -117,9 +126,9 @@ def monthly_churn_rates(billing: DataFrame, grace_days: int = GRACE_DAYS) -> Dat
     """
     newest = f"max(IF({is_valid_date(BILLING_DATE)}, {BILLING_DATE}, NULL))"
     horizon = summarize(billing, horizon=valid_number_to_date(newest)).scalar()
-    states = derive(membership_states(billing, grace_days), month_start="trunc(expiry_date, 'month')")
+    states = derive(_membership_states(billing, grace_days), month_start="trunc(expiry_date, 'month')")
     months = summarize(
-        states.where(_holds_on("date_sub(month_start, 1)")),
+        states.where("day < month_start AND (next_day IS NULL OR next_day >= month_start)"),
         ["month_start"],
         cohort_size="count(*)",
         churned=f"sum({LABEL})",
@@ -131,27 +140,19 @@ def monthly_churn_rates(billing: DataFrame, grace_days: int = GRACE_DAYS) -> Dat
 
 def cancellation_outcomes(billing: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """For each day on which a subscriber cancelled, the next purchase and how soon it came."""
-    days = summarize(
-        _dated_events(billing),
-        [KEY, "day"],
-        cancellations="count_if(cancels)",
-        expiry_date="min(IF(cancels, expiry, NULL))",
-        bought="bool_or(NOT cancels)",
-        plan_days="max(IF(cancels, NULL, payment_plan_days))",
-    )
     purchase = "IF(bought, struct(day, plan_days), NULL)"
-    days = derive(days, next=f"last({purchase}, true) OVER ({_BACKWARDS} ROWS UNBOUNDED PRECEDING)")
+    days = derive(_billing_days(billing), next=f"last({purchase}, true) OVER ({_BACKWARDS} ROWS UNBOUNDED PRECEDING)")
     outcomes = [
         ("next IS NULL", "none"),
         ("next.day = day", "same_day"),
-        (f"datediff(next.day, expiry_date) <= {grace_days}", "in_time"),
+        (f"datediff(next.day, cancelled_to) <= {grace_days}", "in_time"),
     ]
     return project(
         days.where("cancellations > 0"),
         KEY,
         cancel_date="day",
         cancellations="cancellations",
-        expiry_date="expiry_date",
+        expiry_date="cancelled_to",
         next_purchase_date="next.day",
         next_plan_days="next.plan_days",
         outcome=first_match(outcomes, "late"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.numbers import clamp, to_number
 from holdfast.functions.sql import array, ddl, literal, quote
-from holdfast.operators.frames import concat, derive, project, summarize
+from holdfast.operators.frames import concat, derive, end_stage, project, summarize
 
 _PARTIAL = {
     "a": "bigint",
@@ -68,7 +68,7 @@ def pairwise_moments(frame: DataFrame, values: Sequence[str]) -> DataFrame:
     sums over deviations from the means; the squares of a constant column are exactly 0. Pairs
     that never occur together have no row.
     """
-    vectors = project(frame, values=array(values))
+    vectors = project(end_stage(frame), values=array(values))
     partials = vectors.mapInArrow(_partition_moments(len(values)), ddl(_PARTIAL))
     pair = "OVER (PARTITION BY a, b)"
     gaps = {f"gap_{s}": f"mean_{s} - sum(n * mean_{s}) {pair} / sum(n) {pair}" for s in "ab"}

@@ -108,36 +108,33 @@ def successor(order_column: str) -> Scan:
 
 def scan(frame: DataFrame, by: Sequence[str], order: Sequence[str], /, **scans: Scan) -> DataFrame:
     """Add window columns per group of ``by`` in ascending ``order``, however large a group is."""
-    ranged = checkpoint(
-        derive(
-            frame.repartitionByRange(*map(quote, [*by, *order])), _range="spark_partition_id()"
-        )
-    )
-    across = (f"PARTITION BY {quote_all(by)} " if by else "") + "ORDER BY _range"
-    inside = f"PARTITION BY {quote_all(['_range', *by])} ORDER BY {quote_all(order)}"
-
-    summaries = summarize(ranged, ["_range", *by], **{n: s.per_range for n, s in scans.items()})
+    ranged = checkpoint(derive(frame.repartitionByRange(*map(quote, [*by, *order])), _range="spark_partition_id()"))
+    ranges = ranged.rdd.getNumPartitions()
+    if ranges > 1:
+        ranged = _with_carried(ranged, by, scans).repartitionById(ranges, "_range")
+    else:
+        # Adaptive execution has found the rows few enough for one task.
+        ranged = derive(ranged.coalesce(1), **{f"_carried_{name}": "NULL" for name in scans})
+    window = f"PARTITION BY {quote_all(['_range', *by])} ORDER BY {quote_all(order)}"
+    results = {n: s.result.format(window=window, carried=quote(f"_carried_{n}")) for n, s in scans.items()}
+    return project(ranged, *frame.columns, **results)
+
+
+def _with_carried(ranged: DataFrame, by: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """Give each row what the other ranges contribute to its group."""
+    groups = ["_range", *by]
+    window = (f"PARTITION BY {quote_all(by)} " if by else "") + "ORDER BY _range"
     carried = project(
-        summaries,
-        _ranges=f"count(*) {_ALL}".format(window=across),
-        **{f"_of_{name}": quote(name) for name in ["_range", *by]},
-        **{
-            f"_carried_{name}": each.across_ranges.format(window=across, summary=quote(name))
-            for name, each in scans.items()
-        },
+        summarize(ranged, groups, **{name: each.per_range for name, each in scans.items()}),
+        _ranges=f"count(*) {_ALL}".format(window=window),
+        **{f"_of_{name}": quote(name) for name in groups},
+        **{f"_carried_{n}": s.across_ranges.format(window=window, summary=quote(n)) for n, s in scans.items()},
     )
     # Only the first and the last group of a range can reach into another one, so this holds at
-    # most two rows per shuffle partition.
+    # most two rows per range.
     carried = F.broadcast(carried.where("_ranges > 1"))
-    same_group = " AND ".join(f"{quote(n)} <=> {quote(f'_of_{n}')}" for n in ["_range", *by])
-    return project(
-        ranged.join(carried, F.expr(same_group), "left"),
-        *frame.columns,
-        **{
-            name: each.result.format(window=inside, carried=quote(f"_carried_{name}"))
-            for name, each in scans.items()
-        },
-    )
+    same_group = " AND ".join(f"{quote(name)} <=> {quote(f'_of_{name}')}" for name in groups)
+    return ranged.join(carried, F.expr(same_group), "left")
 
 
 def rank_report(report: DataFrame, name: str, order: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.bins import age_group
 from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import literal
-from holdfast.operators.frames import derive, summarize
+from holdfast.operators.frames import derive, end_stage, summarize
 from holdfast.operators.rollups import ACTIVITY_TREND, with_ratios
 from holdfast.schemas import FEATURE_TABLE, KEY, LABEL
 
@@ -72,11 +72,11 @@ class FeaturePreparerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def __init__(
         self,
-        median_age: float = DEFAULT_MEDIANS["bd"],
-        median_registration_age: float = DEFAULT_MEDIANS["registration_age_days"],
+        medianAge: float = DEFAULT_MEDIANS["bd"],
+        medianRegistrationAge: float = DEFAULT_MEDIANS["registration_age_days"],
     ):
         super().__init__()
-        self._set(medianAge=median_age, medianRegistrationAge=median_registration_age)
+        self._set(medianAge=medianAge, medianRegistrationAge=medianRegistrationAge)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         age = f"coalesce({_VALID_VALUES['bd']}, {literal(self.getOrDefault(self.medianAge))})"
@@ -102,7 +102,7 @@ class FeaturePreparerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             changes["age_group"] = age_group(age)
         if {"recent_30_active_days", "previous_30_active_days"} <= present:
             changes["activity_trend_abs"] = ACTIVITY_TREND
-        return with_ratios(derive(dataset, **changes))
+        return with_ratios(derive(end_stage(dataset), **changes))
 
 
 class FeaturePreparer(Estimator, DefaultParamsReadable, DefaultParamsWritable):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import literal, quote, struct
-from holdfast.operators.frames import derive, expand, name_of, project, stack_numbers, summarize, with_every_column
+from holdfast.operators.frames import end_stage, expand, name_of, project, stack_numbers, summarize, with_every_column
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.ordering import rank_report
 from holdfast.operators.quantiles import distributions, interpolated_quantile
@@ -46,30 +46,35 @@ def table_summary(frame: DataFrame) -> DataFrame:
 
 
 def control_totals(frame: DataFrame) -> DataFrame:
-    """Figures to reconcile a loaded table with its sender, per column.
+    """Exact figures per column, such as reconcile a loaded table with its sender.
 
-    ``value_sum`` adds up numbers, or for text the lengths.
+    ``value_sum`` adds up numbers, or for text the lengths. Distinct values are counted as groups of
+    a shuffle rather than as a set per column.
     """
-    aggregates, records = {}, []
-    for no, (name, data_type) in enumerate(frame.dtypes):
-        column = quote(name)
-        size = f"length({column})" if data_type == "string" else column
-        aggregates[f"figures_{no}"] = struct(
-            filled=f"count({column})",
-            different=f"count(DISTINCT {column})",
-            total=f"coalesce(sum(double({size})), 0)",
-        )
-        records.append(
-            struct(
-                column_name=literal(name),
-                data_type=literal(data_type),
-                row_count="row_count",
-                non_null_count=f"figures_{no}.filled",
-                distinct_count=f"figures_{no}.different",
-                value_sum=f"figures_{no}.total",
-            )
-        )
-    return expand(summarize(frame, row_count="count(*)", **aggregates), records)
+    names, types = zip(*frame.dtypes)
+
+    def record(column_no: int) -> str:
+        own = types[column_no] if types[column_no] in ("bigint", "double") else "string"
+        slots = {
+            f"as_{slot}": f"CAST({quote(names[column_no]) if slot == own else 'NULL'} AS {slot})"
+            for slot in ("bigint", "double", "string")
+        }
+        return struct(column_no=str(column_no), **slots)
+
+    stacked = expand(end_stage(frame), map(record, range(len(names))))
+    values = summarize(stacked, stacked.columns, occurrences="count(*)")
+    size = "coalesce(as_double, as_bigint, length(as_string))"
+    totals = summarize(
+        with_every_column(values, names),
+        ["column_no"],
+        column_name=name_of(names),
+        data_type=name_of(types),
+        row_count="coalesce(sum(occurrences), 0)",
+        non_null_count=f"sum(IF({size} IS NULL, 0, occurrences))",
+        distinct_count=f"count({size})",
+        value_sum=f"coalesce(sum({size} * occurrences), 0)",
+    )
+    return totals.drop("column_no")
 
 
 def box_stats(frame: DataFrame, columns: Sequence[str], by: str = LABEL) -> DataFrame:

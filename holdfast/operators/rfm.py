@@ -15,7 +15,7 @@ from holdfast.functions.bins import cut
 from holdfast.functions.churn import IS_GHOST
 from holdfast.functions.sql import first_match, literal
 from holdfast.operators.churn_rates import churn_by, rank_by_risk
-from holdfast.operators.frames import derive, project, stack_numbers, summarize
+from holdfast.operators.frames import derive, end_stage, project, stack_numbers, summarize
 from holdfast.operators.ordering import global_rank, top_per_group
 from holdfast.schemas import KEY, LABEL
 
@@ -64,7 +64,7 @@ def _last_rank(bin_no: str, count: str) -> str:
 def _with_scores(frame: DataFrame, scores: Sequence[str], ranked_rows: int) -> DataFrame:
     if ranked_rows < 2:
         scores = [literal(scale.scores[BINS // 2]) for scale in SCALES]
-    return derive(frame, **{s.name: f"IF({IS_GHOST}, 0, {e})" for s, e in zip(SCALES, scores)})
+    return derive(end_stage(frame), **{s.name: f"IF({IS_GHOST}, 0, {e})" for s, e in zip(SCALES, scores)})
 
 
 def with_scores(frame: DataFrame) -> DataFrame:

@@ -88,10 +88,10 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, features: DataFrame, settings: TrainingSettings, inputs: Sequence[str] | None = None
+        cls, features: DataFrame, settings: TrainingSettings, inputs: Sequence[str] | None = None, folded: bool = False
     ) -> "TrainingSet":
-        """Take the rows labelled 0 or 1 and deal them into folds. All inputs are the default."""
-        labelled = stratified_folds(features.where(IS_LABELLED), settings.folds, settings.seed)
+        """Take the stored rows labelled 0 or 1, by default with all inputs; ``folded`` to cross-validate."""
+        labelled = stratified_folds(features, settings.folds, settings.seed) if folded else features.where(IS_LABELLED)
         size, positives = summarize(labelled, size="count(*)", positives=f"count_if({LABEL} = 1)").first()
         if not size:
             raise ValueError(f"There are no rows with {LABEL} 0 or 1 to train on")

@@ -82,7 +82,8 @@ def snapshot_drift(spark: SparkSession, tables: str) -> DataFrame:
     snapshots = [DEFAULT_SNAPSHOT, month_end(DEFAULT_SNAPSHOT, 1)]
     both = build_feature_snapshots(read_table(spark, tables, "cohort"), read_histories(spark, tables), snapshots)
     both = checkpoint(project(both, "snapshot_date", *CLUSTER_FEATURES))
-    moves = drift.wasserstein_drift(*(both.where(f"snapshot_date = {literal(day)}") for day in snapshots), CLUSTER_FEATURES)
+    earlier, later = (both.where(f"snapshot_date = {literal(day)}") for day in snapshots)
+    moves = drift.wasserstein_drift(earlier, later, CLUSTER_FEATURES)
     return project(moves, "column_name", "baseline_mean", "current_mean", "distance", "score", "drifted")
 
 

@@ -1,20 +1,26 @@
 """The starting points that many queries share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
 from holdfast.jobs.features import write_features
+from holdfast.jobs.models import train
 from holdfast.operators import prediction_log
 from holdfast.operators.features import build_features
 from holdfast.operators.frames import project
 from holdfast.operators.preprocessing import FeaturePreparer, FeaturePreparerModel, input_columns
+from holdfast.operators.training import TrainingSettings
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL, REQUEST_FIELDS
 from holdfast.scratch import new_scratch_folder
 from holdfast.sources.tables import read_capture, read_histories, read_table
 
+# A query that needs a model trains its own, so it takes a short run. Every tree costs five Spark
+# jobs, and the first few carry most of the accuracy.
+QUICK_TRAINING = TrainingSettings(trees=10)
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, for an output that need not outlast the application."""
@@ -33,6 +39,15 @@ def feature_table(spark: SparkSession, tables: str) -> str:
     return path
 
 
+def publish_model(
+    spark: SparkSession, features: str, settings: TrainingSettings, inputs: Sequence[str] | None = None
+) -> str:
+    """Fit the final model on the stored features, and return the folder that it is published in."""
+    folder = scratch_path(spark, "models")
+    train(spark, features, folder, settings, inputs, cross_validate=False)
+    return folder
+
+
 def cohort_preparation(spark: SparkSession, tables: str) -> FeaturePreparerModel:
     """The preparation fitted on the cohort. Its medians need no billing or listening history."""
     return FeaturePreparer().fit(cohort_features(spark, tables, "members"))

@@ -4,7 +4,6 @@ Each of them trains its own model, so they default to ``QUICK_TRAINING``. Pass
 ``TrainingSettings()`` for the 1,000 trees that the training job defaults to.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +15,13 @@ from holdfast.operators.churn_model import PROBABILITY, with_probability
 from holdfast.operators.features import build_features
 from holdfast.operators.frames import project
 from holdfast.operators.training import TrainingSet, TrainingSettings
-from holdfast.plans.inputs import cohort_features, feature_table, scratch_path
+from holdfast.plans.inputs import QUICK_TRAINING, cohort_features, feature_table, publish_model, scratch_path
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL
 from holdfast.scratch import checkpoint
 from holdfast.session import concurrently
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import read_histories, read_stored, read_table, write_table
 
-QUICK_TRAINING = TrainingSettings(trees=20)
-
-
-def publish_model(
-    spark: SparkSession, features: str, settings: TrainingSettings, inputs: Sequence[str] | None = None
-) -> str:
-    """Fit the final model on the stored features, and return the folder that it is published in."""
-    folder = scratch_path(spark, "models")
-    models.train(spark, features, folder, settings, inputs, cross_validate=False)
-    return folder
-
 
 def class_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Give the cohort's label distribution, and the class weights that training uses."""
@@ -53,7 +41,7 @@ def train_churn_model(spark: SparkSession, tables: str, settings: TrainingSettin
 
 def out_of_fold_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """Give every labelled subscriber a probability from a model that never saw them."""
-    return TrainingSet.of(checkpoint(cohort_features(spark, tables)), settings).out_of_fold_predictions()
+    return TrainingSet.of(checkpoint(cohort_features(spark, tables)), settings, folded=True).out_of_fold_predictions()
 
 
 def out_of_time_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:

@@ -5,8 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.models import request_inputs
 from holdfast.operators import evaluation, requests
 from holdfast.operators.training import TrainingSettings
-from holdfast.plans.inputs import cohort_preparation, feature_table, logged_predictions, scratch_path
-from holdfast.plans.modelling.queries import QUICK_TRAINING, publish_model
+from holdfast.plans.inputs import (
+    QUICK_TRAINING,
+    cohort_preparation,
+    feature_table,
+    logged_predictions,
+    publish_model,
+    scratch_path,
+)
 from holdfast.schemas import KEY
 from holdfast.scratch import checkpoint
 from holdfast.sources.tables import read_capture, read_table, stream_table, write_table

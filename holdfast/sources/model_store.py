@@ -4,14 +4,17 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 
 from holdfast import files
+from holdfast.operators.churn_model import InputEncoderModel
+from holdfast.operators.preprocessing import FeaturePreparerModel
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder with ``<version>/model`` and ``<version>/run.json`` for each published model.
+    """A folder with one subfolder per published model: its trees, preparation and run record.
 
     The run record is written last, so a version that was interrupted is never loaded. Earlier
     versions are never touched.
@@ -30,13 +33,19 @@ class ModelStore:
     def publish(self, model: PipelineModel, record: dict[str, Any]) -> int:
         """Save a model with the record of its training run, and return its new version."""
         version = max(self._numbers(), default=0) + 1
-        model.save(self.path(version, "model"))
+        *preparation, trees = model.stages
+        fitted = [{param.name: value for param, value in stage.extractParamMap().items()} for stage in preparation]
+        trees.save(self.path(version, "trees"))
+        files.write_document(self.spark, self.path(version, "preparation.json"), fitted)
         files.write_document(self.spark, self.path(version, "run.json"), record)
         return version
 
     def load(self, version: int | None = None) -> PipelineModel:
         """A version's preparation and trees; by default the newest."""
-        return PipelineModel.load(self.path(self._choose(version), "model"))
+        version = self._choose(version)
+        medians, encoding = files.read_document(self.spark, self.path(version, "preparation.json"))
+        trees = GBTClassificationModel.load(self.path(version, "trees"))
+        return PipelineModel([FeaturePreparerModel(**medians), InputEncoderModel(**encoding), trees])
 
     def record(self, version: int | None = None) -> dict[str, Any]:
         """The settings and figures of a version's training run; by default the newest."""

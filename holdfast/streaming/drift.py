@@ -55,7 +55,7 @@ def _start_counting(
     """Keep the bin counts stored, and call ``after_batch`` with all of them and the changed ones."""
     predictions = allow_lateness(prediction_log.flatten(lines, edges), "logged_at", lateness)
     values = binned_drift.binned(predictions, edges, "logged_at")
-    counts = per_window(values, "logged_at", seconds, by=tuple(BIN), in_current="count(*)")
+    counts = per_window(values, "logged_at", seconds, by=BIN, in_current="count(*)")
     table = KeyedTable(lines.sparkSession, files.join(folder, "counts"), ["window_start", *BIN])
 
     def store(changed: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Traffic, throughput and error rates of the scoring service per time window."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ HOUR = 3_600
 
 
 def per_window(
-    events: DataFrame, timestamp: str, seconds: int, slide: int | None = None, by: tuple[str, ...] = (), **aggregates: str
+    events: DataFrame, timestamp: str, seconds: int, slide: int | None = None, by: Sequence[str] = (), **aggregates: str
 ) -> DataFrame:
     """Aggregates from ``window_start`` up to ``window_end``. Windows are aligned to UTC."""
     window = F.window(timestamp, f"{seconds} seconds", f"{slide or seconds} seconds")

@@ -29,9 +29,12 @@ class TableStream(NamedTuple):
     query: StreamingQuery
     table: KeyedTable
 
+    def wait(self) -> None:
+        self.query.awaitTermination()
+
     def result(self) -> DataFrame:
         """Wait until the stream stops, and return the stored rows."""
-        self.query.awaitTermination()
+        self.wait()
         return self.table.read()
 
 

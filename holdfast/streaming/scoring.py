@@ -46,14 +46,18 @@ class ScoringStream(NamedTuple):
     outcomes: DataFrame
     folder: str
 
-    def result(self) -> DataFrame:
-        """Wait until the streams stop, and return the answers. If one fails, all are stopped."""
+    def wait(self) -> None:
+        """Wait until the streams stop. If one fails, the others are stopped too."""
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
                 continue
         finally:
             for query in self.queries:
                 query.stop()
+
+    def result(self) -> DataFrame:
+        """Wait until the streams stop, and return the answers."""
+        self.wait()
         stored = self.outcomes.sparkSession.read.schema(self.outcomes.schema)
         return request_answers(stored.parquet(files.join(self.folder, OUTCOMES)))
 

@@ -1,14 +1,19 @@
 """Helpers that the tests share."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
 from holdfast.schemas import CAPTURE_TABLES, SOURCE_TABLES, Schema
 
 TABLES = {**SOURCE_TABLES, **CAPTURE_TABLES}
@@ -62,6 +67,23 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stopped_before_commit(error: type[Exception] = InterruptedError, after: int = 0):
+    """Stop the job inside once it has written rows but not yet made them visible.
+
+    The first ``after`` commits go through.
+    """
+    write_document, commits = files.write_document, count()
+
+    def write_or_stop(*arguments) -> None:
+        if next(commits) >= after:
+            raise InterruptedError("stopped by the test")
+        write_document(*arguments)
+
+    with patch.object(files, "write_document", write_or_stop), pytest.raises(error, match="stopped by the test"):
+        yield
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact values first, so that rounding cannot reorder them."""
 
