@@ -93,7 +93,9 @@ def run(
 @job
 def ingest(spark, cohort, members, billing_events, user_logs, tables, strict=False):
     """Convert the CSV files of the four sources into Parquet tables."""
-    ingest_job.ingest(spark, dict(zip(SOURCE_TABLES, (cohort, members, billing_events, user_logs))), tables, strict)
+    sources = dict(zip(SOURCE_TABLES, (cohort, members, billing_events, user_logs)))
+    for name, (table, rejected) in ingest_job.ingest(spark, sources, tables, strict).items():
+        print(f"{name}: {table.count()} rows written, {rejected.count()} lines set aside")
 
 
 @job

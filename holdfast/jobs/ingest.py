@@ -1,12 +1,10 @@
 """Convert delivered CSV files into typed, compressed Parquet tables."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
 from holdfast.schemas import SOURCE_TABLES
@@ -14,8 +12,6 @@ from holdfast.session import concurrently
 from holdfast.sources import csv_files
 from holdfast.sources.tables import table_path, write_table
 
-log = logging.getLogger(__name__)
-
 REJECTED_FOLDER = "rejected"
 
 
@@ -46,14 +42,9 @@ def ingest(
 
 
 def _convert(name: str, lines: DataFrame, tables: str) -> Ingested:
-    seen = Observation()
-    counted = lines.observe(seen, F.expr(f"count_if({csv_files.IS_REJECTED}) AS rejected"))
-    table = write_table(csv_files.accepted_rows(counted, SOURCE_TABLES[name]), table_path(tables, name))
-
-    rejected = csv_files.rejected_lines(lines, "file_name", "line")
-    if count := seen.get["rejected"]:
-        log.warning("Set aside %d lines of %s", count, name)
-    else:
-        # Clean files need no second scan.
-        rejected = rejected.limit(0)
-    return Ingested(table, write_table(rejected, table_path(files.join(tables, REJECTED_FOLDER), name)))
+    outputs = {
+        tables: csv_files.accepted_rows(lines, SOURCE_TABLES[name]),
+        files.join(tables, REJECTED_FOLDER): csv_files.rejected_lines(lines, "file_name", "line"),
+    }
+    writes = [partial(write_table, rows, table_path(folder, name)) for folder, rows in outputs.items()]
+    return Ingested(*concurrently(lines.sparkSession, writes))

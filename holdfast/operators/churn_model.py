@@ -15,7 +15,7 @@ from holdfast.functions.churn import CHURN_THRESHOLD, decide
 from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import array, literal, quote
 from holdfast.operators.categories import category_counts
-from holdfast.operators.frames import end_stage, literal_rows, project
+from holdfast.operators.frames import derive_once, end_stage, literal_rows, project
 from holdfast.operators.ordering import top_per_group
 from holdfast.schemas import KEY
 
@@ -51,13 +51,12 @@ class InputEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParam
         values, attributes = [], {}
         for index, name in enumerate(inputs):
             attribute = {"idx": index, "name": name}
-            if name in vocabularies:
-                known = f"CAST({literal(vocabularies[name])} AS array<string>)"
-                values.append(f"double(coalesce(array_position({known}, string({quote(name)})), 0))")
-                attribute["num_vals"] = len(vocabularies[name]) + 1
+            if known := vocabularies.get(name):
+                values.append(f"double(coalesce(array_position({literal(known)}, string({quote(name)})), 0))")
+                attribute["num_vals"] = len(known) + 1
             else:
-                values.append(to_number(quote(name), 0))
-            attributes.setdefault("nominal" if name in vocabularies else "numeric", []).append(attribute)
+                values.append("0D" if name in vocabularies else to_number(quote(name), 0))
+            attributes.setdefault("nominal" if known else "numeric", []).append(attribute)
         vector = array_to_vector(F.expr(array(values)))
         metadata = {"ml_attr": {"num_attrs": len(inputs), "attrs": attributes}}
         return end_stage(dataset).select("*", vector.alias(INPUT_VECTOR, metadata=metadata))
@@ -66,15 +65,16 @@ class InputEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParam
 class InputEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the vocabularies of an :class:`InputEncoderModel`.
 
-    A tree has a fixed number of bins per input. If a text column has more values than fit, the
-    rarest ones share the code of unseen values.
+    Trees order categories by their churn rate, and would fit noise on rare ones. Those share the
+    code of unseen values, as do the rarest of a column that has more values than a tree has bins.
     """
 
     maxCodes = Param(Params._dummy(), "maxCodes", "the most codes per text input", TypeConverters.toInt)
+    minRows = Param(Params._dummy(), "minRows", "the rows that a value needs for its own code", TypeConverters.toInt)
 
-    def __init__(self, inputCols: Sequence[str] = (), maxCodes: int = 64):
+    def __init__(self, inputCols: Sequence[str] = (), maxCodes: int = 64, minRows: int = 100):
         super().__init__()
-        self._set(inputCols=list(inputCols), maxCodes=maxCodes)
+        self._set(inputCols=list(inputCols), maxCodes=maxCodes, minRows=minRows)
 
     def _fit(self, dataset: DataFrame) -> InputEncoderModel:
         inputs, types = self.getInputCols(), dict(dataset.dtypes)
@@ -82,7 +82,7 @@ class InputEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
         vocabularies = {name: [] for name in texts}
         if texts:
             limit = self.getOrDefault(self.maxCodes) - 1
-            counts = category_counts(dataset, texts)
+            counts = category_counts(dataset, texts).where(f"occurrences >= {self.getOrDefault(self.minRows)}")
             common = top_per_group(counts, "column_no", "occurrences DESC, category", limit, "place")
             for row in sorted(common.collect(), key=lambda row: row.category):
                 vocabularies[texts[row.column_no]].append(row.category)
@@ -96,8 +96,8 @@ def model_inputs(model: PipelineModel) -> list[str]:
 
 def with_probability(frame: DataFrame, model: PipelineModel) -> DataFrame:
     """Prepare the rows as in training, and add the unrounded ``churn_probability``."""
-    scored = model.transform(frame).withColumn(PROBABILITY, vector_to_array(CLASS_PROBABILITIES)[1])
-    return scored.drop(INPUT_VECTOR, CLASS_PROBABILITIES)
+    scored = model.transform(frame).withColumn(CLASS_PROBABILITIES, vector_to_array(CLASS_PROBABILITIES))
+    return derive_once(scored, **{PROBABILITY: f"{CLASS_PROBABILITIES}[1]"}).drop(INPUT_VECTOR, CLASS_PROBABILITIES)
 
 
 def answers(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import literal, quote
-from holdfast.operators.frames import derive, end_stage
+from holdfast.operators.frames import derive, derive_once, end_stage
 from holdfast.operators.moments import pairwise_moments
 
 # The behavioural features that clustering looks at.
@@ -98,4 +98,4 @@ class FeatureSpace:
             " + ".join(f"{literal(weight)} * {quote(axis)}" for weight, axis in zip(loading, self.axes))
             for loading in self.loadings
         )
-        return derive(end_stage(self.with_z_scores(frame)), **dict(zip(COMPONENTS, coordinates)))
+        return derive_once(end_stage(self.with_z_scores(frame)), **dict(zip(COMPONENTS, coordinates)))

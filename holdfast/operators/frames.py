@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.functions.numbers import to_number
-from holdfast.functions.sql import array, ddl, literal, quote, struct
+from holdfast.functions.sql import array, ddl, literal, quote, quote_all, struct
 from holdfast.schemas import Schema
 
 _NO_PARTITION_LIMIT = 2**31 - 1
@@ -28,13 +28,16 @@ def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     return frame.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
-def derive_once(frame: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:
-    """As :func:`project`, for expensive expressions that are filtered on later.
+def derive_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add columns at the end, for expressions that are expensive or have many inputs.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it.
-    It cannot push one below a generator, so here each expression is evaluated once per row.
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, and
+    then infers constraints for every combination of their inputs. It cannot push a filter below a
+    generator, so here each expression is planned once and evaluated once per row.
     """
-    return expand(frame, [struct(**expressions)], *kept)
+    replaced = [name for name in frame.columns if name in expressions]
+    others = f"* EXCEPT ({quote_all(replaced)})" if replaced else "*"
+    return frame.selectExpr(others, f"inline(array({struct(**expressions)}))")
 
 
 def end_stage(frame: DataFrame) -> DataFrame:

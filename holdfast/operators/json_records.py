@@ -12,7 +12,7 @@ OBJECT = "_object"
 
 def with_object(frame: DataFrame, text: str, fields: Schema) -> DataFrame:
     """Add the struct ``_object``: the fields of the text, or null if it is not one JSON object."""
-    scanned = derive_once(frame, *frame.columns, **{OBJECT: json_values.scan_object(quote(text), fields)})
+    scanned = derive_once(frame, **{OBJECT: json_values.scan_object(quote(text), fields)})
     return derive(scanned, **{OBJECT: json_values.only_object(OBJECT)})
 
 

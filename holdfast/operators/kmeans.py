@@ -50,9 +50,9 @@ class KMeansModel:
         """Add ``kmeans_cluster``, ties to the lower number, and ``squared_distance`` to its mean."""
         closeness = array(_closeness(columns, centre) for centre in self.centres)
         nearest = "int(array_position(_closeness, array_max(_closeness)) - 1)"
-        assigned = derive(derive(end_stage(frame), _closeness=closeness), **{CLUSTER: nearest}).drop("_closeness")
+        assigned = derive(derive_once(end_stage(frame), _closeness=closeness), **{CLUSTER: nearest}).drop("_closeness")
         own_mean = (f"get({literal(values)}, {CLUSTER})" for values in zip(*self.means))
-        return derive(end_stage(assigned), squared_distance=_squared_distance(columns, own_mean))
+        return derive_once(end_stage(assigned), squared_distance=_squared_distance(columns, own_mean))
 
 
 def fit_kmeans(
@@ -161,8 +161,9 @@ def _coreset(
     count, spread = overall[0, 0, -2], _cost(overall)[0]
     distance = _squared_distance(columns, map(literal, overall[0, 0, :-2] / count))
     share = f"({literal(1 / count)} + {distance} / {literal(spread or 1.0)}) / 2"
-    candidates = derive_once(end_stage(frame), *columns, _luck=luck, _chance=f"least({CORESET_SIZE} * {share}, 1)")
-    rows = np.array(candidates.where("_luck < _chance").orderBy("_luck").limit(2 * CORESET_SIZE).collect())
+    candidates = derive_once(end_stage(frame), _luck=luck, _chance=f"least({CORESET_SIZE} * {share}, 1)")
+    drawn = project(candidates.where("_luck < _chance"), *columns, "_luck", "_chance")
+    rows = np.array(drawn.orderBy("_luck").limit(2 * CORESET_SIZE).collect())
     return rows[:, :-2], 1 / rows[:, -1]
 
 

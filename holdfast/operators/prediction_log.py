@@ -41,7 +41,6 @@ def flatten(lines: DataFrame, fields: Iterable[str] = REQUEST_FIELDS) -> DataFra
     parsed = with_fields(with_object(lines, LINE, layout), OBJECT, _OUTCOME)
     outcomes = derive_once(
         parsed,
-        *kept,
         _input=f"{OBJECT}.input",
         logged_at=parse_timestamp("timestamp"),
         prediction_prob="prediction_prob",

@@ -36,7 +36,7 @@ def judge_requests(
         faults.append(struct(field_name=literal(name), error=first_match(cases)))
     unreadable = array([struct(field_name=literal(BODY), error="'not_an_object'")])
     errors = f"IF({OBJECT} IS NULL, {unreadable}, filter({array(faults)}, f -> f.error IS NOT NULL))"
-    judged = derive_once(typed, *requests.columns, **values, errors=errors)
+    judged = derive_once(typed, **values, errors=errors).drop(OBJECT)
     return derive(judged, **{BODY: f"IF({IS_ACCEPTED}, NULL, {BODY})"})
 
 

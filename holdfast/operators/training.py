@@ -40,6 +40,7 @@ class TrainingSettings:
     learning_rate: float = 0.05
     max_depth: int = 5
     min_rows_per_leaf: int = 20
+    min_rows_per_category: int = 100
     row_sample: float = 0.8
     column_sample: float = 0.8
     max_bins: int = 64
@@ -64,7 +65,8 @@ def churn_pipeline(inputs: Sequence[str], settings: TrainingSettings) -> Pipelin
         seed=settings.seed,
     )
     trees.setRawPredictionCol("").setProbabilityCol(churn_model.CLASS_PROBABILITIES)
-    return Pipeline(stages=[FeaturePreparer(), InputEncoder(inputs, settings.max_bins), trees])
+    encoder = InputEncoder(inputs, settings.max_bins, settings.min_rows_per_category)
+    return Pipeline(stages=[FeaturePreparer(), encoder, trees])
 
 
 def available_inputs(frame: DataFrame) -> list[str]:

@@ -72,7 +72,7 @@ def check_fields(split: DataFrame, names: Sequence[str], schema: Schema) -> Data
         values[name] = f"IF({fits}, {value}, NULL)"
         faults.append((f"{text} != '' AND {quote(name)} IS NULL", name))
     is_malformed = f"{FIELDS}.{MALFORMED} IS NOT NULL"
-    typed = derive_once(split, *split.columns, **values)
+    typed = derive_once(split, **values)
     blamed = derive(typed, column_name=first_match([(is_malformed, None), *faults]))
     return derive(blamed, reason=first_match([(is_malformed, "field_count"), ("column_name IS NOT NULL", "bad_value")]))
 

@@ -53,7 +53,7 @@ def check_delivery(lines: DataFrame, sources: Sequence[str], exact_headers: bool
             alike = _of_sources(headers, [source]).where(f"array_contains({literal(s.line for s in own)}, line)")
             rows = join_lookup(rows, project(alike, "file_name"), ["file_name"], sum(s.files for s in own), "semi")
         fields = f"from_csv(line, {literal(csv_files.field_schema(names))}, {literal(PARSER_OPTIONS)})"
-        split = derive_once(rows, *rows.columns, **{FIELDS: fields})
+        split = derive_once(rows, **{FIELDS: fields})
         return csv_files.check_fields(split, names, SOURCE_TABLES[source]).drop(FIELDS)
 
     return {

@@ -1,5 +1,6 @@
 """Starting streams, and keeping their aggregates in stored tables."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -22,6 +23,8 @@ SUBSCRIBER_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 class TableStream(NamedTuple):
     """A started stream and the table that it keeps up to date."""
@@ -55,7 +58,7 @@ def start_updates(
     Those rows are totals, not increments, so storing a replayed batch again changes nothing.
     """
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
-    with _settings(aggregate.sparkSession, state):
+    with _STARTING, _settings(aggregate.sparkSession, state):
         return start(writer, files.join(folder, "checkpoint"), interval)
 
 

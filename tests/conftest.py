@@ -4,16 +4,13 @@ from pathlib import Path
 import pytest
 
 from holdfast.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import CLUSTER_LIKE
 
 TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
-    # On a few rows, the JVM's optimizing compiler costs more time than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     # Far from UTC and off the full hour, so that any dependence on the zone shows.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
@@ -41,10 +38,8 @@ def medium_tables() -> str:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Spread even a few rows over many partitions and shuffle every join, as large data would."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in CLUSTER_LIKE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in CLUSTER_LIKE:
         spark.conf.unset(name)

@@ -18,6 +18,9 @@ from holdfast.schemas import CAPTURE_TABLES, SOURCE_TABLES, Schema
 
 TABLES = {**SOURCE_TABLES, **CAPTURE_TABLES}
 
+# Spread even a few rows over many partitions and shuffle every join, as large data would.
+CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -107,7 +110,7 @@ def _agree(left, right) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any row order. Doubles may differ in their last digits."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, f"{actual.column_names} instead of {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differences = {name: pair for name, *pair in zip(actual.column_names, found, wanted) if not _agree(*pair)}

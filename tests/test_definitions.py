@@ -1,49 +1,22 @@
 """Every query with a SQL definition returns exactly what that definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from holdfast.plans.catalog import all_queries
 from holdfast.plans.definitions import definition_files, sql_definition
 from tests.awkward import awkward_rows
-from tests.support import assert_same_rows, connect, write_tables
+from tests.support import CLUSTER_LIKE, assert_same_rows, connect, write_tables
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
 
-
-def assert_as_defined(spark, name: str, tables: str) -> None:
-    with connect(tables) as duck:
-        assert_same_rows(QUERIES[name](spark, tables), duck.sql(sql_definition(name)).to_arrow_table())
-
-
-@pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows())
-
-
-@pytest.fixture(scope="module")
-def only_a_cohort(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("ghosts"), cohort=[("a", 0), ("b", 0), ("c", None)])
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, small_tables, name):
-    assert_as_defined(spark, name, small_tables)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, like_a_cluster, awkward_tables, name):
-    assert_as_defined(spark, name, awkward_tables)
-
-
-@pytest.mark.parametrize("name", ["drift_report", "daily_drift_verdict"])
-def test_on_a_baseline_large_enough_for_distances(spark, medium_tables, name):
-    assert_as_defined(spark, name, medium_tables)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+CASES = {
+    "realistic": DEFINED,
+    "awkward": DEFINED,
+    "large_baseline": ["drift_report", "daily_drift_verdict"],
+    "only_a_cohort": [
         "business_insights_report",
         "chi_square_drift",
         "churn_by_promo_ratio_bins",
@@ -66,6 +39,32 @@ def test_on_a_baseline_large_enough_for_distances(spark, medium_tables, name):
         "training_serving_skew",
         "wasserstein_drift",
     ],
-)
-def test_without_any_history_or_traffic(spark, only_a_cohort, name):
-    assert_as_defined(spark, name, only_a_cohort)
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_tables, medium_tables, tmp_path_factory) -> dict:
+    """Start all selected cases, a few at a time: on so few rows, one query keeps one core busy."""
+    folders = {
+        "realistic": small_tables,
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows()),
+        "large_baseline": medium_tables,
+        "only_a_cohort": write_tables(tmp_path_factory.mktemp("ghosts"), cohort=[("a", 0), ("b", 0), ("c", None)]),
+    }
+
+    def compare(tables: str, name: str) -> None:
+        session = spark.newSession()
+        for setting, value in CLUSTER_LIKE.items() if tables == "awkward" else ():
+            session.conf.set(setting, value)
+        with connect(folders[tables]) as duck:
+            assert_same_rows(QUERIES[name](session, folders[tables]), duck.sql(sql_definition(name)).to_arrow_table())
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), [(tables, name) for tables, names in CASES.items() for name in names])
+def test_query_equals_its_definition(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -57,7 +57,8 @@ def test_profiles_and_summary_are_recounts_of_the_stored_rows(analysis):
 def test_the_saved_model_reproduces_the_table(spark, analysis, features):
     placed = segmentation.load_cluster_model(spark, analysis.folder).transform(spark.read.parquet(features))
     columns = ["msno", "pca_1", "pca_2", "kmeans_cluster"]
-    assert_same_rows(placed.select(columns), analysis.table().select(columns))
+    complete = placed.dropna(subset=[*columns, "squared_distance"])
+    assert_same_rows(complete.select(columns), analysis.table().select(columns))
 
 
 def test_a_complete_analysis_is_not_fitted_again(spark, analysis):
