@@ -1,9 +1,10 @@
 """Listings and small documents on any file system that Spark can reach (HDFS, S3, local)."""
 
+import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,12 @@ def data_files(spark: SparkSession, path: str) -> Iterator[FileInfo]:
             yield FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str], settings: Any = None) -> str:
+    """A digest of settings and of the files' names, sizes and modification times. No file is opened."""
+    listing = sorted(file for path in paths for file in data_files(spark, path))
+    return hashlib.sha256(json.dumps([listing, settings]).encode()).hexdigest()
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a text file, compressed or not, without reading the rest."""
     system, location = _locate(spark, path)

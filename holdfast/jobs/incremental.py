@@ -4,17 +4,21 @@ Each job records what it has applied in the same atomic step as the rows, so rep
 restarting it after a stop, counts nothing twice.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from holdfast import files
 from holdfast.functions.dates import date_number
 from holdfast.functions.sql import first_match, literal, quote_all
 from holdfast.operators import rollups
 from holdfast.operators.frames import derive, project, summarize
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.rollups import BILLING_DATE, BILLING_MEASURES, LOG_DATE, USAGE_MEASURES, Measure
 from holdfast.schemas import BILLING_FEATURES, DEFAULT_SNAPSHOT, KEY, SOURCE_TABLES, USAGE_FEATURES
 from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.tables import write_table
 
 _BILLING_STATE = (*BILLING_MEASURES, Measure("new_rows", "1"))
 
@@ -45,24 +49,30 @@ def merge_members(delivered: DataFrame, folder: str) -> DataFrame:
 def store_usage(logs: DataFrame, folder: str, snapshot: date = DEFAULT_SNAPSHOT) -> None:
     """Start the table of usage features that late log rows are merged into."""
     usage = derive(rollups.usage_rollup(logs, snapshot), late_rows="0L")
-    _subscriber_table(logs, folder).replace(usage, snapshot=snapshot.isoformat(), merged_files=[])
+    _subscriber_table(logs, folder).replace(usage, snapshot=snapshot.isoformat(), receipts=[])
 
 
 def merge_late_logs(delivered: DataFrame, folder: str) -> DataFrame:
     """Add delivered log rows up to the table's snapshot to its totals, and return the table.
 
-    Rows carry their ``file_name``, and a file that was merged before is skipped.
+    Rows carry their ``file_name``. Each merge leaves a receipt that lists its files, and a file on
+    any receipt is skipped.
     """
     table = _subscriber_table(delivered, folder)
-    snapshot, merged_files = table.notes["snapshot"], table.notes["merged_files"]
-    offered = {row.file_name for row in delivered.select("file_name").distinct().collect()}
-    if new_files := sorted(offered.difference(merged_files)):
-        measures = [*USAGE_MEASURES, Measure("late_rows", "1")]
-        fresh = delivered.where(f"file_name IN ({', '.join(map(literal, new_files))})")
+    snapshot, receipts = table.notes["snapshot"], table.notes["receipts"]
+    new_files = delivered.select("file_name").distinct()
+    if receipts:
+        merged = table.spark.read.schema(new_files.schema).parquet(*(files.join(folder, name) for name in receipts))
+        new_files = new_files.join(merged, "file_name", "anti")
+    receipt = f"receipt-{uuid.uuid4().hex}"
+    new_files = write_table(new_files, files.join(folder, receipt))
+
+    if file_count := new_files.count():
+        fresh = join_lookup(delivered, new_files, ["file_name"], file_count, "semi")
         late = rollups.as_of(fresh, LOG_DATE, date.fromisoformat(snapshot))
-        totals = rollups.changed_totals(table.read(), late, measures)
+        totals = rollups.changed_totals(table.read(), late, [*USAGE_MEASURES, Measure("late_rows", "1")])
         changes = project(rollups.with_ratios(totals), KEY, *USAGE_FEATURES, "late_rows")
-        table.upsert(changes, snapshot=snapshot, merged_files=[*merged_files, *new_files])
+        table.upsert(changes, snapshot=snapshot, receipts=[*receipts, receipt])
     return table.read()
 
 

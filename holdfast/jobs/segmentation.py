@@ -81,10 +81,18 @@ class Analysis:
     folder: str
 
     def is_complete(self) -> bool:
-        """Whether all outputs are there. The summary is blanked first and filled in last."""
-        outputs = [ANALYSIS_TABLE, DENSITY_SAMPLE, CLUSTER_MODEL, SUMMARY, *(p.file for p in PROFILES)]
-        all_exist = set(outputs) <= set(files.child_names(self.spark, self.folder))
-        return all_exist and bool(files.read_document(self.spark, files.join(self.folder, SUMMARY)))
+        """Whether all outputs are there, and the profiles cover the rows that the summary counts.
+
+        A run blanks the summary first and fills it in last, so an interrupted one never passes.
+        """
+        outputs = {ANALYSIS_TABLE, DENSITY_SAMPLE, CLUSTER_MODEL, SUMMARY, *(p.file for p in PROFILES)}
+        if not outputs <= set(files.child_names(self.spark, self.folder)):
+            return False
+        summary = files.read_document(self.spark, files.join(self.folder, SUMMARY))
+        if not summary:
+            return False
+        covered = [summarize(profile, rows="sum(user_count)").first().rows or 0 for profile in self.profiles()]
+        return covered == [summary["row_count"], summary["row_count"], summary["dbscan_sample_size"]]
 
     def table(self) -> DataFrame:
         return read_stored(self.spark, files.join(self.folder, ANALYSIS_TABLE))

@@ -1,7 +1,5 @@
 """From raw CSV files to a published model, in stages that resume where the last run stopped."""
 
-import hashlib
-import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -113,23 +111,19 @@ class Workspace:
     def _run_step(self, step: _Step) -> tuple[bool, _Outcome]:
         """Whether the step had to run, and its new or recorded outcome."""
         record_path = files.join(self.folder, "finished", f"{step.name}.json")
-        inputs = self._fingerprint(step.inputs, step.settings)
+        fingerprint = partial(files.fingerprint, self.spark)
+        inputs = fingerprint(step.inputs, step.settings)
         if files.exists(self.spark, record_path):
             record = files.read_document(self.spark, record_path)
             recorded = _Outcome(**record["outcome"])
-            if (record["inputs"], record["output"]) == (inputs, self._fingerprint([recorded.output])):
+            if (record["inputs"], record["output"]) == (inputs, fingerprint([recorded.output])):
                 return False, recorded
         outcome = step.run()
         if outcome.succeeded:
-            record = {"inputs": inputs, "output": self._fingerprint([outcome.output]), "outcome": outcome._asdict()}
+            record = {"inputs": inputs, "output": fingerprint([outcome.output]), "outcome": outcome._asdict()}
             files.write_document(self.spark, record_path, record)
         return True, outcome
 
-    def _fingerprint(self, paths: Sequence[str], settings: Any = None) -> str:
-        """A digest of names, sizes and modification times. No file is opened."""
-        listing = sorted(file for path in paths for file in files.data_files(self.spark, path))
-        return hashlib.sha256(json.dumps([listing, settings]).encode()).hexdigest()
-
     def _ingest(self, name: str) -> _Outcome:
         ingested = ingest(self.spark, {name: self.sources[name]}, self.tables)[name]
         return _Outcome(ingested.table.count(), table_path(self.tables, name))

@@ -93,10 +93,12 @@ class FeaturePreparerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
             "has_transaction_history": 0,
             "has_log_history": 0,
         }
+        types = dict(dataset.dtypes)
         for name, stand_in in stand_ins.items():
-            cleaned[name] = f"CAST({to_number(name, stand_in)} AS {FEATURE_TABLE[name]})"
+            number = name if types.get(name) == "bigint" else to_number(name)
+            cleaned[name] = f"CAST(coalesce({number}, {literal(stand_in)}) AS {FEATURE_TABLE[name]})"
 
-        present = set(dataset.columns)
+        present = set(types)
         changes = {name: value for name, value in cleaned.items() if name in present}
         if "bd" in present:
             changes["age_group"] = age_group(age)

@@ -15,7 +15,7 @@ from holdfast.plans.inputs import cohort_features, feature_table, logged_predict
 from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, REQUEST_FIELDS
 from holdfast.scratch import checkpoint
 from holdfast.sources.log_files import append_log_lines
-from holdfast.sources.tables import read_histories, read_table, stream_table, write_table
+from holdfast.sources.tables import read_capture, read_histories, read_table, stream_table, write_table
 from holdfast.streaming.drift import start_drift_monitor, start_windowed_drift
 
 MONITORED = [name for name in FEATURE_TABLE if name in REQUEST_FIELDS and name != KEY]
@@ -35,7 +35,7 @@ def _stored_baseline(spark: SparkSession, tables: str) -> DataFrame:
 def drift_report(spark: SparkSession, tables: str) -> DataFrame:
     """Run the drift job on the log's JSON Lines, which alerts when half of the inputs have drifted."""
     log_folder = scratch_path(spark, "prediction_log")
-    append_log_lines(read_table(spark, tables, "prediction_log"), log_folder)
+    append_log_lines(read_capture(spark, tables, "prediction_log"), log_folder)
     return reports.check_drift(spark, feature_table(spark, tables), log_folder, scratch_path(spark, "monitoring"))
 
 

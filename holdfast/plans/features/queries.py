@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.dates import month_end
 from holdfast.jobs import features as feature_jobs
 from holdfast.jobs import incremental, reports
-from holdfast.operators import audits, categories, preprocessing, rollups, validation
+from holdfast.operators import audits, categories, preprocessing, profiling, rollups, validation
 from holdfast.operators.features import look_up
 from holdfast.operators.frames import project
 from holdfast.operators.preprocessing import CATEGORIES
@@ -70,6 +70,11 @@ def feature_table_summary(spark: SparkSession, tables: str) -> DataFrame:
     return reports.describe_features(spark, feature_table(spark, tables), scratch_path(spark, "summary"))["columns"]
 
 
+def preview_features(spark: SparkSession, tables: str, rows: int = 25) -> DataFrame:
+    """Show the first rows of the feature table by key, for a quick look at a new build."""
+    return profiling.preview(cohort_features(spark, tables), rows)
+
+
 def lookup_subscribers(spark: SparkSession, tables: str) -> DataFrame:
     """Fetch the feature row of every key that callers asked about, or a stand-in if it is unknown."""
     return look_up(build_master_features(spark, tables), inputs.logged_predictions(spark, tables, [KEY]))

@@ -14,7 +14,7 @@ from holdfast.operators.frames import project
 from holdfast.operators.preprocessing import FeaturePreparer, FeaturePreparerModel, input_columns
 from holdfast.operators.training import TrainingSettings
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL, REQUEST_FIELDS
-from holdfast.scratch import new_scratch_folder
+from holdfast.scratch import scratch_folder
 from holdfast.sources.tables import read_capture, read_histories, read_table
 
 # A query that needs a model trains its own, so it takes a short run. Every tree costs five Spark
@@ -24,7 +24,7 @@ QUICK_TRAINING = TrainingSettings(trees=10)
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, for an output that need not outlast the application."""
-    return files.join(new_scratch_folder(spark), name)
+    return files.join(scratch_folder(spark), name)
 
 
 def cohort_features(spark: SparkSession, tables: str, *histories: str, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:

@@ -12,10 +12,17 @@ from holdfast.functions.dates import month_end
 from holdfast.jobs import models
 from holdfast.operators import churn_model, churn_rates, memberships, rfm, sampling
 from holdfast.operators.churn_model import PROBABILITY, with_probability
-from holdfast.operators.features import build_features
+from holdfast.operators.features import build_features, look_up
 from holdfast.operators.frames import project
 from holdfast.operators.training import TrainingSet, TrainingSettings
-from holdfast.plans.inputs import QUICK_TRAINING, cohort_features, feature_table, publish_model, scratch_path
+from holdfast.plans.inputs import (
+    QUICK_TRAINING,
+    cohort_features,
+    feature_table,
+    logged_predictions,
+    publish_model,
+    scratch_path,
+)
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL
 from holdfast.scratch import checkpoint
 from holdfast.session import concurrently
@@ -62,6 +69,16 @@ def score_subscribers(spark: SparkSession, tables: str, settings: TrainingSettin
     return models.score_table(spark, features, publish_model(spark, features, settings))
 
 
+def score_requested_subscribers(
+    spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING
+) -> DataFrame:
+    """Score every key that callers asked about from its stored features, or from the stand-in row."""
+    features = feature_table(spark, tables)
+    model = ModelStore(spark, publish_model(spark, features, settings)).load()
+    found = look_up(read_stored(spark, features), logged_predictions(spark, tables, [KEY]))
+    return churn_model.answers(with_probability(found, model), "requested_msno", "is_known", KEY)
+
+
 def score_next_cohort(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """Select the subscribers who expire a month later, build their features, and score them."""
     folder = publish_model(spark, feature_table(spark, tables), settings)

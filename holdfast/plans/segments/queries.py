@@ -15,10 +15,10 @@ from holdfast.operators.feature_space import CLUSTER_FEATURES, COMPONENTS, Featu
 from holdfast.operators.frames import project
 from holdfast.operators.ordering import global_rank
 from holdfast.plans.inputs import cohort_features, feature_table, scratch_path
-from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL
-from holdfast.scratch import checkpoint
+from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL, SOURCE_TABLES
+from holdfast.scratch import checkpoint, scratch_folder
 from holdfast.session import concurrently
-from holdfast.sources.tables import read_table, write_table
+from holdfast.sources.tables import read_table, table_path, write_table
 
 
 def _rfm_measures(spark: SparkSession, tables: str, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -127,10 +127,14 @@ def run_segmentation_analysis(spark: SparkSession, tables: str) -> DataFrame:
     return segmentation.segment(spark, feature_table(spark, tables), scratch_path(spark, "analysis")).table()
 
 
-def analysis_summary(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Give the one-record summary of the analysis in ``folder``, which is built if it is missing."""
-    analysis = segmentation.Analysis(spark, folder or scratch_path(spark, "analysis"))
-    if not analysis.is_complete():
+def analysis_summary(spark: SparkSession, tables: str, folder: str | None = None, refresh: bool = False) -> DataFrame:
+    """Give the one-record summary of the stored analysis, which is built only if it is missing.
+
+    Without a ``folder``, the application keeps one analysis for each state of the tables' files.
+    """
+    inputs = [table_path(tables, name) for name in SOURCE_TABLES]
+    analysis = segmentation.Analysis(spark, folder or scratch_folder(spark, files.fingerprint(spark, inputs)))
+    if refresh or not analysis.is_complete():
         segmentation.segment(spark, feature_table(spark, tables), analysis.folder)
     return analysis.summary()
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
 
+_RUN_ID = uuid.uuid4().hex
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -25,11 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder in the shared one. It lasts until the application ends."""
-    folder = files.join(shared_folder(spark), f"holdfast-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
+    """A folder that lasts until the application ends: a new one, unless its name was used before."""
+    own = files.join(shared_folder(spark), f"holdfast-{_RUN_ID}")
+    folder = files.join(own, name or uuid.uuid4().hex)
     files.make_folder(spark, folder)
-    files.remove_on_exit(spark, folder)
+    files.remove_on_exit(spark, own)
     return folder
 
 

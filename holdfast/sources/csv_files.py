@@ -6,7 +6,7 @@ name the column at fault.
 
 import csv
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast import files
 from holdfast.functions.sql import ddl, first_match, literal, quote, quote_all
 from holdfast.operators.frames import concat, derive, derive_once, project
-from holdfast.schemas import Schema
+from holdfast.schemas import KEY, Schema
 
 FIELDS = "_fields"
 MALFORMED = "_malformed_line"
@@ -43,7 +43,7 @@ def normalize_names(names: Sequence[str]) -> list[str]:
 
 def header_names(header: str) -> tuple[str, ...]:
     """The normalized column names in a header line."""
-    return tuple(normalize_names(next(csv.reader([header.removeprefix("﻿")], skipinitialspace=True))))
+    return tuple(normalize_names(next(csv.reader([header.removeprefix("\ufeff")], skipinitialspace=True))))
 
 
 def require_columns(names: Sequence[str], schema: Schema, where: str) -> None:
@@ -77,6 +77,19 @@ def check_fields(split: DataFrame, names: Sequence[str], schema: Schema) -> Data
     return derive(blamed, reason=first_match([(is_malformed, "field_count"), ("column_name IS NOT NULL", "bad_value")]))
 
 
+def infer_schema(spark: SparkSession, path: str, text_columns: Collection[str] = (KEY, "gender")) -> Schema:
+    """A schema for :func:`read_csv`, for files that have no declared one. This scans them all.
+
+    One bad value makes its whole column text, which is why ingestion declares its schemas.
+    """
+    names, types = zip(*spark.read.csv(path, header=True, inferSchema=True, escape='"').dtypes)
+    numeric = {"int": "bigint", "bigint": "bigint", "double": "double"}
+    return {
+        name: "string" if name in text_columns else numeric.get(data_type, "string")
+        for name, data_type in zip(normalize_names(names), types)
+    }
+
+
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The checked lines of a CSV file, folder or glob. Blank lines are skipped.
 

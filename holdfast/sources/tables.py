@@ -58,8 +58,16 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Spark empties the folder that it overwrites, so a mistyped path must not hold anything else."""
+    foreign = [name for name in files.child_names(spark, path) if not name.startswith("part-")]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output to replace")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path``, and return the written rows."""
+    _require_replaceable(frame.sparkSession, path)
     frame.write.parquet(path, mode="overwrite", compression=COMPRESSION)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -70,5 +78,6 @@ def read_report(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Replace an aggregated report, as one CSV file with a header, and return the written rows."""
+    _require_replaceable(report.sparkSession, path)
     report.repartition(1).write.options(**_REPORT_OPTIONS).csv(path, mode="overwrite")
     return read_report(report.sparkSession, path, dict(report.dtypes))

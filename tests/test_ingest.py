@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.jobs.ingest import RejectedLineError, ingest
 from holdfast.schemas import CAPTURE_TABLES
-from holdfast.sources.csv_files import HeaderError
+from holdfast.sources.csv_files import HeaderError, accepted_rows, infer_schema, read_csv
 from holdfast.sources.deliveries import unpack_delivery
 from tests.support import frame
 
@@ -26,7 +26,7 @@ def load(spark, tmp_path):
 def test_lines_are_typed_or_set_aside(load, tmp_path):
     sound = [" a , +1 ", '"b,""c""","0"', '"",', "#d,-1", "#d,-1"]
     faulty = {"e": "field_count", "f,1,2": "field_count", " g,1.0": "bad_value", f"h,{2**63}": "bad_value"}
-    table, rejected = load("\r\n".join(["﻿ MSNO , Is_Churn", *sound, "", *faulty]))
+    table, rejected = load("\r\n".join(["\ufeff MSNO , Is_Churn", *sound, "", *faulty]))
     assert table.collect() == [(" a ", 1), ('b,"c"', 0), (None, None), ("#d", -1), ("#d", -1)]
     assert {row.line: row.reason for row in rejected.collect()} == faulty
     written = pq.read_metadata(next((tmp_path / "tables" / "cohort.parquet").glob("*.parquet")))
@@ -67,6 +67,23 @@ def test_each_file_has_its_own_column_order_and_compression(spark, tmp_path):
     assert sorted(table.collect()) == [("a", 1), ("b", 0)]
 
 
+def test_a_schema_can_be_inferred_with_keys_kept_as_text(spark, tmp_path):
+    path = tmp_path / "plays.csv"
+    path.write_text("MSNO, Plays ,Secs,Note\n007,3,1.5,x\n")
+    schema = infer_schema(spark, str(path))
+    assert schema == {"msno": "string", "plays": "bigint", "secs": "double", "note": "string"}
+    assert accepted_rows(read_csv(spark, str(path), schema), schema).collect() == [("007", 3, 1.5, "x")]
+
+
+def test_a_folder_with_other_content_is_never_overwritten(load, tmp_path):
+    notes = tmp_path / "tables" / "cohort.parquet" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        load("msno,is_churn\na,1\n")
+    assert notes.exists()
+
+
 def test_a_long_file_is_unpacked_in_parts_that_each_have_the_header(spark, tmp_path):
     texts = ["msno,is_churn", *(f"u{no},0" for no in range(9))]
     lines = [(no, "cohort", "one.csv", no, text) for no, text in enumerate(texts, start=1)]

@@ -31,4 +31,4 @@ def test_a_local_session_gets_a_folder_of_its_own(monkeypatch, tmp_path):
 
 def test_checkpoints_are_written_to_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in scratch.checkpoint(spark.range(3)).rdd.toDebugString().decode()
-    assert scratch.new_scratch_folder(spark).startswith(scratch.shared_folder(spark))
+    assert scratch.scratch_folder(spark).startswith(scratch.shared_folder(spark))
