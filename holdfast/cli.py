@@ -49,6 +49,15 @@ OPTIONS = {
     "clusters": {"help": "number of k-means clusters", "type": int},
     "sample_size": {"help": "subscribers to cluster by density, 0 for all", "type": int},
     "seed": {"help": "seed of all sampling", "type": int},
+    "folds": {"help": "number of cross-validation folds", "type": int},
+    "trees": {"help": "number of boosted trees", "type": int},
+    "learning_rate": {"help": "weight of each tree after the first", "type": float},
+    "max_depth": {"help": "levels of splits per tree", "type": int},
+    "max_bins": {"help": "candidate splits per input", "type": int},
+    "min_rows_per_leaf": {"help": "fewest rows that a leaf may hold", "type": int},
+    "min_rows_per_category": {"help": "rarer categories share one code", "type": int},
+    "row_sample": {"help": "share of the rows that each tree sees", "type": float},
+    "column_sample": {"help": "share of the inputs that each split chooses from", "type": float},
     "interval": {"help": "seconds between batches; without it, catch up and stop", "type": float},
     "window": {"help": "seconds of logged time per result", "type": int},
     "lateness": {"help": "ignore rows later than this, such as '7 days'"},
@@ -275,7 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             if name == "training":
                 for setting in fields(TrainingSettings):
-                    options.add_argument(_flag(setting.name), type=setting.type, default=setting.default, help="model")
+                    options.add_argument(_flag(setting.name), default=setting.default, **OPTIONS[setting.name])
             elif parameter.default is parameter.empty:
                 options.add_argument(_flag(name), required=True, default=argparse.SUPPRESS, **OPTIONS[name])
             else:

@@ -185,7 +185,9 @@ def _write_segments(features: DataFrame, space: FeatureSpace, folder: str, clust
 def _write_density(
     features: DataFrame, space: FeatureSpace, folder: str, sample_size: int | None, seed: int
 ) -> dict[str, Any]:
-    sample = write_density_sample(features, space, folder, sample_size, seed)
-    DENSITY_PROFILE.write(sample, folder)
-    noise = f"count_if({dbscan.CLUSTER} = {dbscan.NOISE})"
-    return summarize(sample, dbscan_sample_size="count(*)", dbscan_noise_points=noise).first().asDict()
+    sizes = summarize(
+        DENSITY_PROFILE.write(write_density_sample(features, space, folder, sample_size, seed), folder),
+        dbscan_sample_size="coalesce(sum(user_count), 0)",
+        dbscan_noise_points=f"coalesce(sum(IF({dbscan.CLUSTER} = {dbscan.NOISE}, user_count, 0)), 0)",
+    )
+    return sizes.first().asDict()

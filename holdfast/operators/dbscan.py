@@ -105,13 +105,14 @@ def _within(radius: float, across: str, up: str) -> str:
 def _sparse_sites(points: DataFrame, sparse_count: int, radius: float, min_points: int) -> DataFrame:
     """The locations in sparse cells that are not noise: ``is_core``, and the near ``core_cells``."""
     site = ["site_cell", "site_x", "site_y"]
-    sites = project(points.where("NOT is_dense"), site_cell="cell", site_x="x", site_y="y").distinct()
+    locations = summarize(points, points.columns, copies="count(*)")
+    sites = project(locations.where("NOT is_dense"), site_cell="cell", site_x="x", site_y="y")
     visitors = derive(sites, cell=f"explode({array(f'site_cell + {literal(step)}' for step in _REACH)})")
-    met = join_lookup(points, visitors, ["cell"], sparse_count * len(_REACH))
+    met = join_lookup(locations, visitors, ["cell"], sparse_count * len(_REACH))
     near = met.where(_within(radius, "x - site_x", "y - site_y"))
     # Near points of a dense cell are only counted, which leaves a bounded number of rows per site.
     near = derive(near, x="IF(is_dense, 0, x)", y="IF(is_dense, 0, y)")
-    near = summarize(near, [*site, "cell", "is_dense", "x", "y"], points="count(*)")
+    near = summarize(near, [*site, "cell", "is_dense", "x", "y"], points="sum(copies)")
     near = checkpoint(derive(near, is_core=f"sum(points) OVER (PARTITION BY site_x, site_y) >= {min_points}"))
 
     core_sites = project(near.where("is_core"), x="site_x", y="site_y").distinct()

@@ -15,6 +15,7 @@ from holdfast.functions.dates import date_number, parse_date
 from holdfast.functions.sql import literal, quote, quote_all, struct
 from holdfast.operators import rollups
 from holdfast.operators.frames import derive, end_stage, expand, project
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.rollups import Measure
 from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, LABEL
 
@@ -49,6 +50,12 @@ class Histories:
         ]
         return [table for table in tables if table[0] is not None]
 
+    def only_of(self, cohort: DataFrame, size: int) -> "Histories":
+        """The rows of a cohort of at most ``size``. For a small one, this saves aggregating all others."""
+        keys = cohort.select(KEY)
+        present = {name: table for name, table in vars(self).items() if table is not None}
+        return Histories(**{name: join_lookup(table, keys, [KEY], size, "semi") for name, table in present.items()})
+
 
 def build_features(
     cohort: DataFrame, histories: Histories, snapshot: date = DEFAULT_SNAPSHOT

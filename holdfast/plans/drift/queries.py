@@ -15,7 +15,7 @@ from holdfast.plans.inputs import cohort_features, feature_table, logged_predict
 from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, REQUEST_FIELDS
 from holdfast.scratch import checkpoint
 from holdfast.sources.log_files import append_log_lines
-from holdfast.sources.tables import read_capture, read_histories, read_table, stream_table, write_table
+from holdfast.sources.tables import read_capture, read_histories, read_table, stream_capture, write_table
 from holdfast.streaming.drift import start_drift_monitor, start_windowed_drift
 
 MONITORED = [name for name in FEATURE_TABLE if name in REQUEST_FIELDS and name != KEY]
@@ -99,11 +99,11 @@ def training_serving_skew(spark: SparkSession, tables: str) -> DataFrame:
 
 def windowed_drift_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the log into drift scores per hour and input, on bins frozen from the baseline."""
-    lines = stream_table(spark, tables, "prediction_log")
+    lines = stream_capture(spark, tables, "prediction_log")
     return start_windowed_drift(lines, _stored_baseline(spark, tables), scratch_path(spark, "drift")).result()
 
 
 def hourly_drift_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the log into an hourly verdict on everything logged so far, reading each line once."""
-    lines = stream_table(spark, tables, "prediction_log")
+    lines = stream_capture(spark, tables, "prediction_log")
     return start_drift_monitor(lines, _stored_baseline(spark, tables), scratch_path(spark, "monitor")).result()

@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.churn import IS_LABELLED
 from holdfast.jobs import reports
 from holdfast.operators import churn_rates, evaluation, moments, profiling, rfm
-from holdfast.operators.features import Histories, build_features
+from holdfast.operators.features import build_features
 from holdfast.operators.frames import derive, numeric_columns, project
-from holdfast.operators.joins import join_lookup
 from holdfast.operators.preprocessing import CATEGORIES, prepare
 from holdfast.operators.sampling import sample_exactly
 from holdfast.plans.inputs import cohort_features, model_input, scratch_path
 from holdfast.schemas import DEFAULT_SEED, KEY, LABEL
 from holdfast.scratch import checkpoint
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_histories, read_table
 
 RECENCY = "days_since_last_transaction"
 
@@ -78,8 +77,8 @@ def top_payment_methods(spark: SparkSession, tables: str) -> DataFrame:
 def sample_subscribers(spark: SparkSession, tables: str, size: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable uniform sample of the cohort for previews. Only its billing is aggregated."""
     chosen = sample_exactly(read_table(spark, tables, "cohort"), size, seed)
-    billing = join_lookup(read_table(spark, tables, "billing_events"), chosen.select(KEY), [KEY], size, "semi")
-    return project(build_features(chosen, Histories(billing_events=billing)), KEY, LABEL, *rfm.MEASURES)
+    billing = read_histories(spark, tables, "billing_events").only_of(chosen, size)
+    return project(build_features(chosen, billing), KEY, LABEL, *rfm.MEASURES)
 
 
 def feature_box_stats(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ from holdfast.plans.inputs import (
 )
 from holdfast.schemas import KEY
 from holdfast.scratch import checkpoint
-from holdfast.sources.tables import read_capture, read_table, stream_table, write_table
+from holdfast.sources.tables import read_capture, read_table, stream_capture, stream_table, write_table
 from holdfast.streaming import metrics
 from holdfast.streaming.scoring import start_scoring
 
@@ -46,7 +46,8 @@ def prepare_request_features(spark: SparkSession, tables: str) -> DataFrame:
 def score_request_stream(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """Stream the requests through a model of the inputs that they carry, logging each prediction."""
     models = publish_model(spark, feature_table(spark, tables), settings, request_inputs(spark))
-    return start_scoring(stream_table(spark, tables, "score_requests"), models, scratch_path(spark, "scoring")).result()
+    calls = stream_capture(spark, tables, "score_requests")
+    return start_scoring(calls, models, scratch_path(spark, "scoring")).result()
 
 
 def flatten_prediction_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +62,7 @@ def served_prediction_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def traffic_metrics_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the prediction log into hourly request counts, throughput and predicted churn."""
-    lines = stream_table(spark, tables, "prediction_log")
+    lines = stream_capture(spark, tables, "prediction_log")
     return metrics.start_traffic_metrics(lines, scratch_path(spark, "traffic")).result()
 
 
@@ -73,5 +74,5 @@ def sliding_throughput_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def request_outcomes_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the requests into hourly counts of accepted and refused calls, and the error rate."""
-    calls = stream_table(spark, tables, "score_requests")
+    calls = stream_capture(spark, tables, "score_requests")
     return metrics.start_request_outcomes(calls, scratch_path(spark, "outcomes")).result()

@@ -26,6 +26,9 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark work at the same time and return the results in order."""
-    tasks = [inheritable_thread_target(spark)(task) for task in tasks]
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        return [future.result() for future in [pool.submit(task) for task in tasks]]
+    tasks = list(tasks)
+    if len(tasks) < 2:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [future.result() for future in futures]

@@ -16,7 +16,7 @@ from holdfast.schemas import SOURCE_TABLES
 from holdfast.sources import csv_files
 from holdfast.sources.csv_files import FIELDS, PARSER_OPTIONS, HeaderError
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 # Files differ in how they spell their header, but a delivery with more spellings has lost them.
 MAX_HEADER_SPELLINGS = 10_000

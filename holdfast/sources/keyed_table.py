@@ -12,33 +12,41 @@ from holdfast.functions.sql import ddl, quote, quote_all
 from holdfast.operators.frames import concat, derive, summarize
 from holdfast.sources.tables import COMPRESSION
 
+_MANIFESTS = "manifests"
+
+
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:09d}.json"
+
 
 class KeyedTable:
     """One row per key, kept as a base folder and a few folders of later changes.
 
-    A change is written to a new folder and becomes visible when the manifest that lists the
-    folders is replaced, so a stop at any point leaves the old table or the new one. An upsert
-    writes only its own rows; once there are ``max_layers`` folders, they are merged into one.
+    A change is written to a new folder, and becomes visible with the next numbered manifest, which
+    lists the folders. Nothing is overwritten, so a stop at any point leaves the old table or the new
+    one. An upsert writes only its own rows; beyond ``max_layers`` folders, they are merged into one.
     ``notes`` are replaced along with the rows, which lets a job record what it has applied.
 
-    There must be one writer at a time. A writer removes outdated folders only if it wrote them
-    itself, and not before the change after next, so that running readers can finish.
+    There must be one writer at a time. A writer removes outdated files only if it wrote them itself,
+    and not before the change after next, so that running readers can finish.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_layers: int = 8):
-        self.spark, self.folder, self.keys, self.max_layers = spark, folder, list(keys), max_layers
-        self._manifest_path = files.join(folder, "manifest.json")
-        self._own_layers: set[str] = set()
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.max_layers = max_layers
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._manifest_path)
+        return self._version() > 0
 
     @property
     def notes(self) -> dict[str, Any]:
-        return files.read_document(self.spark, self._manifest_path)["notes"]
+        return self._manifest()["notes"]
 
     def read(self) -> DataFrame:
-        manifest = files.read_document(self.spark, self._manifest_path)
+        manifest = self._manifest()
         return self._resolve(manifest["layers"], manifest["schema"])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -54,20 +62,33 @@ class KeyedTable:
         self._commit([*earlier, change], layers, schema, notes)
         return self._resolve([change], schema)
 
+    def _version(self) -> int:
+        names = files.child_names(self.spark, files.join(self.folder, _MANIFESTS))
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+    def _manifest(self) -> dict[str, Any]:
+        if not (version := self._version()):
+            raise FileNotFoundError(f"No rows have been stored in {self.folder} yet")
+        return files.read_document(self.spark, files.join(self.folder, _manifest_name(version)))
+
     def _layers(self) -> list[str]:
-        return files.read_document(self.spark, self._manifest_path)["layers"] if self.exists() else []
+        return self._manifest()["layers"] if self.exists() else []
 
     def _write(self, rows: DataFrame) -> str:
         layer = f"rows-{uuid.uuid4().hex}"
         rows.write.parquet(files.join(self.folder, layer), compression=COMPRESSION)
-        self._own_layers.add(layer)
+        self._written.add(layer)
         return layer
 
     def _commit(self, still_read: list[str], layers: list[str], schema: str, notes: dict[str, Any]) -> None:
-        files.write_document(self.spark, self._manifest_path, {"schema": schema, "layers": layers, "notes": notes})
-        for outdated in self._own_layers - {*still_read, *layers}:
+        version = self._version()
+        previous, manifest = _manifest_name(version), _manifest_name(version + 1)
+        content = {"schema": schema, "layers": layers, "notes": notes}
+        files.write_document(self.spark, files.join(self.folder, manifest), content)
+        self._written.add(manifest)
+        for outdated in self._written - {previous, manifest, *still_read, *layers}:
             files.remove(self.spark, files.join(self.folder, outdated))
-            self._own_layers.remove(outdated)
+            self._written.remove(outdated)
 
     def _resolve(self, layers: list[str], schema: str) -> DataFrame:
         base, *changes = (self.spark.read.schema(schema).parquet(files.join(self.folder, name)) for name in layers)

@@ -1,6 +1,7 @@
 """The prediction log as JSON Lines files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import files
 from holdfast.operators.frames import literal_rows
@@ -20,4 +21,5 @@ def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_log_lines(lines: DataFrame, folder: str) -> None:
-    lines.select(LINE).write.mode("append").text(folder)
+    """Add lines to a log folder. A line break inside one becomes a tab, which JSON treats alike."""
+    lines.select(F.translate(LINE, "\r\n", "\t\t")).write.mode("append").text(folder)

@@ -9,6 +9,9 @@ from holdfast.schemas import CAPTURE_TABLES, SOURCE_TABLES, Schema
 
 COMPRESSION = "zstd"
 
+# A stream works through a backlog in batches of this size, so that a stop loses at most one of them.
+BYTES_PER_BATCH = 2**40
+
 _SCHEMAS = {**SOURCE_TABLES, **CAPTURE_TABLES}
 _REPORT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -25,15 +28,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(_SCHEMAS[name])).parquet(table_path(folder, name))
 
 
-def read_capture(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of captured text, ready to be parsed on all cores.
+def _for_parsing(captured: DataFrame, path: str) -> DataFrame:
+    """Parsing costs far more than reading, so a table too small to split is spread over all cores."""
+    spark = captured.sparkSession
+    if files.total_size(spark, path) > _ROW_GROUP_BYTES:
+        return captured
+    return captured.repartition(spark.sparkContext.defaultParallelism, captured.columns[0])
+
 
-    Parsing costs far more than reading, so a table too small to split is shuffled first.
-    """
-    table = read_table(spark, folder, name)
-    if files.total_size(spark, table_path(folder, name)) > _ROW_GROUP_BYTES:
-        return table
-    return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+def read_capture(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of captured text that is about to be parsed."""
+    return _for_parsing(read_table(spark, folder, name), table_path(folder, name))
 
 
 def read_histories(spark: SparkSession, folder: str, *names: str) -> Histories:
@@ -42,15 +47,18 @@ def read_histories(spark: SparkSession, folder: str, *names: str) -> Histories:
     return Histories(**{name: read_table(spark, folder, name) for name in names})
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """An input table as a stream of the files that are in it and that will be added to it."""
-    reader = spark.readStream.schema(ddl(_SCHEMAS[name]))
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(ddl(_SCHEMAS[name])).option("maxBytesPerTrigger", bytes_per_batch)
     # A stream takes a single file only through a pattern.
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
+def stream_capture(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """As :func:`read_capture`, for a stream that works through what has arrived and then stops."""
+    return _for_parsing(stream_table(spark, folder, name), table_path(folder, name))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """A table that another job wrote, with whatever schema it has."""
     if not files.exists(spark, path):

@@ -21,7 +21,7 @@ from holdfast.operators.frames import summarize
 from holdfast.schemas import REQUEST_FIELDS
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.streaming.metrics import HOUR, per_window
-from holdfast.streaming.runner import TableStream, allow_lateness, start_updates
+from holdfast.streaming.runner import TableStream, allow_lateness, pin_settings, start_updates
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ def _start_counting(
     seconds: int,
 ) -> StreamingQuery:
     """Keep the bin counts stored, and call ``after_batch`` with all of them and the changed ones."""
+    pin_settings(lines.sparkSession, folder, seconds=seconds)
     predictions = allow_lateness(prediction_log.flatten(lines, edges), "logged_at", lateness)
     values = binned_drift.binned(predictions, edges, "logged_at")
     counts = per_window(values, "logged_at", seconds, by=BIN, in_current="count(*)")

@@ -11,7 +11,7 @@ from holdfast.operators import prediction_log
 from holdfast.operators.frames import summarize
 from holdfast.operators.requests import IS_ACCEPTED, IS_UNREADABLE, judge_requests
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.streaming.runner import TableStream, allow_lateness, start_updates
+from holdfast.streaming.runner import TableStream, allow_lateness, pin_settings, start_updates
 
 HOUR = 3_600
 
@@ -29,7 +29,8 @@ def _throughput(seconds: int) -> dict[str, str]:
     return {"request_count": "count(*)", "requests_per_second": f"count(*) / {seconds}"}
 
 
-def _keep_per_window(metrics: DataFrame, folder: str, interval: float | None) -> TableStream:
+def _keep_per_window(metrics: DataFrame, folder: str, interval: float | None, **window: int) -> TableStream:
+    pin_settings(metrics.sparkSession, folder, **window)
     table = KeyedTable(metrics.sparkSession, files.join(folder, "metrics"), ["window_start"])
     return TableStream(start_updates(metrics, table.upsert, folder, interval), table)
 
@@ -47,7 +48,7 @@ def start_traffic_metrics(
         churn_predictions=f"count_if({predicts_churn('prediction_prob')})",
         mean_probability="avg(prediction_prob)",
     )
-    return _keep_per_window(metrics, folder, interval)
+    return _keep_per_window(metrics, folder, interval, seconds=seconds)
 
 
 def start_sliding_throughput(
@@ -60,7 +61,8 @@ def start_sliding_throughput(
 ) -> TableStream:
     """Keep the moving rate of calls, whatever their bodies, to show bursts."""
     calls = allow_lateness(requests, "received_at", lateness)
-    return _keep_per_window(per_window(calls, "received_at", seconds, slide, **_throughput(seconds)), folder, interval)
+    rates = per_window(calls, "received_at", seconds, slide, **_throughput(seconds))
+    return _keep_per_window(rates, folder, interval, seconds=seconds, slide=slide)
 
 
 def start_request_outcomes(
@@ -77,4 +79,4 @@ def start_request_outcomes(
         invalid=f"count_if(NOT ({IS_ACCEPTED} OR {IS_UNREADABLE}))",
         error_rate=f"avg(int(NOT {IS_ACCEPTED}))",
     )
-    return _keep_per_window(outcomes.drop("window_end"), folder, interval)
+    return _keep_per_window(outcomes.drop("window_end"), folder, interval, seconds=seconds)

@@ -62,6 +62,15 @@ def start_updates(
         return start(writer, files.join(folder, "checkpoint"), interval)
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Refuse to resume a job with other settings than those that its state was counted under."""
+    path = files.join(folder, "settings.json")
+    if not files.exists(spark, path):
+        files.write_document(spark, path, settings)
+    elif (pinned := files.read_document(spark, path)) != settings:
+        raise ValueError(f"The job in {folder} was started with {pinned}. Use a new folder for {settings}.")
+
+
 def allow_lateness(events: DataFrame, timestamp: str, lateness: str | None) -> DataFrame:
     """Without a limit such as "7 days", rows count however late they are and no window is forgotten."""
     return events if lateness is None else events.withWatermark(timestamp, lateness)

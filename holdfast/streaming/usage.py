@@ -8,7 +8,7 @@ from holdfast import files
 from holdfast.operators import rollups
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.streaming.runner import SUBSCRIBER_STATE, TableStream, start_updates
+from holdfast.streaming.runner import SUBSCRIBER_STATE, TableStream, pin_settings, start_updates
 
 
 def start_usage_features(
@@ -18,6 +18,7 @@ def start_usage_features(
 
     The measures are those of the batch job. Each batch writes only the subscribers that it changed.
     """
+    pin_settings(logs.sparkSession, folder, snapshot=snapshot.isoformat())
     totals = rollups.total(rollups.as_of(logs, rollups.LOG_DATE, snapshot), rollups.listening_measures(snapshot))
     table = KeyedTable(logs.sparkSession, files.join(folder, "usage"), [KEY])
     return TableStream(start_updates(totals, table.upsert, folder, interval, SUBSCRIBER_STATE), table)

@@ -10,6 +10,7 @@ from holdfast.schemas import SOURCE_TABLES
 KEYS = [*(f"u{no:02d}" for no in range(30)), "U01", " u02", "", "é", "😀", "～", "it's ${env:HOME}\\"]
 DAYS = [20161215, 20161230, 20161231, 20170115, 20170129, 20170130, 20170131, 20170210, 20170228]
 LATER_DAYS = [20170301, 20170315, 20170331, 20170415, 20170416, 20170430]
+FAR_DAYS = [10000101, 15821010, 99991231]
 NOT_DAYS = [None, 0, -20170101, 1701011, 20170132, 20170229, 20171301, 201702280]
 
 REQUEST = {
@@ -43,7 +44,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         return pick(["u00"] * 17 + KEYS[5:] + [None, "stranger"])
 
     def day() -> int | None:
-        return pick(DAYS * 3 + LATER_DAYS * 2 + NOT_DAYS)
+        return pick(DAYS * 3 + LATER_DAYS * 2 + FAR_DAYS + NOT_DAYS)
 
     def member(name: str | None) -> tuple:
         gender = pick(["male", "female", "FEMALE", " male", "", "MÄNNLICH", 'a, "b"', None])
@@ -91,7 +92,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "billing_events": [row for _ in range(200) for row in [bill()] * pick([1, 1, 1, 2])],
         "user_logs": [row for _ in range(250) for row in [listen()] * pick([1, 1, 1, 2])],
         "score_requests": [(no, moment(), body) for no, body in enumerate(bodies)],
-        "prediction_log": list(enumerate(lines + lines[:5])),
+        "prediction_log": list(enumerate([*lines, *lines[:5], log_line().replace(", ", ",\r\n")])),
         "csv_lines": [(no, *line) for no, line in enumerate(_csv_lines(delivered))],
     }
 

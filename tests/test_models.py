@@ -134,6 +134,15 @@ def test_next_months_cohort_is_scored(spark, small_tables):
     assert_same_rows(scored.where("churn_probability BETWEEN 0 AND 1").select("msno", "expiry_date"), wanted)
 
 
+def test_requested_keys_get_their_own_score_or_the_stand_ins(spark, small_tables):
+    scored = queries.score_requested_subscribers(spark, small_tables, TINY).toArrow()
+    keys = ["requested_msno", "is_known", "msno"]
+    with connect(small_tables) as duck:
+        looked_up = duck.sql(sql_definition("lookup_subscribers")).to_arrow_table()
+    assert_same_rows(scored.select(keys), looked_up.select(keys))
+    assert set(scored.to_pandas().groupby("msno").churn_probability.nunique()) == {1}
+
+
 def test_retention_targets_are_the_top_of_each_segment(spark, small_tables):
     settings = replace(TINY, min_rows_per_leaf=5)
     targets = queries.segment_retention_targets(spark, small_tables, settings, limit=3).toPandas()

@@ -106,13 +106,23 @@ def test_rows_past_the_allowed_lateness_are_ignored(spark, tmp_path):
     assert hours.count() == 2
 
 
+def test_a_job_does_not_resume_under_other_settings(spark, arrive, tmp_path):
+    calls, folder = arrive("score_requests", 0), str(tmp_path / "job")
+    metrics.start_sliding_throughput(calls, folder).wait()
+    with pytest.raises(ValueError, match="Use a new folder"):
+        metrics.start_sliding_throughput(calls, folder, seconds=600)
+
+
 def test_requests_are_scored_and_logged_exactly_once(spark, small_tables, features, arrive, tmp_path):
     folder, inputs = tmp_path / "job", models.request_inputs(spark)
     with pytest.raises(FileNotFoundError, match="No model"):
         scoring.start_scoring(arrive("score_requests", 0), str(tmp_path / "no models"), str(folder))
     published = publish_model(spark, features, TrainingSettings(trees=1), inputs)
-    for half in (0, 1, 1):
-        answers = scoring.start_scoring(arrive("score_requests", half), published, str(folder)).result()
+    for query in scoring.start_scoring(arrive("score_requests", 0), published, str(folder), interval=0.1).queries:
+        query.processAllAvailable()
+        query.stop()
+    for _ in range(2):
+        answers = scoring.start_scoring(arrive("score_requests", 1), published, str(folder)).result()
 
     model = ModelStore(spark, published).load()
     in_batch = scoring.score_requests(read_table(spark, small_tables, "score_requests"), model)
