@@ -62,6 +62,7 @@ OPTIONS = {
     "window": {"help": "seconds of logged time per result", "type": int},
     "lateness": {"help": "ignore rows later than this, such as '7 days'"},
     "strict": {"help": "fail on a bad line instead of setting it aside", "action": "store_true"},
+    "by_day": {"help": "partition billing events and logs by date", "action": "store_true"},
     "if_missing": {"help": "keep a complete earlier analysis", "action": "store_true"},
     "for_requests": {"help": "use only the inputs that a request carries", "action": "store_true"},
 }
@@ -100,10 +101,10 @@ def run(
 
 
 @job
-def ingest(spark, cohort, members, billing_events, user_logs, tables, strict=False):
+def ingest(spark, cohort, members, billing_events, user_logs, tables, strict=False, by_day=False):
     """Convert the CSV files of the four sources into Parquet tables."""
     sources = dict(zip(SOURCE_TABLES, (cohort, members, billing_events, user_logs)))
-    for name, (table, rejected) in ingest_job.ingest(spark, sources, tables, strict).items():
+    for name, (table, rejected) in ingest_job.ingest(spark, sources, tables, strict, by_day).items():
         print(f"{name}: {table.count()} rows written, {rejected.count()} lines set aside")
 
 

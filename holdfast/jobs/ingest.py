@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
+from holdfast.operators.rollups import BILLING_DATE, LOG_DATE
 from holdfast.schemas import SOURCE_TABLES
 from holdfast.session import concurrently
 from holdfast.sources import csv_files
@@ -14,6 +15,8 @@ from holdfast.sources.tables import table_path, write_table
 
 REJECTED_FOLDER = "rejected"
 
+_DATE_COLUMNS = {"billing_events": BILLING_DATE, "user_logs": LOG_DATE}
+
 
 class RejectedLineError(ValueError):
     """Strict ingestion met a line that it cannot accept."""
@@ -25,26 +28,28 @@ class Ingested(NamedTuple):
 
 
 def ingest(
-    spark: SparkSession, sources: Mapping[str, str], tables: str, strict: bool = False
+    spark: SparkSession, sources: Mapping[str, str], tables: str, strict: bool = False, by_day: bool = False
 ) -> dict[str, Ingested]:
     """Replace each source's table in the folder ``tables`` by the rows of its CSV files.
 
     Rejected lines are set aside under ``rejected``, with file and reason; with ``strict`` the first
     one raises instead. All sources are checked, in order, before any table is replaced.
+    ``by_day`` partitions the two event tables by date, so that later jobs open only the days they need.
     """
     checked = {name: csv_files.read_csv(spark, path, SOURCE_TABLES[name]) for name, path in sources.items()}
     if strict:
         for lines in checked.values():
             if fault := csv_files.rejected_lines(lines, "file_name", "line").first():
                 raise RejectedLineError(f"{fault.reason} in {fault.file_name}: {fault.line}")
-    conversions = [partial(_convert, name, lines, tables) for name, lines in checked.items()]
+    conversions = [partial(_convert, name, lines, tables, by_day) for name, lines in checked.items()]
     return dict(zip(checked, concurrently(spark, conversions)))
 
 
-def _convert(name: str, lines: DataFrame, tables: str) -> Ingested:
-    outputs = {
-        tables: csv_files.accepted_rows(lines, SOURCE_TABLES[name]),
-        files.join(tables, REJECTED_FOLDER): csv_files.rejected_lines(lines, "file_name", "line"),
-    }
-    writes = [partial(write_table, rows, table_path(folder, name)) for folder, rows in outputs.items()]
+def _convert(name: str, lines: DataFrame, tables: str, by_day: bool) -> Ingested:
+    accepted = csv_files.accepted_rows(lines, SOURCE_TABLES[name])
+    rejected = csv_files.rejected_lines(lines, "file_name", "line")
+    writes = [
+        partial(write_table, accepted, table_path(tables, name), _DATE_COLUMNS.get(name) if by_day else None),
+        partial(write_table, rejected, table_path(files.join(tables, REJECTED_FOLDER), name)),
+    ]
     return Ingested(*concurrently(lines.sparkSession, writes))

@@ -1,12 +1,13 @@
 """Exact DBSCAN in the plane, without comparing the points of dense regions with each other.
 
 The plane is cut into cells so small that all points of a cell are near each other (Gan and Tao,
-SIGMOD 2015). A cell with enough points is *dense*: all its points are core, and a summary of fixed
-size stands for them however many they are. Only the points of the other, *sparse* cells have their
+SIGMOD 2015). A cell with enough points is *dense*: all its points are core, and a box of fixed size
+stands for them however many they are. Only the locations in the other, *sparse* cells have their
 neighbours counted, and as each such cell holds few, every point meets a bounded number of them.
 Clusters are then the connected components of a graph of cells.
 """
 
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ NOISE = -1
 
 # A cell's diagonal is then 0.94 radii, and near points are at most two cells apart.
 _CELLS_PER_RADIUS = 1.5
-# A cell is numbered column * _COLUMN + row, so its neighbours lie at fixed offsets.
+# A cell is numbered column * _COLUMN + row, so the cells within reach lie at fixed offsets.
 _COLUMN = 2**32
 _REACH = [column * _COLUMN + row for column, row in product(range(-2, 3), repeat=2)]
 
@@ -39,6 +40,27 @@ _BOX = (
 )
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Stored ``points`` (cell, x, y), and ``cells`` (cell, box, is_dense) with their number."""
+
+    radius: float
+    min_points: int
+    points: DataFrame
+    cells: DataFrame
+    cell_count: int
+    sparse_points: int
+
+    @classmethod
+    def of(cls, points: DataFrame, radius: float, min_points: int) -> "_Grid":
+        cells = checkpoint(summarize(points, ["cell"], size="count(*)", is_dense=f"count(*) >= {min_points}", box=_BOX))
+        counts = summarize(cells, cells="count(*)", sparse_points="coalesce(sum(IF(is_dense, 0, size)), 0)")
+        return cls(radius, min_points, points, cells, *counts.first())
+
+    def is_near(self, across: str, up: str) -> str:
+        return f"sqrt(({across}) * ({across}) + ({up}) * ({up})) <= {literal(self.radius)}"
+
+
 def dbscan(frame: DataFrame, x: str, y: str, radius: float = 0.8, min_points: int = 25) -> DataFrame:
     """Add ``point_kind`` and ``dbscan_cluster`` to rows with finite coordinates.
 
@@ -46,122 +68,109 @@ def dbscan(frame: DataFrame, x: str, y: str, radius: float = 0.8, min_points: in
     border if it is only near a core point; and otherwise noise, which has cluster -1. Clusters are
     numbered from 0. Nothing depends on row order or partitioning.
     """
-    side = literal(radius / _CELLS_PER_RADIUS)
-    column, row = (f"bigint(int(floor({quote(axis)} / {side})))" for axis in (x, y))
+    column, row = (f"bigint(int(floor({_in_cells(quote(axis), radius)})))" for axis in (x, y))
     placed = checkpoint(derive(frame, _cell=f"{column} * {_COLUMN} + {row}"))
-    points = project(placed, cell="_cell", x=quote(x), y=quote(y))
-    cells = checkpoint(summarize(points, ["cell"], size="count(*)", box=_BOX))
-    cells = derive(cells, is_dense=f"size >= {min_points}")
-    cell_count, sparse_count = summarize(
-        cells, cells="count(*)", sparse_points="coalesce(sum(IF(is_dense, 0, size)), 0)"
-    ).first()
-    dense_cells = cells.where("is_dense")
-
-    flagged = join_lookup(points, project(cells, "cell", "is_dense"), ["cell"], cell_count)
-    sites, box_pairs = concurrently(
-        frame.sparkSession,
-        [
-            lambda: checkpoint(_sparse_sites(flagged, sparse_count, radius, min_points)),
-            lambda: checkpoint(_judge(_neighbouring_boxes(dense_cells), radius)),
-        ],
-    )
-    links = concat(
-        [
-            project(dense_cells, a="cell", b="cell"),
-            project(sites.where("is_core"), a="cell", b="explode(core_cells)").distinct(),
-            project(box_pairs.where("is_near"), "a", "b"),
-        ]
-    )
-    components = connected_components(links)
-    doubtful = checkpoint(_between_components(box_pairs.where("NOT is_near"), components))
-    hidden_links = _links_by_splitting(doubtful, points, cell_count, radius)
-    if hidden_links:
-        components = connected_components(concat([links, *hidden_links]))
-
-    anchors = project(
-        sites,
-        _cell="cell",
+    grid = _Grid.of(project(placed, cell="_cell", x=quote(x), y=quote(y)), radius, min_points)
+    sites, dense_pairs = concurrently(frame.sparkSession, [lambda: _sparse_sites(grid), lambda: _dense_pairs(grid)])
+    clusters = _clusters_of_cells(grid, sites, dense_pairs)
+
+    # Every point of a cell with a core point is in that cell's cluster. Other border points take
+    # the cluster of the first such cell within their reach.
+    of_cells = project(clusters, _cell="node", _of_cell="component")
+    of_sites = project(
+        derive(sites.where("NOT is_core"), node="array_min(core_cells)").join(clusters, "node"),
         **{x: "x", y: "y"},
-        _is_core="is_core",
-        _anchor="IF(is_core, cell, array_min(core_cells))",
+        _of_border="component",
     )
-    clusters = project(components, _anchor="node", _of_site="component")
-    labelled = join_lookup(placed, anchors.join(clusters, "_anchor"), ["_cell", x, y], sparse_count, "left")
-    of_cells = project(components, _cell="node", _of_cell="component")
-    labelled = join_lookup(labelled, of_cells, ["_cell"], cell_count, "left")
-    kinds = [("NOT _is_core", "border"), ("_of_cell IS NOT NULL", "core")]
+    labelled = join_lookup(placed, of_sites, [x, y], grid.sparse_points, "left")
+    labelled = join_lookup(labelled, of_cells, ["_cell"], grid.cell_count, "left")
     return project(
         labelled,
         *frame.columns,
-        point_kind=first_match(kinds, "noise"),
-        **{CLUSTER: f"int(coalesce(_of_cell, _of_site, {NOISE}))"},
+        point_kind=first_match([("_of_border IS NOT NULL", "border"), ("_of_cell IS NOT NULL", "core")], "noise"),
+        **{CLUSTER: f"int(coalesce(_of_cell, _of_border, {NOISE}))"},
     )
 
 
-def _within(radius: float, across: str, up: str) -> str:
-    return f"sqrt(({across}) * ({across}) + ({up}) * ({up})) <= {literal(radius)}"
+def _in_cells(coordinate: str, radius: float) -> str:
+    return f"{coordinate} / {literal(radius / _CELLS_PER_RADIUS)}"
 
 
-def _sparse_sites(points: DataFrame, sparse_count: int, radius: float, min_points: int) -> DataFrame:
+def _sparse_sites(grid: _Grid) -> DataFrame:
     """The locations in sparse cells that are not noise: ``is_core``, and the near ``core_cells``."""
-    site = ["site_cell", "site_x", "site_y"]
-    locations = summarize(points, points.columns, copies="count(*)")
-    sites = project(locations.where("NOT is_dense"), site_cell="cell", site_x="x", site_y="y")
-    visitors = derive(sites, cell=f"explode({array(f'site_cell + {literal(step)}' for step in _REACH)})")
-    met = join_lookup(locations, visitors, ["cell"], sparse_count * len(_REACH))
-    near = met.where(_within(radius, "x - site_x", "y - site_y"))
+    locations = summarize(grid.points, ["cell", "x", "y"], copies="count(*)")
+    locations = join_lookup(locations, project(grid.cells, "cell", "is_dense"), ["cell"], grid.cell_count)
+    visitors = project(
+        locations.where("NOT is_dense"),
+        site_cell="cell",
+        site_x="x",
+        site_y="y",
+        cell=f"explode({array(f'cell + {literal(step)}' for step in _REACH)})",
+    )
+    met = join_lookup(locations, visitors, ["cell"], grid.sparse_points * len(_REACH))
+
     # Near points of a dense cell are only counted, which leaves a bounded number of rows per site.
-    near = derive(near, x="IF(is_dense, 0, x)", y="IF(is_dense, 0, y)")
+    site = ["site_cell", "site_x", "site_y"]
+    near = derive(met.where(grid.is_near("x - site_x", "y - site_y")), x="IF(is_dense, 0, x)", y="IF(is_dense, 0, y)")
     near = summarize(near, [*site, "cell", "is_dense", "x", "y"], points="sum(copies)")
-    near = checkpoint(derive(near, is_core=f"sum(points) OVER (PARTITION BY site_x, site_y) >= {min_points}"))
+    near = checkpoint(derive(near, is_core=f"sum(points) OVER (PARTITION BY site_x, site_y) >= {grid.min_points}"))
 
     core_sites = project(near.where("is_core"), x="site_x", y="site_y").distinct()
     near_core = concat([near.where("is_dense"), near.where("NOT is_dense").join(core_sites, ["x", "y"], "semi")])
     found = summarize(near_core, [*site, "is_core"], core_cells="collect_set(cell)")
-    return project(found, "is_core", "core_cells", cell="site_cell", x="site_x", y="site_y")
+    return checkpoint(project(found, "is_core", "core_cells", cell="site_cell", x="site_x", y="site_y"))
 
 
-def _neighbouring_boxes(dense_cells: DataFrame) -> DataFrame:
-    """Each dense cell ``a`` with the up to twelve later dense cells ``b`` within its reach."""
+def _dense_pairs(grid: _Grid) -> DataFrame:
+    """Each dense cell ``a``, judged against the up to twelve later dense cells ``b`` within reach."""
+    dense = derive(grid.cells.where("is_dense"), whole="array(0L, 0L)")
     later = array(f"cell + {step}" for step in _REACH if step > 0)
-    firsts = project(dense_cells, a="cell", a_box="box", a_part="array(0L, 0L)", b=f"explode({later})")
-    return firsts.join(project(dense_cells, b="cell", b_box="box", b_part="array(0L, 0L)"), "b")
+    firsts = project(dense, a="cell", a_box="box", a_part="whole", b=f"explode({later})")
+    return _judge(grid, firsts.join(project(dense, b="cell", b_box="box", b_part="whole"), "b"))
 
 
-def _judge(pairs: DataFrame, radius: float) -> DataFrame:
-    """Drop the pairs of boxes that are too far apart; ``is_near`` if their outermost points meet."""
+def _judge(grid: _Grid, pairs: DataFrame) -> DataFrame:
+    """Drop the pairs of boxes that are too far apart. The rest are ``linked``, or else doubtful."""
     across = "greatest(a_box.west - b_box.east, b_box.west - a_box.east, 0)"
     up = "greatest(a_box.south - b_box.north, b_box.south - a_box.north, 0)"
-    meet = _within(radius, "p.x - q.x", "p.y - q.y")
-    is_near = f"exists(a_box.outermost, p -> exists(b_box.outermost, q -> {meet}))"
-    return project(pairs.where(_within(radius, across, up)), "a", "a_part", "b", "b_part", is_near=is_near)
+    linked = f"exists(a_box.outermost, p -> exists(b_box.outermost, q -> {grid.is_near('p.x - q.x', 'p.y - q.y')}))"
+    return checkpoint(project(pairs.where(grid.is_near(across, up)), "a", "a_part", "b", "b_part", linked=linked))
 
 
-def _between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs of cells that are not connected yet. Only these are worth a closer look."""
-    for end in ("a", "b"):
-        pairs = pairs.join(project(components, **{end: "node", f"{end}_component": "component"}), end)
-    return pairs.where("a_component != b_component").drop("a_component", "b_component")
+def _clusters_of_cells(grid: _Grid, sites: DataFrame, dense_pairs: DataFrame) -> DataFrame:
+    """The ``component`` of each cell (``node``) that has a core point."""
+    links = [
+        project(grid.cells.where("is_dense"), a="cell", b="cell"),
+        project(sites.where("is_core"), a="cell", b="explode(core_cells)").distinct(),
+        project(dense_pairs.where("linked"), "a", "b"),
+    ]
+    components = connected_components(concat(links))
 
+    # A doubtful pair matters only if nothing else connects its cells.
+    doubtful = dense_pairs.where("NOT linked")
+    for end in ("a", "b"):
+        doubtful = doubtful.join(project(components, **{end: "node", f"{end}_component": "component"}), end)
+    doubtful = checkpoint(doubtful.where("a_component != b_component"))
 
-def _links_by_splitting(doubtful: DataFrame, points: DataFrame, cell_count: int, radius: float) -> list[DataFrame]:
-    """Settle doubtful pairs of cells by splitting their boxes until each is near or too far."""
-    side = literal(radius / _CELLS_PER_RADIUS)
-    links = []
+    hidden_links = []
     for level in range(1, _FINEST_LEVEL + 1):
         if doubtful.isEmpty():
             break
-        involved = doubtful.selectExpr("explode(array(a, b)) AS cell").distinct()
-        inside = join_lookup(points, involved, ["cell"], cell_count, "semi")
-        part = (f"floor(({v} / {side} - floor({v} / {side})) * {_SPLIT**level})" for v in "xy")
-        boxes = summarize(derive(inside, part=array(part)), ["cell", "part"], box=_BOX)
-        pairs = doubtful
-        for end in ("a", "b"):
-            parent = f"array(part[0] div {_SPLIT}, part[1] div {_SPLIT})"
-            parts = project(boxes, "part", **{end: "cell", f"{end}_part": parent, f"{end}_box": "box"})
-            pairs = pairs.join(parts, [end, f"{end}_part"])
-            pairs = pairs.drop(f"{end}_part").withColumnRenamed("part", f"{end}_part")
-        judged = checkpoint(_judge(pairs, radius))
-        links.append(project(judged.where("is_near"), "a", "b").distinct())
-        doubtful = judged.join(links[-1], ["a", "b"], "anti")
-    return links
+        finer = _judge(grid, _split_boxes(grid, doubtful, level))
+        hidden_links.append(project(finer.where("linked"), "a", "b").distinct())
+        doubtful = finer.join(hidden_links[-1], ["a", "b"], "anti")
+    return connected_components(concat([*links, *hidden_links])) if hidden_links else components
+
+
+def _split_boxes(grid: _Grid, pairs: DataFrame, level: int) -> DataFrame:
+    """Replace each pair of boxes by the pairs of their non-empty parts."""
+    involved = project(pairs, cell="explode(array(a, b))").distinct()
+    inside = join_lookup(grid.points, involved, ["cell"], grid.cell_count, "semi")
+    offsets = (_in_cells(axis, grid.radius) for axis in "xy")
+    part = array(f"floor(({offset} - floor({offset})) * {_SPLIT**level})" for offset in offsets)
+    boxes = summarize(derive(inside, part=part), ["cell", "part"], box=_BOX)
+    parent = f"array(part[0] div {_SPLIT}, part[1] div {_SPLIT})"
+    for end in ("a", "b"):
+        parts = project(boxes, "part", **{end: "cell", f"{end}_part": parent, f"{end}_box": "box"})
+        pairs = pairs.join(parts, [end, f"{end}_part"]).drop(f"{end}_part").withColumnRenamed("part", f"{end}_part")
+    return pairs

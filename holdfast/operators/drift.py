@@ -1,4 +1,7 @@
-"""Tests of whether live traffic still looks like the data that a model was trained on."""
+"""Tests of whether live traffic still looks like the data that a model was trained on.
+
+The functions that take ``predictions`` read them more than once, so the parsed log should be stored.
+"""
 
 from collections.abc import Sequence
 
@@ -24,7 +27,6 @@ from holdfast.operators.frames import (
 )
 from holdfast.operators.joins import join_salted
 from holdfast.schemas import KEY, LABEL
-from holdfast.scratch import checkpoint
 
 # A test finds drift below this p-value, and a distance from this score up.
 SIGNIFICANCE = 0.05
@@ -168,7 +170,7 @@ def column_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def _by_day(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return checkpoint(project(predictions.dropna(subset="logged_at"), *columns, log_date=utc_date("logged_at")))
+    return project(predictions.dropna(subset="logged_at"), *columns, log_date=utc_date("logged_at"))
 
 
 def daily_drift(baseline: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -203,7 +205,7 @@ def serving_skew(features: DataFrame, predictions: DataFrame) -> DataFrame:
     numbers, texts = shared_columns(features, predictions.columns)
     columns = [*numbers, *texts]
     sent = project(predictions.dropna(subset=KEY), KEY, **{f"sent_{name}": quote(name) for name in columns})
-    pairs = join_salted(checkpoint(sent), project(features, KEY, *columns), [KEY])
+    pairs = join_salted(sent, project(features, KEY, *columns), [KEY])
 
     records = []
     for no, name in enumerate(columns):

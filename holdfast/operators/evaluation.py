@@ -12,7 +12,6 @@ from holdfast.operators.frames import name_of, project, stack_numbers, summarize
 from holdfast.operators.joins import join_salted
 from holdfast.operators.ordering import running_sum, scan
 from holdfast.schemas import KEY, LABEL
-from holdfast.scratch import checkpoint
 
 # Aggregates over the rows of _label_counts. The area is the Mann-Whitney statistic.
 _AUC = {
@@ -48,7 +47,7 @@ def feature_auc(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def served_quality(predictions: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Confusion counts and AUC of logged predictions per UTC day, against the later labels."""
+    """Confusion counts and AUC of stored predictions per UTC day, against the later labels."""
     served = project(
         predictions.dropna(subset=[KEY, "logged_at"]),
         KEY,
@@ -56,7 +55,7 @@ def served_quality(predictions: DataFrame, cohort: DataFrame) -> DataFrame:
         log_date=utc_date("logged_at"),
         value="prediction_prob",
     )
-    judged = join_salted(checkpoint(served), project(cohort, KEY, LABEL), [KEY])
+    judged = join_salted(served, project(cohort, KEY, LABEL), [KEY])
     warned = predicts_churn("value")
     counts = _label_counts(judged, ["log_date"], conflicts=f"count_if(prediction_class != int({warned}))")
     return summarize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.frames import derive, summarize
 
 MAX_BROADCAST_ROWS = 500_000
-ROWS_PER_SALT = 500_000
+ROWS_PER_SALT = 100_000
 
 # A key that is not among the 10,000 most frequent ones holds under 0.01% of the rows.
 MAX_SALTED_KEYS = 10_000

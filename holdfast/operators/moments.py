@@ -4,61 +4,73 @@ As SQL aggregates, 33 columns would take thousands of accumulators per row. Each
 multiplies its Arrow batches as matrices, and Spark merges the few numbers that every task emits.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from holdfast.functions.numbers import clamp, to_number
 from holdfast.functions.sql import array, ddl, literal, quote
 from holdfast.operators.frames import concat, derive, end_stage, project, summarize
 
-_PARTIAL = {
-    "a": "bigint",
-    "b": "bigint",
-    **dict.fromkeys(["n", "mean_a", "mean_b", "squares_a", "squares_b", "products"], "double"),
-    **dict.fromkeys(["low_a", "low_b", "high_a", "high_b"], "double"),
-}
-
-
-def _partition_moments(width: int):
-    """The task that summarizes a partition. Entry [a, b] is about column a where b is present."""
-
-    def summarize_batches(batches):
-        count, sums, squares, products = np.zeros((4, width, width))
-        low, high = np.full((2, width, width), np.nan)
-        origin = None
-        for batch in batches:
-            values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-            present = ~np.isnan(values)
-            if origin is None:
-                # Measuring from a typical value keeps the sums of squares from cancelling.
-                origin = np.median(np.where(present, values, 0), axis=0)
-            offsets, weights = np.where(present, values - origin, 0), present.astype(float)
-            count += weights.T @ weights
-            sums += offsets.T @ weights
-            squares += (offsets**2).T @ weights
-            products += offsets.T @ offsets
-            complete = present.all(axis=0)
-            subsets = [(complete, values), *(([b], values[present[:, b]]) for b in np.flatnonzero(~complete))]
-            for partners, rows in subsets:
-                for extreme, bound in ((np.fmin, low), (np.fmax, high)):
-                    found = extreme.reduce(rows, initial=np.nan)[:, None]
-                    bound[:, partners] = extreme(bound[:, partners], found)
-        if origin is None:
-            return
-
-        a, b = np.nonzero(count)
-        n = count[a, b]
-        partial = {"a": a, "b": b, "n": n, "products": products[a, b] - sums[a, b] * sums[b, a] / n}
-        for side, pair in (("a", (a, b)), ("b", (b, a))):
-            partial[f"mean_{side}"] = origin[pair[0]] + sums[pair] / n
-            partial[f"squares_{side}"] = squares[pair] - sums[pair] ** 2 / n
-            partial[f"low_{side}"], partial[f"high_{side}"] = low[pair], high[pair]
-        yield pa.RecordBatch.from_pydict({name: partial[name] for name in _PARTIAL})
-
-    return summarize_batches
+# Tasks get this module's code, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PER_COLUMN = [f"{figure}_{side}" for figure in ("mean", "squares", "low", "high") for side in "ab"]
+_PARTIAL = {"a": "bigint", "b": "bigint", "n": "double", "products": "double", **dict.fromkeys(_PER_COLUMN, "double")}
+
+
+class _Sums:
+    """The sums of one partition. Entry [a, b] is about column a, over the rows that also have b."""
+
+    def __init__(self, first_rows: np.ndarray):
+        width = first_rows.shape[1]
+        # Measuring from a typical value keeps the sums of squares from cancelling.
+        self.origin = np.median(np.nan_to_num(first_rows), axis=0)
+        self.count, self.offsets, self.squares, self.products = np.zeros((4, width, width))
+        self.low, self.high = np.full((2, width, width), np.nan)
+
+    def add(self, rows: np.ndarray) -> None:
+        present = ~np.isnan(rows)
+        offsets, weights = np.where(present, rows - self.origin, 0), present.astype(float)
+        self.count += weights.T @ weights
+        self.offsets += offsets.T @ weights
+        self.squares += (offsets**2).T @ weights
+        self.products += offsets.T @ offsets
+
+        complete = present.all(axis=0)
+        self._widen(np.flatnonzero(complete), rows)
+        for b in np.flatnonzero(~complete):
+            self._widen([b], rows[present[:, b]])
+
+    def _widen(self, partners: Sequence[int], rows: np.ndarray) -> None:
+        self.low[:, partners] = np.fmin(self.low[:, partners], np.fmin.reduce(rows, initial=np.nan)[:, None])
+        self.high[:, partners] = np.fmax(self.high[:, partners], np.fmax.reduce(rows, initial=np.nan)[:, None])
+
+    def per_pair(self) -> pa.RecordBatch:
+        a, b = np.nonzero(self.count)
+        n = self.count[a, b]
+        products = self.products[a, b] - self.offsets[a, b] * self.offsets[b, a] / n
+        figures = {"a": a, "b": b, "n": n, "products": products}
+        for side, own, other in (("a", a, b), ("b", b, a)):
+            figures[f"mean_{side}"] = self.origin[own] + self.offsets[own, other] / n
+            figures[f"squares_{side}"] = self.squares[own, other] - self.offsets[own, other] ** 2 / n
+            figures[f"low_{side}"] = self.low[own, other]
+            figures[f"high_{side}"] = self.high[own, other]
+        return pa.RecordBatch.from_pydict({name: figures[name] for name in _PARTIAL})
+
+
+def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = None
+    for batch in batches:
+        rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        sums = sums or _Sums(rows)
+        sums.add(rows)
+    if sums:
+        yield sums.per_pair()
 
 
 def pairwise_moments(frame: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -69,7 +81,7 @@ def pairwise_moments(frame: DataFrame, values: Sequence[str]) -> DataFrame:
     that never occur together have no row.
     """
     vectors = project(end_stage(frame), values=array(values))
-    partials = vectors.mapInArrow(_partition_moments(len(values)), ddl(_PARTIAL))
+    partials = vectors.mapInArrow(_partition_moments, ddl(_PARTIAL))
     pair = "OVER (PARTITION BY a, b)"
     gaps = {f"gap_{s}": f"mean_{s} - sum(n * mean_{s}) {pair} / sum(n) {pair}" for s in "ab"}
     squares = {

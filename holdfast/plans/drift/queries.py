@@ -11,9 +11,10 @@ from holdfast.operators import drift, drift_sketch
 from holdfast.operators.feature_space import CLUSTER_FEATURES
 from holdfast.operators.features import build_feature_snapshots
 from holdfast.operators.frames import project
-from holdfast.plans.inputs import cohort_features, feature_table, logged_predictions, scratch_path
+from holdfast.plans.inputs import feature_table, logged_predictions, scratch_path, settled_features
 from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, REQUEST_FIELDS
 from holdfast.scratch import checkpoint
+from holdfast.session import concurrently
 from holdfast.sources.log_files import append_log_lines
 from holdfast.sources.tables import read_capture, read_histories, read_table, stream_capture, write_table
 from holdfast.streaming.drift import start_drift_monitor, start_windowed_drift
@@ -24,12 +25,15 @@ MEMBER_CATEGORIES = ["city", "gender", "registered_via"]
 ACTIVITY_COUNTS = ["total_transactions", "active_days", "total_cancel_count", "promo_transaction_count"]
 
 
-def _sides(spark: SparkSession, tables: str, columns: Sequence[str], *histories: str) -> tuple[DataFrame, DataFrame]:
-    return cohort_features(spark, tables, *histories), logged_predictions(spark, tables, columns)
-
-
-def _stored_baseline(spark: SparkSession, tables: str) -> DataFrame:
-    return checkpoint(project(cohort_features(spark, tables), *MONITORED))
+def _sides(spark: SparkSession, tables: str, columns: Sequence[str]) -> list[DataFrame]:
+    """The columns in the feature table and in the log, which are built side by side."""
+    return concurrently(
+        spark,
+        [
+            lambda: settled_features(spark, tables, columns),
+            lambda: checkpoint(project(logged_predictions(spark, tables, columns), "logged_at", *columns)),
+        ],
+    )
 
 
 def drift_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,18 +67,17 @@ def wasserstein_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def jensen_shannon_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Measure the shift in the shares of cities, genders and sign-up channels."""
-    return drift.jensen_shannon_drift(*_sides(spark, tables, MEMBER_CATEGORIES, "members"), MEMBER_CATEGORIES)
+    return drift.jensen_shannon_drift(*_sides(spark, tables, MEMBER_CATEGORIES), MEMBER_CATEGORIES)
 
 
 def chi_square_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Test the logged category counts against the baseline, and flag categories it never saw."""
-    return drift.chi_square_drift(*_sides(spark, tables, MEMBER_CATEGORIES, "members"), MEMBER_CATEGORIES)
+    return drift.chi_square_drift(*_sides(spark, tables, MEMBER_CATEGORIES), MEMBER_CATEGORIES)
 
 
 def proportion_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Test whether the shares with billing, listening, cancellations and promotions have changed."""
-    sides = _sides(spark, tables, ACTIVITY_COUNTS, "billing_events", "user_logs")
-    return drift.proportion_drift(*sides, ACTIVITY_COUNTS)
+    return drift.proportion_drift(*_sides(spark, tables, ACTIVITY_COUNTS), ACTIVITY_COUNTS)
 
 
 def snapshot_drift(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,7 +92,7 @@ def snapshot_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def prediction_score_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Track how the served probabilities move away from those of the log's first day."""
-    return drift.score_drift(logged_predictions(spark, tables, fields=()))
+    return drift.score_drift(checkpoint(logged_predictions(spark, tables, fields=())))
 
 
 def training_serving_skew(spark: SparkSession, tables: str) -> DataFrame:
@@ -99,11 +102,11 @@ def training_serving_skew(spark: SparkSession, tables: str) -> DataFrame:
 
 def windowed_drift_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the log into drift scores per hour and input, on bins frozen from the baseline."""
-    lines = stream_capture(spark, tables, "prediction_log")
-    return start_windowed_drift(lines, _stored_baseline(spark, tables), scratch_path(spark, "drift")).result()
+    lines, baseline = stream_capture(spark, tables, "prediction_log"), settled_features(spark, tables, MONITORED)
+    return start_windowed_drift(lines, baseline, scratch_path(spark, "drift")).result()
 
 
 def hourly_drift_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the log into an hourly verdict on everything logged so far, reading each line once."""
-    lines = stream_capture(spark, tables, "prediction_log")
-    return start_drift_monitor(lines, _stored_baseline(spark, tables), scratch_path(spark, "monitor")).result()
+    lines, baseline = stream_capture(spark, tables, "prediction_log"), settled_features(spark, tables, MONITORED)
+    return start_drift_monitor(lines, baseline, scratch_path(spark, "monitor")).result()

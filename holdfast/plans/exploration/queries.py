@@ -9,19 +9,13 @@ from holdfast.operators.features import build_features
 from holdfast.operators.frames import derive, numeric_columns, project
 from holdfast.operators.preprocessing import CATEGORIES, prepare
 from holdfast.operators.sampling import sample_exactly
-from holdfast.plans.inputs import cohort_features, model_input, scratch_path
+from holdfast.plans.inputs import cohort_features, model_input, scratch_path, settled_features
 from holdfast.schemas import DEFAULT_SEED, KEY, LABEL
-from holdfast.scratch import checkpoint
 from holdfast.sources.tables import read_histories, read_table
 
 RECENCY = "days_since_last_transaction"
 
 
-def _stored_billing_features(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    """For reports that first find their bins and then count: billing is still read only once."""
-    return checkpoint(project(cohort_features(spark, tables, "billing_events"), LABEL, *columns))
-
-
 def business_insights_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report churn overall, of ghosts against active subscribers, by promotions and by renewal habit."""
     return churn_rates.business_insights(cohort_features(spark, tables, "billing_events"))
@@ -30,7 +24,7 @@ def business_insights_report(spark: SparkSession, tables: str) -> DataFrame:
 def detailed_eda_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report churn by promotion use, by past cancellation and by RFM segment."""
     flagged = ["promo_transaction_count", "promo_ratio", "cancel_rate"]
-    features = _stored_billing_features(spark, tables, KEY, *rfm.MEASURES, *flagged)
+    features = settled_features(spark, tables, [KEY, LABEL, *rfm.MEASURES, *flagged])
     return reports.explore(features, scratch_path(spark, "exploration"))["risk_flags"]
 
 
@@ -42,18 +36,18 @@ def churn_by_promo_band(spark: SparkSession, tables: str) -> DataFrame:
 
 def churn_by_promo_ratio_bins(spark: SparkSession, tables: str) -> DataFrame:
     """Show churn across five equally wide bins of the promotion ratio."""
-    return churn_rates.churn_by_equal_width(_stored_billing_features(spark, tables, "promo_ratio"), "promo_ratio")
+    return churn_rates.churn_by_equal_width(settled_features(spark, tables, [LABEL, "promo_ratio"]), "promo_ratio")
 
 
 def churn_by_recency_quintile(spark: SparkSession, tables: str) -> DataFrame:
     """Show churn across quintiles of the days since the last transaction, for those who had one."""
-    features = _stored_billing_features(spark, tables, RECENCY)
+    features = settled_features(spark, tables, [LABEL, RECENCY])
     return churn_rates.churn_by_quantile(features.where(f"{RECENCY} >= 0"), RECENCY)
 
 
 def recency_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Count subscribers per label in 60 bins of the days since their last transaction."""
-    return churn_rates.histogram(_stored_billing_features(spark, tables, RECENCY), RECENCY)
+    return churn_rates.histogram(settled_features(spark, tables, [LABEL, RECENCY]), RECENCY)
 
 
 def churn_by_member_category(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The starting points that many queries share."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from holdfast.jobs.models import train
 from holdfast.operators import prediction_log
 from holdfast.operators.features import build_features
 from holdfast.operators.frames import project
-from holdfast.operators.preprocessing import FeaturePreparer, FeaturePreparerModel, input_columns
+from holdfast.operators.preprocessing import FeaturePreparer, FeaturePreparerModel, input_columns, prepare
 from holdfast.operators.training import TrainingSettings
-from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL, REQUEST_FIELDS
-from holdfast.scratch import scratch_folder
+from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, LABEL, MEMBER_FEATURES, REQUEST_FIELDS
+from holdfast.scratch import checkpoint, scratch_folder
 from holdfast.sources.tables import read_capture, read_histories, read_table
 
 # A query that needs a model trains its own, so it takes a short run. Every tree costs five Spark
@@ -32,6 +33,22 @@ def cohort_features(spark: SparkSession, tables: str, *histories: str, snapshot:
     return build_features(read_table(spark, tables, "cohort"), read_histories(spark, tables, *histories), snapshot)
 
 
+def settled_features(
+    spark: SparkSession, tables: str, columns: Iterable[str] = FEATURE_TABLE, snapshot: date = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Some of the cohort's features, computed once from only the tables that they come from.
+
+    This is for queries that read them twice, or that shuffle by their values: a sum of doubles can
+    differ in its last digit when a lost task is run again, and would then go to another partition.
+    """
+    columns = list(columns)
+    histories = read_histories(spark, tables)
+    # Catalyst drops the joins of unused aggregates by itself, but cannot know that members are unique.
+    if not set(columns) & set(MEMBER_FEATURES):
+        histories = replace(histories, members=None)
+    return checkpoint(project(build_features(read_table(spark, tables, "cohort"), histories, snapshot), *columns))
+
+
 def feature_table(spark: SparkSession, tables: str) -> str:
     """Write the feature table, and return its path for the jobs that read it."""
     path = scratch_path(spark, "features.parquet")
@@ -55,7 +72,7 @@ def cohort_preparation(spark: SparkSession, tables: str) -> FeaturePreparerModel
 
 def model_input(spark: SparkSession, tables: str) -> DataFrame:
     """Key, label and the 36 prepared model inputs of each cohort subscriber."""
-    prepared = cohort_preparation(spark, tables).transform(cohort_features(spark, tables))
+    prepared = prepare(settled_features(spark, tables))
     return project(prepared, KEY, LABEL, *input_columns(prepared.columns))
 
 

@@ -17,11 +17,11 @@ from holdfast.operators.frames import project
 from holdfast.operators.training import TrainingSet, TrainingSettings
 from holdfast.plans.inputs import (
     QUICK_TRAINING,
-    cohort_features,
     feature_table,
     logged_predictions,
     publish_model,
     scratch_path,
+    settled_features,
 )
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL
 from holdfast.scratch import checkpoint
@@ -48,7 +48,7 @@ def train_churn_model(spark: SparkSession, tables: str, settings: TrainingSettin
 
 def out_of_fold_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """Give every labelled subscriber a probability from a model that never saw them."""
-    return TrainingSet.of(checkpoint(cohort_features(spark, tables)), settings, folded=True).out_of_fold_predictions()
+    return TrainingSet.of(settled_features(spark, tables), settings, folded=True).out_of_fold_predictions()
 
 
 def out_of_time_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:

@@ -14,20 +14,19 @@ from holdfast.operators.clustering import ClusterModel
 from holdfast.operators.feature_space import CLUSTER_FEATURES, COMPONENTS, FeatureSpace
 from holdfast.operators.frames import project
 from holdfast.operators.ordering import global_rank
-from holdfast.plans.inputs import cohort_features, feature_table, scratch_path
+from holdfast.plans.inputs import cohort_features, feature_table, scratch_path, settled_features
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL, SOURCE_TABLES
-from holdfast.scratch import checkpoint, scratch_folder
+from holdfast.scratch import scratch_folder
 from holdfast.session import concurrently
 from holdfast.sources.tables import read_table, table_path, write_table
 
 
 def _rfm_measures(spark: SparkSession, tables: str, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:
-    features = cohort_features(spark, tables, "billing_events", snapshot=snapshot)
-    return checkpoint(project(features, KEY, LABEL, *rfm.MEASURES))
+    return settled_features(spark, tables, [KEY, LABEL, *rfm.MEASURES], snapshot)
 
 
 def _behaviour(spark: SparkSession, tables: str) -> DataFrame:
-    return checkpoint(project(cohort_features(spark, tables), KEY, LABEL, *CLUSTER_FEATURES))
+    return settled_features(spark, tables, [KEY, LABEL, *CLUSTER_FEATURES])
 
 
 def _density_columns(clustered: DataFrame) -> DataFrame:

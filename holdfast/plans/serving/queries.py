@@ -57,7 +57,8 @@ def flatten_prediction_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def served_prediction_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Judge the logged predictions against the labels that arrived later, day by day."""
-    return evaluation.served_quality(logged_predictions(spark, tables, [KEY]), read_table(spark, tables, "cohort"))
+    predictions = checkpoint(logged_predictions(spark, tables, [KEY]))
+    return evaluation.served_quality(predictions, read_table(spark, tables, "cohort"))
 
 
 def traffic_metrics_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Parquet tables and CSV reports. A folder of tables holds each one as ``<name>.parquet``."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
@@ -12,6 +14,7 @@ COMPRESSION = "zstd"
 # A stream works through a backlog in batches of this size, so that a stop loses at most one of them.
 BYTES_PER_BATCH = 2**40
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=")
 _SCHEMAS = {**SOURCE_TABLES, **CAPTURE_TABLES}
 _REPORT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -68,15 +71,20 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Spark empties the folder that it overwrites, so a mistyped path must not hold anything else."""
-    foreign = [name for name in files.child_names(spark, path) if not name.startswith("part-")]
+    foreign = [name for name in files.child_names(spark, path) if not _WRITTEN_BY_SPARK.match(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, so it is not an earlier output to replace")
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``, and return the written rows."""
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path``, and return the written rows.
+
+    With ``partition_by``, each value gets a folder. Rebalancing gives a rare value one file, and
+    splits a frequent one over many tasks.
+    """
     _require_replaceable(frame.sparkSession, path)
-    frame.write.parquet(path, mode="overwrite", compression=COMPRESSION)
+    rows = frame.hint("rebalance", partition_by) if partition_by else frame
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by, compression=COMPRESSION)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -73,6 +73,8 @@ def test_each_table_is_scanned_and_shuffled_once(spark, like_a_cluster, small_ta
     assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 4)
     assert "LessThanOrEqual(date,20170228)" in plan and "LessThanOrEqual(transaction_date,20170228)" in plan
     assert "plan_list_price" not in plan and "Python" not in plan
+    assert "total_secs" not in physical_plan(features.select("msno", "total_payment", "promo_ratio"))
+    assert "transaction_date" not in physical_plan(features.select("is_churn", "active_days"))
 
 
 def test_backfill_replaces_only_the_snapshots_that_it_builds(spark, tmp_path):

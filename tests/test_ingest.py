@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast.jobs.ingest import RejectedLineError, ingest
-from holdfast.schemas import CAPTURE_TABLES
+from holdfast.operators.rollups import activity_windows
+from holdfast.schemas import CAPTURE_TABLES, SOURCE_TABLES
 from holdfast.sources.csv_files import HeaderError, accepted_rows, infer_schema, read_csv
 from holdfast.sources.deliveries import unpack_delivery
-from tests.support import frame
+from holdfast.sources.tables import read_table
+from tests.support import frame, physical_plan
 
 
 @pytest.fixture
@@ -67,6 +69,17 @@ def test_each_file_has_its_own_column_order_and_compression(spark, tmp_path):
     assert sorted(table.collect()) == [("a", 1), ("b", 0)]
 
 
+def test_tables_partitioned_by_day_are_pruned_and_replaced(spark, tmp_path):
+    source, tables = tmp_path / "logs.csv", str(tmp_path / "tables")
+    for days in (["20170101"], ["20170220", "20170301", "20160101", ""]):
+        source.write_text("\n".join([",".join(SOURCE_TABLES["user_logs"]), *(f"a,{d},1,1,1,1,1,1,2.5" for d in days)]))
+        ingest(spark, {"user_logs": str(source)}, tables, by_day=True)
+    logs = read_table(spark, tables, "user_logs")
+    assert {row.date for row in logs.collect()} == {20170220, 20170301, 20160101, None}
+    assert activity_windows(logs).first()[:3] == ("a", 2.5, 1)
+    assert "PartitionFilters: [isnotnull(date" in physical_plan(activity_windows(logs))
+
+
 def test_a_schema_can_be_inferred_with_keys_kept_as_text(spark, tmp_path):
     path = tmp_path / "plays.csv"
     path.write_text("MSNO, Plays ,Secs,Note\n007,3,1.5,x\n")
