@@ -163,6 +163,12 @@ def train(spark, features, models, training, for_requests=False):
     show(model_jobs.training_report(spark, models, model_jobs.train(spark, features, models, training, inputs)))
 
 
+@job
+def list_models(spark, models):
+    """Compare the training runs of the published models, newest first."""
+    show(model_jobs.run_history(spark, models).orderBy("version", ascending=False))
+
+
 @job
 def inspect_model(spark, models, version=None):
     """List the inputs that drive a model, and fail if the subscriber key is one of them."""

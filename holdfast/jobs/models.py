@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from operator import itemgetter
 from statistics import fmean
 from typing import Any
 
@@ -82,6 +83,14 @@ def training_report(spark: SparkSession, models: str, version: int | None = None
     return literal_rows(spark, schema, rows)
 
 
+def run_history(spark: SparkSession, models: str) -> DataFrame:
+    """One row per published ``version``, with the figures of its training run."""
+    store = ModelStore(spark, models)
+    figures = itemgetter(*_RUN_FIGURES)
+    rows = ((version, *figures(store.record(version))) for version in store.versions())
+    return literal_rows(spark, {"version": "int", **_RUN_FIGURES}, rows)
+
+
 def score_table(spark: SparkSession, features: str, models: str, version: int | None = None) -> DataFrame:
     """Probability and decision for every row of the stored feature table."""
     model = ModelStore(spark, models).load(version)

@@ -17,7 +17,7 @@ from holdfast.operators import rollups
 from holdfast.operators.frames import derive, end_stage, expand, project
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.rollups import Measure
-from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, LABEL
+from holdfast.schemas import BILLING_FEATURES, DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, LABEL, MEMBER_FEATURES
 
 # What a missing value becomes. Every other feature is filled with 0.
 FILLED_WITH_MINUS_ONE = (LABEL, "city", "registered_via", "days_since_last_transaction")
@@ -57,6 +57,16 @@ class Histories:
         return Histories(**{name: join_lookup(table, keys, [KEY], size, "semi") for name, table in present.items()})
 
 
+def history_of(feature: str) -> str | None:
+    """The name of the table that a feature comes from. Key and label come from the cohort alone."""
+    source = HISTORY_FLAGS.get(feature, feature)
+    if source in (KEY, LABEL):
+        return None
+    if source in MEMBER_FEATURES:
+        return "members"
+    return "billing_events" if source in BILLING_FEATURES else "user_logs"
+
+
 def build_features(
     cohort: DataFrame, histories: Histories, snapshot: date = DEFAULT_SNAPSHOT
 ) -> DataFrame:

@@ -1,13 +1,13 @@
-"""K-means that keeps the best of many starts, at the price of about one.
+"""K-means that keeps the best of many starts, in about as many passes as one start needs.
 
-MLlib has no restarts, and 20 separate fits would scan the points some thousand times. Here every
-pass over the points advances all starts together. The starts are first seeded and settled on a
-small weighted sample (a lightweight coreset: Bachem, Lucic and Krause, KDD 2018), so that few
-passes are needed. Centres and costs always come from passes over all points.
+MLlib has no restarts, and 20 separate fits would scan the points hundreds of times. Here every pass
+over the points advances all starts together. Each start is first seeded, by a task of its own, on a
+small weighted sample (a lightweight coreset: Bachem, Lucic and Krause, KDD 2018), so that few passes
+are needed. Final centres and costs always come from passes over all points.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ from holdfast.operators.frames import derive, derive_once, end_stage, project, s
 from holdfast.operators.sampling import draw
 from holdfast.schemas import DEFAULT_SEED, KEY
 
-# Tasks get these functions' code, so executors need NumPy and Arrow but not this package.
+# Tasks get this module's code, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLUSTER = "kmeans_cluster"
@@ -34,9 +34,10 @@ MAX_PASSES = 300
 START_TOLERANCE = 1e-4
 WINNER_TOLERANCE = 5e-6
 
-# Takes centres (starts, clusters, dimensions). Returns per centre the sum of its points, followed
-# by their number and the sum of their squared lengths.
-Totals = Callable[[np.ndarray], np.ndarray]
+# Centres are arrays of (start, cluster, dimension). A pass turns them into totals, which hold for
+# each start and cluster the sum of its points, their number, and the sum of their squared lengths.
+Pass = Callable[[np.ndarray], np.ndarray]
+_SUM, _SIZE, _SQUARES = np.s_[..., :-2], np.s_[..., -2], np.s_[..., -1]
 
 
 @dataclass(frozen=True)
@@ -63,24 +64,20 @@ def fit_kmeans(
     seed: int = DEFAULT_SEED,
     key: str = KEY,
 ) -> KMeansModel:
-    """Cluster the rows of a stored frame by non-null double columns."""
-    width = len(columns)
+    """Cluster the rows of a stored frame, which has unique keys, by non-null double columns."""
     vectors = project(end_stage(frame), point=array(map(quote, columns)))
     blocks = vectors.mapInArrow(_pack, "block binary").persist()
     try:
-        over_all = partial(_distributed_totals, blocks)
-        overall = over_all(np.zeros((1, 1, width)))
-        if not overall[0, 0, width]:
-            return KMeansModel([[0.0] * width], [[0.0] * width])
-
-        sample, weights = _coreset(frame, columns, overall, draw(key, seed, "coreset"))
-        random = np.random.default_rng(seed)
-        centres = np.stack([_seed_centres(sample, weights, clusters, random) for _ in range(starts)])
-        centres, _ = _settle(partial(_totals, sample, weights), centres, START_TOLERANCE)
-
-        centres, totals = _settle(over_all, centres, START_TOLERANCE)
+        over_all_points = partial(_distributed_totals, blocks)
+        origin = np.zeros((1, 1, len(columns)))
+        overall = over_all_points(origin)
+        if not overall[_SIZE].any():
+            return KMeansModel(origin[0].tolist(), origin[0].tolist())
+
+        coreset = _coreset(frame, columns, overall, draw(key, seed, "coreset"))
+        centres, totals = _settle(over_all_points, _seed_starts(coreset, clusters, starts, seed), START_TOLERANCE)
         winner = _means(centres, totals)[_cost(totals).argmin()]
-        return _finish(over_all, winner, frame, columns)
+        return _finish(over_all_points, winner, frame, columns)
     finally:
         blocks.unpersist()
 
@@ -90,12 +87,12 @@ def _squared_distance(columns: Sequence[str], coordinates: Iterable[str]) -> str
 
 
 def _closeness(columns: Sequence[str], centre: Sequence[float]) -> str:
-    """Greatest for the nearest centre: it differs from half the squared distance only by the point."""
+    """``point . centre - |centre|^2 / 2``, which is greatest for the nearest centre."""
     products = " + ".join(f"{quote(name)} * {literal(value)}" for name, value in zip(columns, centre))
     return f"{products} - {literal(np.dot(centre, centre) / 2)}"
 
 
-def _pack(batches):
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep each batch of points as one value, which later passes read without conversion."""
     for batch in batches:
         yield pa.RecordBatch.from_pydict({"block": [batch.column(0).flatten().to_numpy().tobytes()]})
@@ -113,7 +110,7 @@ def _totals(points: np.ndarray, weights: np.ndarray | float, centres: np.ndarray
 def _distributed_totals(blocks: DataFrame, centres: np.ndarray) -> np.ndarray:
     starts, clusters, width = centres.shape
 
-    def add_up(batches):
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((starts, clusters, width + 2))
         for batch in batches:
             for block in batch.column(0):
@@ -121,55 +118,63 @@ def _distributed_totals(blocks: DataFrame, centres: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"slot": np.arange(totals.size), "total": totals.ravel()})
 
     partials = blocks.mapInArrow(add_up, "slot bigint, total double")
-    totals = np.zeros((starts, clusters, width + 2))
-    for slot, total in summarize(partials, ["slot"], total="sum(total)").collect():
-        totals.flat[slot] = total
-    return totals
+    merged = sorted(summarize(partials, ["slot"], total="sum(total)").collect())
+    return np.array([row.total for row in merged]).reshape(starts, clusters, width + 2)
 
 
 def _means(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The mean of each cluster. An empty one keeps its centre."""
-    sizes = totals[..., -2:-1]
-    return np.divide(totals[..., :-2], sizes, out=centres.copy(), where=sizes > 0)
+    sizes = totals[_SIZE][..., None]
+    return np.divide(totals[_SUM], sizes, out=centres.copy(), where=sizes > 0)
 
 
 def _cost(totals: np.ndarray) -> np.ndarray:
     """Each start's total squared distance from the points to their clusters' means."""
-    sums = totals[..., :-2]
-    return np.maximum(totals[..., -1] - (sums * _means(sums, totals)).sum(axis=-1), 0).sum(axis=-1)
+    explained = (totals[_SUM] * _means(totals[_SUM], totals)).sum(axis=-1)
+    return np.maximum(totals[_SQUARES] - explained, 0).sum(axis=-1)
 
 
-def _settle(measure: Totals, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _settle(run_pass: Pass, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Run Lloyd's algorithm on all starts at once. Returns the last centres with their totals."""
-    centres, totals = centres.copy(), measure(centres)
+    centres, totals = centres.copy(), run_pass(centres)
     for _ in range(MAX_PASSES):
         means = _means(centres, totals)
-        gain = (totals[..., -2] * ((means - centres) ** 2).sum(axis=-1)).sum(axis=-1)
-        noise = np.finfo(float).eps * totals[..., -1].sum(axis=-1)
-        moving = gain > tolerance * _cost(totals) + noise
+        gain = (totals[_SIZE] * ((means - centres) ** 2).sum(axis=-1)).sum(axis=-1)
+        rounding_error = np.finfo(float).eps * totals[_SQUARES].sum(axis=-1)
+        moving = gain > tolerance * _cost(totals) + rounding_error
         if not moving.any():
             break
         centres[moving] = means[moving]
-        totals[moving] = measure(centres[moving])
+        totals[moving] = run_pass(centres[moving])
     return centres, totals
 
 
-def _coreset(
-    frame: DataFrame, columns: Sequence[str], overall: np.ndarray, luck: str
-) -> tuple[np.ndarray, np.ndarray]:
+def _coreset(frame: DataFrame, columns: Sequence[str], overall: np.ndarray, luck: str) -> DataFrame:
     """About ``CORESET_SIZE`` points with weights, drawn so that far-out points are not missed."""
-    count, spread = overall[0, 0, -2], _cost(overall)[0]
-    distance = _squared_distance(columns, map(literal, overall[0, 0, :-2] / count))
+    count, spread = overall[_SIZE].item(), _cost(overall).item()
+    distance = _squared_distance(columns, map(literal, overall[_SUM].ravel() / count))
     share = f"({literal(1 / count)} + {distance} / {literal(spread or 1.0)}) / 2"
     candidates = derive_once(end_stage(frame), _luck=luck, _chance=f"least({CORESET_SIZE} * {share}, 1)")
-    drawn = project(candidates.where("_luck < _chance"), *columns, "_luck", "_chance")
-    rows = np.array(drawn.orderBy("_luck").limit(2 * CORESET_SIZE).collect())
-    return rows[:, :-2], 1 / rows[:, -1]
+    drawn = candidates.where("_luck < _chance").orderBy("_luck").limit(2 * CORESET_SIZE)
+    return project(drawn, luck="_luck", weight="1 / _chance", point=array(map(quote, columns)))
+
+
+def _seed_starts(coreset: DataFrame, clusters: int, starts: int, seed: int) -> np.ndarray:
+    """The centres on which each start settles in the coreset."""
+
+    def seed_start(rows: pa.Table) -> pa.Table:
+        rows, start = rows.sort_by("luck"), rows["start"][0].as_py()
+        points, weights = np.stack(rows["point"].to_numpy()), rows["weight"].to_numpy()
+        spread_out = _spread_centres(points, weights, clusters, np.random.default_rng([seed, start]))
+        centres, _ = _settle(partial(_totals, points, weights), spread_out[None], START_TOLERANCE)
+        return pa.table({"start": [start], "centres": centres.tolist()})
+
+    copies = derive(coreset, start=f"explode(sequence(1L, {starts}))").repartition(starts, "start")
+    seeded = copies.groupBy("start").applyInArrow(seed_start, "start bigint, centres array<array<double>>")
+    return np.array([row.centres for row in sorted(seeded.collect())])
 
 
-def _seed_centres(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
+def _spread_centres(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: of a few points drawn by distance, take the one that helps most."""
     centres = [random.choice(points, p=weights / weights.sum())]
     nearest = ((points - centres[0]) ** 2).sum(axis=1)
@@ -183,13 +188,13 @@ def _seed_centres(
     return np.array(centres)
 
 
-def _finish(measure: Totals, centres: np.ndarray, frame: DataFrame, columns: Sequence[str]) -> KMeansModel:
+def _finish(run_pass: Pass, centres: np.ndarray, frame: DataFrame, columns: Sequence[str]) -> KMeansModel:
     """Settle the best start closely, giving any empty cluster the point that fits worst."""
     for _ in centres:
         ordered = centres[np.lexsort(centres.T[::-1])]
-        (centres,), (totals,) = _settle(measure, ordered[None], WINNER_TOLERANCE)
+        (centres,), (totals,) = _settle(run_pass, ordered[None], WINNER_TOLERANCE)
         model = KMeansModel(centres.tolist(), _means(centres, totals).tolist())
-        empty = np.flatnonzero(totals[:, -2] == 0)
+        empty = np.flatnonzero(totals[_SIZE] == 0)
         if not empty.size:
             break
         worst = model.assign(frame, columns).orderBy(F.desc("squared_distance"), *columns).first()

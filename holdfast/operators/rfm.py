@@ -56,9 +56,9 @@ SEGMENT_RULES = (
 SKETCH_ACCURACY = 2_000
 
 
-def _last_rank(bin_no: str, count: str) -> str:
+def _last_rank(bin_no: int | str, count: int | str) -> str:
     """The last of the ranks 1 to ``count`` in an equal-frequency bin, which is counted from 1."""
-    return f"(1 + {bin_no} * ({count} - 1) div {BINS})"
+    return f"(1 + {bin_no} * (bigint({count}) - 1) div {BINS})"
 
 
 def _with_scores(frame: DataFrame, scores: Sequence[str], ranked_rows: int) -> DataFrame:

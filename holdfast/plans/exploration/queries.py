@@ -10,7 +10,7 @@ from holdfast.operators.frames import derive, numeric_columns, project
 from holdfast.operators.preprocessing import CATEGORIES, prepare
 from holdfast.operators.sampling import sample_exactly
 from holdfast.plans.inputs import cohort_features, model_input, scratch_path, settled_features
-from holdfast.schemas import DEFAULT_SEED, KEY, LABEL
+from holdfast.schemas import BILLING_FEATURES, DEFAULT_SEED, KEY, LABEL, MEMBER_FEATURES
 from holdfast.sources.tables import read_histories, read_table
 
 RECENCY = "days_since_last_transaction"
@@ -18,48 +18,49 @@ RECENCY = "days_since_last_transaction"
 
 def business_insights_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report churn overall, of ghosts against active subscribers, by promotions and by renewal habit."""
-    return churn_rates.business_insights(cohort_features(spark, tables, "billing_events"))
+    return churn_rates.business_insights(cohort_features(spark, tables, BILLING_FEATURES))
 
 
 def detailed_eda_report(spark: SparkSession, tables: str) -> DataFrame:
     """Report churn by promotion use, by past cancellation and by RFM segment."""
     flagged = ["promo_transaction_count", "promo_ratio", "cancel_rate"]
-    features = settled_features(spark, tables, [KEY, LABEL, *rfm.MEASURES, *flagged])
+    features = settled_features(spark, tables, [*rfm.MEASURES, *flagged])
     return reports.explore(features, scratch_path(spark, "exploration"))["risk_flags"]
 
 
 def churn_by_promo_band(spark: SparkSession, tables: str) -> DataFrame:
     """Compare churn between low, medium and high reliance on promotions."""
-    features = cohort_features(spark, tables, "billing_events")
+    features = cohort_features(spark, tables, ["promo_ratio"])
     return churn_rates.churn_by_bands(features, "promo_ratio", churn_rates.PROMO_BAND_EDGES, churn_rates.PROMO_BANDS)
 
 
 def churn_by_promo_ratio_bins(spark: SparkSession, tables: str) -> DataFrame:
     """Show churn across five equally wide bins of the promotion ratio."""
-    return churn_rates.churn_by_equal_width(settled_features(spark, tables, [LABEL, "promo_ratio"]), "promo_ratio")
+    return churn_rates.churn_by_equal_width(settled_features(spark, tables, ["promo_ratio"]), "promo_ratio")
 
 
 def churn_by_recency_quintile(spark: SparkSession, tables: str) -> DataFrame:
     """Show churn across quintiles of the days since the last transaction, for those who had one."""
-    features = settled_features(spark, tables, [LABEL, RECENCY])
+    features = settled_features(spark, tables, [RECENCY])
     return churn_rates.churn_by_quantile(features.where(f"{RECENCY} >= 0"), RECENCY)
 
 
 def recency_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Count subscribers per label in 60 bins of the days since their last transaction."""
-    return churn_rates.histogram(settled_features(spark, tables, [LABEL, RECENCY]), RECENCY)
+    return churn_rates.histogram(settled_features(spark, tables, [RECENCY]), RECENCY)
 
 
 def churn_by_member_category(spark: SparkSession, tables: str) -> DataFrame:
     """Show churn by city, gender, sign-up channel and age group."""
-    members = prepare(cohort_features(spark, tables, "members"))
+    members = prepare(cohort_features(spark, tables, MEMBER_FEATURES))
     report = churn_rates.churn_by_sections(members, {name: name for name in CATEGORIES})
     return report.withColumnsRenamed({"section": "feature", "group_name": "category"})
 
 
 def churn_by_activity_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Show whether subscribers whose listening drops churn more than the others."""
-    return churn_rates.churn_by_activity_trend(cohort_features(spark, tables, "user_logs"))
+    active_days = ["recent_30_active_days", "previous_30_active_days"]
+    return churn_rates.churn_by_activity_trend(cohort_features(spark, tables, active_days))
 
 
 def top_payment_methods(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,7 +72,7 @@ def top_payment_methods(spark: SparkSession, tables: str) -> DataFrame:
 def sample_subscribers(spark: SparkSession, tables: str, size: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable uniform sample of the cohort for previews. Only its billing is aggregated."""
     chosen = sample_exactly(read_table(spark, tables, "cohort"), size, seed)
-    billing = read_histories(spark, tables, "billing_events").only_of(chosen, size)
+    billing = read_histories(spark, tables, rfm.MEASURES).only_of(chosen, size)
     return project(build_features(chosen, billing), KEY, LABEL, *rfm.MEASURES)
 
 

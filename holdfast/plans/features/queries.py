@@ -11,7 +11,7 @@ from holdfast.operators.frames import project
 from holdfast.operators.preprocessing import CATEGORIES
 from holdfast.plans import inputs
 from holdfast.plans.inputs import cohort_features, feature_table, scratch_path
-from holdfast.schemas import DEFAULT_SNAPSHOT, KEY
+from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, MEMBER_FEATURES
 from holdfast.sources.tables import read_table, stream_table
 from holdfast.streaming.usage import start_usage_features
 
@@ -62,7 +62,8 @@ def validate_master_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_failure_cases(spark: SparkSession, tables: str) -> DataFrame:
     """List every feature value that breaks a rule, with its subscriber."""
-    return validation.failure_cases(cohort_features(spark, tables, "billing_events", "user_logs"))
+    ruled = [rule.column for rule in validation.FEATURE_RULES]
+    return validation.failure_cases(cohort_features(spark, tables, ruled))
 
 
 def feature_table_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,7 +83,7 @@ def lookup_subscribers(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_imputation_medians(spark: SparkSession, tables: str) -> DataFrame:
     """Learn the two medians that replace junk ages and missing registration ages."""
-    return preprocessing.imputation_medians(cohort_features(spark, tables, "members"))
+    return preprocessing.imputation_medians(cohort_features(spark, tables, MEMBER_FEATURES))
 
 
 def prepare_model_input(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,7 +93,7 @@ def prepare_model_input(spark: SparkSession, tables: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, tables: str) -> DataFrame:
     """Learn codes for the four categorical inputs on the cohort, and apply them to every member."""
-    cohort = cohort_features(spark, tables, "members")
+    cohort = cohort_features(spark, tables, MEMBER_FEATURES)
     preparation = preprocessing.FeaturePreparer().fit(cohort)
     vocabulary = categories.learn_vocabulary(preparation.transform(cohort), CATEGORIES)
     members = preparation.transform(read_table(spark, tables, "members"))

@@ -1,7 +1,6 @@
 """The starting points that many queries share."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +27,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return files.join(scratch_folder(spark), name)
 
 
-def cohort_features(spark: SparkSession, tables: str, *histories: str, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:
-    """The cohort's features from the named history tables, or from all of them."""
-    return build_features(read_table(spark, tables, "cohort"), read_histories(spark, tables, *histories), snapshot)
+def cohort_features(
+    spark: SparkSession, tables: str, features: Collection[str] = FEATURE_TABLE, snapshot: date = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """The cohort's key, label and named features, from only the tables that those come from."""
+    built = build_features(read_table(spark, tables, "cohort"), read_histories(spark, tables, features), snapshot)
+    return project(built, *dict.fromkeys([KEY, LABEL, *features]))
 
 
 def settled_features(
-    spark: SparkSession, tables: str, columns: Iterable[str] = FEATURE_TABLE, snapshot: date = DEFAULT_SNAPSHOT
+    spark: SparkSession, tables: str, features: Collection[str] = FEATURE_TABLE, snapshot: date = DEFAULT_SNAPSHOT
 ) -> DataFrame:
-    """Some of the cohort's features, computed once from only the tables that they come from.
+    """As :func:`cohort_features`, computed once.
 
     This is for queries that read them twice, or that shuffle by their values: a sum of doubles can
     differ in its last digit when a lost task is run again, and would then go to another partition.
     """
-    columns = list(columns)
-    histories = read_histories(spark, tables)
-    # Catalyst drops the joins of unused aggregates by itself, but cannot know that members are unique.
-    if not set(columns) & set(MEMBER_FEATURES):
-        histories = replace(histories, members=None)
-    return checkpoint(project(build_features(read_table(spark, tables, "cohort"), histories, snapshot), *columns))
+    return checkpoint(cohort_features(spark, tables, features, snapshot))
 
 
 def feature_table(spark: SparkSession, tables: str) -> str:
@@ -67,7 +64,7 @@ def publish_model(
 
 def cohort_preparation(spark: SparkSession, tables: str) -> FeaturePreparerModel:
     """The preparation fitted on the cohort. Its medians need no billing or listening history."""
-    return FeaturePreparer().fit(cohort_features(spark, tables, "members"))
+    return FeaturePreparer().fit(cohort_features(spark, tables, MEMBER_FEATURES))
 
 
 def model_input(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,14 +21,6 @@ from holdfast.session import concurrently
 from holdfast.sources.tables import read_table, table_path, write_table
 
 
-def _rfm_measures(spark: SparkSession, tables: str, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:
-    return settled_features(spark, tables, [KEY, LABEL, *rfm.MEASURES], snapshot)
-
-
-def _behaviour(spark: SparkSession, tables: str) -> DataFrame:
-    return settled_features(spark, tables, [KEY, LABEL, *CLUSTER_FEATURES])
-
-
 def _density_columns(clustered: DataFrame) -> DataFrame:
     return project(clustered, KEY, *COMPONENTS, "point_kind", dbscan.CLUSTER)
 
@@ -41,23 +33,24 @@ def rank_by_payment(spark: SparkSession, tables: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score each subscriber 1 to 5 on recency, frequency and monetary value."""
-    return rfm.with_scores(_rfm_measures(spark, tables)).drop(LABEL)
+    return rfm.with_scores(settled_features(spark, tables, rfm.MEASURES)).drop(LABEL)
 
 
 def rfm_scores_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Score RFM from sketched cut points, for cohorts where exact rankings cost too much."""
-    return rfm.with_approximate_scores(_rfm_measures(spark, tables)).drop(LABEL)
+    return rfm.with_approximate_scores(settled_features(spark, tables, rfm.MEASURES)).drop(LABEL)
 
 
 def rfm_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Name the RFM segments, and profile each by size, churn, recency and spend."""
-    segmented = rfm.with_segments(_rfm_measures(spark, tables))
+    segmented = rfm.with_segments(settled_features(spark, tables, rfm.MEASURES))
     return segmentation.RFM_PROFILE.write(segmented, scratch_path(spark, "analysis"))
 
 
 def rfm_segment_members(spark: SparkSession, tables: str, limit: int = 50) -> DataFrame:
     """Show each RFM segment's size and its first members by key."""
-    first = rfm.segment_leaders(rfm.with_segments(_rfm_measures(spark, tables)), KEY, limit, "member_no")
+    segmented = rfm.with_segments(settled_features(spark, tables, rfm.MEASURES))
+    first = rfm.segment_leaders(segmented, KEY, limit, "member_no")
     return project(first, rfm.SEGMENT, "member_no", "segment_size", KEY, LABEL, *rfm.MEASURES)
 
 
@@ -65,7 +58,7 @@ def rfm_migration(spark: SparkSession, tables: str) -> DataFrame:
     """Count the moves between RFM segments over the last month, and how each move churned."""
 
     def segments_at(snapshot: date) -> DataFrame:
-        return rfm.with_segments(_rfm_measures(spark, tables, snapshot))
+        return rfm.with_segments(settled_features(spark, tables, rfm.MEASURES, snapshot))
 
     snapshots = (month_end(DEFAULT_SNAPSHOT, -1), DEFAULT_SNAPSHOT)
     return rfm.segment_migration(*concurrently(spark, [partial(segments_at, day) for day in snapshots]))
@@ -73,13 +66,13 @@ def rfm_migration(spark: SparkSession, tables: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, tables: str) -> DataFrame:
     """Scale the 21 clustering features to z-scores, so that none outweighs the others."""
-    features = _behaviour(spark, tables)
+    features = settled_features(spark, tables, CLUSTER_FEATURES)
     return FeatureSpace.fit(features).standardize(features).drop(LABEL)
 
 
 def pca_projection(spark: SparkSession, tables: str) -> DataFrame:
     """Project every subscriber onto the first two principal components of those z-scores."""
-    features = _behaviour(spark, tables)
+    features = settled_features(spark, tables, CLUSTER_FEATURES)
     space = FeatureSpace.fit(features)
     explained = literal(space.explained_variance)
     return project(space.with_components(features), KEY, *COMPONENTS, explained_variance=explained)
@@ -87,13 +80,13 @@ def pca_projection(spark: SparkSession, tables: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Group all subscribers into five behavioural clusters, keeping the best of 20 starts."""
-    features = _behaviour(spark, tables)
+    features = settled_features(spark, tables, CLUSTER_FEATURES)
     return project(ClusterModel.fit(features).transform(features), KEY, kmeans.CLUSTER, "squared_distance")
 
 
 def kmeans_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Store each subscriber's cluster, and profile the clusters by churn, spend and listening."""
-    features, folder = _behaviour(spark, tables), scratch_path(spark, "analysis")
+    features, folder = settled_features(spark, tables, CLUSTER_FEATURES), scratch_path(spark, "analysis")
     profiled = ["days_since_last_transaction", "total_payment", "total_secs_played"]
     assigned = project(ClusterModel.fit(features).transform(features), KEY, LABEL, *profiled, kmeans.CLUSTER)
     return segmentation.KMEANS_PROFILE.write(write_table(assigned, files.join(folder, "clusters.parquet")), folder)
@@ -101,12 +94,12 @@ def kmeans_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def dbscan_all_subscribers(spark: SparkSession, tables: str) -> DataFrame:
     """Find the dense groups and every anomalous subscriber in the plane of the two components."""
-    features = _behaviour(spark, tables)
+    features = settled_features(spark, tables, CLUSTER_FEATURES)
     return _density_columns(clustering.density_clusters(features, FeatureSpace.fit(features), sample_size=None))
 
 
 def _stored_density_sample(spark: SparkSession, tables: str, folder: str) -> DataFrame:
-    features = _behaviour(spark, tables)
+    features = settled_features(spark, tables, CLUSTER_FEATURES)
     return segmentation.write_density_sample(features, FeatureSpace.fit(features), folder)
 
 
@@ -140,11 +133,11 @@ def analysis_summary(spark: SparkSession, tables: str, folder: str | None = None
 
 def assign_saved_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Place next month's features in the saved components and clusters, without fitting again."""
-    features, folder = _behaviour(spark, tables), scratch_path(spark, "analysis")
+    features, folder = settled_features(spark, tables, CLUSTER_FEATURES), scratch_path(spark, "analysis")
     segmentation.save_cluster_model(spark, ClusterModel.fit(features), folder)
 
     model = segmentation.load_cluster_model(spark, folder)
-    next_month = cohort_features(spark, tables, snapshot=month_end(DEFAULT_SNAPSHOT, 1))
+    next_month = cohort_features(spark, tables, CLUSTER_FEATURES, month_end(DEFAULT_SNAPSHOT, 1))
     later = project(model.transform(next_month), KEY, *COMPONENTS, later_cluster=kmeans.CLUSTER)
     fitted = project(model.transform(features), KEY, fitted_cluster=kmeans.CLUSTER)
     return project(later.join(fitted, KEY), KEY, *COMPONENTS, "fitted_cluster", "later_cluster")

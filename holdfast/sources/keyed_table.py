@@ -13,6 +13,7 @@ from holdfast.operators.frames import concat, derive, summarize
 from holdfast.sources.tables import COMPRESSION
 
 _MANIFESTS = "manifests"
+_LAYER_PREFIX = "rows-"
 
 
 def _manifest_name(version: int) -> str:
@@ -62,6 +63,11 @@ class KeyedTable:
         self._commit([*earlier, change], layers, schema, notes)
         return self._resolve([change], schema)
 
+    def outdated_folders(self) -> list[str]:
+        """The folders that earlier runs left behind. They may be deleted while no job uses the table."""
+        unused = set(files.child_names(self.spark, self.folder)).difference(self._layers())
+        return [files.join(self.folder, name) for name in sorted(unused) if name.startswith(_LAYER_PREFIX)]
+
     def _version(self) -> int:
         names = files.child_names(self.spark, files.join(self.folder, _MANIFESTS))
         return max((int(name.removesuffix(".json")) for name in names), default=0)
@@ -75,7 +81,7 @@ class KeyedTable:
         return self._manifest()["layers"] if self.exists() else []
 
     def _write(self, rows: DataFrame) -> str:
-        layer = f"rows-{uuid.uuid4().hex}"
+        layer = f"{_LAYER_PREFIX}{uuid.uuid4().hex}"
         rows.write.parquet(files.join(self.folder, layer), compression=COMPRESSION)
         self._written.add(layer)
         return layer

@@ -28,7 +28,7 @@ class ModelStore:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        return [no for no in self._numbers() if files.exists(self.spark, self.path(no, "run.json"))]
+        return list(filter(self._is_complete, self._numbers()))
 
     def publish(self, model: PipelineModel, record: dict[str, Any]) -> int:
         """Save a model with the record of its training run, and return its new version."""
@@ -54,10 +54,13 @@ class ModelStore:
     def _numbers(self) -> list[int]:
         return sorted(int(name) for name in files.child_names(self.spark, self.folder) if name.isdecimal())
 
+    def _is_complete(self, version: int) -> bool:
+        return files.exists(self.spark, self.path(version, "run.json"))
+
     def _choose(self, version: int | None) -> int:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"No model has been published in {self.folder}. Train one first.")
-        if version is not None and version not in versions:
-            raise FileNotFoundError(f"{self.folder} has the model versions {versions}, but not {version}")
-        return versions[-1] if version is None else version
+        candidates = reversed(self._numbers()) if version is None else [version]
+        chosen = next(filter(self._is_complete, candidates), None)
+        if chosen is None:
+            wanted = "model" if version is None else f"model version {version}"
+            raise FileNotFoundError(f"No {wanted} has been published in {self.folder}. Train one first.")
+        return chosen

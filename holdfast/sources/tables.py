@@ -1,13 +1,14 @@
 """Parquet tables and CSV reports. A folder of tables holds each one as ``<name>.parquet``."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
 from holdfast.functions.sql import ddl
-from holdfast.operators.features import Histories
-from holdfast.schemas import CAPTURE_TABLES, SOURCE_TABLES, Schema
+from holdfast.operators.features import Histories, history_of
+from holdfast.schemas import CAPTURE_TABLES, FEATURE_TABLE, SOURCE_TABLES, Schema
 
 COMPRESSION = "zstd"
 
@@ -44,10 +45,9 @@ def read_capture(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _for_parsing(read_table(spark, folder, name), table_path(folder, name))
 
 
-def read_histories(spark: SparkSession, folder: str, *names: str) -> Histories:
-    """The tables that features come from: those named, or all three."""
-    names = names or ("members", "billing_events", "user_logs")
-    return Histories(**{name: read_table(spark, folder, name) for name in names})
+def read_histories(spark: SparkSession, folder: str, features: Iterable[str] = FEATURE_TABLE) -> Histories:
+    """The tables that some features come from; by default all three."""
+    return Histories(**{name: read_table(spark, folder, name) for name in set(map(history_of, features)) if name})
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:

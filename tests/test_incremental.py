@@ -29,6 +29,7 @@ def test_a_writer_leaves_the_folders_of_earlier_runs(spark, tmp_path):
     for _ in range(3):
         table.replace(rows)
     assert earlier.exists() and len(list(tmp_path.glob("rows-*"))) == 3
+    assert str(earlier) in table.outdated_folders() and len(table.outdated_folders()) == 2
 
 
 def test_documents_are_replaced_whole(spark, tmp_path):

@@ -63,7 +63,7 @@ def test_quantile_bins_merge_equal_edges_and_keep_empty_bins(spark, values, bins
 
 def test_sampled_subscribers_carry_their_own_features(spark, small_tables):
     sample = checkpoint(sample_subscribers(spark, small_tables, size=40))
-    features = cohort_features(spark, small_tables, "billing_events").join(sample, "msno", "semi")
+    features = cohort_features(spark, small_tables).join(sample, "msno", "semi")
     assert sample.count() == 40
     assert_same_rows(sample, features.select(sample.columns))
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from holdfast.cli import main
+from holdfast.jobs.models import run_history
 from holdfast.jobs.stages import Workspace
 from holdfast.operators.training import TrainingSettings
 from holdfast.schemas import SOURCE_TABLES
@@ -43,7 +44,7 @@ def test_a_failed_validation_blocks_training_until_the_data_is_fixed(spark, work
     assert set(Path(workspace.tables, "billing_events.parquet").iterdir()) == billing_files
     assert outcomes(workspace) == [("skipped", None)] * 4
     assert outcomes(replace(workspace, training=replace(TRAINING, seed=1))) == [("skipped", None)] * 3 + [("done", 8)]
-    assert ModelStore(spark, workspace.models).versions() == [1, 2]
+    assert [(run.version, run.input_rows) for run in run_history(spark, workspace.models).collect()] == [(1, 8), (2, 8)]
     assert ModelStore(spark, workspace.models).load().stages[-1].getNumTrees == 1
 
 
