@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast import files
 from holdfast.functions.dates import month_end
 from holdfast.jobs import features as feature_jobs
 from holdfast.jobs import incremental, reports
@@ -12,7 +13,7 @@ from holdfast.operators.preprocessing import CATEGORIES
 from holdfast.plans import inputs
 from holdfast.plans.inputs import cohort_features, feature_table, scratch_path
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, MEMBER_FEATURES
-from holdfast.sources.tables import read_table, stream_table
+from holdfast.sources.tables import read_table, stream_table, table_path
 from holdfast.streaming.usage import start_usage_features
 
 
@@ -51,7 +52,10 @@ def advance_billing_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 def usage_features_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the listening logs into a stored table of totals and 30-day windows."""
-    return start_usage_features(stream_table(spark, tables, "user_logs"), scratch_path(spark, "usage")).result()
+    gigabytes = files.total_size(spark, table_path(tables, "user_logs")) // 2**30
+    partitions = max(gigabytes, spark.sparkContext.defaultParallelism)
+    logs = stream_table(spark, tables, "user_logs")
+    return start_usage_features(logs, scratch_path(spark, "usage"), state_partitions=partitions).result()
 
 
 def validate_master_features(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from holdfast import files
 from holdfast.sources.keyed_table import KeyedTable
 
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Counts per time window are combined before the shuffle, and their number grows with time rather
 # than with traffic. Each state partition writes a file per batch, so a few of them are enough.
-WINDOW_STATE = {"spark.sql.shuffle.partitions": "4"}
+WINDOW_STATE = {STATE_PARTITIONS: "4"}
 
 # State per subscriber does not fit on the executors' heaps.
 SUBSCRIBER_STATE = {

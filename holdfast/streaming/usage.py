@@ -8,17 +8,23 @@ from holdfast import files
 from holdfast.operators import rollups
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.streaming.runner import SUBSCRIBER_STATE, TableStream, pin_settings, start_updates
+from holdfast.streaming.runner import STATE_PARTITIONS, SUBSCRIBER_STATE, TableStream, pin_settings, start_updates
 
 
 def start_usage_features(
-    logs: DataFrame, folder: str, interval: float | None = None, snapshot: date = DEFAULT_SNAPSHOT
+    logs: DataFrame,
+    folder: str,
+    interval: float | None = None,
+    snapshot: date = DEFAULT_SNAPSHOT,
+    state_partitions: int | None = None,
 ) -> TableStream:
     """Keep each subscriber's totals and 30-day windows at a snapshot, however late rows arrive.
 
     The measures are those of the batch job. Each batch writes only the subscribers that it changed.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
     """
     pin_settings(logs.sparkSession, folder, snapshot=snapshot.isoformat())
     totals = rollups.total(rollups.as_of(logs, rollups.LOG_DATE, snapshot), rollups.listening_measures(snapshot))
     table = KeyedTable(logs.sparkSession, files.join(folder, "usage"), [KEY])
-    return TableStream(start_updates(totals, table.upsert, folder, interval, SUBSCRIBER_STATE), table)
+    state = {**SUBSCRIBER_STATE, STATE_PARTITIONS: str(state_partitions)} if state_partitions else SUBSCRIBER_STATE
+    return TableStream(start_updates(totals, table.upsert, folder, interval, state), table)
