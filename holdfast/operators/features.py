@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import date_number, parse_date
 from holdfast.functions.sql import literal, quote, quote_all, struct
 from holdfast.operators import rollups
-from holdfast.operators.frames import derive, end_stage, expand, project
+from holdfast.operators.frames import derive, end_stage, expand, project, summarize
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.rollups import Measure
 from holdfast.schemas import BILLING_FEATURES, DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, LABEL, MEMBER_FEATURES
@@ -149,6 +149,7 @@ def look_up(features: DataFrame, keys: DataFrame, fall_back: bool = True) -> Dat
     wanted = project(keys, requested_msno=KEY).dropna().distinct()
     answer = F.col("found")
     if fall_back:
-        answer = F.coalesce(answer, rows.orderBy("requested_msno").limit(1).select("found").scalar())
+        first = rows.where(F.col("requested_msno") == summarize(features, first_key=f"min({KEY})").scalar())
+        answer = F.coalesce(answer, summarize(first, row="first(found)").scalar())
     answered = wanted.join(rows, "requested_msno", "left").withColumn("answer", answer)
     return answered.selectExpr("requested_msno", "found IS NOT NULL AS is_known", "answer.*")

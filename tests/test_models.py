@@ -60,6 +60,16 @@ def test_the_report_holds_the_held_out_scores(spark, features, store):
     assert (report.input_rows[0], report.feature_count[0], report.trees[0]) == (len(held_out), 36, 3)
 
 
+def test_training_rows_are_laid_out_by_key_alone(spark):
+    table = project(spark.range(60_000), msno="string(id)", is_churn="id % 2", bd="double(id % 50)")
+
+    def layout(features, folded: bool):
+        rows = TrainingSet.of(features, TINY, folded=folded).rows
+        return project(rows, "msno", place="monotonically_increasing_id()").toArrow()
+
+    assert layout(table, folded=False) == layout(table.repartition(5), folded=True)
+
+
 def test_random_labels_cannot_be_predicted(spark, features):
     shuffled = derive(spark.read.parquet(features), is_churn="bigint(pmod(hash(msno), 4) = 0)")
     held_out = TrainingSet.of(shuffled, SMALL, folded=True).out_of_fold_predictions().toPandas()
