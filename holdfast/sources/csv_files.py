@@ -23,7 +23,8 @@ PARSER_OPTIONS = {"escape": '"', "emptyValue": "", "columnNameOfCorruptRecord":
 
 IS_REJECTED = "reason IS NOT NULL"
 
-_DECIMAL = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
+_INTEGER = literal(r"\A *[+-]?\d+ *\z")
+_DECIMAL = literal(r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z")
 _AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _HEADER_READERS = 32
 
@@ -66,10 +67,12 @@ def check_fields(split: DataFrame, names: Sequence[str], schema: Schema) -> Data
     for name in names:
         text, data_type = f"{FIELDS}.{quote(name)}", schema.get(name, "bigint")
         value = f"try_cast({text} AS {data_type})"
-        fits = f"{text} != ''"
-        if data_type == "double":
-            fits = f"{text} RLIKE {literal(_DECIMAL)} AND abs({value}) < double('inf')"
-        values[name] = f"IF({fits}, {value}, NULL)"
+        fits = {
+            "string": f"{text} != ''",
+            "bigint": f"{text} RLIKE {_INTEGER}",
+            "double": f"{text} RLIKE {_DECIMAL} AND abs({value}) < double('inf')",
+        }
+        values[name] = f"IF({fits[data_type]}, {value}, NULL)"
         faults.append((f"{text} != '' AND {quote(name)} IS NULL", name))
     is_malformed = f"{FIELDS}.{MALFORMED} IS NOT NULL"
     typed = derive_once(split, **values)

@@ -28,6 +28,7 @@ def load(spark, tmp_path):
 def test_lines_are_typed_or_set_aside(load, tmp_path):
     sound = [" a , +1 ", '"b,""c""","0"', '"",', "#d,-1", "#d,-1"]
     faulty = {"e": "field_count", "f,1,2": "field_count", " g,1.0": "bad_value", f"h,{2**63}": "bad_value"}
+    faulty["i,1\x01"] = "bad_value"
     table, rejected = load("\r\n".join(["\ufeff MSNO , Is_Churn", *sound, "", *faulty]))
     assert table.collect() == [(" a ", 1), ('b,"c"', 0), (None, None), ("#d", -1), ("#d", -1)]
     assert {row.line: row.reason for row in rejected.collect()} == faulty
