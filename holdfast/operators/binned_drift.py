@@ -22,7 +22,9 @@ from holdfast.operators.quantiles import distributions, nearest_rank_quantile
 # The inner edges of each numeric column, and None for each text column.
 Edges = Mapping[str, Sequence[float] | None]
 
+# A bin is named by its number, by "=" and its text, or as unseen.
 BIN = ["column_name", "bin"]
+_UNSEEN = "unseen"
 
 
 def decile_edges(baseline: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> Edges:
@@ -45,7 +47,7 @@ def binned(frame: DataFrame, edges: Edges, *kept: str) -> DataFrame:
         stack_values(frame, numbers, texts, *kept),
         *kept,
         column_name=name_of([*numbers, *texts]),
-        bin=f"IF(value IS NULL, category, string({edges_below}))",
+        bin=f"IF(value IS NULL, concat('=', category), string({edges_below}))",
     )
 
 
@@ -68,10 +70,14 @@ def _scores(counts: DataFrame, baseline: DataFrame, period: str) -> DataFrame:
     return with_distance_verdict(scores)
 
 
+def pool_unseen(rows: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Give all bins that the baseline lacks one name. Adding them up changes no score."""
+    pooled = f"IF(bin IS NOT NULL AND in_baseline IS NULL, {literal(_UNSEEN)}, bin)"
+    return derive(rows.join(baseline, BIN, "left"), bin=pooled).drop("in_baseline")
+
+
 def _pooled(counts: DataFrame, baseline: DataFrame, period: str) -> DataFrame:
-    """Add up the bins that the baseline lacks into one null bin, which changes no score."""
-    matched = counts.dropna(subset="bin").join(baseline, BIN, "left")
-    pooled = derive(matched, bin="IF(in_baseline IS NULL, NULL, bin)")
+    pooled = pool_unseen(counts.dropna(subset="bin"), baseline)
     return summarize(pooled, [period, *BIN], in_current="sum(in_current)")
 
 

@@ -66,6 +66,8 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """A table that another job wrote, with whatever schema it has."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no table at {path}. Run the job that writes it first.")
+    if files.exists(spark, files.join(path, "_temporary")):
+        raise FileNotFoundError(f"The table at {path} is not finished. Its job is still running, or was stopped.")
     return spark.read.parquet(path)
 
 

@@ -18,10 +18,18 @@ from holdfast.operators import binned_drift, prediction_log
 from holdfast.operators.binned_drift import BIN, Edges
 from holdfast.operators.drift import shared_columns
 from holdfast.operators.frames import summarize
+from holdfast.operators.joins import MAX_BROADCAST_ROWS
 from holdfast.schemas import REQUEST_FIELDS
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.streaming.metrics import HOUR, per_window
-from holdfast.streaming.runner import TableStream, allow_lateness, pin_settings, start_updates
+from holdfast.streaming.runner import (
+    LARGE_STATE,
+    WINDOW_STATE,
+    TableStream,
+    allow_lateness,
+    pin_settings,
+    start_updates,
+)
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +53,7 @@ def freeze_baseline(baseline: DataFrame, folder: str) -> FrozenBaseline:
 
 def _start_counting(
     lines: DataFrame,
-    edges: Edges,
+    frozen: FrozenBaseline,
     after_batch: Callable[[DataFrame, DataFrame], None],
     folder: str,
     interval: float | None,
@@ -54,8 +62,11 @@ def _start_counting(
 ) -> StreamingQuery:
     """Keep the bin counts stored, and call ``after_batch`` with all of them and the changed ones."""
     pin_settings(lines.sparkSession, folder, seconds=seconds)
-    predictions = allow_lateness(prediction_log.flatten(lines, edges), "logged_at", lateness)
-    values = binned_drift.binned(predictions, edges, "logged_at")
+    predictions = allow_lateness(prediction_log.flatten(lines, frozen.edges), "logged_at", lateness)
+    values, state = binned_drift.binned(predictions, frozen.edges, "logged_at"), LARGE_STATE
+    if frozen.bins.count() <= MAX_BROADCAST_ROWS:
+        # Whatever text callers send, a window then has about as many counts as the baseline has bins.
+        values, state = binned_drift.pool_unseen(values, F.broadcast(frozen.bins)), WINDOW_STATE
     counts = per_window(values, "logged_at", seconds, by=BIN, in_current="count(*)")
     table = KeyedTable(lines.sparkSession, files.join(folder, "counts"), ["window_start", *BIN])
 
@@ -63,7 +74,7 @@ def _start_counting(
         stored_changes = table.upsert(changed)
         after_batch(table.read(), stored_changes)
 
-    return start_updates(counts, store, folder, interval)
+    return start_updates(counts, store, folder, interval, state)
 
 
 def start_windowed_drift(
@@ -82,7 +93,7 @@ def start_windowed_drift(
         affected = counts.join(changed.select("window_start").distinct(), "window_start", "semi")
         scores.upsert(binned_drift.window_scores(affected, frozen.bins))
 
-    return TableStream(_start_counting(lines, frozen.edges, rescore, folder, interval, lateness, seconds), scores)
+    return TableStream(_start_counting(lines, frozen, rescore, folder, interval, lateness, seconds), scores)
 
 
 def start_drift_monitor(
@@ -111,4 +122,4 @@ def start_drift_monitor(
                 f"over {newest.line_count} predictions"
             )
 
-    return TableStream(_start_counting(lines, frozen.edges, revise, folder, interval, lateness, seconds), verdicts)
+    return TableStream(_start_counting(lines, frozen, revise, folder, interval, lateness, seconds), verdicts)

@@ -17,8 +17,8 @@ STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # than with traffic. Each state partition writes a file per batch, so a few of them are enough.
 WINDOW_STATE = {STATE_PARTITIONS: "4"}
 
-# State per subscriber does not fit on the executors' heaps.
-SUBSCRIBER_STATE = {
+# State per subscriber, or per value of free text, does not fit on the executors' heaps.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -8,7 +8,7 @@ from holdfast import files
 from holdfast.operators import rollups
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.streaming.runner import STATE_PARTITIONS, SUBSCRIBER_STATE, TableStream, pin_settings, start_updates
+from holdfast.streaming.runner import LARGE_STATE, STATE_PARTITIONS, TableStream, pin_settings, start_updates
 
 
 def start_usage_features(
@@ -26,5 +26,5 @@ def start_usage_features(
     pin_settings(logs.sparkSession, folder, snapshot=snapshot.isoformat())
     totals = rollups.total(rollups.as_of(logs, rollups.LOG_DATE, snapshot), rollups.listening_measures(snapshot))
     table = KeyedTable(logs.sparkSession, files.join(folder, "usage"), [KEY])
-    state = {**SUBSCRIBER_STATE, STATE_PARTITIONS: str(state_partitions)} if state_partitions else SUBSCRIBER_STATE
+    state = {**LARGE_STATE, STATE_PARTITIONS: str(state_partitions)} if state_partitions else LARGE_STATE
     return TableStream(start_updates(totals, table.upsert, folder, interval, state), table)

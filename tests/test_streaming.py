@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the arrival order, batch boundaries and restarts."""
 
 import json
+import math
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -96,6 +97,21 @@ def test_the_monitor_alerts_once_the_log_has_drifted(spark, tmp_path):
     assert verdicts == [(datetime(2017, 3, 1, 10, 30, tzinfo=UTC), 100), (datetime(2017, 3, 1, 11, tzinfo=UTC), 200)]
 
 
+@pytest.mark.parametrize(("broadcast_rows", "state_rows"), [(10, 2), (0, 51)])
+def test_unseen_text_shares_one_count_unless_the_baseline_is_too_large(
+    spark, monkeypatch, tmp_path, broadcast_rows, state_rows
+):
+    monkeypatch.setattr(drift, "MAX_BROADCAST_ROWS", broadcast_rows)
+    (tmp_path / "log").mkdir()
+    # These log lines are made up for the test.
+    texts = [*["unseen"] * 50, *(f"junk {no}" for no in range(50))]
+    (tmp_path / "log" / "lines").write_text("\n".join(log_line(gender=text) for text in texts))
+    lines, baseline = stream_log_lines(spark, str(tmp_path / "log")), frame(spark, "gender string", [("unseen",)])
+    stream = drift.start_windowed_drift(lines, baseline, str(tmp_path / "job"))
+    assert stream.result().first().score == pytest.approx(math.sqrt(0.75 * math.log(4 / 3)))
+    assert stream.query.lastProgress.stateOperators[0].numRowsTotal == state_rows
+
+
 def test_rows_past_the_allowed_lateness_are_ignored(spark, tmp_path):
     (tmp_path / "log").mkdir()
     for day in ("09", "10", "01"):

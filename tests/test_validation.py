@@ -38,6 +38,13 @@ def test_absent_and_wrongly_typed_columns_fail(spark):
     assert not report["msno"].table_passed
 
 
+def test_a_half_written_table_is_refused(spark, tmp_path):
+    frame(spark, SCHEMA, [SOUND]).write.parquet(str(tmp_path / "features"))
+    (tmp_path / "features" / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        validate_features(spark, str(tmp_path / "features"), str(tmp_path / "report"))
+
+
 def test_a_missing_table_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table at"):
         validate_features(spark, str(tmp_path / "absent"), str(tmp_path / "report"))
