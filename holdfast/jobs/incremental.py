@@ -73,6 +73,8 @@ def merge_late_logs(delivered: DataFrame, folder: str) -> DataFrame:
         totals = rollups.changed_totals(table.read(), late, [*USAGE_MEASURES, Measure("late_rows", "1")])
         changes = project(rollups.with_ratios(totals), KEY, *USAGE_FEATURES, "late_rows")
         table.upsert(changes, snapshot=snapshot, receipts=[*receipts, receipt])
+    else:
+        files.remove(table.spark, files.join(folder, receipt))
     return table.read()
 
 
@@ -91,7 +93,8 @@ def store_billing(billing: DataFrame, folder: str, snapshot: date) -> None:
 def advance_billing(billing: DataFrame, folder: str, snapshot: date) -> DataFrame:
     """Move the stored billing features to a later snapshot, reading only the rows in between.
 
-    Returns the table, with each subscriber's ``new_rows`` and ``outcome`` in the last advance.
+    Returns the table, with each subscriber's ``new_rows`` and ``outcome`` in the last advance. A row
+    that arrives after its date was passed is not picked up, so advance only over complete days.
     """
     table = _subscriber_table(billing, folder)
     reached = date.fromisoformat(table.notes["snapshot"])

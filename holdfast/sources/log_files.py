@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast import files
 from holdfast.operators.frames import literal_rows
 from holdfast.operators.prediction_log import LINE
-from holdfast.sources.tables import BYTES_PER_BATCH
+from holdfast.sources.tables import STREAM_OPTIONS
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -16,9 +16,9 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF(LINE)
 
 
-def stream_log_lines(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``line`` of the files that are in a log folder and that will be added to it."""
-    return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(folder).toDF(LINE)
+    return spark.readStream.options(**STREAM_OPTIONS).text(folder).toDF(LINE)
 
 
 def append_log_lines(lines: DataFrame, folder: str) -> None:

@@ -12,8 +12,12 @@ from holdfast.schemas import CAPTURE_TABLES, FEATURE_TABLE, SOURCE_TABLES, Schem
 
 COMPRESSION = "zstd"
 
-# A stream works through a backlog in batches of this size, so that a stop loses at most one of them.
-BYTES_PER_BATCH = 2**40
+STREAM_OPTIONS = {
+    # Work through a backlog in batches, so that a stop loses the work of only one of them.
+    "maxBytesPerTrigger": 2**40,
+    # By default, Spark skips a new file whose modification time is over a week behind the newest.
+    "maxFileAge": "36500d",
+}
 
 _WRITTEN_BY_SPARK = re.compile(r"part-|\w+=")
 _SCHEMAS = {**SOURCE_TABLES, **CAPTURE_TABLES}
@@ -50,9 +54,9 @@ def read_histories(spark: SparkSession, folder: str, features: Iterable[str] = F
     return Histories(**{name: read_table(spark, folder, name) for name in set(map(history_of, features)) if name})
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table as a stream of the files that are in it and that will be added to it."""
-    reader = spark.readStream.schema(ddl(_SCHEMAS[name])).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(ddl(_SCHEMAS[name])).options(**STREAM_OPTIONS)
     # A stream takes a single file only through a pattern.
     return reader.parquet(table_path(folder, f"{{{name}}}"))
 

@@ -2,8 +2,11 @@
 
 import json
 import math
+import os
+import time
 from collections import Counter
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,12 +32,18 @@ def features(spark, small_tables) -> str:
 
 @pytest.fixture
 def arrive(spark, small_tables, tmp_path):
-    """Let every other row of a table arrive, so that the second half is late, and stream the table."""
+    """Let every other row of a table arrive, and stream the table.
+
+    The second half is late twice over: its rows are old, and so is its file.
+    """
 
     def stream(name: str, half: int):
         rows = pq.read_table(f"{small_tables}/{name}.parquet")
-        (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(rows[half::2], tmp_path / f"{name}.parquet" / f"{half}.parquet")
+        file = tmp_path / f"{name}.parquet" / f"{half}.parquet"
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(rows[half::2], file)
+        modified = time.time() - half * 30 * 86_400
+        os.utime(file, (modified, modified))
         return stream_table(spark, str(tmp_path), name)
 
     return stream
@@ -112,14 +121,17 @@ def test_unseen_text_shares_one_count_unless_the_baseline_is_too_large(
     assert stream.query.lastProgress.stateOperators[0].numRowsTotal == state_rows
 
 
-def test_rows_past_the_allowed_lateness_are_ignored(spark, tmp_path):
+@pytest.mark.parametrize("job", ["traffic", "drift"])
+def test_rows_past_the_allowed_lateness_are_ignored(spark, tmp_path, job):
+    score_drift = partial(drift.start_windowed_drift, baseline=frame(spark, "total_payment double", [(1,)]))
+    start = {"traffic": metrics.start_traffic_metrics, "drift": score_drift}[job]
     (tmp_path / "log").mkdir()
-    for day in ("09", "10", "01"):
+    for day in ("10", "01"):
         # This log line is made up for the test.
         (tmp_path / "log" / day).write_text(log_line(f"2017-03-{day}T10:00:00Z"))
         lines = stream_log_lines(spark, str(tmp_path / "log"))
-        hours = metrics.start_traffic_metrics(lines, str(tmp_path / "job"), lateness="2 days").result()
-    assert hours.count() == 2
+        hours = start(lines, folder=str(tmp_path / "job"), lateness="2 days").result()
+    assert [row.window_start.astimezone(UTC).day for row in hours.collect()] == [10]
 
 
 def test_a_job_does_not_resume_under_other_settings(spark, arrive, tmp_path):
