@@ -57,8 +57,9 @@ def read_histories(spark: SparkSession, folder: str, features: Iterable[str] = F
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table as a stream of the files that are in it and that will be added to it."""
     reader = spark.readStream.schema(ddl(_SCHEMAS[name])).options(**STREAM_OPTIONS)
-    # A stream takes a single file only through a pattern.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    path = table_path(folder, name)
+    # A stream takes a single file only through a pattern, and finds partitions only without one.
+    return reader.parquet(table_path(folder, f"{{{name}}}") if files.is_file(spark, path) else path)
 
 
 def stream_capture(spark: SparkSession, folder: str, name: str) -> DataFrame:

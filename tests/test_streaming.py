@@ -16,10 +16,10 @@ from holdfast.jobs import models
 from holdfast.operators.training import TrainingSettings
 from holdfast.plans.definitions import sql_definition
 from holdfast.plans.inputs import feature_table, publish_model
-from holdfast.schemas import REQUEST_FIELDS
+from holdfast.schemas import REQUEST_FIELDS, SOURCE_TABLES
 from holdfast.sources.log_files import stream_log_lines
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.tables import read_table, stream_table
+from holdfast.sources.tables import read_table, stream_table, write_table
 from holdfast.streaming import drift, metrics, scoring, usage
 from tests.awkward import log_line
 from tests.support import assert_same_rows, connect, frame, stopped_before_commit
@@ -134,6 +134,14 @@ def test_rows_past_the_allowed_lateness_are_ignored(spark, tmp_path, job):
     assert [row.window_start.astimezone(UTC).day for row in hours.collect()] == [10]
 
 
+def test_a_table_partitioned_by_day_can_be_streamed(spark, tmp_path):
+    rows = [{"msno": "a", "date": day, "total_secs": 2.5} for day in (20161201, 20170220, 20170301, None)]
+    write_table(frame(spark, SOURCE_TABLES["user_logs"], rows), str(tmp_path / "user_logs.parquet"), "date")
+    logs = stream_table(spark, str(tmp_path), "user_logs")
+    (row,) = usage.start_usage_features(logs, str(tmp_path / "job"), state_partitions=2).result().collect()
+    assert (row.active_days, row.total_secs_played, row.recent_30_secs) == (2, 5, 2.5)
+
+
 def test_a_job_does_not_resume_under_other_settings(spark, arrive, tmp_path):
     calls, folder = arrive("score_requests", 0), str(tmp_path / "job")
     metrics.start_sliding_throughput(calls, folder).wait()
