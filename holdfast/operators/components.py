@@ -1,68 +1,77 @@
-"""Connected components of a graph whose nodes are bigints."""
+"""Connected components of a graph whose nodes are bigints.
 
-from collections import defaultdict
-from collections.abc import Iterable
+Each task contracts the edges that it holds into stars. A node that is in several stars links their
+roots, and those links are a smaller graph that is contracted in turn. Roots are drawn anew at each
+step, which shortens even a long chain by a constant factor (Bögeholz, Brand and Todor, ICDE 2020).
+"""
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from holdfast.operators.frames import derive, project, summarize
+from holdfast.operators.frames import project, summarize
 from holdfast.operators.joins import join_lookup, join_salted
 from holdfast.operators.ordering import global_rank
 from holdfast.scratch import checkpoint
 
-# Up to this many edges (a few megabytes), a search is quicker than further shuffles.
-SMALL_GRAPH_EDGES = 100_000
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Two million edges, at Spark's default of 10,000 rows per Arrow batch.
+_BATCHES_AT_ONCE = 200
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` its ``component``. A lone node is a self-loop.
 
-    Components are numbered from 0 in the order of their smallest nodes. A graph that is not small
-    is shrunk by Spark: every node merges into its neighbour of least hash, which shortens even
-    a long chain by a constant factor per step (Bögeholz, Brand and Todor, ICDE 2020).
+    Components are numbered from 0 in the order of their smallest nodes.
     """
-    found = project(edges, "a", "b").limit(small_graph_edges + 1).collect()
-    if len(found) <= small_graph_edges:
-        numbers = _search(found)
-        columns = [pa.array(list(values), pa.int64()) for values in (numbers, numbers.values())]
-        return edges.sparkSession.createDataFrame(pa.table(columns, ["node", "component"]))
-
-    groups = _merge_nodes(checkpoint(project(edges, "a", "b")), step=0)
+    groups = component_leaders(edges)
     ranked = global_rank(summarize(groups, ["leader"], smallest="min(node)"), ["smallest"])
     numbers = project(ranked, "leader", component="rank - 1")
     return project(join_lookup(groups, numbers, ["leader"], numbers.count()), "node", "component")
 
 
-def _search(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
-    neighbours = defaultdict(list)
-    for a, b in edges:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    numbers, count = {}, 0
-    for start in sorted(neighbours):
-        if start in numbers:
-            continue
-        pending = [start]
-        while pending:
-            node = pending.pop()
-            if node not in numbers:
-                numbers[node] = count
-                pending += neighbours[node]
-        count += 1
-    return numbers
-
-
-def _merge_nodes(edges: DataFrame, step: int) -> DataFrame:
-    """Map each ``node`` of stored edges to a ``leader`` that its whole component shares."""
-    around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    leaders = checkpoint(summarize(around, ["node"], leader=f"min_by(neighbour, xxhash64({step}, neighbour))"))
-    for end in ("a", "b"):
-        led = join_salted(edges, leaders.withColumnRenamed("node", end), [end])
-        edges = checkpoint(derive(led, **{end: "leader"}).drop("leader").distinct())
-    edges = edges.where("a != b")
-    if edges.isEmpty():
+def component_leaders(edges: DataFrame, step: int = 0) -> DataFrame:
+    """Map each ``node`` of the edges ``(a, b)`` to a ``leader``: any one node, shared by its whole component."""
+    # Any division of the edges gives the same components, so Spark is free to split a hub's edges.
+    spread = project(edges, "a", "b").hint("rebalance", "a")
+    stars = spread.mapInArrow(partial(_contract, step), "node bigint, root bigint")
+    # A node has at most one root per task and share of edges, however many neighbours it has.
+    nodes = checkpoint(summarize(stars, ["node"], leader="min(root)", roots="collect_set(root)"))
+    leaders, shared = project(nodes, "node", "leader"), nodes.where("size(roots) > 1")
+    if shared.isEmpty():
         return leaders
-    above = project(_merge_nodes(edges, step + 1), top="leader", leader="node")
+    links = project(shared, a="explode(array_remove(roots, leader))", b="leader").distinct()
+    above = project(component_leaders(links, step + 1), top="leader", leader="node")
     merged = join_salted(leaders, above, ["leader"], "left")
     return checkpoint(project(merged, "node", leader="coalesce(top, leader)"))
+
+
+def contract(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, and for each the smallest node that these edges connect it to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return nodes, nodes[root]
+
+
+def _contract(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Multiplying by an odd number reorders the nodes, and can be undone.
+    shuffle, restore = (np.uint64(pow(_ODD_MULTIPLIER, sign * (step + 1), 2**64)) for sign in (1, -1))
+    for share in batched(batches, _BATCHES_AT_ONCE):
+        ends = (column.to_numpy().view(np.uint64) * shuffle for column in pa.Table.from_batches(share).columns)
+        yield pa.record_batch([(nodes * restore).view(np.int64) for nodes in contract(*ends)], ["node", "root"])
