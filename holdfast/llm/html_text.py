@@ -34,14 +34,14 @@ def extract_main_text(pages: DataFrame, column: str = "html", sigma: float = 1.0
 def main_text(html: str, sigma: float = 1.0) -> str:
     lines, elements = read_lines(html)
     furniture = _furniture(lines, elements)
-    chars = np.array([0 if line.element in furniture else len(line.text) - line.link_chars for line in lines])
+    may_stay = [line.element not in furniture and not _is_link_list(line) for line in lines]
+    chars = np.where(may_stay, [len(line.text) - line.link_chars for line in lines], 0)
     if not chars.any():
         return ""
     ratios = smooth(chars / np.array([max(line.tags, 1) for line in lines]), sigma)
     levels = np.log1p(np.where(chars > 0, ratios, 0))
     dense_chars = np.where(levels >= split_threshold(levels), chars, 0)
-    region = (lines[no] for no in _article_region(lines, elements, furniture, dense_chars))
-    return " ".join(line.text for line in region if line.element not in furniture and not _is_link_list(line))
+    return " ".join(lines[no].text for no in _article_region(lines, elements, may_stay, dense_chars))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -90,7 +90,7 @@ def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
 
 
 def _article_region(
-    lines: list[Line], elements: list[Element], furniture: set[Element], dense_chars: np.ndarray
+    lines: list[Line], elements: list[Element], may_stay: list[bool], dense_chars: np.ndarray
 ) -> list[int]:
     """The numbers of the lines in the element with the most dense text, in its other parts, and in its title."""
     page = elements[0]
@@ -100,7 +100,7 @@ def _article_region(
         gathers_lines = element.tag in CONTAINERS and element.stop - element.start > 1
         holder[element] = element if is_landmark or gathers_lines else holder[element.parent]
         landmark[element] = element if is_landmark else landmark[element.parent]
-    titles = {no for no, line in enumerate(lines) if line.element.tag == "h1" and line.element not in furniture}
+    titles = {no for no, line in enumerate(lines) if line.element.tag == "h1" and may_stay[no]}
 
     def title_of(element: Element) -> int | None:
         near = range(element.start - _TITLE_REACH, min(element.start + _TITLE_REACH, element.stop))
@@ -109,7 +109,9 @@ def _article_region(
     weights = Counter()
     for no in np.flatnonzero(dense_chars).tolist():
         weights[holder[lines[no].element]] += int(dense_chars[no])
-    core = max(weights, key=lambda each: weights[each] * _PROMINENCE ** (bool(landmark[each]) + (title_of(each) is not None)))
+    for element in weights:
+        weights[element] *= _PROMINENCE ** (bool(landmark[element]) + (title_of(element) is not None))
+    core = max(weights, key=weights.get)
 
     if landmark[core] and landmark[core].tag == "article":
         core = landmark[core]
@@ -119,11 +121,11 @@ def _article_region(
         kind = (core.parent, core.tag, core.classes)
         parts = [each for each in elements if (each.parent, each.tag, each.classes) == kind]
         title = title_of(parts[0])
-    region = [no for part in parts for no in range(part.start, part.stop)]
+    region = [no for part in parts for no in range(part.start, part.stop) if may_stay[no]]
     if core.tag != "article":
         region = _trimmed(region, lines, dense_chars)
     if title is not None and title < region[0]:
-        lead = range(title, region[0])
+        lead = (no for no in range(title, region[0]) if may_stay[no])
         region = [*(no for no in lead if dense_chars[no] or lines[no].element.tag in PROSE), *region]
     return region
 
@@ -134,7 +136,8 @@ def _trimmed(region: list[int], lines: list[Line], dense_chars: np.ndarray) -> l
 
     def belongs(no: int) -> bool:
         element = lines[no].element
-        return element.tag in PROSE or element.tag == "td" or (element.tag, element.classes) == (usual.tag, usual.classes)
+        is_usual = (element.tag, element.classes) == (usual.tag, usual.classes)
+        return is_usual or element.tag in PROSE or element.tag == "td"
 
     places = [place for place, no in enumerate(region) if belongs(no)]
     return region[places[0] : places[-1] + 1]

@@ -1,8 +1,9 @@
 """A quality score from a byte-level convolutional network.
 
-A text's UTF-8 bytes are covered by overlapping chunks. Learned filters slide over each chunk, and
-the strongest response of each is kept. A hidden layer turns those maxima into the chunk's log-odds,
-and the mean over all chunks gives the document's probability. So every part of a text counts
+A text's UTF-8 bytes are covered by overlapping chunks. Learned filters slide over each chunk, and are
+max-pooled in each third of it. A hidden layer reads every filter's strongest response, and how many
+of those recur in all thirds, which shows repetition that no short filter could see. That gives the chunk's
+log-odds, and their mean over all chunks the document's probability. So every part of a text counts
 equally, and no tokenizer or word list ties the model to a language.
 """
 
@@ -25,6 +26,10 @@ FILTER_BYTES = 6
 # Chunks overlap by more than a filter's width, so every run of bytes is seen whole.
 _STRIDE = CHUNK_BYTES - 8
 _PLACES = CHUNK_BYTES - FILTER_BYTES + 1
+_POOLS = 3
+_POOL_PLACES = _PLACES // _POOLS
+# The one input for repetition is scaled up, so that it is learned before the filters memorize the repeated words.
+_REPETITION_SCALE = 200
 # Fills a text that is shorter than a chunk. UTF-8 never contains this byte.
 _PADDING = b"\xff"
 _CHUNKS_AT_ONCE = 1024
@@ -42,7 +47,7 @@ class QualityTraining:
     steps: int = 400
     documents_per_step: int = 64
     chunks_per_document: int = 3
-    learning_rate: float = 0.02
+    learning_rate: float = 0.01
     seed: int = 42
 
 
@@ -65,12 +70,13 @@ class QualityModel:
         log_odds = np.zeros(len(chunks))
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
             part = slice(start, start + _CHUNKS_AT_ONCE)
-            log_odds[part] = self.activations(_max_pool(tables, chunks[part])) @ self.output + self.output_bias
+            active = self.activations(_summary(_max_pool(tables, chunks[part])))
+            log_odds[part] = active @ self.output + self.output_bias
         counts = np.array([len(document) for document in documents])
         return _sigmoid(np.add.reduceat(log_odds, np.cumsum(counts) - counts) / counts)
 
-    def activations(self, pooled: np.ndarray) -> np.ndarray:
-        return np.tanh(pooled @ self.hidden + self.hidden_bias)
+    def activations(self, summary: np.ndarray) -> np.ndarray:
+        return np.maximum(summary @ self.hidden + self.hidden_bias, 0)
 
     def weights(self) -> dict[str, np.ndarray]:
         return {field.name: getattr(self, field.name) for field in fields(self)}
@@ -139,7 +145,7 @@ def train(documents: list[np.ndarray], labels: np.ndarray, training: QualityTrai
     random = np.random.default_rng(training.seed)
     model = QualityModel(
         filters=random.normal(0, 0.02, (FILTER_BYTES, 256, training.filters)).astype(np.float32),
-        hidden=random.normal(0, training.filters**-0.5, (training.filters, training.hidden_units)),
+        hidden=random.normal(0, 0.02, (training.filters + 1, training.hidden_units)),
         hidden_bias=np.zeros(training.hidden_units),
         output=np.zeros(training.hidden_units),
         output_bias=np.zeros(1),
@@ -167,37 +173,45 @@ def gradients(model: QualityModel, chunks: np.ndarray, labels: np.ndarray) -> Qu
     responses = model.filters[0].take(by_place[:_PLACES], axis=0)
     for tap in range(1, FILTER_BYTES):
         responses += model.filters[tap].take(by_place[tap : tap + _PLACES], axis=0)
-    pooled = responses.max(axis=0)
-    strongest = (responses == pooled).argmax(axis=0)
-    active = model.activations(pooled)
+    pooled = responses.reshape(_POOLS, _POOL_PLACES, *responses.shape[1:]).max(axis=1)
+    summary = _summary(pooled)
+    active = model.activations(summary)
     log_odds = (active @ model.output + model.output_bias).reshape(documents, per_document).mean(axis=1)
 
-    to_chunks = np.repeat(_sigmoid(log_odds) - labels, per_document) / len(pooled)
-    to_hidden = np.outer(to_chunks, model.output) * (1 - active**2)
-    to_pooled = to_hidden @ model.hidden.T
+    to_chunks = np.repeat(_sigmoid(log_odds) - labels, per_document) / len(summary)
+    to_hidden = np.outer(to_chunks, model.output) * (active > 0)
+    to_peaks = to_hidden @ model.hidden[:-1].T
     # Only the bytes under a filter's strongest response have a share in the result.
-    chunk_no, filter_no = np.indices(pooled.shape)
+    strongest = (responses == pooled.max(axis=0)).argmax(axis=0)
+    chunk_no, filter_no = np.indices(strongest.shape)
     to_filters = np.zeros_like(model.filters)
     for tap, table in enumerate(to_filters):
         cells = by_place[strongest + tap, chunk_no].astype(int) * table.shape[1] + filter_no
-        table += np.bincount(cells.ravel(), to_pooled.ravel(), table.size).reshape(table.shape)
+        table += np.bincount(cells.ravel(), to_peaks.ravel(), table.size).reshape(table.shape)
     return QualityModel(
-        to_filters, pooled.T @ to_hidden, to_hidden.sum(axis=0), active.T @ to_chunks, to_chunks.sum(keepdims=True)
+        to_filters, summary.T @ to_hidden, to_hidden.sum(axis=0), active.T @ to_chunks, to_chunks.sum(keepdims=True)
     )
 
 
 def _max_pool(tables: list[np.ndarray], chunks: np.ndarray) -> np.ndarray:
-    """The strongest response of each filter in each chunk. Going place by place keeps the work in the cache."""
+    """The strongest response by pool, chunk and filter. Going place by place keeps the work in the cache."""
     by_place = np.ascontiguousarray(chunks.T).astype(np.intp)
     pairs = by_place[:-1] << 8 | by_place[1:]
-    pooled = np.full((len(chunks), tables[0].shape[1]), -np.inf, tables[0].dtype)
+    pooled = np.full((_POOLS, len(chunks), tables[0].shape[1]), -np.inf, tables[0].dtype)
     for place in range(_PLACES):
         responses = tables[0].take(pairs[place], axis=0)
         for pair in range(1, len(tables)):
             responses += tables[pair].take(pairs[place + 2 * pair], axis=0)
-        np.maximum(pooled, responses, out=pooled)
+        pool = pooled[place // _POOL_PLACES]
+        np.maximum(pool, responses, out=pool)
     return pooled
 
 
+def _summary(pooled: np.ndarray) -> np.ndarray:
+    """Per chunk: each filter's peak, and then one input that is large only if nearly all peaks recur in every pool."""
+    recurring = (np.ptp(pooled, axis=0) == 0).mean(axis=1)
+    return np.column_stack([pooled.max(axis=0), _REPETITION_SCALE * recurring**4])
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
