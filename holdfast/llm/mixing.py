@@ -110,4 +110,4 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
         cases = [(f"source <=> {literal(source)}", float(weight)) for source, weight in weights.items()]
         return derive(sources, weight=first_match(cases, 0.0))
     ranked = global_rank(derive(sources, unnamed="source IS NULL"), ["unnamed", "source"])
-    return project(ranked, *sources.columns, weight=f"{literal(map(float, weights))}[(rank - 1) % {len(weights)}]")
+    return project(ranked, *sources.columns, weight=f"{literal(map(float, weights))}[pmod(rank - 1, {len(weights)})]")

@@ -84,7 +84,8 @@ def gazetteer_impersonal(mention: Mention) -> int:
 
 
 def context_cue(mention: Mention) -> int:
-    return int(not CUES[mention.kind].isdisjoint(mention.before))
+    """Documentation puts the same words before a placeholder, so there they say nothing."""
+    return int(not CUES[mention.kind].isdisjoint(mention.before) and not regex_placeholder(mention))
 
 
 def context_counter_cue(mention: Mention) -> int:

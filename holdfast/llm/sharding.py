@@ -77,7 +77,7 @@ def _split_buckets(sizes: DataFrame, max_bytes: int, expected_depth: int) -> Dat
         tree = checkpoint(
             derive(tree, splits=f"n_bytes > {max_bytes} AND lowest < highest", made=f"depth = 0 OR {parent_splits}")
         )
-        rows_per_page = f"IF(n_bytes > {max_bytes}, greatest({max_bytes} div largest, 1), NULL)"
+        rows_per_page = f"IF(n_bytes > greatest({max_bytes}, largest), greatest({max_bytes} div largest, 1), NULL)"
         found.append(project(tree.where("made AND NOT splits"), "bucket", "depth", rows_per_page=rows_per_page))
 
         oversized = project(tree.where(f"splits AND depth = {last}"), cell="bucket")
