@@ -14,6 +14,9 @@ from holdfast.operators.frames import project
 from holdfast.scratch import scratch_folder
 from holdfast.sources.tables import write_table
 
+# Results go back in slices of a batch, so that a worker never holds those of all its 10,000 rows.
+_ROWS_AT_ONCE = 256
+
 
 def wrap(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Move all columns into the struct ``row``, where no working column can clash with them."""
@@ -41,7 +44,11 @@ def map_texts(function: Callable[..., Any], data_type: str, *columns: str) -> Co
     result_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(result_type)
 
-    def on_texts(*batch: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *map(texts_of, batch))), arrow_type)
+    def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                texts = map(texts_of, batch.slice(start, _ROWS_AT_ONCE).flatten())
+                yield pa.array(list(map(function, *texts)), arrow_type)
 
-    return F.arrow_udf(on_texts, result_type)(*(F.col(quote(name)).cast("string") for name in columns))
+    arguments = (F.col(quote(name)).cast("string").alias(f"text_{no}") for no, name in enumerate(columns))
+    return F.arrow_udf(on_texts, result_type)(F.struct(*arguments))
