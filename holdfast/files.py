@@ -123,6 +123,14 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
     getattr(java, "org.apache.hadoop.fs.FileUtil").rename(system, draft, location, options)
 
 
+def move_children(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files and folders in ``source``, which the caller wrote, into the folder ``target``."""
+    for name in child_names(spark, source):
+        system, location = _locate(spark, join(source, name))
+        if not system.rename(location, _locate(spark, join(target, name))[1]):
+            raise OSError(f"{name} could not be moved from {source} to {target}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Only for paths that the caller itself made in this run."""
     system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ restarting it after a stop, counts nothing twice.
 """
 
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,11 @@ from holdfast.functions.dates import date_number
 from holdfast.functions.sql import first_match, literal, quote_all
 from holdfast.operators import rollups
 from holdfast.operators.frames import derive, project, summarize
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import join_lookup, text_weight
 from holdfast.operators.rollups import BILLING_DATE, BILLING_MEASURES, LOG_DATE, USAGE_MEASURES, Measure
 from holdfast.schemas import BILLING_FEATURES, DEFAULT_SNAPSHOT, KEY, SOURCE_TABLES, USAGE_FEATURES
+from holdfast.scratch import checkpoint
+from holdfast.sources.deliveries import file_digests
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import write_table
 
@@ -52,29 +55,36 @@ def store_usage(logs: DataFrame, folder: str, snapshot: date = DEFAULT_SNAPSHOT)
     _subscriber_table(logs, folder).replace(usage, snapshot=snapshot.isoformat(), receipts=[])
 
 
+def unmerged_files(delivered: DataFrame, receipts: Sequence[str], new_receipt: str) -> DataFrame | None:
+    """The rows of the delivered files that are on no receipt, or None. Those files are listed on a new one.
+
+    A file is known by its name together with its content, so new content counts under an old name too.
+    """
+    new_files = file_digests(delivered)
+    if receipts:
+        merged = delivered.sparkSession.read.schema(new_files.schema).parquet(*receipts)
+        new_files = new_files.join(merged, new_files.columns, "anti")
+    new_files = checkpoint(new_files)
+    if not (weight := summarize(new_files, weight=text_weight("file_name")).first().weight):
+        return None
+    names = write_table(new_files, new_receipt).drop("digest")
+    return join_lookup(delivered, names, names.columns, weight, "semi")
+
+
 def merge_late_logs(delivered: DataFrame, folder: str) -> DataFrame:
     """Add delivered log rows up to the table's snapshot to its totals, and return the table.
 
-    Rows carry their ``file_name``. Each merge leaves a receipt that lists its files, and a file on
-    any receipt is skipped.
+    Rows carry their ``file_name``. A file that was merged before, with the same rows, is skipped.
     """
     table = _subscriber_table(delivered, folder)
     snapshot, receipts = table.notes["snapshot"], table.notes["receipts"]
-    new_files = delivered.select("file_name").distinct()
-    if receipts:
-        merged = table.spark.read.schema(new_files.schema).parquet(*(files.join(folder, name) for name in receipts))
-        new_files = new_files.join(merged, "file_name", "anti")
     receipt = f"receipt-{uuid.uuid4().hex}"
-    new_files = write_table(new_files, files.join(folder, receipt))
-
-    if file_count := new_files.count():
-        fresh = join_lookup(delivered, new_files, ["file_name"], file_count, "semi")
+    fresh = unmerged_files(delivered, [files.join(folder, name) for name in receipts], files.join(folder, receipt))
+    if fresh is not None:
         late = rollups.as_of(fresh, LOG_DATE, date.fromisoformat(snapshot))
         totals = rollups.changed_totals(table.read(), late, [*USAGE_MEASURES, Measure("late_rows", "1")])
         changes = project(rollups.with_ratios(totals), KEY, *USAGE_FEATURES, "late_rows")
         table.upsert(changes, snapshot=snapshot, receipts=[*receipts, receipt])
-    else:
-        files.remove(table.spark, files.join(folder, receipt))
     return table.read()
 
 

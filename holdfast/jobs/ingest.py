@@ -1,5 +1,6 @@
 """Convert delivered CSV files into typed, compressed Parquet tables."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
@@ -7,15 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
+from holdfast.functions.sql import ddl
+from holdfast.operators.frames import derive
 from holdfast.operators.rollups import BILLING_DATE, LOG_DATE
 from holdfast.schemas import SOURCE_TABLES
 from holdfast.session import concurrently
 from holdfast.sources import csv_files
-from holdfast.sources.tables import table_path, write_table
+from holdfast.sources.csv_files import IS_REJECTED
+from holdfast.sources.tables import COMPRESSION, adopt_table, table_path, write_table
 
 REJECTED_FOLDER = "rejected"
 
 _DATE_COLUMNS = {"billing_events": BILLING_DATE, "user_logs": LOG_DATE}
+_REJECTED = dict.fromkeys(["file_name", "line", "reason", "column_name"], "string")
 
 
 class RejectedLineError(ValueError):
@@ -37,19 +42,35 @@ def ingest(
     ``by_day`` partitions the two event tables by date, so that later jobs open only the days they need.
     """
     checked = {name: csv_files.read_csv(spark, path, SOURCE_TABLES[name]) for name, path in sources.items()}
-    if strict:
-        for lines in checked.values():
-            if fault := csv_files.rejected_lines(lines, "file_name", "line").first():
+    staging = files.join(tables, f"_ingest-{uuid.uuid4().hex}")
+    try:
+        conversions = [partial(_convert, name, lines, staging, by_day) for name, lines in checked.items()]
+        rejected = dict(zip(checked, concurrently(spark, conversions)))
+        for lines in rejected.values() if strict else ():
+            if fault := lines.first():
                 raise RejectedLineError(f"{fault.reason} in {fault.file_name}: {fault.line}")
-    conversions = [partial(_convert, name, lines, tables, by_day) for name, lines in checked.items()]
-    return dict(zip(checked, concurrently(spark, conversions)))
-
-
-def _convert(name: str, lines: DataFrame, tables: str, by_day: bool) -> Ingested:
-    accepted = csv_files.accepted_rows(lines, SOURCE_TABLES[name])
-    rejected = csv_files.rejected_lines(lines, "file_name", "line")
-    writes = [
-        partial(write_table, accepted, table_path(tables, name), _DATE_COLUMNS.get(name) if by_day else None),
-        partial(write_table, rejected, table_path(files.join(tables, REJECTED_FOLDER), name)),
-    ]
-    return Ingested(*concurrently(lines.sparkSession, writes))
+        replacements = [partial(_replace, name, lines, staging, tables) for name, lines in rejected.items()]
+        return dict(zip(checked, concurrently(spark, replacements)))
+    finally:
+        files.remove(spark, staging)
+
+
+def _convert(name: str, lines: DataFrame, staging: str, by_day: bool) -> DataFrame:
+    """Parse a source once, into one folder of accepted rows and one of rejected lines. Returns the latter."""
+    fates = {"fate": f"IF({IS_REJECTED}, 'rejected', 'accepted')"}
+    if by_day and name in _DATE_COLUMNS:
+        fates[_DATE_COLUMNS[name]] = f"IF({IS_REJECTED}, NULL, {_DATE_COLUMNS[name]})"
+    # The columns that describe a rejected line stay null, and so take no room, beside an accepted row.
+    sorted_out = derive(lines, **fates, **{column: f"IF({IS_REJECTED}, {column}, NULL)" for column in _REJECTED})
+    rows = sorted_out.hint("rebalance", *fates) if len(fates) > 1 else sorted_out
+    rows.write.parquet(files.join(staging, name), partitionBy=list(fates), compression=COMPRESSION)
+    stored = lines.sparkSession.read.schema(ddl(_REJECTED)).parquet(files.join(staging, name, "fate=rejected"))
+    return csv_files.without_headers(stored)
+
+
+def _replace(name: str, rejected: DataFrame, staging: str, tables: str) -> Ingested:
+    accepted = files.join(staging, name, "fate=accepted")
+    return Ingested(
+        adopt_table(rejected.sparkSession, accepted, SOURCE_TABLES[name], table_path(tables, name)),
+        write_table(rejected, table_path(files.join(tables, REJECTED_FOLDER), name)),
+    )

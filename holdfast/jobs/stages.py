@@ -55,7 +55,8 @@ class Workspace:
 
     A step is recorded only after it has succeeded, with fingerprints of its input and output files.
     It is skipped while those and its settings still match, so a missing or half-written output
-    makes it run again. Each source is ingested by a step of its own.
+    makes it run again. Each source is ingested by a step of its own. With ``by_day``, the event tables
+    are partitioned by date, so that the features open only the days up to their snapshot.
     """
 
     spark: SparkSession
@@ -63,6 +64,7 @@ class Workspace:
     sources: Mapping[str, str]
     snapshot: date = DEFAULT_SNAPSHOT
     training: TrainingSettings = TrainingSettings()
+    by_day: bool = False
 
     @property
     def tables(self) -> str:
@@ -93,7 +95,7 @@ class Workspace:
         tables = [table_path(self.tables, name) for name in SOURCE_TABLES]
         return {
             "ingest": [
-                _Step(f"ingest_{name}", [self.sources[name]], schema, partial(self._ingest, name))
+                _Step(f"ingest_{name}", [self.sources[name]], [schema, self.by_day], partial(self._ingest, name))
                 for name, schema in SOURCE_TABLES.items()
             ],
             "features": [_Step("features", tables, self.snapshot.isoformat(), self._build_features)],
@@ -125,7 +127,7 @@ class Workspace:
         return True, outcome
 
     def _ingest(self, name: str) -> _Outcome:
-        ingested = ingest(self.spark, {name: self.sources[name]}, self.tables)[name]
+        ingested = ingest(self.spark, {name: self.sources[name]}, self.tables, by_day=self.by_day)[name]
         return _Outcome(ingested.table.count(), table_path(self.tables, name))
 
     def _build_features(self) -> _Outcome:

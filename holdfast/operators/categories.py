@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import array, quote
 from holdfast.operators.frames import derive, project, summarize
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import join_lookup, text_weight
 from holdfast.operators.ordering import global_rank
 
-# A vocabulary entry is weighed as one row of a broadcast table per this many bytes of text.
-_BYTES_PER_ROW = 64
-
 
 def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null ``category`` occurs, per ``column_no``."""
@@ -30,8 +27,7 @@ def learn_vocabulary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def encode(frame: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Add ``<column>_code`` for each column. An unseen value gets the size of its vocabulary."""
-    weight = f"sum(1 + octet_length(category) div {_BYTES_PER_ROW})"
-    found = summarize(vocabulary, ["column_no"], size="count(*)", weight=weight).collect()
+    found = summarize(vocabulary, ["column_no"], size="count(*)", weight=text_weight("category")).collect()
     sizes = {row.column_no: (row.size, row.weight) for row in found}
     for column_no, column in enumerate(columns):
         size, weight = sizes.get(column_no, (0, 0))

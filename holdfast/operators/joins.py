@@ -13,6 +13,13 @@ ROWS_PER_SALT = 100_000
 # A key that is not among the 10,000 most frequent ones holds under 0.01% of the rows.
 MAX_SALTED_KEYS = 10_000
 
+_BYTES_PER_ROW = 64
+
+
+def text_weight(text: str) -> str:
+    """An aggregate: how many narrow rows a table weighs whose rows each hold this text."""
+    return f"coalesce(sum(1 + octet_length({text}) div {_BYTES_PER_ROW}), 0)"
+
 
 def join_salted(
     rows: DataFrame,
@@ -21,7 +28,7 @@ def join_salted(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """An inner, left or semi join that spreads each frequent key of ``rows`` over many tasks.
+    """An inner, left, semi or anti join that spreads each frequent key of ``rows`` over many tasks.
 
     Only the lookup rows of those keys are copied. ``rows`` is read twice, so it should be stored.
     The salt comes from a row's partition, which also separates rows that are exact copies and

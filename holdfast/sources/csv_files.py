@@ -1,7 +1,7 @@
 """Delivered CSV files, read with declared types and without losing a bad line silently.
 
-Spark's CSV parser only splits the lines. Fields are typed afterwards, which lets a rejected line
-name the column at fault.
+Lines are read as text, because Spark's CSV reader skips those that hold only white space. They are
+split first and typed afterwards, which lets a rejected line name the column at fault.
 """
 
 import csv
@@ -13,19 +13,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
-from holdfast.functions.sql import ddl, first_match, literal, quote, quote_all
-from holdfast.operators.frames import concat, derive, derive_once, project
+from holdfast.functions.sql import first_match, literal, quote
+from holdfast.operators.frames import concat, derive, derive_once, project, summarize
 from holdfast.schemas import KEY, Schema
 
-FIELDS = "_fields"
-MALFORMED = "_malformed_line"
-PARSER_OPTIONS = {"escape": '"', "emptyValue": "", "columnNameOfCorruptRecord": MALFORMED}
-
 IS_REJECTED = "reason IS NOT NULL"
 
 _INTEGER = literal(r"\A *[+-]?\d+ *\z")
 _DECIMAL = literal(r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z")
-_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_FIELD_AND_COMMA = literal(r'("(?:[^"]++|"")*+"(?=,)|[^,]*+),')
+_QUOTED = literal(r'\A"(?:[^"]++|"")*+"\z')
+_HEADER = "header"
 _HEADER_READERS = 32
 
 
@@ -53,31 +51,40 @@ def require_columns(names: Sequence[str], schema: Schema, where: str) -> None:
         raise HeaderError(f"{where} has the columns {list(names)}, but should have {list(schema)}")
 
 
-def field_schema(names: Sequence[str]) -> str:
-    """The schema under which lines are split: all text, and the line itself if it does not fit."""
-    return ddl(dict.fromkeys([*names, MALFORMED], "string"))
+def split_fields(line: str) -> str:
+    """The fields of a line, as an array. Double quotes may enclose a field, and are doubled inside it."""
+    bare = f"""IF(field RLIKE {_QUOTED}, replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+    with_quotes = f"transform(regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA}), field -> {bare})"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+
+
+def _fits(text: str, data_type: str) -> str:
+    return {
+        "string": f"{text} != ''",
+        "bigint": f"({text} RLIKE {_INTEGER} AND try_cast({text} AS bigint) IS NOT NULL)",
+        "double": f"({text} RLIKE {_DECIMAL} AND abs(try_cast({text} AS double)) < double('inf'))",
+    }[data_type]
 
 
-def check_fields(split: DataFrame, names: Sequence[str], schema: Schema) -> DataFrame:
-    """Add typed columns for the struct ``_fields``, with the ``reason`` to reject a line, if any.
+def check_lines(lines: DataFrame, names: str, schema: Schema) -> DataFrame:
+    """Add the schema's typed columns for each ``line``, with the ``reason`` to reject it, if any.
 
-    The reason is ``field_count``, or ``bad_value`` with the leftmost such ``column_name``.
+    ``names`` is SQL for the column names in the line's own header. The reason is ``field_count``, or
+    ``bad_value`` with the leftmost such ``column_name``. A column that the schema lacks is an integer.
     """
-    values, faults = {}, []
-    for name in names:
-        text, data_type = f"{FIELDS}.{quote(name)}", schema.get(name, "bigint")
-        value = f"try_cast({text} AS {data_type})"
-        fits = {
-            "string": f"{text} != ''",
-            "bigint": f"{text} RLIKE {_INTEGER}",
-            "double": f"{text} RLIKE {_DECIMAL} AND abs({value}) < double('inf')",
-        }
-        values[name] = f"IF({fits[data_type]}, {value}, NULL)"
-        faults.append((f"{text} != '' AND {quote(name)} IS NULL", name))
-    is_malformed = f"{FIELDS}.{MALFORMED} IS NOT NULL"
-    typed = derive_once(split, **values)
-    blamed = derive(typed, column_name=first_match([(is_malformed, None), *faults]))
-    return derive(blamed, reason=first_match([(is_malformed, "field_count"), ("column_name IS NOT NULL", "bad_value")]))
+    texts = {name: f"get(_fields, int(array_position({names}, {literal(name)})) - 1)" for name in schema}
+    values = {n: f"IF({_fits(text, schema[n])}, try_cast({text} AS {schema[n]}), NULL)" for n, text in texts.items()}
+    typed = derive_once(derive_once(lines, _fields=split_fields("line")), **values)
+
+    # The search for the column at fault is interpreted, so it runs only where some field has found no value.
+    filled = " + ".join(f"int({quote(name)} IS NOT NULL)" for name in schema)
+    cases = " ".join(f"WHEN {literal(name)} THEN {_fits('_fields[no]', kind)}" for name, kind in schema.items())
+    is_bad = f"_fields[no] != '' AND NOT CASE name {cases} ELSE {_fits('_fields[no]', 'bigint')} END"
+    has_all_fields = f"size(_fields) = size({names})"
+    has_lost_one = f"{has_all_fields} AND {filled} < size(array_remove(_fields, ''))"
+    blamed = derive_once(typed, column_name=f"IF({has_lost_one}, get(filter({names}, (name, no) -> {is_bad}), 0), NULL)")
+    reason = first_match([(f"NOT {has_all_fields}", "field_count"), ("column_name IS NOT NULL", "bad_value")])
+    return derive(blamed, reason=reason).drop("_fields")
 
 
 def infer_schema(spark: SparkSession, path: str, text_columns: Collection[str] = (KEY, "gender")) -> Schema:
@@ -94,32 +101,39 @@ def infer_schema(spark: SparkSession, path: str, text_columns: Collection[str] =
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The checked lines of a CSV file, folder or glob. Blank lines are skipped.
+    """The checked lines of a CSV file, folder or glob. Only empty lines are skipped.
 
     Each file's own header gives the order of its columns. Only those first lines are read here;
-    a missing source or a wrong header raises before any data is scanned.
+    a missing source or a wrong header raises before any data is scanned. The headers are among the
+    rejected lines, until :func:`without_headers` takes them out.
     """
     paths = sorted(file.path for file in files.data_files(spark, path) if file.size)
     if not paths:
         raise FileNotFoundError(f"There are no CSV files at {path}")
-    layouts = defaultdict(list)
+    layouts = defaultdict(dict)
     with ThreadPoolExecutor(min(_HEADER_READERS, len(paths))) as pool:
         for file, header in zip(paths, pool.map(partial(files.first_line, spark), paths)):
             names = header_names(header or "")
             require_columns(names, schema, file)
-            layouts[names].append(files.escape_glob(file))
+            layouts[names][files.escape_glob(file)] = header.removeprefix("\ufeff")
 
-    def read(names: Sequence[str], group: list[str]) -> DataFrame:
-        reader = spark.read.schema(field_schema(names)).options(**PARSER_OPTIONS, header=True)
-        fields = f"struct({quote_all([*names, MALFORMED])})"
-        split = project(reader.csv(group), file_name="_metadata.file_path", **{FIELDS: fields})
-        rebuilt = f"to_csv(struct({', '.join(f'{FIELDS}.{quote(n)}' for n in names)}), {literal(_AS_WRITTEN)})"
-        checked = derive(check_fields(split, names, schema), line=f"coalesce({FIELDS}.{MALFORMED}, {rebuilt})")
-        return checked.drop(FIELDS)
+    def read(names: Sequence[str], headers: dict[str, str]) -> DataFrame:
+        lines = project(spark.read.text(list(headers)), file_name="_metadata.file_path", line="value")
+        is_header = f"line IN ({', '.join(map(literal, sorted(set(headers.values()))))})"
+        checked = check_lines(lines.where("line != ''"), literal(names), schema)
+        return derive(checked, reason=f"IF({is_header}, {literal(_HEADER)}, reason)")
 
     return concat(read(*layout) for layout in layouts.items())
 
 
+def without_headers(rejected: DataFrame) -> DataFrame:
+    """The rejected lines of :func:`read_csv`, less one header per file. A repeat of it is a line with bad values."""
+    is_header = f"reason = {literal(_HEADER)}"
+    headers = summarize(rejected.where(is_header), ["file_name", "column_name"], line="min(line)", lines="count(*)")
+    repeats = derive(headers, reason="explode(array_repeat('bad_value', int(lines - 1)))").drop("lines")
+    return concat([rejected.where(f"NOT {is_header}"), repeats])
+
+
 def accepted_rows(checked: DataFrame, schema: Schema, *kept: str) -> DataFrame:
     return project(checked.where(f"NOT ({IS_REJECTED})"), *schema, *kept)
 

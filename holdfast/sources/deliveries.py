@@ -3,75 +3,70 @@
 Such a table has ``source_name``, ``file_name``, ``line_no`` (1 is the header) and ``line``.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from holdfast import files
-from holdfast.functions.sql import literal
-from holdfast.operators.frames import concat, derive, derive_once, project, summarize
-from holdfast.operators.joins import join_lookup
+from holdfast.functions.sql import literal, quote_all
+from holdfast.operators.frames import concat, derive, project, summarize
+from holdfast.operators.joins import join_lookup, text_weight
 from holdfast.schemas import SOURCE_TABLES
 from holdfast.sources import csv_files
-from holdfast.sources.csv_files import FIELDS, PARSER_OPTIONS, HeaderError
 
 LINES_PER_PART = 250_000
 
-# Files differ in how they spell their header, but a delivery with more spellings has lost them.
-MAX_HEADER_SPELLINGS = 10_000
-
 _FILE = ["source_name", "file_name"]
+_AROUND_NAMES = literal(' \t"\ufeff')
 
 
 def _of_sources(lines: DataFrame, sources: Iterable[str]) -> DataFrame:
     return lines.where(f"source_name IN ({', '.join(map(literal, sources))})")
 
 
-def check_delivery(lines: DataFrame, sources: Sequence[str], exact_headers: bool = True) -> dict[str, DataFrame]:
-    """Per source, its lines typed and checked as by :func:`csv_files.check_fields`.
+def check_delivery(lines: DataFrame, sources: Sequence[str], exact_headers: bool = True) -> DataFrame:
+    """The lines of some sources, typed and checked as by :func:`csv_files.check_lines`.
 
-    Headers and empty lines are left out. Without ``exact_headers``, a file is checked against
-    whatever columns it names instead of being refused.
+    Each line is joined to its file's header, so the lines are scanned once however the headers
+    differ. Headers and empty lines are left out. Without ``exact_headers``, a file is checked against
+    whatever columns it names instead of being refused. A file without a line 1 has its table's order.
     """
-    headers = _of_sources(lines, sources).where("line_no = 1")
-    spellings = summarize(headers, ["source_name", "line"], files="count(*)").take(MAX_HEADER_SPELLINGS + 1)
-    if len(spellings) > MAX_HEADER_SPELLINGS:
-        raise HeaderError(f"The delivery has over {MAX_HEADER_SPELLINGS} different first lines")
-
-    layouts = {source: defaultdict(list) for source in sources}
-    for spelling in spellings:
-        names = csv_files.header_names(spelling.line)
-        if exact_headers:
-            csv_files.require_columns(names, SOURCE_TABLES[spelling.source_name], f"A {spelling.source_name} file")
-        layouts[spelling.source_name][names].append(spelling)
-
-    def check(source: str, names: Sequence[str]) -> DataFrame:
-        rows = _of_sources(lines, [source]).where("line_no != 1 AND line != ''")
-        if len(layouts[source]) > 1:
-            own = layouts[source][names]
-            alike = _of_sources(headers, [source]).where(f"array_contains({literal(s.line for s in own)}, line)")
-            rows = join_lookup(rows, project(alike, "file_name"), ["file_name"], sum(s.files for s in own), "semi")
-        fields = f"from_csv(line, {literal(csv_files.field_schema(names))}, {literal(PARSER_OPTIONS)})"
-        split = derive_once(rows, **{FIELDS: fields})
-        return csv_files.check_fields(split, names, SOURCE_TABLES[source]).drop(FIELDS)
-
-    return {
-        source: concat(check(source, names) for names in layouts[source] or [tuple(SOURCE_TABLES[source])])
-        for source in sources
-    }
+    delivered = _of_sources(lines, sources)
+    expected = f"{literal({source: list(SOURCE_TABLES[source]) for source in sources})}[source_name]"
+    names = f"transform({csv_files.split_fields('line')}, name -> lower(btrim(name, {_AROUND_NAMES})))"
+    headers = summarize(delivered.where("line_no = 1"), _FILE, line="min_by(line, line_id)")
+    headers = project(headers, *_FILE, _names=names)
+    if_wrong = f"IF(array_sort(_names) = array_sort({expected}), NULL, struct({quote_all(headers.columns)}))"
+    weight, wrong = summarize(headers, weight=text_weight("concat_ws(',', file_name, _names)"), wrong=f"min({if_wrong})").first()
+    if exact_headers and wrong:
+        source, file, named = wrong
+        csv_files.require_columns(csv_files.normalize_names(named), SOURCE_TABLES[source], file)
+
+    rows = join_lookup(delivered.where("line_no != 1 AND line != ''"), headers, _FILE, weight, "left")
+    schema = {name: data_type for source in sources for name, data_type in SOURCE_TABLES[source].items()}
+    return csv_files.check_lines(derive(rows, _names=f"coalesce(_names, {expected})"), "_names", schema).drop("_names")
 
 
 def delivered_rows(lines: DataFrame, source: str) -> DataFrame:
-    """The accepted rows of one source, with their ``line_id`` and ``file_name``."""
-    checked = check_delivery(lines, [source])[source]
-    return csv_files.accepted_rows(checked, SOURCE_TABLES[source], "line_id", "file_name")
+    """The accepted rows of one source, with their ``line_id``, ``file_name`` and ``line_no``."""
+    checked = check_delivery(lines, [source])
+    return csv_files.accepted_rows(checked, SOURCE_TABLES[source], "line_id", "file_name", "line_no")
 
 
 def rejected_delivery_lines(lines: DataFrame) -> DataFrame:
     """The place of every line that ingestion would reject, and the reason."""
     checked = check_delivery(lines, list(SOURCE_TABLES), exact_headers=False)
-    return concat(csv_files.rejected_lines(rows, "line_id", *_FILE, "line_no") for rows in checked.values())
+    return csv_files.rejected_lines(checked, "line_id", *_FILE, "line_no")
+
+
+def file_digests(delivered: DataFrame) -> DataFrame:
+    """Each delivered file with the ``digest`` of its numbered lines or rows, which their order does not change.
+
+    A file that is sent again gets new values of ``line_id``, so those are no part of its content.
+    """
+    content = f"xxhash64(to_json(struct({quote_all(sorted(set(delivered.columns) - {'line_id'}))})))"
+    names = [name for name in _FILE if name in delivered.columns]
+    return summarize(delivered, names, digest=f"concat_ws(':', count(*), sum(CAST({content} AS decimal(28, 0))))")
 
 
 def unpack_delivery(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> dict[str, str]:

@@ -25,7 +25,8 @@ class KeyedTable:
 
     A change is written to a new folder, and becomes visible with the next numbered manifest, which
     lists the folders. Nothing is overwritten, so a stop at any point leaves the old table or the new
-    one. An upsert writes only its own rows; beyond ``max_layers`` folders, they are merged into one.
+    one. An upsert writes only its own rows. Beyond ``max_layers`` folders the changes are merged into
+    one, and into the base only once they are half its size, so small changes never rewrite a large table.
     ``notes`` are replaced along with the rows, which lets a job record what it has applied.
 
     There must be one writer at a time. A writer removes outdated files only if it wrote them itself,
@@ -59,7 +60,7 @@ class KeyedTable:
         schema, earlier, change = ddl(dict(rows.dtypes)), self._layers(), self._write(rows)
         layers = [*earlier, change]
         if len(layers) > self.max_layers:
-            layers = [self._write(self._resolve(layers, schema))]
+            layers = self._compact(layers, schema)
         self._commit([*earlier, change], layers, schema, notes)
         return self._resolve([change], schema)
 
@@ -86,6 +87,11 @@ class KeyedTable:
         self._written.add(layer)
         return layer
 
+    def _compact(self, layers: list[str], schema: str) -> list[str]:
+        base, *changes = (files.total_size(self.spark, files.join(self.folder, name)) for name in layers)
+        kept = layers[:1] if 2 * sum(changes) < base else []
+        return [*kept, self._write(self._resolve(layers[len(kept) :], schema))]
+
     def _commit(self, still_read: list[str], layers: list[str], schema: str, notes: dict[str, Any]) -> None:
         version = self._version()
         previous, manifest = _manifest_name(version), _manifest_name(version + 1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast import files
 from holdfast.functions.sql import ddl
 from holdfast.operators.features import Histories, history_of
+from holdfast.operators.frames import derive, literal_rows
 from holdfast.schemas import CAPTURE_TABLES, FEATURE_TABLE, SOURCE_TABLES, Schema
 
 COMPRESSION = "zstd"
@@ -20,6 +21,7 @@ STREAM_OPTIONS = {
 }
 
 _WRITTEN_BY_SPARK = re.compile(r"part-|\w+=")
+_UNFINISHED = "_temporary"
 _SCHEMAS = {**SOURCE_TABLES, **CAPTURE_TABLES}
 _REPORT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -71,7 +73,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """A table that another job wrote, with whatever schema it has."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no table at {path}. Run the job that writes it first.")
-    if files.exists(spark, files.join(path, "_temporary")):
+    if files.exists(spark, files.join(path, _UNFINISHED)):
         raise FileNotFoundError(f"The table at {path} is not finished. Its job is still running, or was stopped.")
     return spark.read.parquet(path)
 
@@ -95,6 +97,20 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def adopt_table(spark: SparkSession, staged: str, schema: Schema, path: str) -> DataFrame:
+    """Replace the table at ``path`` by the Parquet files that the caller has written to ``staged``, without copying."""
+    nothing = literal_rows(spark, schema, [])
+    if not files.exists(spark, staged):
+        return write_table(nothing, path)
+    # A partitioned write of no rows replaces the old table, and leaves no file of its own.
+    write_table(derive(nothing, _part="0"), path, "_part")
+    unfinished = files.join(path, _UNFINISHED)
+    files.make_folder(spark, unfinished)
+    files.move_children(spark, staged, path)
+    files.remove(spark, unfinished)
+    return spark.read.schema(ddl(schema)).parquet(path)
+
+
 def read_report(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).options(**_REPORT_OPTIONS, multiLine=True).csv(path)
 

@@ -109,7 +109,7 @@ def _csv_lines(delivered: dict[str, list[tuple]]):
             header = " , ".join(list(SOURCE_TABLES[source])[::direction]).title()
             sound = [",".join(map(field, row[::direction])) for row in rows[part::2]]
             width = len(rows[0])
-            faulty = ["", "lonely", sound[0] + ",7", ",".join(["1.5"] * width), ",".join([" +7 "] * width)]
+            faulty = ["", " ", "lonely", sound[0] + ",7", ",".join(["1.5"] * width), ",".join([" +7 "] * width)]
             for line_no, line in enumerate([header, *sound, *faulty, header], start=1):
                 yield source, f"{source} [{part}].csv", line_no, line
     yield "invoices", "invoices.csv", 1, "not,a,known,source"

@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast.jobs.ingest import RejectedLineError, ingest
+from holdfast.operators.frames import project
 from holdfast.operators.rollups import activity_windows
 from holdfast.schemas import CAPTURE_TABLES, SOURCE_TABLES
 from holdfast.sources.csv_files import HeaderError, accepted_rows, infer_schema, read_csv
-from holdfast.sources.deliveries import unpack_delivery
+from holdfast.sources.deliveries import delivered_rows, rejected_delivery_lines, unpack_delivery
 from holdfast.sources.tables import read_table
 from tests.support import frame, physical_plan
 
@@ -36,6 +37,47 @@ def test_lines_are_typed_or_set_aside(load, tmp_path):
     assert written.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_no_line_is_lost(load, tmp_path):
+    lines = ["msno,is_churn", "a,1", "", "   ", "\t", "msno,is_churn", '"open,0', "b,0", ""]
+    table, rejected = load("\n".join(lines) + "\n")
+    assert {row.line: row.reason for row in rejected.collect()} == {
+        "   ": "field_count",
+        "\t": "field_count",
+        "msno,is_churn": "bad_value",
+    }
+    assert 1 + lines.count("") + table.count() + rejected.count() == len(lines)
+    with pytest.raises(RejectedLineError, match="field_count"):
+        load("msno,is_churn\na,1\n \n", strict=True)
+    assert sorted(path.name for path in (tmp_path / "tables").iterdir()) == ["cohort.parquet", "rejected"]
+
+
+def test_even_strict_ingestion_reads_each_byte_once(spark, load):
+    def bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    text, before = "msno,is_churn\n" + f"{'a' * 100},1\n" * 30_000, bytes_read()
+    load(text, strict=True)
+    assert len(text) <= bytes_read() - before < 1.5 * len(text)
+
+
+def test_a_file_with_only_a_header_gives_an_empty_table(load):
+    load("msno,is_churn\na,1\n")
+    assert [rows.count() for rows in load("msno,is_churn\n")] == [0, 0]
+
+
+def test_a_delivery_is_scanned_as_often_whatever_its_headers(spark):
+    def delivery(files: int):
+        line = "IF(id % 2 = 0, concat('msno, Column', id div 2), 'a,x')"
+        lines = {"source_name": "'cohort'", "file_name": "string(id div 2)", "line_no": "id % 2 + 1", "line": line}
+        return project(spark.range(2 * files), line_id="id", **lines)
+
+    few, many = (rejected_delivery_lines(delivery(files)) for files in (2, 11_000))
+    assert physical_plan(few).count("Range (") == physical_plan(many).count("Range (") == 2
+    assert many.where("column_name = concat('column', file_name)").count() == 11_000
+    with pytest.raises(HeaderError, match="column0"):
+        delivered_rows(delivery(2), "cohort")
+
+
 def test_a_second_run_replaces_rows_and_rejects(load):
     load("msno,is_churn\na,1\nb,x\n")
     table, rejected = load("msno,is_churn\nc,0\n")
