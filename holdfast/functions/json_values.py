@@ -9,26 +9,40 @@ from holdfast.schemas import Schema
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_text"
+_FRACTION = r"\.0*+[1-9]\d*+\z"
 _QUOTED_NUMBER = r'\A"([+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)"\z'
 
 
-def scan_object(text: str, fields: Schema) -> str:
+def seal_of(text: str) -> str:
+    """A marker that the text cannot contain, because it is a cryptographic hash of that text."""
+    return f"sha2({text}, 256)"
+
+
+def scan_object(text: str, seal: str, fields: Schema) -> str:
     """Parse text for :func:`only_object`.
 
-    Spark stops reading at the end of the first value and so overlooks whatever follows it. A
-    marker is put behind the text, which the parser reaches only if nothing does.
+    Spark stops reading at the end of the first value and so overlooks whatever follows it. The
+    text's seal is put behind it, which the parser reaches only if nothing does.
     """
-    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":true}}]')"""
-    schema = f"array<struct<{ddl({**fields, _END_MARK: 'boolean'})}>>"
+    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":"', {seal}, '"}}]')"""
+    schema = f"array<struct<{ddl({**fields, _END_MARK: 'string'})}>>"
     return f"from_json({marked}, {literal(schema)}, {literal(_STRICT)})"
 
 
-def only_object(scanned: str) -> str:
+def only_object(scanned: str, seal: str) -> str:
     """The fields found by :func:`scan_object`, or null unless the text was exactly one object."""
-    is_whole = f"array_size({scanned}) = 2 AND get({scanned}, 1).{_END_MARK}"
+    is_whole = f"array_size({scanned}) = 2 AND get({scanned}, 1).{_END_MARK} = {seal}"
     return f"IF({is_whole}, get({scanned}, 0), NULL)"
 
 
+def keys_if_nested(text: str) -> str:
+    """The keys of an object, if it may hold another object; else none, which saves parsing it again.
+
+    An inner object that repeats a key has no variant, so only this tells it from an absent field.
+    """
+    return f"coalesce(IF(locate('{{', {text}, instr({text}, '{{') + 1) > 0, json_object_keys({text}), NULL), array())"
+
+
 def text_value(variant: str) -> str:
     """The value if it is a JSON string, else null."""
     return f"IF(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
@@ -49,7 +63,7 @@ def finite_number(token: str) -> str:
 def whole_number(token: str) -> str:
     """JSON text as a bigint if it is a whole number within 64 bits (5.0 and 5e0 too), else null."""
     exact = "try_cast(token AS decimal(38, 18))"
-    is_whole = f"{exact} % 1 = 0 AND try_cast(token AS double) % 1 = 0"
+    is_whole = f"{exact} % 1 = 0 AND try_cast(token AS double) % 1 = 0 AND NOT token RLIKE {literal(_FRACTION)}"
     # Inside a lambda this rare case is interpreted, and so adds nothing to the generated code.
     unusual = f"transform(array({token}), token -> IF({is_whole}, try_cast({exact} AS bigint), NULL))[0]"
     return f"coalesce(try_cast({token} AS bigint), {unusual})"

@@ -12,8 +12,9 @@ OBJECT = "_object"
 
 def with_object(frame: DataFrame, text: str, fields: Schema) -> DataFrame:
     """Add the struct ``_object``: the fields of the text, or null if it is not one JSON object."""
-    scanned = derive_once(frame, **{OBJECT: json_values.scan_object(quote(text), fields)})
-    return derive(scanned, **{OBJECT: json_values.only_object(OBJECT)})
+    sealed = derive_once(frame, _seal=json_values.seal_of(quote(text)))
+    scanned = derive_once(sealed, **{OBJECT: json_values.scan_object(quote(text), "_seal", fields)})
+    return derive(scanned, **{OBJECT: json_values.only_object(OBJECT, "_seal")}).drop("_seal")
 
 
 def with_fields(frame: DataFrame, parent: str, fields: Schema, quoted_numbers: bool = False) -> DataFrame:

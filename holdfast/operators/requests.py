@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from holdfast.functions.json_values import keys_if_nested
 from holdfast.functions.sql import array, first_match, literal, quote, struct
 from holdfast.operators.frames import derive, derive_once
 from holdfast.operators.json_records import OBJECT, with_fields, with_object
@@ -26,17 +27,17 @@ def judge_requests(
     requests keep their body.
     """
     parsed = with_object(requests, BODY, dict.fromkeys(fields, "variant"))
-    typed = with_fields(parsed, OBJECT, fields, quoted_numbers=True)
+    typed = with_fields(derive_once(parsed, _keys=keys_if_nested(BODY)), OBJECT, fields, quoted_numbers=True)
 
     values, faults = {}, []
     for name in fields:
-        is_absent = f"{OBJECT}.{quote(name)} IS NULL"
+        is_absent = f"{OBJECT}.{quote(name)} IS NULL AND NOT array_contains(_keys, {literal(name)})"
         values[name] = f"IF({is_absent}, {literal(defaults.get(name))}, {quote(name)})"
         cases = [(is_absent, None if name in defaults else "missing"), (f"{quote(name)} IS NULL", "wrong_type")]
         faults.append(struct(field_name=literal(name), error=first_match(cases)))
     unreadable = array([struct(field_name=literal(BODY), error="'not_an_object'")])
     errors = f"IF({OBJECT} IS NULL, {unreadable}, filter({array(faults)}, f -> f.error IS NOT NULL))"
-    judged = derive_once(typed, **values, errors=errors).drop(OBJECT)
+    judged = derive_once(typed, **values, errors=errors).drop(OBJECT, "_keys")
     return derive(judged, **{BODY: f"IF({IS_ACCEPTED}, NULL, {BODY})"})
 
 

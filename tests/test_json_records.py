@@ -9,6 +9,8 @@ from holdfast.sources.log_files import append_log_lines, read_log_lines
 from tests.awkward import REQUEST, log_line, request_body
 from tests.support import by_key, frame, physical_plan
 
+FORGED_ENDS = [',{"_end_of_text":true}] junk', ',{"_end_of_text":"guess"}] junk', ',{"_end_of_text":null}]']
+
 
 def judge(spark, bodies, **settings) -> list:
     judged = by_key(requests.judge_requests(frame(spark, "no int, body string", enumerate(bodies)), **settings), "no")
@@ -27,6 +29,7 @@ def test_which_values_each_type_takes(spark):
         "-50.0": (-50, -50.0, None),
         "5e2": (500, 500.0, None),
         "5.5": (None, 5.5, None),
+        "5.0000000000000000001": (None, 5.0, None),
         "1e-30": (None, 1e-30, None),
         "9223372036854775807": (2**63 - 1, 2.0**63, None),
         "9223372036854775808": (None, 2.0**63, None),
@@ -37,7 +40,7 @@ def test_which_values_each_type_takes(spark):
         '"NaN"': (None, None, "NaN"),
         '""': (None, None, ""),
         '"\\u00e4 \\"\\n"': (None, None, 'ä "\n'),
-        **dict.fromkeys(["null", "true", "[5]", '{"value": 5}'], (None, None, None)),
+        **dict.fromkeys(["null", "true", "[5]", '{"value": 5}', '{"a": 1, "a": 2}'], (None, None, None)),
     }
     fields = {"whole": "bigint", "real": "double", "text": "string"}
     bodies = [f'{{"whole": {token}, "real": {token}, "text": {token}}}' for token in taken]
@@ -49,7 +52,7 @@ def test_which_values_each_type_takes(spark):
 def test_a_body_must_be_exactly_one_object(spark):
     sound = request_body()
     broken = [None, "", "null", "5", f"[{sound}]", sound[:-1], sound.replace('"', "'"), '{"bd": NaN}']
-    followed = [sound + rest for rest in (" x", "]", sound, f",{sound}")]
+    followed = [sound + rest for rest in (" x", "]", sound, f",{sound}", *FORGED_ENDS)]
     assert all(row.errors == [("body", "not_an_object")] for row in judge(spark, [*broken, *followed]))
     padded, empty = judge(spark, [f"\n {sound} \n", "{}"])
     assert padded.errors == [] and empty.errors == [(name, "missing") for name in REQUEST]
@@ -58,6 +61,7 @@ def test_a_body_must_be_exactly_one_object(spark):
 def test_unusable_log_lines_are_skipped(spark):
     unusable = [log_line()[:50], '{"prediction_prob": 0.5}', '{"input": {}}', log_line(probability="0.5")]
     unusable += [f'{{"input": {value}, "prediction_prob": 0.5}}' for value in ("null", "7", '"x"', '""', "[{}]")]
+    unusable += [log_line() + rest for rest in FORGED_ENDS]
     usable = '{"input": {"city": "1", "bd": 30.0, "gender": 7}, "prediction_prob": 1, "timestamp": 5}'
     (row,) = prediction_log.flatten(frame(spark, "line string", zip([*unusable, usable]))).collect()
     assert {name: value for name, value in row.asDict().items() if value} == {"bd": 30, "prediction_prob": 1}
