@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
 from holdfast.operators import validation
-from holdfast.operators.features import build_feature_snapshots, build_features
+from holdfast.operators.features import build_feature_snapshots, build_features, look_up
+from holdfast.operators.frames import literal_rows, summarize
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY
 from holdfast.session import concurrently
 from holdfast.sources.tables import COMPRESSION, read_histories, read_stored, read_table, write_table
@@ -39,6 +40,14 @@ def backfill_features(spark: SparkSession, tables: str, output: str, snapshots:
     return spark.read.schema(features.schema).parquet(output).selectExpr("snapshot_date", "* EXCEPT (snapshot_date)")
 
 
+def look_up_keys(spark: SparkSession, features: str, keys: Sequence[str], fall_back: bool = True) -> DataFrame:
+    """The stored feature rows of a few subscribers, as by :func:`look_up`. The keys reach the Parquet reader."""
+    table = read_stored(spark, features)
+    stand_in = summarize(table, first_key=f"min({KEY})").first() if fall_back else ()
+    wanted = literal_rows(spark, {KEY: "string"}, zip(keys))
+    return look_up(table.where(table[KEY].isin(*keys, *stand_in)), wanted, fall_back)
+
+
 class Validation(NamedTuple):
     """The checked table, the stored count of failures per rule, and the stored failure cases."""
 

@@ -9,11 +9,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.jobs.features import look_up_keys
 from holdfast.operators.churn_model import PROBABILITY, answers, with_probability
 from holdfast.operators.evaluation import roc_auc
 from holdfast.operators.features import build_features
-from holdfast.operators.frames import literal_rows
+from holdfast.operators.frames import literal_rows, project
 from holdfast.operators.memberships import expiring_cohort
+from holdfast.operators.profiling import preview
 from holdfast.operators.training import TrainingSet, TrainingSettings, available_inputs
 from holdfast.schemas import KEY, REQUEST_FIELDS
 from holdfast.session import concurrently
@@ -29,6 +31,13 @@ _RUN_FIGURES = {
     "feature_count": "int",
     "trees": "int",
 }
+_SIGNATURE = {
+    "column_name": "string",
+    "ordinal": "int",
+    "data_type": "string",
+    "example_number": "double",
+    "example_text": "string",
+}
 
 
 def request_inputs(spark: SparkSession) -> list[str]:
@@ -47,7 +56,8 @@ def train(
     """Cross-validate on the stored feature table, fit on all labelled rows, and publish that model.
 
     The final fit does not depend on the folds' scores, so it runs alongside them; it is published,
-    with the run's settings and scores, only once they have all succeeded. Returns its version.
+    with the run's settings and scores and an example input, only once they have all succeeded.
+    Returns its version.
     """
     data = TrainingSet.of(read_stored(spark, features), settings, inputs, folded=cross_validate)
     if cross_validate:
@@ -57,6 +67,9 @@ def train(
     scores = [fold["auc"] for fold in folds if fold["auc"] is not None]
     record = {
         **asdict(settings),
+        "max_trees": settings.trees,
+        "trees": model.stages[-1].getNumTrees,
+        **_signature(data),
         "inputs": data.inputs,
         "feature_count": len(data.inputs),
         "input_rows": data.size,
@@ -68,6 +81,12 @@ def train(
     return ModelStore(spark, models).publish(model, record)
 
 
+def _signature(data: TrainingSet) -> dict[str, Any]:
+    """The types of the columns that callers must supply, and their values for the first subscriber trained on."""
+    example = project(preview(data.rows, 1), *(name for name in data.inputs if name in data.rows.columns))
+    return {"input_types": dict(example.dtypes), "input_example": example.first().asDict()}
+
+
 def _fold_scores(data: TrainingSet) -> list[dict[str, Any]]:
     scores = {fold: (fold, 0, 0, None) for fold in range(1, data.settings.folds + 1)}
     for row in roc_auc(data.out_of_fold_predictions(), PROBABILITY, ["fold"]).collect():
@@ -91,6 +110,29 @@ def run_history(spark: SparkSession, models: str) -> DataFrame:
     return literal_rows(spark, {"version": "int", **_RUN_FIGURES}, rows)
 
 
+def model_signature(spark: SparkSession, models: str, version: int | None = None) -> DataFrame:
+    """One row per column that a published model takes, with its example value. Fails unless that example scores."""
+    store = ModelStore(spark, models)
+    version = store.resolve(version)
+    types, example = itemgetter("input_types", "input_example")(store.record(version))
+    scored = with_probability(literal_rows(spark, types, [example.values()]), store.load(version)).first()
+    if not 0 <= scored[PROBABILITY] <= 1:
+        raise ValueError(f"Model version {version} in {models} cannot score its own example")
+    rows = (
+        (name, ordinal, data_type, *((None, example[name]) if data_type == "string" else (example[name], None)))
+        for ordinal, (name, data_type) in enumerate(types.items(), start=1)
+    )
+    return literal_rows(spark, _SIGNATURE, rows)
+
+
+def score_keys(
+    spark: SparkSession, features: str, models: str, keys: Sequence[str], version: int | None = None
+) -> DataFrame:
+    """Score the named subscribers from their stored features. An unknown key gets the stand-in's score."""
+    model = ModelStore(spark, models).load(version)
+    return answers(with_probability(look_up_keys(spark, features, keys), model), "requested_msno", "is_known", KEY)
+
+
 def score_table(spark: SparkSession, features: str, models: str, version: int | None = None) -> DataFrame:
     """Probability and decision for every row of the stored feature table."""
     model = ModelStore(spark, models).load(version)

@@ -16,7 +16,6 @@ from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import array, literal, quote
 from holdfast.operators.categories import category_counts
 from holdfast.operators.frames import derive_once, end_stage, literal_rows, project
-from holdfast.operators.ordering import top_per_group
 from holdfast.schemas import KEY
 
 log = logging.getLogger(__name__)
@@ -28,6 +27,9 @@ PROBABILITY = "churn_probability"
 INPUT_VECTOR = "_inputs"
 CLASS_PROBABILITIES = "_probabilities"
 
+# The vocabularies are part of the model, which every task holds, and each value is a bin of every tree node.
+MAX_VOCABULARY = 100_000
+
 
 class InputEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Gathers the inputs, by name, into the vector that the trees read.
@@ -63,32 +65,44 @@ class InputEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParam
 
 
 class InputEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Learns the vocabularies of an :class:`InputEncoderModel`.
+    """Learns the vocabularies of an :class:`InputEncoderModel`, in which every value has its own code.
 
-    Trees order categories by their churn rate, and would fit noise on rare ones. Those share the
-    code of unseen values, as do the rarest of a column that has more values than a tree has bins.
+    Raise ``minRows`` to let rarer values share the code of the unseen ones instead.
     """
 
-    maxCodes = Param(Params._dummy(), "maxCodes", "the most codes per text input", TypeConverters.toInt)
     minRows = Param(Params._dummy(), "minRows", "the rows that a value needs for its own code", TypeConverters.toInt)
 
-    def __init__(self, inputCols: Sequence[str] = (), maxCodes: int = 64, minRows: int = 100):
+    def __init__(self, inputCols: Sequence[str] = (), minRows: int = 1):
         super().__init__()
-        self._set(inputCols=list(inputCols), maxCodes=maxCodes, minRows=minRows)
+        self._set(inputCols=list(inputCols), minRows=minRows)
 
     def _fit(self, dataset: DataFrame) -> InputEncoderModel:
         inputs, types = self.getInputCols(), dict(dataset.dtypes)
         texts = [name for name in inputs if types.get(name) == "string"]
         vocabularies = {name: [] for name in texts}
         if texts:
-            limit = self.getOrDefault(self.maxCodes) - 1
             counts = category_counts(dataset, texts).where(f"occurrences >= {self.getOrDefault(self.minRows)}")
-            common = top_per_group(counts, "column_no", "occurrences DESC, category", limit, "place")
-            for row in sorted(common.collect(), key=lambda row: row.category):
+            found = counts.orderBy("category").take(MAX_VOCABULARY + 1)
+            if len(found) > MAX_VOCABULARY:
+                raise ValueError(f"{texts} have over {MAX_VOCABULARY} values. Raise min_rows_per_category to pool some.")
+            for row in found:
                 vocabularies[texts[row.column_no]].append(row.category)
         return InputEncoderModel(inputs, vocabularies)
 
 
+def fit_categories_to_rows(encoded: DataFrame, rows: int) -> tuple[DataFrame, int]:
+    """Encoded rows as trees can learn them, and the number of bins that their widest category needs.
+
+    MLlib allows no more bins than rows. An input with more codes, such as a key, is split by their order.
+    """
+    description = encoded.schema[INPUT_VECTOR].metadata["ml_attr"]
+    inputs = [*description["attrs"].get("nominal", []), *description["attrs"].get("numeric", [])]
+    nominal = [each for each in inputs if 0 < each.get("num_vals", 0) <= rows]
+    kinds = {"nominal": nominal, "numeric": [each for each in inputs if each not in nominal]}
+    metadata = {"ml_attr": {**description, "attrs": {kind: members for kind, members in kinds.items() if members}}}
+    return encoded.withMetadata(INPUT_VECTOR, metadata), max((each["num_vals"] for each in nominal), default=0)
+
+
 def model_inputs(model: PipelineModel) -> list[str]:
     """The names of a fitted churn model's inputs."""
     return model.stages[-2].getInputCols()

@@ -5,27 +5,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 
 from holdfast.functions.churn import IS_LABELLED
 from holdfast.functions.sql import literal
-from holdfast.operators import churn_model
-from holdfast.operators.churn_model import PROBABILITY, InputEncoder, with_probability
+from holdfast.operators.churn_model import (
+    CLASS_PROBABILITIES,
+    INPUT_VECTOR,
+    PROBABILITY,
+    InputEncoder,
+    fit_categories_to_rows,
+    with_probability,
+)
 from holdfast.operators.frames import concat, derive, project, summarize
 from holdfast.operators.preprocessing import FeaturePreparer, FeaturePreparerModel, input_columns
-from holdfast.operators.sampling import stratified_folds
+from holdfast.operators.sampling import draw, stratified_folds
 from holdfast.schemas import DEFAULT_SEED, FEATURE_TABLE, KEY, LABEL
 from holdfast.scratch import checkpoint
 from holdfast.session import concurrently
 
 _WEIGHT = "_weight"
-
-# Each level of each tree is one Spark job, and every task in it sends its own histograms. Tasks
-# much smaller than this cost more than they save.
-ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
+_JUDGES = "_judges"
 
 
 @dataclass(frozen=True)
@@ -33,40 +35,72 @@ class TrainingSettings:
     """Folds, seed and tree parameters.
 
     MLlib grows trees by depth (5 gives at most 32 leaves), samples columns per node, and has no
-    L1 or L2 penalty on leaves.
+    L1 or L2 penalty on leaves. ``trees`` is a limit: boosting stops at the first tree that lowers the
+    loss on ``validation_share`` of the rows by less than the share ``tolerance``. With a
+    ``validation_share`` of 0, all trees are grown.
     """
 
     trees: int = 1000
+    validation_share: float = 0.2
+    tolerance: float = 0.001
     learning_rate: float = 0.05
     max_depth: int = 5
     min_rows_per_leaf: int = 20
-    min_rows_per_category: int = 100
+    min_rows_per_category: int = 1
     row_sample: float = 0.8
     column_sample: float = 0.8
     max_bins: int = 64
+    # Each level of each tree is one Spark job, and every task in it sends its own histograms. Tasks
+    # much smaller than this cost more than they save.
+    rows_per_task: int = 100_000
     folds: int = 5
     seed: int = DEFAULT_SEED
 
 
-def churn_pipeline(inputs: Sequence[str], settings: TrainingSettings) -> Pipeline:
+class ConvergingTrees(Estimator):
+    """MLlib's boosted trees, grown until a slice of the rows, chosen by key, stops gaining from them.
+
+    With ``refit``, that many trees are then grown again on all rows, the slice included.
+    """
+
+    def __init__(self, settings: TrainingSettings, refit: bool):
+        super().__init__()
+        self.settings, self.refit = settings, refit
+
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        settings = self.settings
+        judges = f"{draw(KEY, settings.seed, 'convergence')} < {literal(settings.validation_share)}"
+        rows = project(dataset, INPUT_VECTOR, LABEL, _WEIGHT, **{_JUDGES: judges})
+        size, learners = summarize(rows, size="count(*)", learners=f"count_if(NOT {_JUDGES})").first()
+        rows, codes = fit_categories_to_rows(rows, learners or size)
+        trees = GBTClassifier(
+            featuresCol=INPUT_VECTOR,
+            labelCol=LABEL,
+            weightCol=_WEIGHT,
+            predictionCol="",
+            maxIter=settings.trees,
+            stepSize=settings.learning_rate,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_rows_per_leaf,
+            subsamplingRate=settings.row_sample,
+            featureSubsetStrategy=str(float(settings.column_sample)),
+            maxBins=max(settings.max_bins, codes),
+            validationTol=settings.tolerance,
+            seed=settings.seed,
+        )
+        trees.setRawPredictionCol("").setProbabilityCol(CLASS_PROBABILITIES)
+        if not settings.validation_share:
+            return trees.fit(rows)
+        # A handful of rows may all fall on one side of the slice. They then serve as both.
+        sliced = rows if 0 < learners < size else concat([rows, derive(rows, **{_JUDGES: f"NOT {_JUDGES}"})])
+        converged = trees.fit(sliced, {trees.validationIndicatorCol: _JUDGES})
+        return trees.setMaxIter(converged.getNumTrees).fit(rows) if self.refit else converged
+
+
+def churn_pipeline(inputs: Sequence[str], settings: TrainingSettings, refit: bool = True) -> Pipeline:
     """Preparation, encoding and trees as one estimator, so scoring cannot differ from training."""
-    trees = GBTClassifier(
-        featuresCol=churn_model.INPUT_VECTOR,
-        labelCol=LABEL,
-        weightCol=_WEIGHT,
-        predictionCol="",
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        subsamplingRate=settings.row_sample,
-        featureSubsetStrategy=str(float(settings.column_sample)),
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
-    trees.setRawPredictionCol("").setProbabilityCol(churn_model.CLASS_PROBABILITIES)
-    encoder = InputEncoder(inputs, settings.max_bins, settings.min_rows_per_category)
-    return Pipeline(stages=[FeaturePreparer(), encoder, trees])
+    encoder = InputEncoder(inputs, settings.min_rows_per_category)
+    return Pipeline(stages=[FeaturePreparer(), encoder, ConvergingTrees(settings, refit)])
 
 
 def available_inputs(frame: DataFrame) -> list[str]:
@@ -79,7 +113,7 @@ def available_inputs(frame: DataFrame) -> list[str]:
 class TrainingSet:
     """Labelled feature rows, stored in a layout that depends on their keys alone.
 
-    The trees' row sampling follows that layout, so equal tables give equal models.
+    The trees' row sampling follows that layout, so equal tables and settings give equal models on any cluster.
     """
 
     rows: DataFrame
@@ -93,13 +127,14 @@ class TrainingSet:
         cls, features: DataFrame, settings: TrainingSettings, inputs: Sequence[str] | None = None, folded: bool = False
     ) -> "TrainingSet":
         """Take the stored rows labelled 0 or 1, by default with all inputs; ``folded`` to cross-validate."""
-        labelled = stratified_folds(features, settings.folds, settings.seed) if folded else features.where(IS_LABELLED)
+        labelled = features.where(IS_LABELLED)
         size, positives = summarize(labelled, size="count(*)", positives=f"count_if({LABEL} = 1)").first()
         if not size:
             raise ValueError(f"There are no rows with {LABEL} 0 or 1 to train on")
-        cores = features.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(size / ROWS_PER_TASK), cores), math.ceil(size / MAX_ROWS_PER_TASK))
-        rows = checkpoint(labelled.repartition(tasks, KEY).sortWithinPartitions(KEY))
+        if folded:
+            folds = stratified_folds(project(labelled, KEY, LABEL), settings.folds, settings.seed)
+            labelled = labelled.join(folds.drop(LABEL), KEY)
+        rows = checkpoint(labelled.repartition(math.ceil(size / settings.rows_per_task), KEY).sortWithinPartitions(KEY))
         return cls(rows, list(inputs or available_inputs(features)), positives, size - positives, settings)
 
     @property
@@ -112,10 +147,10 @@ class TrainingSet:
         return self.negatives / max(self.positives, 1)
 
     def fit(self, without_fold: int | None = None) -> PipelineModel:
-        """Fit medians, categories and trees on all rows, or on all but one fold."""
+        """Fit medians, categories and trees on all rows, or without a fold, which then has no say in anything."""
         rows = self.rows if without_fold is None else self.rows.where(f"fold != {without_fold}")
         weighted = derive(rows, **{_WEIGHT: f"IF({LABEL} = 1, {literal(self.positive_weight or 1.0)}, 1)"})
-        return churn_pipeline(self.inputs, self.settings).fit(weighted)
+        return churn_pipeline(self.inputs, self.settings, refit=without_fold is None).fit(weighted)
 
     def out_of_fold_predictions(self) -> DataFrame:
         """Score each fold with a model that was fitted on the other folds. The fits run together."""

@@ -17,10 +17,6 @@ from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, LABEL, MEMBER
 from holdfast.scratch import checkpoint, scratch_folder
 from holdfast.sources.tables import read_capture, read_histories, read_table
 
-# A query that needs a model trains its own, so it takes a short run. Every tree costs five Spark
-# jobs, and the first few carry most of the accuracy.
-QUICK_TRAINING = TrainingSettings(trees=10)
-
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, for an output that need not outlast the application."""

@@ -1,8 +1,4 @@
-"""Queries that train, test and apply the churn model.
-
-Each of them trains its own model, so they default to ``QUICK_TRAINING``. Pass
-``TrainingSettings()`` for the 1,000 trees that the training job defaults to.
-"""
+"""Queries that train, test and apply the churn model. Each of them trains its own."""
 
 from datetime import date
 
@@ -15,20 +11,15 @@ from holdfast.operators.churn_model import PROBABILITY, with_probability
 from holdfast.operators.features import build_features, look_up
 from holdfast.operators.frames import project
 from holdfast.operators.training import TrainingSet, TrainingSettings
-from holdfast.plans.inputs import (
-    QUICK_TRAINING,
-    feature_table,
-    logged_predictions,
-    publish_model,
-    scratch_path,
-    settled_features,
-)
+from holdfast.plans.inputs import feature_table, logged_predictions, publish_model, scratch_path, settled_features
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, LABEL
 from holdfast.scratch import checkpoint
 from holdfast.session import concurrently
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import read_histories, read_stored, read_table, write_table
 
+_DEFAULTS = TrainingSettings()
+
 
 def class_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Give the cohort's label distribution, and the class weights that training uses."""
@@ -40,18 +31,18 @@ def stratified_folds(spark: SparkSession, tables: str) -> DataFrame:
     return sampling.stratified_folds(read_table(spark, tables, "cohort"))
 
 
-def train_churn_model(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def train_churn_model(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
     """Cross-validate class-weighted boosted trees, publish the final model, and report the folds."""
     folder = scratch_path(spark, "models")
     return models.training_report(spark, folder, models.train(spark, feature_table(spark, tables), folder, settings))
 
 
-def out_of_fold_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def out_of_fold_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
     """Give every labelled subscriber a probability from a model that never saw them."""
     return TrainingSet.of(settled_features(spark, tables), settings, folded=True).out_of_fold_predictions()
 
 
-def out_of_time_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def out_of_time_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
     """Back-test across time: train on the cohort that billing gives two months earlier."""
     histories = read_histories(spark, tables)
 
@@ -63,14 +54,14 @@ def out_of_time_predictions(spark: SparkSession, tables: str, settings: Training
     return project(with_probability(derived_cohort(DEFAULT_SNAPSHOT), model), KEY, LABEL, PROBABILITY)
 
 
-def score_subscribers(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def score_subscribers(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
     """Score the whole feature table with the published model."""
     features = feature_table(spark, tables)
     return models.score_table(spark, features, publish_model(spark, features, settings))
 
 
 def score_requested_subscribers(
-    spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING
+    spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS
 ) -> DataFrame:
     """Score every key that callers asked about from its stored features, or from the stand-in row."""
     features = feature_table(spark, tables)
@@ -79,20 +70,25 @@ def score_requested_subscribers(
     return churn_model.answers(with_probability(found, model), "requested_msno", "is_known", KEY)
 
 
-def score_next_cohort(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def score_next_cohort(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
     """Select the subscribers who expire a month later, build their features, and score them."""
     folder = publish_model(spark, feature_table(spark, tables), settings)
     return models.score_expiring(spark, tables, folder, month_end(DEFAULT_SNAPSHOT, 1)).drop("model_version")
 
 
-def model_health_check(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def model_health_check(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
     """List the ten inputs that drive the published model, and whether the key is an input."""
     folder = publish_model(spark, feature_table(spark, tables), settings)
     return churn_model.health_check(spark, ModelStore(spark, folder).load())
 
 
+def saved_model_signature(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
+    """Read back the input columns, their types and the example row that are published with the model."""
+    return models.model_signature(spark, publish_model(spark, feature_table(spark, tables), settings))
+
+
 def segment_retention_targets(
-    spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING, limit: int = 50
+    spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS, limit: int = 50
 ) -> DataFrame:
     """Store everybody's score, and list the likeliest churners of each RFM segment."""
     features = feature_table(spark, tables)

@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.models import request_inputs
 from holdfast.operators import evaluation, requests
 from holdfast.operators.training import TrainingSettings
-from holdfast.plans.inputs import (
-    QUICK_TRAINING,
-    cohort_preparation,
-    feature_table,
-    logged_predictions,
-    publish_model,
-    scratch_path,
-)
+from holdfast.plans.inputs import cohort_preparation, feature_table, logged_predictions, publish_model, scratch_path
 from holdfast.schemas import KEY
 from holdfast.scratch import checkpoint
 from holdfast.sources.tables import read_capture, read_table, stream_capture, stream_table, write_table
@@ -43,7 +36,7 @@ def prepare_request_features(spark: SparkSession, tables: str) -> DataFrame:
     return prepared.drop("received_at")
 
 
-def score_request_stream(spark: SparkSession, tables: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def score_request_stream(spark: SparkSession, tables: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Stream the requests through a model of the inputs that they carry, logging each prediction."""
     models = publish_model(spark, feature_table(spark, tables), settings, request_inputs(spark))
     calls = stream_capture(spark, tables, "score_requests")

@@ -42,25 +42,26 @@ class ModelStore:
 
     def load(self, version: int | None = None) -> PipelineModel:
         """A version's preparation and trees; by default the newest."""
-        version = self._choose(version)
+        version = self.resolve(version)
         medians, encoding = files.read_document(self.spark, self.path(version, "preparation.json"))
         trees = GBTClassificationModel.load(self.path(version, "trees"))
         return PipelineModel([FeaturePreparerModel(**medians), InputEncoderModel(**encoding), trees])
 
     def record(self, version: int | None = None) -> dict[str, Any]:
         """The settings and figures of a version's training run; by default the newest."""
-        return files.read_document(self.spark, self.path(self._choose(version), "run.json"))
+        return files.read_document(self.spark, self.path(self.resolve(version), "run.json"))
 
-    def _numbers(self) -> list[int]:
-        return sorted(int(name) for name in files.child_names(self.spark, self.folder) if name.isdecimal())
-
-    def _is_complete(self, version: int) -> bool:
-        return files.exists(self.spark, self.path(version, "run.json"))
-
-    def _choose(self, version: int | None) -> int:
+    def resolve(self, version: int | None = None) -> int:
+        """The number of a complete version; by default of the newest."""
         candidates = reversed(self._numbers()) if version is None else [version]
         chosen = next(filter(self._is_complete, candidates), None)
         if chosen is None:
             wanted = "model" if version is None else f"model version {version}"
             raise FileNotFoundError(f"No {wanted} has been published in {self.folder}. Train one first.")
         return chosen
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in files.child_names(self.spark, self.folder) if name.isdecimal())
+
+    def _is_complete(self, version: int) -> bool:
+        return files.exists(self.spark, self.path(version, "run.json"))

@@ -36,6 +36,12 @@ def medium_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    """The tables of 20,000 subscribers."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     for name, value in CLUSTER_LIKE.items():

@@ -4,20 +4,22 @@ from dataclasses import replace
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 
 from holdfast.jobs import models
-from holdfast.jobs.features import write_features
+from holdfast.jobs.features import look_up_keys, write_features
 from holdfast.operators import churn_model, evaluation
 from holdfast.operators.churn_model import with_probability
 from holdfast.operators.frames import derive, project
 from holdfast.operators.training import TrainingSet, TrainingSettings
 from holdfast.plans.definitions import sql_definition
 from holdfast.plans.modelling import queries
+from holdfast.schemas import FEATURE_TABLE
 from holdfast.scratch import checkpoint
 from holdfast.sources.model_store import ModelStore
-from tests.support import assert_same_rows, by_key, connect, frame
+from tests.support import assert_same_rows, by_key, connect, frame, physical_plan
 
-SMALL = TrainingSettings(trees=3, folds=3)
+SMALL = TrainingSettings(trees=3, folds=3, validation_share=0)
 TINY = TrainingSettings(trees=1, max_depth=3)
 
 
@@ -60,11 +62,77 @@ def test_the_report_holds_the_held_out_scores(spark, features, store):
     assert (report.input_rows[0], report.feature_count[0], report.trees[0]) == (len(held_out), 36, 3)
 
 
+def test_default_training_stops_on_convergence_and_reaches_its_accuracy(spark, large_tables):
+    report = queries.train_churn_model(spark, large_tables).first()
+    assert report.input_rows > 10_000 and report.mean_auc >= 0.78 and 1 < report.trees < TrainingSettings().trees
+    assert pairwise_auc(queries.out_of_time_predictions(spark, large_tables).toPandas()) >= 0.65
+
+
+def test_default_scores_reach_their_accuracy_on_a_small_cohort(spark, medium_tables):
+    folds = queries.stratified_folds(spark, medium_tables)
+    held_out = queries.out_of_fold_predictions(spark, medium_tables).toArrow()
+    assert_same_rows(held_out.select(folds.columns), folds)
+    assert pairwise_auc(held_out.to_pandas()) >= 0.65
+    assert pairwise_auc(queries.score_subscribers(spark, medium_tables).join(folds, "msno").toPandas()) >= 0.75
+
+
+def test_the_final_trees_are_grown_on_all_rows(spark, features, monkeypatch):
+    fits, fit = [], GBTClassifier._fit
+
+    def recorded(trees, rows):
+        fits.append((trees.isSet("validationIndicatorCol"), trees.getMaxIter(), rows.count()))
+        return fit(trees, rows)
+
+    monkeypatch.setattr(GBTClassifier, "_fit", recorded)
+    data = TrainingSet.of(spark.read.parquet(features), TrainingSettings())
+    trees = data.fit().stages[-1].getNumTrees
+    assert fits == [(True, 1000, data.size), (False, trees, data.size)]
+
+
+def test_every_category_has_its_own_code_unless_pooling_is_asked_for(spark):
+    table = project(spark.range(400), msno="string(id)", is_churn="id % 2", city="IF(id < 90, id, 0)")
+    encoders = (TrainingSet.of(table, replace(TINY, min_rows_per_category=rows)).fit().stages[1] for rows in (1, 2))
+    assert TINY.min_rows_per_category == 1
+    assert [len(encoder.getOrDefault("vocabularies")["city"]) for encoder in encoders] == [90, 1]
+
+
+def test_a_fit_on_several_partitions_is_the_same_on_any_number_of_cores(spark, features, monkeypatch):
+    scores = []
+    for cores in (1, 6):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        data = TrainingSet.of(spark.read.parquet(features).repartition(cores), replace(SMALL, rows_per_task=500))
+        assert data.rows.rdd.getNumPartitions() == 4
+        scores.append(project(with_probability(data.rows, data.fit()), "msno", "churn_probability"))
+    assert_same_rows(*scores)
+
+
+def test_the_published_signature_holds_the_first_subscribers_inputs(spark, small_tables):
+    signature = queries.saved_model_signature(spark, small_tables, TINY).collect()
+    with connect(small_tables) as duck:
+        table = duck.sql(sql_definition("build_master_features")).filter("is_churn IN (0, 1)").order("msno")
+        first = table.limit(1).to_arrow_table().to_pylist()[0]
+    inputs = [(name, kind) for name, kind in list(FEATURE_TABLE.items())[2:] if kind != "date"]
+    assert [row[:3] for row in signature] == [(name, no, kind) for no, (name, kind) in enumerate(inputs, start=1)]
+    for name, _, kind, *example in signature:
+        assert example == ([None, first[name]] if kind == "string" else [pytest.approx(first[name]), None])
+
+
+def test_named_keys_are_looked_up_in_the_scan_and_scored(spark, features, store):
+    everybody = by_key(models.score_table(spark, features, store.folder))
+    first, known = min(everybody), max(everybody)
+    scored = by_key(models.score_keys(spark, features, store.folder, [known, "nobody", known]), "requested_msno")
+    assert [scored[key][1:] for key in (known, "nobody")] == [(True, *everybody[known]), (False, *everybody[first])]
+
+    found = look_up_keys(spark, features, ["nobody", "no one"], fall_back=False)
+    assert "PushedFilters: [In(msno, [no one,nobody])" in physical_plan(found)
+    assert [(row.is_known, row.msno) for row in found.collect()] == [(False, None)] * 2
+
+
 def test_training_rows_are_laid_out_by_key_alone(spark):
     table = project(spark.range(60_000), msno="string(id)", is_churn="id % 2", bd="double(id % 50)")
 
     def layout(features, folded: bool):
-        rows = TrainingSet.of(features, TINY, folded=folded).rows
+        rows = TrainingSet.of(features, replace(TINY, rows_per_task=25_000), folded=folded).rows
         return project(rows, "msno", place="monotonically_increasing_id()").toArrow()
 
     assert layout(table, folded=False) == layout(table.repartition(5), folded=True)
@@ -110,6 +178,11 @@ def test_the_health_check_ranks_inputs(spark, store):
     assert ranked.importance.is_monotonic_decreasing and ranked.importance.sum() == pytest.approx(1)
 
 
+def test_the_ready_made_health_check_lists_ten_inputs(spark, small_tables):
+    ranked = queries.model_health_check(spark, small_tables, TINY).collect()
+    assert [row.importance_rank for row in ranked] == list(range(1, 11)) and ranked[0].importance > 0
+
+
 def test_a_key_among_the_inputs_is_reported_however_many_values_it_has(spark, features, caplog):
     model = TrainingSet.of(spark.read.parquet(features), TINY, inputs=["msno", "total_payment"]).fit()
     with caplog.at_level(logging.WARNING):
