@@ -70,10 +70,10 @@ def _scores(counts: DataFrame, baseline: DataFrame, period: str) -> DataFrame:
     return with_distance_verdict(scores)
 
 
-def pool_unseen(rows: DataFrame, baseline: DataFrame) -> DataFrame:
+def pool_unseen(rows: DataFrame, baseline: DataFrame, on: Sequence[str] = BIN) -> DataFrame:
     """Give all bins that the baseline lacks one name. Adding them up changes no score."""
     pooled = f"IF(bin IS NOT NULL AND in_baseline IS NULL, {literal(_UNSEEN)}, bin)"
-    return derive(rows.join(baseline, BIN, "left"), bin=pooled).drop("in_baseline")
+    return derive(rows.join(baseline, list(on), "left"), bin=pooled).drop("in_baseline")
 
 
 def _pooled(counts: DataFrame, baseline: DataFrame, period: str) -> DataFrame:

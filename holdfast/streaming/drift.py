@@ -17,22 +17,17 @@ from holdfast.jobs.reports import Alert
 from holdfast.operators import binned_drift, prediction_log
 from holdfast.operators.binned_drift import BIN, Edges
 from holdfast.operators.drift import shared_columns
-from holdfast.operators.frames import summarize
-from holdfast.operators.joins import MAX_BROADCAST_ROWS
+from holdfast.operators.frames import derive, summarize
+from holdfast.operators.joins import MAX_BROADCAST_ROWS, text_weight
 from holdfast.schemas import REQUEST_FIELDS
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.streaming.metrics import HOUR, per_window
-from holdfast.streaming.runner import (
-    LARGE_STATE,
-    WINDOW_STATE,
-    TableStream,
-    allow_lateness,
-    pin_settings,
-    start_updates,
-)
+from holdfast.streaming.runner import TableStream, allow_lateness, pin_settings, start_updates
 
 log = logging.getLogger(__name__)
 
+_SALTS = 32
+
 
 class FrozenBaseline(NamedTuple):
     edges: Edges
@@ -51,6 +46,16 @@ def freeze_baseline(baseline: DataFrame, folder: str) -> FrozenBaseline:
     return FrozenBaseline(table.notes["edges"], table.read())
 
 
+def _pooled(values: DataFrame, bins: DataFrame) -> DataFrame:
+    """Pool unseen text, so that whatever callers send, a window has no more counts than the baseline has bins."""
+    if summarize(bins, weight=text_weight("bin")).first().weight <= MAX_BROADCAST_ROWS:
+        return binned_drift.pool_unseen(values, F.broadcast(bins))
+    # A few bins hold most values, and a stream cannot be counted in advance to find out which.
+    salted = derive(values, salt=f"spark_partition_id() % {_SALTS}")
+    copies = derive(bins, salt=f"explode(sequence(0, {_SALTS - 1}))").hint("merge")
+    return binned_drift.pool_unseen(salted, copies, [*BIN, "salt"]).drop("salt")
+
+
 def _start_counting(
     lines: DataFrame,
     frozen: FrozenBaseline,
@@ -63,10 +68,7 @@ def _start_counting(
     """Keep the bin counts stored, and call ``after_batch`` with all of them and the changed ones."""
     pin_settings(lines.sparkSession, folder, seconds=seconds)
     predictions = allow_lateness(prediction_log.flatten(lines, frozen.edges), "logged_at", lateness)
-    values, state = binned_drift.binned(predictions, frozen.edges, "logged_at"), LARGE_STATE
-    if frozen.bins.count() <= MAX_BROADCAST_ROWS:
-        # Whatever text callers send, a window then has about as many counts as the baseline has bins.
-        values, state = binned_drift.pool_unseen(values, F.broadcast(frozen.bins)), WINDOW_STATE
+    values = _pooled(binned_drift.binned(predictions, frozen.edges, "logged_at"), frozen.bins)
     counts = per_window(values, "logged_at", seconds, by=BIN, in_current="count(*)")
     table = KeyedTable(lines.sparkSession, files.join(folder, "counts"), ["window_start", *BIN])
 
@@ -74,7 +76,7 @@ def _start_counting(
         stored_changes = table.upsert(changed)
         after_batch(table.read(), stored_changes)
 
-    return start_updates(counts, store, folder, interval, state)
+    return start_updates(counts, store, folder, interval)
 
 
 def start_windowed_drift(
@@ -114,7 +116,9 @@ def start_drift_monitor(
 
     def revise(counts: DataFrame, changed: DataFrame) -> None:
         earliest = summarize(changed, earliest="min(window_end)").scalar()
-        affected = binned_drift.cumulative_verdicts(counts, frozen.bins).where(F.col("checked_at") >= earliest)
+        # The verdicts before the earliest change stand, so those windows count as one opening balance.
+        since = counts.where(earliest.isNotNull()).withColumn("window_end", F.greatest("window_end", earliest))
+        affected = binned_drift.cumulative_verdicts(since, frozen.bins)
         newest = verdicts.upsert(affected).orderBy(F.desc("checked_at")).first()
         if newest and newest.dataset_drift:
             alert(

@@ -1,9 +1,8 @@
 """Starting streams, and keeping their aggregates in stored tables."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,7 +16,7 @@ STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # than with traffic. Each state partition writes a file per batch, so a few of them are enough.
 WINDOW_STATE = {STATE_PARTITIONS: "4"}
 
-# State per subscriber, or per value of free text, does not fit on the executors' heaps.
+# State per subscriber does not fit on the executors' heaps.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,7 +24,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_STARTING = threading.Lock()
+_SETTINGS = "settings.json"
 
 
 class TableStream(NamedTuple):
@@ -59,17 +58,21 @@ def start_updates(
 
     Those rows are totals, not increments, so storing a replayed batch again changes nothing.
     """
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
-    with _STARTING, _settings(aggregate.sparkSession, state):
-        return start(writer, files.join(folder, "checkpoint"), interval)
+    writer = _in_own_session(aggregate, state).writeStream.outputMode("update")
+    return start(writer.foreachBatch(lambda changed, _: store(changed)), files.join(folder, "checkpoint"), interval)
+
+
+def pinned_settings(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The settings of a job's first start. There are none before that."""
+    path = files.join(folder, _SETTINGS)
+    return files.read_document(spark, path) if files.exists(spark, path) else {}
 
 
 def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
     """Refuse to resume a job with other settings than those that its state was counted under."""
-    path = files.join(folder, "settings.json")
-    if not files.exists(spark, path):
-        files.write_document(spark, path, settings)
-    elif (pinned := files.read_document(spark, path)) != settings:
+    if not (pinned := pinned_settings(spark, folder)):
+        files.write_document(spark, files.join(folder, _SETTINGS), settings)
+    elif pinned != settings:
         raise ValueError(f"The job in {folder} was started with {pinned}. Use a new folder for {settings}.")
 
 
@@ -78,17 +81,17 @@ def allow_lateness(events: DataFrame, timestamp: str, lateness: str | None) -> D
     return events if lateness is None else events.withWatermark(timestamp, lateness)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to hold only that long."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a copy of its session, so that its settings never reach the caller's other work."""
+    caller = stream.sparkSession
+    own = caller.newSession()
+    initial = own.conf.getAll
+    for name, value in {**caller.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            own.conf.set(name, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        caller.catalog.dropGlobalTempView(view)

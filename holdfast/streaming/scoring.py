@@ -14,7 +14,7 @@ from holdfast.operators.frames import derive, project
 from holdfast.operators.requests import BODY, IS_ACCEPTED, judge_requests
 from holdfast.schemas import KEY, REQUEST_FIELDS
 from holdfast.sources.model_store import ModelStore
-from holdfast.streaming.runner import start
+from holdfast.streaming.runner import pin_settings, pinned_settings, start
 
 OUTCOMES = "outcomes"
 PREDICTION_LOG = "prediction_log"
@@ -70,9 +70,15 @@ def start_scoring(
     Each request is parsed and scored once, into the table ``outcomes``. The JSON Lines folders
     ``prediction_log`` and ``rejected`` follow that table. All three are Spark file sinks, whose
     commit logs make each row appear exactly once, also to streams that read them.
+
+    The first start fixes the model ``version``, by default the newest. A restart keeps it, so equal
+    requests always score equally. Give a new model a new folder.
     """
     spark = requests.sparkSession
-    outcomes = score_requests(requests, ModelStore(spark, models).load(version))
+    store = ModelStore(spark, models)
+    version = store.resolve(version or pinned_settings(spark, folder).get("version"))
+    pin_settings(spark, folder, models=files.join(models), version=version)
+    outcomes = score_requests(requests, store.load(version))
 
     def start_sink(rows: DataFrame, file_format: str, name: str) -> StreamingQuery:
         writer = rows.writeStream.format(file_format).option("path", files.join(folder, name))

@@ -10,6 +10,9 @@ from holdfast.schemas import DEFAULT_SNAPSHOT, KEY
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.streaming.runner import LARGE_STATE, STATE_PARTITIONS, TableStream, pin_settings, start_updates
 
+# State grows with the subscribers and not with their rows. This many take about 100 MB.
+SUBSCRIBERS_PER_STORE = 1_000_000
+
 
 def start_usage_features(
     logs: DataFrame,

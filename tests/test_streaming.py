@@ -16,11 +16,12 @@ from holdfast.jobs import models
 from holdfast.operators.training import TrainingSettings
 from holdfast.plans.definitions import sql_definition
 from holdfast.plans.inputs import feature_table, publish_model
+from holdfast.plans.serving.queries import score_request_stream
 from holdfast.schemas import REQUEST_FIELDS, SOURCE_TABLES
 from holdfast.sources.log_files import stream_log_lines
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import read_table, stream_table, write_table
-from holdfast.streaming import drift, metrics, scoring, usage
+from holdfast.streaming import drift, metrics, runner, scoring, usage
 from tests.awkward import log_line
 from tests.support import assert_same_rows, connect, frame, stopped_before_commit
 
@@ -106,10 +107,8 @@ def test_the_monitor_alerts_once_the_log_has_drifted(spark, tmp_path):
     assert verdicts == [(datetime(2017, 3, 1, 10, 30, tzinfo=UTC), 100), (datetime(2017, 3, 1, 11, tzinfo=UTC), 200)]
 
 
-@pytest.mark.parametrize(("broadcast_rows", "state_rows"), [(10, 2), (0, 51)])
-def test_unseen_text_shares_one_count_unless_the_baseline_is_too_large(
-    spark, monkeypatch, tmp_path, broadcast_rows, state_rows
-):
+@pytest.mark.parametrize("broadcast_rows", [10, 0])
+def test_unseen_text_shares_one_count_however_large_the_baseline(spark, monkeypatch, tmp_path, broadcast_rows):
     monkeypatch.setattr(drift, "MAX_BROADCAST_ROWS", broadcast_rows)
     (tmp_path / "log").mkdir()
     # These log lines are made up for the test.
@@ -118,7 +117,7 @@ def test_unseen_text_shares_one_count_unless_the_baseline_is_too_large(
     lines, baseline = stream_log_lines(spark, str(tmp_path / "log")), frame(spark, "gender string", [("unseen",)])
     stream = drift.start_windowed_drift(lines, baseline, str(tmp_path / "job"))
     assert stream.result().first().score == pytest.approx(math.sqrt(0.75 * math.log(4 / 3)))
-    assert stream.query.lastProgress.stateOperators[0].numRowsTotal == state_rows
+    assert stream.query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
 @pytest.mark.parametrize("job", ["traffic", "drift"])
@@ -142,6 +141,19 @@ def test_a_table_partitioned_by_day_can_be_streamed(spark, tmp_path):
     assert (row.active_days, row.total_secs_played, row.recent_30_secs) == (2, 5, 2.5)
 
 
+def test_a_stream_never_changes_the_callers_settings(spark, arrive, monkeypatch, tmp_path):
+    seen, start = [], runner.start
+
+    def watched(*arguments):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return start(*arguments)
+
+    monkeypatch.setattr(runner, "start", watched)
+    stream = metrics.start_sliding_throughput(arrive("score_requests", 0), str(tmp_path / "job"))
+    stream.wait()
+    assert seen == ["8"] and stream.query.lastProgress.stateOperators[0].numShufflePartitions == 4
+
+
 def test_a_job_does_not_resume_under_other_settings(spark, arrive, tmp_path):
     calls, folder = arrive("score_requests", 0), str(tmp_path / "job")
     metrics.start_sliding_throughput(calls, folder).wait()
@@ -157,10 +169,14 @@ def test_requests_are_scored_and_logged_exactly_once(spark, small_tables, featur
     for query in scoring.start_scoring(arrive("score_requests", 0), published, str(folder), interval=0.1).queries:
         query.processAllAvailable()
         query.stop()
+    other = TrainingSettings(trees=2, max_depth=1, validation_share=0)
+    newer = models.train(spark, features, published, other, inputs, cross_validate=False)
     for _ in range(2):
         answers = scoring.start_scoring(arrive("score_requests", 1), published, str(folder)).result()
+    with pytest.raises(ValueError, match="Use a new folder"):
+        scoring.start_scoring(arrive("score_requests", 1), published, str(folder), version=newer)
 
-    model = ModelStore(spark, published).load()
+    model = ModelStore(spark, published).load(newer - 1)
     in_batch = scoring.score_requests(read_table(spark, small_tables, "score_requests"), model)
     accepted = defined("conform_requests", small_tables)
     assert len(inputs) == 23
@@ -174,3 +190,8 @@ def test_requests_are_scored_and_logged_exactly_once(spark, small_tables, featur
     )
     rejected = spark.read.json(str(folder / "rejected")).selectExpr("request_id", "inline(errors)")
     assert_same_rows(rejected.select("request_id", "field_name", "error"), defined("request_errors", small_tables))
+
+
+def test_the_ready_made_stream_answers_every_accepted_request(spark, small_tables):
+    answers = score_request_stream(spark, small_tables).where("churn_probability BETWEEN 0 AND 1")
+    assert_same_rows(answers.select("request_id"), defined("conform_requests", small_tables).select(["request_id"]))
