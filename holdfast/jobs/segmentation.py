@@ -1,7 +1,7 @@
 """Segment the subscribers of the feature table, and store the result with its reports."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -11,11 +11,13 @@ from holdfast import files
 from holdfast.functions.churn import CHURN_RATE
 from holdfast.functions.sql import ddl
 from holdfast.operators import clustering, dbscan, kmeans, rfm
-from holdfast.operators.clustering import DEFAULT_CLUSTERS, DENSITY_SAMPLE_SIZE, ClusterModel
+from holdfast.operators.clustering import DEFAULT_CLUSTERS, DENSITY_SAMPLE_SIZE, ClusterModel, Density
 from holdfast.operators.feature_space import COMPONENTS, FeatureSpace
-from holdfast.operators.frames import project, summarize
+from holdfast.operators.frames import derive, project, summarize
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.preprocessing import prepare
-from holdfast.schemas import DEFAULT_SEED, Schema
+from holdfast.operators.sampling import sample_exactly
+from holdfast.schemas import DEFAULT_SEED, KEY, LABEL, Schema
 from holdfast.session import concurrently
 from holdfast.sources.tables import read_report, read_stored, write_report, write_table
 
@@ -24,6 +26,8 @@ DENSITY_SAMPLE = "dbscan_sample.parquet"
 CLUSTER_MODEL = "cluster_model.json"
 SUMMARY = "analysis_summary.json"
 
+PLOTTED_POINTS = 30_000
+
 SUMMARY_SCHEMA = {
     "row_count": "bigint",
     "churn_rate": "double",
@@ -97,6 +101,12 @@ class Analysis:
     def table(self) -> DataFrame:
         return read_stored(self.spark, files.join(self.folder, ANALYSIS_TABLE))
 
+    def cluster_view(self, plotted: int = PLOTTED_POINTS, seed: int = DEFAULT_SEED) -> DataFrame:
+        """Everybody's label, segment, components and cluster, with a uniform sample marked as ``plotted``."""
+        points = project(self.table(), KEY, LABEL, rfm.SEGMENT, *COMPONENTS, kmeans.CLUSTER)
+        chosen = derive(sample_exactly(project(points, KEY), plotted, seed), plotted="true")
+        return join_lookup(points, chosen, [KEY], plotted, "left").fillna({"plotted": False})
+
     def density_sample(self) -> DataFrame:
         return read_stored(self.spark, files.join(self.folder, DENSITY_SAMPLE))
 
@@ -122,9 +132,10 @@ def write_density_sample(
     folder: str,
     sample_size: int | None = DENSITY_SAMPLE_SIZE,
     seed: int = DEFAULT_SEED,
+    density: Density = Density(),
 ) -> DataFrame:
     """Replace the stored density-clustered sample."""
-    sample = clustering.density_clusters(features, space, sample_size, seed)
+    sample = clustering.density_clusters(features, space, sample_size, seed, density)
     return write_table(sample, files.join(folder, DENSITY_SAMPLE))
 
 
@@ -135,6 +146,7 @@ def segment(
     clusters: int = DEFAULT_CLUSTERS,
     sample_size: int | None = DENSITY_SAMPLE_SIZE,
     seed: int = DEFAULT_SEED,
+    density: Density = Density(),
 ) -> Analysis:
     """Add RFM segments, components and clusters to the stored features, replacing earlier outputs.
 
@@ -143,15 +155,15 @@ def segment(
     table = read_stored(spark, features)
     space = FeatureSpace.fit(table)
     files.write_document(spark, files.join(output, SUMMARY), {})
-    segments, density = concurrently(
+    segments, noise = concurrently(
         spark,
         [
-            partial(_write_segments, table, space, output, clusters, seed),
-            partial(_write_density, table, space, output, sample_size, seed),
+            partial(_write_segments, table, space, output, clusters, seed, density),
+            partial(_write_density, table, space, output, sample_size, seed, density),
         ],
     )
     fit = {"cluster_features": space.features, "pca_explained_variance": space.explained_variance}
-    files.write_document(spark, files.join(output, SUMMARY), {**segments, **fit, **density})
+    files.write_document(spark, files.join(output, SUMMARY), {**segments, **fit, **noise})
     return Analysis(spark, output)
 
 
@@ -161,13 +173,15 @@ def load_analysis(spark: SparkSession, features: str, output: str, refresh: bool
     return stored if not refresh and stored.is_complete() else segment(spark, features, output, **settings)
 
 
-def _write_segments(features: DataFrame, space: FeatureSpace, folder: str, clusters: int, seed: int) -> dict[str, Any]:
+def _write_segments(
+    features: DataFrame, space: FeatureSpace, folder: str, clusters: int, seed: int, density: Density
+) -> dict[str, Any]:
     spark = features.sparkSession
     segmented, model = concurrently(
         spark,
         [lambda: rfm.with_segments(prepare(features)), lambda: ClusterModel.fit(features, clusters, seed, space)],
     )
-    save_cluster_model(spark, model, folder)
+    save_cluster_model(spark, replace(model, density=density), folder)
     kept = segmented.drop(*(scale.name for scale in rfm.SCALES)).columns
     enriched = project(model.transform(segmented), *kept, *COMPONENTS, kmeans.CLUSTER)
     rows = write_table(enriched, files.join(folder, ANALYSIS_TABLE))
@@ -183,10 +197,10 @@ def _write_segments(features: DataFrame, space: FeatureSpace, folder: str, clust
 
 
 def _write_density(
-    features: DataFrame, space: FeatureSpace, folder: str, sample_size: int | None, seed: int
+    features: DataFrame, space: FeatureSpace, folder: str, sample_size: int | None, seed: int, density: Density
 ) -> dict[str, Any]:
     sizes = summarize(
-        DENSITY_PROFILE.write(write_density_sample(features, space, folder, sample_size, seed), folder),
+        DENSITY_PROFILE.write(write_density_sample(features, space, folder, sample_size, seed, density), folder),
         dbscan_sample_size="coalesce(sum(user_count), 0)",
         dbscan_noise_points=f"coalesce(sum(IF({dbscan.CLUSTER} = {dbscan.NOISE}, user_count, 0)), 0)",
     )

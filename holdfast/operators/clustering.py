@@ -3,12 +3,12 @@
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import dbscan, kmeans
 from holdfast.operators.churn_rates import churn_by, rank_by_risk
 from holdfast.operators.feature_space import COMPONENTS, FeatureSpace
-from holdfast.operators.frames import project
+from holdfast.operators.frames import literal_rows, project
 from holdfast.operators.sampling import sample_exactly
 from holdfast.schemas import DEFAULT_SEED, KEY, LABEL
 
@@ -19,14 +19,31 @@ _PROFILED_MEANS = {
     "avg_recency_days": "avg(days_since_last_transaction)",
     "avg_total_payment": "avg(total_payment)",
 }
+_DESCRIPTION = {
+    "feature": "string",
+    "ordinal": "int",
+    **dict.fromkeys(["mean_value", "deviation", "loading_1", "loading_2"], "double"),
+    "centres": "array<double>",
+    "dbscan_radius": "double",
+    "dbscan_min_points": "int",
+}
+
+
+@dataclass(frozen=True)
+class Density:
+    """A point is in a dense region if it has ``min_points`` points within ``radius``."""
+
+    radius: float = dbscan.RADIUS
+    min_points: int = dbscan.MIN_POINTS
 
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """All that is needed to place subscribers later: features, scaling, components and centres."""
+    """All that is needed to place subscribers later: features, scaling, components, centres and density settings."""
 
     space: FeatureSpace
     clusters: kmeans.KMeansModel
+    density: Density = Density()
 
     @classmethod
     def fit(
@@ -49,7 +66,18 @@ class ClusterModel:
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "ClusterModel":
-        return cls(FeatureSpace(**document["space"]), kmeans.KMeansModel(**document["clusters"]))
+        space, clusters = FeatureSpace(**document["space"]), kmeans.KMeansModel(**document["clusters"])
+        return cls(space, clusters, Density(**document.get("density", {})))
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        """One row per feature: its scaling, its loadings, and its coordinate in each centre by cluster number."""
+        space = self.space
+        figures = zip(space.means, space.deviations, *space.loadings, zip(*self.clusters.centres))
+        rows = (
+            (feature, ordinal, *own, self.density.radius, self.density.min_points)
+            for ordinal, (feature, own) in enumerate(zip(space.features, figures), start=1)
+        )
+        return literal_rows(spark, _DESCRIPTION, rows)
 
 
 def density_clusters(
@@ -57,12 +85,13 @@ def density_clusters(
     space: FeatureSpace,
     sample_size: int | None = DENSITY_SAMPLE_SIZE,
     seed: int = DEFAULT_SEED,
+    density: Density = Density(),
 ) -> DataFrame:
     """Dense groups and anomalies in the plane of the components; all rows without a sample size."""
     chosen = features if sample_size is None else sample_exactly(features, sample_size, seed)
     kept = [KEY, LABEL, "days_since_last_transaction", "total_payment"]
     points = project(space.with_components(chosen), *(c for c in kept if c in chosen.columns), *COMPONENTS)
-    return dbscan.dbscan(points, *COMPONENTS)
+    return dbscan.dbscan(points, *COMPONENTS, density.radius, density.min_points)
 
 
 def kmeans_profile(clustered: DataFrame) -> DataFrame:

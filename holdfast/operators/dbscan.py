@@ -21,6 +21,8 @@ from holdfast.session import concurrently
 
 CLUSTER = "dbscan_cluster"
 NOISE = -1
+RADIUS = 0.8
+MIN_POINTS = 25
 
 # A cell's diagonal is then 0.94 radii, and near points are at most two cells apart.
 _CELLS_PER_RADIUS = 1.5
@@ -61,7 +63,7 @@ class _Grid:
         return f"sqrt(({across}) * ({across}) + ({up}) * ({up})) <= {literal(self.radius)}"
 
 
-def dbscan(frame: DataFrame, x: str, y: str, radius: float = 0.8, min_points: int = 25) -> DataFrame:
+def dbscan(frame: DataFrame, x: str, y: str, radius: float = RADIUS, min_points: int = MIN_POINTS) -> DataFrame:
     """Add ``point_kind`` and ``dbscan_cluster`` to rows with finite coordinates.
 
     A point is core with ``min_points`` points within the radius, counting itself and equal points;
@@ -98,15 +100,13 @@ def _in_cells(coordinate: str, radius: float) -> str:
 
 def _sparse_sites(grid: _Grid) -> DataFrame:
     """The locations in sparse cells that are not noise: ``is_core``, and the near ``core_cells``."""
-    locations = summarize(grid.points, ["cell", "x", "y"], copies="count(*)")
-    locations = join_lookup(locations, project(grid.cells, "cell", "is_dense"), ["cell"], grid.cell_count)
-    visitors = project(
-        locations.where("NOT is_dense"),
-        site_cell="cell",
-        site_x="x",
-        site_y="y",
-        cell=f"explode({array(f'cell + {literal(step)}' for step in _REACH)})",
-    )
+    within_reach = f"explode({array(f'cell + {literal(step)}' for step in _REACH)})"
+    # Most points lie deep inside dense regions. They are dropped before anything is shuffled.
+    reached = project(grid.cells.where("NOT is_dense"), cell=within_reach)
+    involved = project(grid.cells, "cell", "is_dense").join(reached, "cell", "semi")
+    points = join_lookup(grid.points, involved, ["cell"], grid.cell_count)
+    locations = summarize(points, ["cell", "is_dense", "x", "y"], copies="count(*)")
+    visitors = project(locations.where("NOT is_dense"), site_cell="cell", site_x="x", site_y="y", cell=within_reach)
     met = join_lookup(locations, visitors, ["cell"], grid.sparse_points * len(_REACH))
 
     # Near points of a dense cell are only counted, which leaves a bounded number of rows per site.

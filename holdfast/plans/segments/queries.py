@@ -119,16 +119,34 @@ def run_segmentation_analysis(spark: SparkSession, tables: str) -> DataFrame:
     return segmentation.segment(spark, feature_table(spark, tables), scratch_path(spark, "analysis")).table()
 
 
-def analysis_summary(spark: SparkSession, tables: str, folder: str | None = None, refresh: bool = False) -> DataFrame:
-    """Give the one-record summary of the stored analysis, which is built only if it is missing.
-
-    Without a ``folder``, the application keeps one analysis for each state of the tables' files.
-    """
+def _stored_analysis(spark: SparkSession, tables: str, folder: str | None, refresh: bool) -> segmentation.Analysis:
+    """Built only if it is missing. Without a ``folder``, the application keeps one for each state of the tables' files."""
     inputs = [table_path(tables, name) for name in SOURCE_TABLES]
     analysis = segmentation.Analysis(spark, folder or scratch_folder(spark, files.fingerprint(spark, inputs)))
     if refresh or not analysis.is_complete():
         segmentation.segment(spark, feature_table(spark, tables), analysis.folder)
-    return analysis.summary()
+    return analysis
+
+
+def analysis_summary(spark: SparkSession, tables: str, folder: str | None = None, refresh: bool = False) -> DataFrame:
+    """Give the one-record summary of the stored analysis, which is built only if it is missing."""
+    return _stored_analysis(spark, tables, folder, refresh).summary()
+
+
+def cluster_view_table(spark: SparkSession, tables: str, folder: str | None = None, refresh: bool = False) -> DataFrame:
+    """Give the stored analysis as a chart of the clusters needs it. The 30,000 plotted rows are written beside it."""
+    analysis = _stored_analysis(spark, tables, folder, refresh)
+    view = analysis.cluster_view()
+    write_table(view.where("plotted").drop("plotted"), files.join(analysis.folder, "cluster_view.parquet"))
+    return view
+
+
+def saved_cluster_bundle(
+    spark: SparkSession, tables: str, folder: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """Read back what the stored analysis saved: features, scaling, loadings, centres and density settings."""
+    analysis = _stored_analysis(spark, tables, folder, refresh)
+    return segmentation.load_cluster_model(spark, analysis.folder).describe(spark)
 
 
 def assign_saved_clusters(spark: SparkSession, tables: str) -> DataFrame:

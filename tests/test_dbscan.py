@@ -75,8 +75,11 @@ def test_all_subscribers(spark, medium_tables):
     assert_is_dbscan(result, ("pca_1", "pca_2"))
 
 
-def test_components_that_span_many_partitions(spark, like_a_cluster):
+def test_components_that_span_many_partitions(spark, like_a_cluster, monkeypatch):
     chain, star = [(no, no + 1) for no in range(30)], [(-5, leaf) for leaf in range(100, 120)]
     edges = frame(spark, "a bigint, b bigint", [*chain, *star, (50, 50), (1, 0)])
     wanted = {-5: 0, **dict.fromkeys(range(100, 120), 0), **dict.fromkeys(range(31), 1), 50: 2}
-    assert dict(connected_components(edges).collect()) == wanted
+    collected, collect = [], type(edges).collect
+    monkeypatch.setattr(type(edges), "collect", lambda rows: collected.extend(rows.columns) or collect(rows))
+    assert dict(collect(connected_components(edges))) == wanted
+    assert {"a", "b", "node"}.isdisjoint(collected)

@@ -1,9 +1,11 @@
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from holdfast.jobs import segmentation
 from holdfast.jobs.features import write_features
+from holdfast.operators.clustering import Density
 from holdfast.operators.feature_space import CLUSTER_FEATURES
 from holdfast.plans.definitions import sql_definition
 from holdfast.plans.segments import queries
@@ -21,7 +23,7 @@ def features(spark, medium_tables, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def analysis(spark, features, tmp_path_factory) -> segmentation.Analysis:
     folder = str(tmp_path_factory.mktemp("analysis"))
-    return segmentation.load_analysis(spark, features, folder, clusters=4, sample_size=1_500)
+    return segmentation.load_analysis(spark, features, folder, clusters=4, sample_size=1_500, density=Density(0.7, 20))
 
 
 def assert_is_recount(profile, rows, group: str) -> None:
@@ -61,6 +63,25 @@ def test_the_saved_model_reproduces_the_table(spark, analysis, features):
     assert_same_rows(complete.select(columns), analysis.table().select(columns))
 
 
+def test_the_saved_bundle_describes_the_run(spark, analysis):
+    bundle = queries.saved_cluster_bundle(spark, "no tables are read", analysis.folder).toPandas()
+    table = analysis.table().toPandas()
+    assert list(zip(bundle.ordinal, bundle.feature)) == list(enumerate(CLUSTER_FEATURES, start=1))
+    assert set(zip(bundle.dbscan_radius, bundle.dbscan_min_points)) == {(0.7, 20)}
+    scores = (table[list(bundle.feature)].to_numpy(float) - bundle.mean_value.to_numpy()) / bundle.deviation.to_numpy()
+    assert scores @ bundle[["loading_1", "loading_2"]].to_numpy() == pytest.approx(table[["pca_1", "pca_2"]].to_numpy())
+    nearest = ((scores[:, :, None] - np.stack(bundle.centres)) ** 2).sum(axis=1).argmin(axis=1)
+    assert list(nearest) == list(table.kmeans_cluster)
+
+
+def test_the_cluster_view_marks_exactly_the_plotted_subscribers(spark, analysis):
+    view = queries.cluster_view_table(spark, "no tables are read", analysis.folder)
+    plotted = spark.read.parquet(f"{analysis.folder}/cluster_view.parquet")
+    for rows in (view.where("plotted").drop("plotted"), plotted):
+        assert_same_rows(rows, analysis.table().select(plotted.columns))
+    assert dict(analysis.cluster_view(700).groupBy("plotted").count().collect()) == {True: 700, False: 1_300}
+
+
 def test_a_complete_analysis_is_not_fitted_again(spark, analysis):
     again = queries.analysis_summary(spark, "no tables are read", analysis.folder)
     assert_same_rows(again, analysis.summary())
