@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs import features as feature_jobs
-from holdfast.jobs import incremental, reports, segmentation, stages
+from holdfast.jobs import incremental, refresh, reports, segmentation, stages
 from holdfast.jobs import ingest as ingest_job
 from holdfast.jobs import models as model_jobs
 from holdfast.operators.churn_model import health_check
@@ -37,6 +37,8 @@ SHOWN_ROWS = 50
 OPTIONS = {
     **{name: {"help": f"CSV file, folder or glob of {name}"} for name in SOURCE_TABLES},
     "tables": {"help": "folder of Parquet tables, each as <name>.parquet"},
+    "delivery": {"help": "folder of tables that holds the delivered csv_lines"},
+    "state_partitions": {"help": "state stores; about one per million subscribers", "type": int},
     "features": {"help": "path of the stored feature table"},
     "models": {"help": "folder of published models"},
     "log": {"help": "folder of the prediction log's JSON Lines files"},
@@ -46,11 +48,15 @@ OPTIONS = {
     "snapshot": {"help": "last day that features may see", "type": date.fromisoformat},
     "snapshots": {"help": "the days to build features at", "type": date.fromisoformat, "nargs": "+"},
     "version": {"help": "model version, if not the newest", "type": int},
+    "keys": {"help": "the subscribers' keys", "nargs": "+"},
     "clusters": {"help": "number of k-means clusters", "type": int},
     "sample_size": {"help": "subscribers to cluster by density, 0 for all", "type": int},
     "seed": {"help": "seed of all sampling", "type": int},
     "folds": {"help": "number of cross-validation folds", "type": int},
-    "trees": {"help": "number of boosted trees", "type": int},
+    "trees": {"help": "most boosted trees", "type": int},
+    "validation_share": {"help": "share of the rows that decides when to stop; 0 grows all trees", "type": float},
+    "tolerance": {"help": "stop once a tree lowers the loss by less than this share", "type": float},
+    "rows_per_task": {"help": "training rows per partition", "type": int},
     "learning_rate": {"help": "weight of each tree after the first", "type": float},
     "max_depth": {"help": "levels of splits per tree", "type": int},
     "max_bins": {"help": "candidate splits per input", "type": int},
@@ -91,10 +97,11 @@ def run(
     training,
     stage=stages.STAGES[-1],
     snapshot=DEFAULT_SNAPSHOT,
+    by_day=False,
 ):
     """Run ingestion, features, validation and training, skipping what is up to date."""
     sources = dict(zip(SOURCE_TABLES, (cohort, members, billing_events, user_logs)))
-    results = stages.Workspace(spark, output, sources, snapshot, training).run(stage)
+    results = stages.Workspace(spark, output, sources, snapshot, training, by_day).run(stage)
     for name, status, row_count in results:
         print(f"{name}: {status}" + ("" if row_count is None else f" ({row_count} rows)"))
     return all(result.status != "failed" for result in results)
@@ -189,6 +196,24 @@ def score_expiring(spark, tables, models, snapshot, output, version=None):
     write_table(model_jobs.score_expiring(spark, tables, models, snapshot, version), output)
 
 
+@job
+def look_up(spark, features, keys):
+    """Show the features of named subscribers. An unknown key shows the first subscriber's."""
+    feature_jobs.look_up_keys(spark, features, keys).show(len(keys), truncate=False, vertical=True)
+
+
+@job
+def score_keys(spark, features, models, keys, version=None):
+    """Show the scores of named subscribers. An unknown key shows the first subscriber's."""
+    model_jobs.score_keys(spark, features, models, keys, version).show(len(keys), truncate=False)
+
+
+@job
+def model_signature(spark, models, version=None):
+    """List the columns that a model takes, with their types and an example."""
+    show(model_jobs.model_signature(spark, models, version))
+
+
 @job
 def check_drift(spark, features, log, output):
     """Compare the logged requests with the feature table, and warn of drift."""
@@ -211,6 +236,15 @@ def merge_late_logs(spark, tables, output, snapshot=DEFAULT_SNAPSHOT):
     incremental.merge_late_logs(delivered_rows(read_table(spark, tables, "csv_lines"), "user_logs"), output)
 
 
+@job
+def refresh_features(spark, tables, delivery, output, snapshot=DEFAULT_SNAPSHOT):
+    """Apply a delivery to stored tables and features, which start as copies of the given tables."""
+    store = refresh.FeatureStore(spark, output, snapshot)
+    if not store.exists():
+        store.create(tables)
+    store.refresh(read_table(spark, delivery, "csv_lines"))
+
+
 @job
 def advance_billing(spark, tables, output, snapshot):
     """Move stored billing features to a snapshot, or start them there."""
@@ -226,9 +260,9 @@ def stream_scores(spark, tables, models, output, interval=None, version=None):
 
 
 @job
-def stream_usage(spark, tables, output, interval=None, snapshot=DEFAULT_SNAPSHOT):
+def stream_usage(spark, tables, output, interval=None, snapshot=DEFAULT_SNAPSHOT, state_partitions=None):
     """Keep listening features up to date as log rows arrive."""
-    start_usage_features(stream_table(spark, tables, "user_logs"), output, interval, snapshot).wait()
+    start_usage_features(stream_table(spark, tables, "user_logs"), output, interval, snapshot, state_partitions).wait()
 
 
 @job

@@ -105,6 +105,24 @@ def build_feature_snapshots(
     return _finish(rows, histories, "snapshot_date", [*cohort.columns, "snapshot_date"])
 
 
+def advance_features(stored: DataFrame, news: Histories, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Count further events into feature rows, without the events that they already hold.
+
+    ``news`` has only those further events, and the whole current member table. The rows keep the
+    totals that their features come from as extra columns. A plain cohort has no events yet.
+    """
+    derived = [*MEMBER_FEATURES, *(ratio.name for ratio in rollups.RATIOS)]
+    joined, kept = _with_members(stored.drop(*derived), news), list(stored.columns)
+    for events, date_column, measures_at in news.event_tables():
+        measures = measures_at(snapshot)
+        held = {measure: f"later_{measure.name}" for measure in measures if measure.name in stored.columns}
+        later = rollups.total(rollups.as_of(events, date_column, snapshot), measures)
+        joined = joined.join(later.withColumnsRenamed({m.name: name for m, name in held.items()}), KEY, "left")
+        joined = derive(joined, **{m.name: f"coalesce({m.of_two(m.name, name)}, {m.name})" for m, name in held.items()})
+        kept += [measure.name for measure in measures]
+    return _finish(joined, news, literal(snapshot), kept)
+
+
 def _with_members(cohort: DataFrame, histories: Histories) -> DataFrame:
     return cohort if histories.members is None else cohort.join(histories.members, KEY, "left")
 

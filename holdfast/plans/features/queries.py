@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast import files
 from holdfast.functions.dates import month_end
 from holdfast.jobs import features as feature_jobs
-from holdfast.jobs import incremental, reports
+from holdfast.jobs import incremental, refresh, reports
 from holdfast.operators import audits, categories, preprocessing, profiling, rollups, validation
-from holdfast.operators.features import look_up
-from holdfast.operators.frames import project
+from holdfast.operators.features import build_features, look_up
+from holdfast.operators.frames import project, summarize
 from holdfast.operators.preprocessing import CATEGORIES
 from holdfast.plans import inputs
 from holdfast.plans.inputs import cohort_features, feature_table, scratch_path
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY, MEMBER_FEATURES
-from holdfast.sources.tables import read_table, stream_table, table_path
-from holdfast.streaming.usage import start_usage_features
+from holdfast.scratch import checkpoint
+from holdfast.sources.tables import read_histories, read_table, stream_table
+from holdfast.streaming.usage import SUBSCRIBERS_PER_STORE, start_usage_features
 
 
 def transaction_rollup(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,6 +37,13 @@ def build_master_features(spark: SparkSession, tables: str) -> DataFrame:
     return feature_jobs.write_features(spark, tables, scratch_path(spark, "features.parquet"))
 
 
+def refresh_master_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Apply the delivered files to stored tables, and update the features of only the subscribers they touch."""
+    store = refresh.FeatureStore(spark, scratch_path(spark, "store"))
+    store.create(tables)
+    return store.refresh(read_table(spark, tables, "csv_lines"))
+
+
 def backfill_feature_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Write the cohort's features at four month ends: two before the snapshot to one after it."""
     snapshots = [month_end(DEFAULT_SNAPSHOT, months) for months in (-2, -1, 0, 1)]
@@ -52,8 +59,8 @@ def advance_billing_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 def usage_features_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the listening logs into a stored table of totals and 30-day windows."""
-    gigabytes = files.total_size(spark, table_path(tables, "user_logs")) // 2**30
-    partitions = max(gigabytes, spark.sparkContext.defaultParallelism)
+    (subscribers,) = summarize(read_table(spark, tables, "user_logs"), keys=f"approx_count_distinct({KEY})").first()
+    partitions = subscribers // SUBSCRIBERS_PER_STORE + 1
     logs = stream_table(spark, tables, "user_logs")
     return start_usage_features(logs, scratch_path(spark, "usage"), state_partitions=partitions).result()
 
@@ -77,7 +84,8 @@ def feature_table_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def preview_features(spark: SparkSession, tables: str, rows: int = 25) -> DataFrame:
     """Show the first rows of the feature table by key, for a quick look at a new build."""
-    return profiling.preview(cohort_features(spark, tables), rows)
+    first = checkpoint(profiling.preview(read_table(spark, tables, "cohort"), rows))
+    return profiling.preview(build_features(first, read_histories(spark, tables).only_of(first, rows)), rows)
 
 
 def lookup_subscribers(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,14 +1,21 @@
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from holdfast import files
 from holdfast.jobs import incremental
+from holdfast.jobs.refresh import FeatureStore
 from holdfast.operators import rollups
-from holdfast.schemas import SOURCE_TABLES
+from holdfast.operators.features import Histories, build_features
+from holdfast.plans.ingestion.queries import merge_member_delivery
+from holdfast.schemas import FEATURE_TABLE, SOURCE_TABLES
+from holdfast.scratch import checkpoint
+from holdfast.sources.deliveries import delivered_rows
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, frame, stopped_before_commit
+from tests.awkward import awkward_rows
+from tests.support import assert_same_rows, by_key, frame, stopped_before_commit, write_tables
 
 
 def test_upserts_replace_rows_by_key_across_merges(spark, tmp_path):
@@ -21,6 +28,16 @@ def test_upserts_replace_rows_by_key_across_merges(spark, tmp_path):
     assert len(list(tmp_path.glob("rows-*"))) == 2
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_layers=2)
+    table.replace(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    (base,) = tmp_path.glob("rows-*")
+    for step in range(4):
+        table.upsert(frame(spark, "id bigint, value bigint", [(step // 2, step)]))
+    assert base.exists() and str(base) not in table.outdated_folders()
+    assert sorted(table.read().where("id < 2").collect()) == [(0, 1), (1, 3)] and table.read().count() == 20_000
+
+
 def test_a_writer_leaves_the_folders_of_earlier_runs(spark, tmp_path):
     rows = frame(spark, "name string", [("a",)])
     KeyedTable(spark, str(tmp_path), ["name"]).replace(rows)
@@ -72,6 +89,37 @@ def test_no_delivered_file_is_counted_twice(spark, small_tables, tmp_path):
         assert_same_rows(merged.drop("late_rows"), rollups.usage_rollup(logs))
 
 
+def test_new_content_under_an_old_name_counts(spark, tmp_path):
+    def sent(seconds: float, line_id: int):
+        row = {"msno": "a", "date": 20170201, "total_secs": seconds, "file_name": "logs.csv", "line_id": line_id}
+        return frame(spark, {**SOURCE_TABLES["user_logs"], "file_name": "string", "line_id": "bigint"}, [row])
+
+    incremental.store_usage(sent(1, 0), str(tmp_path))
+    merges = (incremental.merge_late_logs(sent(seconds, no), str(tmp_path)) for no, seconds in enumerate([10, 100, 10]))
+    assert [merged.first().total_secs_played for merged in merges] == [11, 111, 111]
+
+
+def test_a_refresh_equals_a_rebuild_after_stops_and_repeats(spark, tmp_path):
+    tables, store = write_tables(tmp_path, **awkward_rows()), FeatureStore(spark, str(tmp_path / "store"))
+    lines = read_table(spark, tables, "csv_lines")
+    store.create(tables)
+    before = store.refresh(lines.where("file_name LIKE '%[0]%'")).toArrow()
+    with stopped_before_commit(after=1):
+        store.refresh(lines)
+    assert_same_rows(store.features(), before)
+    refreshed = store.refresh(lines).toArrow()
+    assert_same_rows(store.refresh(lines), refreshed)
+
+    delivered = {name: delivered_rows(lines, name).select(*SOURCE_TABLES[name]) for name in ("billing_events", "user_logs")}
+    events = {name: checkpoint(read_table(spark, tables, name).union(rows)) for name, rows in delivered.items()}
+    histories = Histories(merge_member_delivery(spark, tables).drop("outcome"), **events)
+    assert_same_rows(refreshed.select(list(FEATURE_TABLE)), build_features(read_table(spark, tables, "cohort"), histories))
+    assert_same_rows(store.histories().billing_events, events["billing_events"])
+    late = Counter(row.msno for row in delivered["user_logs"].where("date <= 20170228").collect())
+    assert all(row["late_log_rows"] == late[row["msno"]] for row in refreshed.to_pylist()) and late
+    assert [not each.isEmpty() for each in store.rejected_lines()] == [True, True]
+
+
 def test_advancing_reads_only_new_rows_and_counts_them_once(spark, small_tables, tmp_path):
     billing, folder, march = read_table(spark, small_tables, "billing_events"), str(tmp_path), date(2017, 3, 31)
     incremental.store_billing(billing, folder, date(2017, 1, 31))
