@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import files
 from holdfast.operators import churn_rates, drift, prediction_log, profiling, rfm
-from holdfast.operators.frames import project
+from holdfast.operators.frames import literal_rows, project
 from holdfast.schemas import LABEL, REQUEST_FIELDS
 from holdfast.session import concurrently
 from holdfast.sources.log_files import read_log_lines
@@ -19,6 +19,18 @@ log = logging.getLogger(__name__)
 # Takes the text of an alert. The default logs it as a warning.
 Alert = Callable[[str], None]
 
+DRIFT_REPORT = {
+    "column_name": "string",
+    "baseline_count": "bigint",
+    "current_count": "bigint",
+    "method": "string",
+    "score": "double",
+    "threshold": "double",
+    "drifted": "boolean",
+    "drift_share": "double",
+    "dataset_drift": "boolean",
+}
+
 
 def _write_all(
     spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
@@ -62,12 +74,11 @@ def check_drift(
     baseline = read_stored(spark, features).drop(LABEL)
     fields = [name for name in REQUEST_FIELDS if name in baseline.columns]
     current = prediction_log.flatten(read_log_lines(spark, log_path), fields)
-    report = drift.column_drift(baseline, current)
     if current.isEmpty():
         log.info("There are no predictions in %s yet, so drift was not checked", log_path)
-        return report.limit(0)
+        return literal_rows(spark, DRIFT_REPORT, [])
 
-    report = write_report(report, files.join(output, "drift_report.csv"))
+    report = write_report(drift.column_drift(baseline, current), files.join(output, "drift_report.csv"))
     verdict = report.first()
     if verdict.dataset_drift:
         alert(f"Data set drift: {verdict.drift_share:.0%} of the inputs in {log_path} have drifted")

@@ -74,6 +74,7 @@ def _billing_days(billing: DataFrame) -> DataFrame:
         cancellations="count_if(cancels)",
         cancelled_to="min(IF(cancels, expiry, NULL))",
         bought="bool_or(NOT cancels)",
+        was_free="bool_and(IF(cancels, NULL, actual_amount_paid <=> 0))",
         plan_days="max(IF(cancels, NULL, payment_plan_days))",
     )
 
@@ -159,6 +160,27 @@ def cancellation_outcomes(billing: DataFrame, grace_days: int = GRACE_DAYS) -> D
     )
 
 
+def promotion_runs(billing: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Each run of purchase days on which a subscriber paid nothing, and the ``outcome`` after its last day.
+
+    Only a day with a paid purchase ends a run. It has converted if that purchase came within the
+    grace period, and is open while the billing history does not yet reach the end of that period.
+    """
+    paid_days = f"count_if(NOT was_free) OVER ({_BACKWARDS} ROWS UNBOUNDED PRECEDING)"
+    runs = summarize(
+        derive(_membership_states(billing, grace_days), run=paid_days).where("was_free"),
+        [KEY, "run"],
+        first_date="min(day)",
+        last_date="max(day)",
+        free_dates="count(*)",
+        **{name: f"max_by({name}, day)" for name in ("expiry_date", "effective_expiry", "renewal_date", LABEL)},
+    )
+    dated = runs.withColumn("horizon", summarize(_dated_events(billing), horizon="max(day)").scalar())
+    is_open = f"renewal_date IS NULL AND date_add(effective_expiry, {grace_days}) > horizon"
+    outcome = first_match([(f"{LABEL} = 0", "converted"), (is_open, "open")], "churned")
+    return derive(dated, outcome=outcome).drop("run", LABEL, "horizon")
+
+
 def label_agreement(supplied: DataFrame, derived: DataFrame) -> DataFrame:
     """Count the subscribers of two labelled cohorts by the pair of labels that they have."""
     name = first_match([(f"{LABEL} = 1", "churn"), (f"{LABEL} = 0", "stay")], "unlabelled")

@@ -26,7 +26,12 @@ ACTIVITY_COUNTS = ["total_transactions", "active_days", "total_cancel_count", "p
 
 
 def _sides(spark: SparkSession, tables: str, columns: Sequence[str]) -> list[DataFrame]:
-    """The columns in the feature table and in the log, which are built side by side."""
+    """The columns in the feature table and in the log, for a test that reads the log once."""
+    return [settled_features(spark, tables, columns), project(logged_predictions(spark, tables, columns), *columns)]
+
+
+def _stored_sides(spark: SparkSession, tables: str, columns: Sequence[str]) -> list[DataFrame]:
+    """As :func:`_sides`, with the log's times, and parsed once for those that read it twice."""
     return concurrently(
         spark,
         [
@@ -45,7 +50,7 @@ def drift_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_drift_verdict(spark: SparkSession, tables: str) -> DataFrame:
     """Give the drift verdict for each day of the log, to show when the population changed."""
-    return drift.daily_drift(*_sides(spark, tables, MONITORED))
+    return drift.daily_drift(*_stored_sides(spark, tables, MONITORED))
 
 
 def ks_drift(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,7 +102,7 @@ def prediction_score_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def training_serving_skew(spark: SparkSession, tables: str) -> DataFrame:
     """Compare what callers sent about a subscriber with that subscriber's own features."""
-    return drift.serving_skew(*_sides(spark, tables, [KEY, *MONITORED]))
+    return drift.serving_skew(*_stored_sides(spark, tables, [KEY, *MONITORED]))
 
 
 def windowed_drift_stream(spark: SparkSession, tables: str) -> DataFrame:

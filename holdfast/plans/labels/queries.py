@@ -29,3 +29,8 @@ def monthly_churn_rates(spark: SparkSession, tables: str) -> DataFrame:
 def cancellation_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Tell plan changes from departures by the next purchase after each cancellation."""
     return memberships.cancellation_outcomes(read_table(spark, tables, "billing_events"))
+
+
+def promo_run_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Follow each run of free promotions to its end, and tell whether the subscriber then paid or churned."""
+    return memberships.promotion_runs(read_table(spark, tables, "billing_events"))

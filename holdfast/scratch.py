@@ -37,6 +37,8 @@ def scratch_folder(spark: SparkSession, name: str | None = None) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into the shared folder, and cut its lineage."""
+    """Compute ``frame`` once, into the shared folder, and cut its lineage. The files go when the application ends."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    files.remove_on_exit(frame.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored

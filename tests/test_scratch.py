@@ -32,3 +32,11 @@ def test_a_local_session_gets_a_folder_of_its_own(monkeypatch, tmp_path):
 def test_checkpoints_are_written_to_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in scratch.checkpoint(spark.range(3)).rdd.toDebugString().decode()
     assert scratch.scratch_folder(spark).startswith(scratch.shared_folder(spark))
+
+
+def test_checkpoints_go_when_the_application_ends(spark, monkeypatch):
+    scratch.shared_folder(spark)
+    doomed = []
+    monkeypatch.setattr(scratch.files, "remove_on_exit", lambda _, path: doomed.append(Path(path.removeprefix("file:"))))
+    stored = scratch.checkpoint(spark.range(3))
+    assert len(doomed) == 1 and len(list(doomed[0].glob("part-*"))) == stored.rdd.getNumPartitions()
