@@ -89,13 +89,14 @@ class FeatureStore:
 
     def histories(self) -> Histories:
         """The stored tables with all that was delivered, also the events after the snapshot."""
-        delivered = self._delivered()
-        events = {name: concat([self._copied(name), *(_accepted(each, name) for each in delivered)]) for name in _EVENTS}
+        applied = self._delivered()
+        events = {name: concat([self._copied(name), *(_accepted(each, name) for each in applied)]) for name in _EVENTS}
         return Histories(self._table("members").read(), **events)
 
     def rejected_lines(self) -> list[DataFrame]:
         """The lines that were set aside, for each applied delivery."""
-        return [csv_files.rejected_lines(each, "source_name", "file_name", "line_no", "line") for each in self._delivered()]
+        described = ("source_name", "file_name", "line_no", "line")
+        return [csv_files.rejected_lines(each, *described) for each in self._delivered()]
 
     def _delivered(self) -> list[DataFrame]:
         applied = self._table("features").notes["deliveries"]

@@ -34,7 +34,7 @@ MAX_VOCABULARY = 100_000
 class InputEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Gathers the inputs, by name, into the vector that the trees read.
 
-    Text columns become unordered categories. Unseen values share one extra code, and missing
+    Text becomes its place in a vocabulary. Unseen values share one extra code, and missing
     numbers count as 0, so every row gets a score.
     """
 
@@ -50,23 +50,20 @@ class InputEncoderModel(Model, HasInputCols, DefaultParamsReadable, DefaultParam
         if missing:
             raise ValueError(f"The model needs columns that the data lacks: {', '.join(missing)}")
 
-        values, attributes = [], {}
-        for index, name in enumerate(inputs):
-            attribute = {"idx": index, "name": name}
-            if known := vocabularies.get(name):
-                values.append(f"double(coalesce(array_position({literal(known)}, string({quote(name)})), 0))")
-                attribute["num_vals"] = len(known) + 1
-            else:
-                values.append("0D" if name in vocabularies else to_number(quote(name), 0))
-            attributes.setdefault("nominal" if known else "numeric", []).append(attribute)
-        vector = array_to_vector(F.expr(array(values)))
-        metadata = {"ml_attr": {"num_attrs": len(inputs), "attrs": attributes}}
+        values = {name: to_number(quote(name), 0) for name in inputs}
+        for name, known in vocabularies.items():
+            values[name] = f"double(coalesce(array_position({literal(known)}, string({quote(name)})), 0))"
+        vector = array_to_vector(F.expr(array(values.values())))
+        widest = max(map(len, vocabularies.values()), default=0) + 1
+        metadata = {"ml_attr": {"num_attrs": len(inputs)}, "widest_category": widest}
         return end_stage(dataset).select("*", vector.alias(INPUT_VECTOR, metadata=metadata))
 
 
 class InputEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the vocabularies of an :class:`InputEncoderModel`, in which every value has its own code.
 
+    Codes run from the rarest value to the most frequent one, and trees split them by that order. Free to
+    regroup the values at every node, trees would fit the noise of the rare ones.
     Raise ``minRows`` to let rarer values share the code of the unseen ones instead.
     """
 
@@ -82,25 +79,17 @@ class InputEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
         vocabularies = {name: [] for name in texts}
         if texts:
             counts = category_counts(dataset, texts).where(f"occurrences >= {self.getOrDefault(self.minRows)}")
-            found = counts.orderBy("category").take(MAX_VOCABULARY + 1)
+            found = counts.orderBy("occurrences", "category").take(MAX_VOCABULARY + 1)
             if len(found) > MAX_VOCABULARY:
-                raise ValueError(f"{texts} have over {MAX_VOCABULARY} values. Raise min_rows_per_category to pool some.")
+                raise ValueError(f"{texts} have over {MAX_VOCABULARY} values. Raise min_rows_per_category.")
             for row in found:
                 vocabularies[texts[row.column_no]].append(row.category)
         return InputEncoderModel(inputs, vocabularies)
 
 
-def fit_categories_to_rows(encoded: DataFrame, rows: int) -> tuple[DataFrame, int]:
-    """Encoded rows as trees can learn them, and the number of bins that their widest category needs.
-
-    MLlib allows no more bins than rows. An input with more codes, such as a key, is split by their order.
-    """
-    description = encoded.schema[INPUT_VECTOR].metadata["ml_attr"]
-    inputs = [*description["attrs"].get("nominal", []), *description["attrs"].get("numeric", [])]
-    nominal = [each for each in inputs if 0 < each.get("num_vals", 0) <= rows]
-    kinds = {"nominal": nominal, "numeric": [each for each in inputs if each not in nominal]}
-    metadata = {"ml_attr": {**description, "attrs": {kind: members for kind, members in kinds.items() if members}}}
-    return encoded.withMetadata(INPUT_VECTOR, metadata), max((each["num_vals"] for each in nominal), default=0)
+def widest_category(encoded: DataFrame) -> int:
+    """The greatest number of codes that an input of the encoded rows has."""
+    return encoded.schema[INPUT_VECTOR].metadata["widest_category"]
 
 
 def model_inputs(model: PipelineModel) -> list[str]:

@@ -16,7 +16,7 @@ from holdfast.operators.churn_model import (
     INPUT_VECTOR,
     PROBABILITY,
     InputEncoder,
-    fit_categories_to_rows,
+    widest_category,
     with_probability,
 )
 from holdfast.operators.frames import concat, derive, project, summarize
@@ -71,8 +71,6 @@ class ConvergingTrees(Estimator):
         settings = self.settings
         judges = f"{draw(KEY, settings.seed, 'convergence')} < {literal(settings.validation_share)}"
         rows = project(dataset, INPUT_VECTOR, LABEL, _WEIGHT, **{_JUDGES: judges})
-        size, learners = summarize(rows, size="count(*)", learners=f"count_if(NOT {_JUDGES})").first()
-        rows, codes = fit_categories_to_rows(rows, learners or size)
         trees = GBTClassifier(
             featuresCol=INPUT_VECTOR,
             labelCol=LABEL,
@@ -84,7 +82,7 @@ class ConvergingTrees(Estimator):
             minInstancesPerNode=settings.min_rows_per_leaf,
             subsamplingRate=settings.row_sample,
             featureSubsetStrategy=str(float(settings.column_sample)),
-            maxBins=max(settings.max_bins, codes),
+            maxBins=max(settings.max_bins, widest_category(rows)),
             validationTol=settings.tolerance,
             seed=settings.seed,
         )
@@ -92,7 +90,8 @@ class ConvergingTrees(Estimator):
         if not settings.validation_share:
             return trees.fit(rows)
         # A handful of rows may all fall on one side of the slice. They then serve as both.
-        sliced = rows if 0 < learners < size else concat([rows, derive(rows, **{_JUDGES: f"NOT {_JUDGES}"})])
+        (sides,) = summarize(rows, sides=f"count(DISTINCT {_JUDGES})").first()
+        sliced = rows if sides == 2 else concat([rows, derive(rows, **{_JUDGES: f"NOT {_JUDGES}"})])
         converged = trees.fit(sliced, {trees.validationIndicatorCol: _JUDGES})
         return trees.setMaxIter(converged.getNumTrees).fit(rows) if self.refit else converged
 

@@ -120,7 +120,7 @@ def run_segmentation_analysis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _stored_analysis(spark: SparkSession, tables: str, folder: str | None, refresh: bool) -> segmentation.Analysis:
-    """Built only if it is missing. Without a ``folder``, the application keeps one for each state of the tables' files."""
+    """Built only if it is missing. Without a ``folder``, the application keeps one per state of the tables' files."""
     inputs = [table_path(tables, name) for name in SOURCE_TABLES]
     analysis = segmentation.Analysis(spark, folder or scratch_folder(spark, files.fingerprint(spark, inputs)))
     if refresh or not analysis.is_complete():

@@ -36,7 +36,9 @@ def prepare_request_features(spark: SparkSession, tables: str) -> DataFrame:
     return prepared.drop("received_at")
 
 
-def score_request_stream(spark: SparkSession, tables: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def score_request_stream(
+    spark: SparkSession, tables: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """Stream the requests through a model of the inputs that they carry, logging each prediction."""
     models = publish_model(spark, feature_table(spark, tables), settings, request_inputs(spark))
     calls = stream_capture(spark, tables, "score_requests")

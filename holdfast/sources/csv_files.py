@@ -82,7 +82,8 @@ def check_lines(lines: DataFrame, names: str, schema: Schema) -> DataFrame:
     is_bad = f"_fields[no] != '' AND NOT CASE name {cases} ELSE {_fits('_fields[no]', 'bigint')} END"
     has_all_fields = f"size(_fields) = size({names})"
     has_lost_one = f"{has_all_fields} AND {filled} < size(array_remove(_fields, ''))"
-    blamed = derive_once(typed, column_name=f"IF({has_lost_one}, get(filter({names}, (name, no) -> {is_bad}), 0), NULL)")
+    leftmost = f"get(filter({names}, (name, no) -> {is_bad}), 0)"
+    blamed = derive_once(typed, column_name=f"IF({has_lost_one}, {leftmost}, NULL)")
     reason = first_match([(f"NOT {has_all_fields}", "field_count"), ("column_name IS NOT NULL", "bad_value")])
     return derive(blamed, reason=reason).drop("_fields")
 

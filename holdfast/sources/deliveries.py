@@ -37,7 +37,8 @@ def check_delivery(lines: DataFrame, sources: Sequence[str], exact_headers: bool
     headers = summarize(delivered.where("line_no = 1"), _FILE, line="min_by(line, line_id)")
     headers = project(headers, *_FILE, _names=names)
     if_wrong = f"IF(array_sort(_names) = array_sort({expected}), NULL, struct({quote_all(headers.columns)}))"
-    weight, wrong = summarize(headers, weight=text_weight("concat_ws(',', file_name, _names)"), wrong=f"min({if_wrong})").first()
+    as_text = "concat_ws(',', file_name, _names)"
+    weight, wrong = summarize(headers, weight=text_weight(as_text), wrong=f"min({if_wrong})").first()
     if exact_headers and wrong:
         source, file, named = wrong
         csv_files.require_columns(csv_files.normalize_names(named), SOURCE_TABLES[source], file)

@@ -110,10 +110,12 @@ def test_a_refresh_equals_a_rebuild_after_stops_and_repeats(spark, tmp_path):
     refreshed = store.refresh(lines).toArrow()
     assert_same_rows(store.refresh(lines), refreshed)
 
-    delivered = {name: delivered_rows(lines, name).select(*SOURCE_TABLES[name]) for name in ("billing_events", "user_logs")}
+    delivered = {name: delivered_rows(lines, name) for name in ("billing_events", "user_logs")}
+    delivered = {name: rows.select(*SOURCE_TABLES[name]) for name, rows in delivered.items()}
     events = {name: checkpoint(read_table(spark, tables, name).union(rows)) for name, rows in delivered.items()}
     histories = Histories(merge_member_delivery(spark, tables).drop("outcome"), **events)
-    assert_same_rows(refreshed.select(list(FEATURE_TABLE)), build_features(read_table(spark, tables, "cohort"), histories))
+    rebuilt = build_features(read_table(spark, tables, "cohort"), histories)
+    assert_same_rows(refreshed.select(list(FEATURE_TABLE)), rebuilt)
     assert_same_rows(store.histories().billing_events, events["billing_events"])
     late = Counter(row.msno for row in delivered["user_logs"].where("date <= 20170228").collect())
     assert all(row["late_log_rows"] == late[row["msno"]] for row in refreshed.to_pylist()) and late

@@ -37,6 +37,6 @@ def test_checkpoints_are_written_to_the_shared_folder(spark):
 def test_checkpoints_go_when_the_application_ends(spark, monkeypatch):
     scratch.shared_folder(spark)
     doomed = []
-    monkeypatch.setattr(scratch.files, "remove_on_exit", lambda _, path: doomed.append(Path(path.removeprefix("file:"))))
+    monkeypatch.setattr(scratch.files, "remove_on_exit", lambda _, path: doomed.append(path.removeprefix("file:")))
     stored = scratch.checkpoint(spark.range(3))
-    assert len(doomed) == 1 and len(list(doomed[0].glob("part-*"))) == stored.rdd.getNumPartitions()
+    assert len(doomed) == 1 and len(list(Path(doomed[0]).glob("part-*"))) == stored.rdd.getNumPartitions()
