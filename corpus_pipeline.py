@@ -2,13 +2,18 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 Its result is written as Parquet in the shared folder, so a lost executor never repeats an earlier stage.
+Nulls, empty texts, repeated rows and extra columns pass every stage, as its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm import mixing, packing, pii, quality, simhash
-from holdfast.llm.frames import store
 from holdfast.llm.queries import SOURCE_WEIGHTS, quality_model, read_corpus_table, token_pieces
+from holdfast.scratch import scratch_folder
+from holdfast.session import build_session
+from holdfast.sources.tables import table_path, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +51,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Their tables are kept in ``output``, if that is given."""
+    output = output or scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = write_table(stage(spark, docs, sf_dir), table_path(output, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("holdfast corpus pipeline"), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
