@@ -17,7 +17,9 @@ _OTHER_BLOCKS = frozenset("address br details dl fieldset figure hgroup hr ol su
 _BLOCKS = PROSE | CONTAINERS | _FURNITURE_TAGS | _OTHER_BLOCKS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text a reader does not see as part of the page.
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The start of one of these ends an open element of its own kind, if nothing but inline markup lies between.
 _SELF_ENDING = frozenset("a dd dt li td th tr".split())
 
@@ -107,7 +109,8 @@ class _LineReader(HTMLParser):
         hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE(attributes.get("style") or ""))
         # A heading's id and class tend to repeat its words, whatever they are.
         is_named = bool(attributes) and tag not in HEADINGS and _names_furniture(attributes)
-        hides = hides or (is_named and tag in ("a", "ins", "span"))
+        # In a code listing, a class such as "comment" names syntax.
+        hides = hides or (is_named and tag in ("a", "ins", "span") and not self.open_tags["pre"])
         self.stack.append((tag, self.block, hides))
         self.open_tags[tag] += 1
         self.hidden += hides

@@ -125,7 +125,7 @@ def soft_labels(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each labeler's share of right votes, by expectation-maximization over counted patterns (Dawid and Skene, 1979)."""
+    """Each labeler's share of right votes, by expectation-maximization over vote patterns (Dawid and Skene, 1979)."""
     reliabilities = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
     for _ in range(_MAX_EM_STEPS):
         labels = soft_labels(votes, reliabilities)

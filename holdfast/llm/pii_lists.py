@@ -50,8 +50,10 @@ CUES = {
     "ip": _words("address client host ip login"),
     "card": _words("amex card carte credit debit karte kreditkarte mastercard tarjeta visa"),
     "phone": _words("call cell fax handy mobile móvil phone tel telefon teléfono téléphone telephone"),
-    "name": _words("author contact dear dr frau hello herr hi madame miss mme monsieur mr mrs ms name named prof "
-                   "regards señor señora signed sincerely sr sra"),
+    "name": _words(
+        "author contact dear dr frau hello herr hi madame miss mme monsieur mr mrs ms name named prof regards "
+        "señor señora signed sincerely sr sra"
+    ),
     "address": _words("address adresse deliver dirección live lives living resides ship"),
     "birth_date": _words("birth birthday born dob geboren geburtsdatum nacida nacido nacimiento naissance né née"),
     "national_id": _words("security social ssn taxpayer"),

@@ -51,9 +51,10 @@ _WITH_DIGITS = (
     ("address", re.compile(rf"([0-9](?<!\w.)[0-9]{{0,4}}(?: {_CAPITALIZED}){{2,4}})")),
     ("iban", re.compile(r"([A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")),
 )
+_AT, _DOT = (rf" ?[\[(]{word}[\])] ?" for word in ("at", "dot"))
 # These are tried only on a text that has one of the given marks.
 _WITH_MARKS = (
-    ("email", ("[at]", "(at)"), re.compile(r"(?<![\w.+-])([\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++)")),
+    ("email", ("[at]", "(at)"), re.compile(rf"(?<![\w.+-])([\w.+-]++{_AT}[\w-]++(?:(?:\.|{_DOT})[\w-]++)++)")),
     ("ip", (":",), re.compile(r"(?<![\w:])([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?![\w:])")),
     ("secret", ("=", ":"), re.compile(r"""[=:] ?["']?(?!//)([^\s"',;]{8,}+)""")),
     ("secret", KEY_PREFIXES, re.compile(rf"(?<![\w-])((?:{'|'.join(KEY_PREFIXES)})[\w-]{{16,}}+)")),
@@ -122,7 +123,7 @@ def _numbers(text: str) -> Iterator[Candidate]:
 
 
 def _names(text: str) -> Iterator[Candidate]:
-    """In each run of capitalized words, the part from a known given name on, or else from behind titles and greetings."""
+    """In each run of capitalized words, the part from a known given name on, or else behind titles and greetings."""
     for run in _CAPITALIZED_RUN.finditer(text):
         words = run[0].split(" ")
         plain = [word.rstrip(".").lower() for word in words]

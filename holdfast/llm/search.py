@@ -28,6 +28,7 @@ _BIN_BITS = 9
 _BINS = 2**_BIN_BITS
 # Tiles of this many queries by candidates are scored at once.
 _TILE_QUERIES, _TILE_CANDIDATES = 128, 2048
+_HITS = "slot bigint, query_id bigint, vec_id bigint, score bigint"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
@@ -60,7 +61,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_bytes: in
         rows = project(ranked.where(f"rank > {first} AND rank <= {first + per_block}"), "vec_id", "vector").toArrow()
         block = _QueryBlock.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width), longest)
         block = _locate_kth_scores(block, candidates, k)
-        hits = candidates.mapInArrow(partial(block.select, k), "slot bigint, query_id bigint, vec_id bigint, score bigint")
+        hits = candidates.mapInArrow(partial(block.select, k), _HITS)
         best = top_per_group(hits, "slot", "score DESC, vec_id", k, "rank")
         project(best, "query_id", "rank", "vec_id", "score").write.parquet(folder, mode="append")
     return spark.read.schema(_RESULT).parquet(folder)

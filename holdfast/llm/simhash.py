@@ -134,7 +134,7 @@ def _link_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
-    """Fingerprints stored vertically: lane i of ``planes[bit, block]`` is that bit of fingerprint ``64 * block + i``."""
+    """Fingerprints stored vertically: lane i of ``planes[bit, block]`` is that bit of number ``64 * block + i``."""
     padded = np.pad(prints, (0, -len(prints) % _LANES)).astype("<u8")
     bits = np.unpackbits(padded.view(np.uint8), bitorder="little").reshape(-1, _BITS)
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")

@@ -24,7 +24,7 @@ from holdfast.operators.frames import concat, derive, project, summarize
 from holdfast.operators.joins import join_salted
 from holdfast.scratch import checkpoint
 
-_COMPARED = "struct<fingerprint: binary, length_partition: int, likeness: double, is_match: boolean>"
+_COMPARED = "array<struct<fingerprint: binary, length_partition: int, likeness: double, is_match: boolean>>"
 _SIGNATURES_AT_ONCE = 256
 # Keeps rounding on the safe side of every bound.
 _SLACK = 1e-9
@@ -109,8 +109,8 @@ def compare_texts(frame: DataFrame, columns: Sequence[str] = ("text",), method:
             for each, verdict in zip([first, *others], verdicts)
         ]
 
-    compared = frame.select(F.struct("*").alias("row"), map_texts(compare, f"array<{_COMPARED}>", *columns).alias("all"))
-    return unwrap(compared, **{f"{name.lower()}_spots": f"`all`[{place}]" for place, name in enumerate(columns)})
+    compared = frame.select(F.struct("*").alias("row"), map_texts(compare, _COMPARED, *columns).alias("spots"))
+    return unwrap(compared, **{f"{name.lower()}_spots": f"spots[{place}]" for place, name in enumerate(columns)})
 
 
 def matching_classes(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFrame:

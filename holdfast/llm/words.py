@@ -17,7 +17,7 @@ COMMON_WORDS = frozenset(
 )
 
 # The Latin-1, general and CJK blocks of spaces, punctuation and signs.
-_WIDE_SEPARATORS = "\x80-\xbf -⁯　-〿"
+_WIDE_SEPARATORS = "\x80-\xbf\u2000-\u206f\u3000-\u303f"
 _WIDE_SEPARATOR = re.compile(f"[{_WIDE_SEPARATORS}]")
 _BLANK_ASCII_SEPARATORS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 _WORD = re.compile(rf"[^\x00-/:-@\[-`{{-\x7f{_WIDE_SEPARATORS}]+")

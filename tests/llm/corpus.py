@@ -69,5 +69,7 @@ def smallest_reachable(ids: list[int | None], are_linked) -> list[int | None]:
     for row in range(len(ids)):
         touched = [group for group in groups if any(are_linked(row, other) for other in group)]
         groups = [*(group for group in groups if group not in touched), [row, *sum(touched, [])]]
-    smallest = {row: min((ids[no] for no in group if ids[no] is not None), default=None) for group in groups for row in group}
+    smallest = {}
+    for group in groups:
+        smallest |= dict.fromkeys(group, min((ids[row] for row in group if ids[row] is not None), default=None))
     return [smallest[row] for row in range(len(ids))]

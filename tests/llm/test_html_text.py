@@ -16,6 +16,7 @@ from tests.support import frame, physical_plan
 PARAGRAPHS = ["Short.", prose(1, 80), "Yes.", prose(2, 60), prose(3, 40), "End."]
 ARTICLE = " ".join(" ".join(["Title", *PARAGRAPHS]).split())
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+INTERRUPTED = BODY.replace("<p>Yes", "</div><div>Buy</div><div class=part><p>Yes")
 LINKS = "<ul>" + "".join(f'<li><a href="/{no}">{prose(no, 3)}</a></li>' for no in range(6)) + "</ul>"
 REMARKS = "".join(f"<div><b>reader {no}</b><p>{prose(no, 25)}</p></div>" for no in range(10, 14))
 LONG = prose(9, 400)
@@ -30,11 +31,13 @@ LAYOUTS = {
     "flat": f"{LINKS}<div>Buy now</div><h1>Title</h1>{BODY}{LINKS}<div>{prose(8, 10)}</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{'<br>'.join(PARAGRAPHS)}<td>Buy now<tr><td>Imprint</table>",
     "divisions": f"{LINKS}<div><h1>Title</h1>{BODY.replace('<p>', '<div>').replace('</p>', '</div>')}</div>{REMARKS}",
-    "parts": f'{LINKS}<h1>Title</h1><div class="part">{BODY.replace("<p>Yes", "</div><div>Buy</div><div class=part><p>Yes")}</div>',
-    "wrapped": f'<form><div class="sidebar-left">{LINKS}<div><h1>Title</h1>{BODY}</div></div><button>Send</button></form>',
+    "parts": f'{LINKS}<h1>Title</h1><div class="part">{INTERRUPTED}</div>',
+    "wrapped": f'<form><div class="sidebar-left">{LINKS}<div><h1>Title</h1>{BODY}</div></div>'
+    "<button>Send</button></form>",
     "furnished": f"<article><header><h1>Title</h1><p>by nobody</p></header><script>a = '</p>'</script>{BODY}{LINKS}"
     f'<p hidden>x</p><form><p>Sign up</p></form><footer>Tags</footer><div class="comment">{LONG}</div></article>',
 }
+TAGS = sorted(set(re.findall("<[^>]+>", "".join(LAYOUTS.values()))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -46,18 +49,19 @@ def test_the_whole_article_and_nothing_else(layout):
     ("page", "text"),
     [
         ("plain  words", "plain words"),
-        ("<p>a &amp;amp; b&nbsp;&#233; &lt;i&gt;\n\t<b>bo</b>ld<br>next<p>last R&D", "a &amp; b é <i> bold next last R&D"),
+        ("<p>a &amp;amp; b&nbsp;&#233; &lt;i&gt;\n\t<b>bo</b>ld<br>next<p>R&D", "a &amp; b é <i> bold next R&D"),
+        ("<pre>x = 1 <span class=comment># one</span></pre><p>a <span class=ad>Buy</span> b", "x = 1 # one a b"),
         ("<p>one <a href=x>link</a> <!-- no --><![odd]>here</p><p>cut <a href='", "one link here cut"),
         ("<nav>only a menu</nav><script>never closed", ""),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
     ],
-    ids=range(5),
+    ids=range(6),
 )
 def test_references_white_space_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from([*"<>&x ", *re.findall("<[^>]+>", "".join(LAYOUTS.values())), "<![", "<!--", "&#x110000;"])))
+@given(st.lists(st.sampled_from([*"<>&x ", *TAGS, "<![", "<!--", "&#x110000;"])))
 def test_no_markup_raises(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.support import frame, physical_plan
 
 
 def targets_by_hand(sizes: dict) -> dict:
-    weights = {source: (5, 2, 1)[no % 3] for no, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1])))
     targets, excess, still_open = dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values()), set(sizes)
     while excess > 1e-9 and still_open:
         total = sum(weights[source] for source in still_open)
@@ -46,7 +47,7 @@ def test_the_corpus_is_mixed_to_its_targets_without_python(spark, medium_tables)
 
 
 def test_a_hot_source_with_ties_is_sampled_alike_on_any_partitioning(spark, like_a_cluster):
-    chance, names = random.Random(2), ["hot"] * 5 + ["B", "a", "", "é", "￿", "😀", None]
+    chance, names = random.Random(2), ["hot"] * 5 + ["B", "a", "", "é", "\uffff", "😀", None]
     rows = [(no, chance.choice(names), chance.choice([None, 0, 7, 7, chance.randrange(500)])) for no in range(900)]
     rows += [(900, "empty", 0), (None, "a", 3), (None, "a", 3)]
     plans = []
@@ -62,10 +63,11 @@ def test_a_hot_source_with_ties_is_sampled_alike_on_any_partitioning(spark, like
 def test_named_weights_repeat_and_drop_whole_documents(spark):
     rows = [(no, text, None, source, None) for source in ("twice", None, "never") for no, text in odd_rows()]
     docs = with_clashes(frame(spark, DOCUMENTS, rows), "size", "copies")
-    mixed = mixing.mix_sources(docs, {"twice": 2, None: 1}, volume=1.0)
+    weights = {"twice": 2, None: 1}
+    mixed = mixing.mix_sources(docs, weights, volume=1.0)
     found = mixed.collect()
     assert mixed.columns == docs.columns and keeps_clashes(found)
-    assert Counter(row[:5] for row in found) == Counter(row for row in rows for _ in range({"twice": 2, None: 1}.get(row[3], 0)))
+    assert Counter(row[:5] for row in found) == Counter(row for row in rows for _ in range(weights.get(row[3], 0)))
 
 
 def test_no_documents_give_no_mix(spark):

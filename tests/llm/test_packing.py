@@ -19,7 +19,7 @@ from tests.support import frame
 TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(TOKENIZER_FILE)
 ENCODER = pickle.loads(pickle.dumps(Encoder.from_file(TOKENIZER_FILE)))
-TRICKY = [*" \n\t\r\x1c\x85\xa0᠎ .,'’1²_×é́ßő日😀", "  ", "the", "Word", "'s", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u180e\u2003.,'’1²_×é\u0301ßő日😀", "  ", "the", "Word", "'s", "'ll", "<|endoftext|>"]
 
 
 def pieces_by_hand(rows) -> Counter:
@@ -49,7 +49,8 @@ def test_remembered_words_give_the_tokenizers_own_ids(text):
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Two  Words, twice"
-    assert Encoder.from_file(path).encode(text) == pack_ids(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    wanted = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert Encoder.from_file(path).encode(text) == pack_ids(wanted)
 
 
 def test_an_item_goes_to_the_tightest_bin_and_not_the_first():
@@ -59,7 +60,8 @@ def test_an_item_goes_to_the_tightest_bin_and_not_the_first():
 
 def test_the_corpus_is_packed_almost_without_waste(spark, small_tables):
     packed = queries.packed_pieces(spark, small_tables).collect()
-    assert Counter(row[:5] for row in packed) == pieces_by_hand((row["doc_id"], row["text"]) for row in stored_rows(small_tables))
+    wanted = pieces_by_hand((row["doc_id"], row["text"]) for row in stored_rows(small_tables))
+    assert Counter(row[:5] for row in packed) == wanted
     loads = sequence_loads(packed)
     assert len(loads) <= 1.02 * sum(loads) / 2048 + 1
 

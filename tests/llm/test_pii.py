@@ -51,7 +51,8 @@ def passes_by_hand(kind: str, value: str) -> bool:
 
 def base_by_hand(text: str) -> list[tuple]:
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match in matches if passes_by_hand(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes_by_hand(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @settings(max_examples=1500, deadline=None)
@@ -93,13 +94,15 @@ def test_personal_data_is_redacted_and_the_rest_left_alone(spark):
     redacted = pii.redact(docs, pii.fit_span_model(docs))
     found = redacted.collect()
     assert redacted.dtypes == docs.dtypes and keeps_clashes(found)
-    wanted = [(no, REDACTED.get(text, text), "en", None, len(REDACTED[text]) if text in REDACTED else -1) for no, text in texts]
+    lengths = {text: len(changed) for text, changed in REDACTED.items()}
+    wanted = [(no, REDACTED.get(text, text), "en", None, lengths.get(text, -1)) for no, text in texts]
     assert Counter(row[:5] for row in found) == Counter(wanted)
 
 
 def test_the_classifier_learns_contexts_that_no_labeler_knows(spark):
     names = ["Maria García", "John Smith", "Anna Weber", "Pierre Dubois"]
-    texts = [*(f"patient {name} came" for name in names), *(f"visit {place} Park today" for place in ("Old", "Big", "Far"))]
+    places = ["Old Park", "Big Lake", "Far Island"]
+    texts = [*(f"patient {name} came" for name in names), *(f"visit {place} today" for place in places)]
     weights = pii.fit_span_model(documents(spark, enumerate(texts))).weights
     assert weights["name:before=patient"] > 0 > weights["name:before=visit"]
 

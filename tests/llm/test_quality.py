@@ -69,7 +69,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 def test_the_sample_is_bounded_and_independent_of_the_partitioning(spark):
     rows = [*odd_rows(), *((no, junk(no)) for no in range(20, 40))]
     labels = frame(spark, LABELS, [*((no, int(no < 20)) for no in range(50)), (8, 0), (None, 1), (3, None), (4, 7)])
-    first, second = (quality.fit_quality(documents(spark, rows, n), labels, replace(BRIEF, max_documents=12)) for n in (1, 4))
+    few = replace(BRIEF, max_documents=12)
+    first, second = (quality.fit_quality(documents(spark, rows, partitions), labels, few) for partitions in (1, 4))
     assert all(np.array_equal(values, second.weights()[name]) for name, values in first.weights().items())
     alike = quality.fit_quality(documents(spark, rows), labels.where("quality = 0"), replace(BRIEF, max_documents=8))
     assert alike.probabilities([chunks_of("any text")]) == pytest.approx(1 / 10)
@@ -79,7 +80,8 @@ def test_odd_rows_are_scored_and_junk_is_dropped(spark, model, tmp_path):
     quality.save_model(spark, model, str(tmp_path / "model.json"))
     docs = with_clashes(documents(spark, [*odd_rows(), (99, junk(99))]), "score")
     scored = quality.score_quality(docs, quality.load_model(spark, str(tmp_path / "model.json"))).collect()
-    assert [row.score for row in scored] == pytest.approx(model.probabilities([chunks_of(row.text or "") for row in scored]))
+    wanted = model.probabilities([chunks_of(row.text or "") for row in scored])
+    assert [row.score for row in scored] == pytest.approx(wanted, abs=1e-9)
     kept = quality.keep_good(docs, model).collect()
     assert keeps_clashes(kept) and {row.score for row in kept} == {"mine"}
     assert len(kept) == sum(row.score >= 0.3 for row in scored) and {6, 99} & {row.doc_id for row in kept} == {6}

@@ -24,7 +24,8 @@ def top_by_hand(wanted, candidates, k: int = 5) -> Counter:
 
 
 def test_the_embeddings_have_the_neighbours_of_a_full_sort(spark, small_tables):
-    rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in stored_rows(small_tables, "embeddings")]
+    stored = stored_rows(small_tables, "embeddings")
+    rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in stored]
     found = queries.nearest_vectors(spark, small_tables).collect()
     assert Counter(map(tuple, found)) == top_by_hand([row for row in rows if row[0] % 50 == 0], rows)
 
@@ -32,7 +33,7 @@ def test_the_embeddings_have_the_neighbours_of_a_full_sort(spark, small_tables):
 def test_ties_repeats_and_extreme_vectors_over_several_blocks(spark, like_a_cluster):
     chance = random.Random(4)
     rows = [(no, [3, -1, 2] if no % 3 else [chance.randint(-4, 4) for _ in range(3)]) for no in range(300)]
-    odd = [(-1, []), (-2, [0, 0, 0]), (-3, [1, None]), (-4, [-(2**30) - 1, 1, 0, 9]), (-5, [-(2**62), 0, 0]), (-6, [-(2**30) - 3])]
+    odd = list(enumerate([[], [0, 0, 0], [1, None], [-(2**30) - 1, 1, 0, 9], [-(2**62), 0, 0], [-(2**30) - 3]], -6))
     wanted, candidates = [*rows[:4], rows[1], *odd], [*rows, *odd, rows[1], (None, [9, 9, 9]), (400, None)]
     frames = (with_clashes(spark.createDataFrame(side, VECTORS), "rank", "score") for side in (wanted, candidates))
     assert Counter(map(tuple, search.top_k(*frames, block_bytes=25_000).collect())) == top_by_hand(wanted, candidates)
@@ -47,5 +48,6 @@ def test_fewer_candidates_than_wanted(spark, count):
 
 def test_only_finite_vectors_are_quantized(spark):
     unusable = [None, [1.0, None], [math.nan], [0.0, math.inf], [-math.inf]]
-    embeddings = spark.createDataFrame(enumerate([[0.5, -0.001], [], *unusable]), "vec_id bigint, embedding array<float>")
+    rows = enumerate([[0.5, -0.001], [], *unusable])
+    embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     assert sorted(search.quantize(embeddings).collect()) == [(0, [128, -1]), (1, [])]

@@ -11,8 +11,8 @@ from tests.support import physical_plan
 def shards_by_hand(rows, limit: int, prefix: str = "") -> dict[int, str]:
     if len(rows) < 2 or sum(row.n_bytes for row in rows) <= limit:
         return {row.doc_id: f"s{prefix}" for row in rows}
-    halves = ([row for row in rows if row.bits.startswith(prefix + bit)] for bit in "01")
-    return {key: shard for bit, half in zip("01", halves) for key, shard in shards_by_hand(half, limit, prefix + bit).items()}
+    zeros, ones = ([row for row in rows if row.bits.startswith(prefix + bit)] for bit in "01")
+    return shards_by_hand(zeros, limit, prefix + "0") | shards_by_hand(ones, limit, prefix + "1")
 
 
 def test_only_oversized_buckets_are_split(spark, like_a_cluster):

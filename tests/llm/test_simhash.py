@@ -33,8 +33,9 @@ def groups_by_hand(rows) -> list[tuple]:
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 8])
 def test_bit_slices_find_what_counting_bits_finds(radius):
     random = np.random.default_rng(radius)
-    flips = np.bitwise_or.reduce(np.uint64(1) << random.integers(56, 66, (300, 5)).astype(np.uint64) % np.uint64(64), axis=1)
-    prints = random.integers(2**64, size=3, dtype=np.uint64).repeat(100) ^ flips << random.integers(0, 2, 300).astype(np.uint64)
+    loose_bits = np.array([1 << bit for bit in (0, 1, 7, 8, 20, 33, 41, 55, 56, 62, 63)], np.uint64)
+    flips = (loose_bits * (random.random((300, len(loose_bits))) < 0.4)).sum(axis=1)
+    prints = random.integers(2**64, size=3, dtype=np.uint64).repeat(100) ^ flips
     probes = np.arange(300)
     starts = np.array([0, 1, 64, 70, 270])[np.searchsorted([1, 64, 70, 270], probes, side="right")]
     wanted = [(a, b) for a in probes for b in range(starts[a], a) if int(prints[a] ^ prints[b]).bit_count() <= radius]

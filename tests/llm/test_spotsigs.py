@@ -30,7 +30,8 @@ def jaccard(a: set, b: set) -> float:
 
 @pytest.mark.parametrize(("chain_words", "spacing"), [(4, 1), (2, 1), (3, 2)])
 def test_likeness_is_that_of_the_chains_behind_common_words(chain_words, spacing):
-    texts, method = (prose(1), reworded(prose(1), 7, 90) + " of the"), SpotSigs(chain_words=chain_words, spacing=spacing)
+    texts = prose(1), reworded(prose(1), 7, 90) + " of the"
+    method = SpotSigs(chain_words=chain_words, spacing=spacing)
     wanted = [signatures_by_hand(text, chain_words, spacing) for text in texts]
     assert spotsigs.pruned_jaccard(*map(method.signatures, texts)) == jaccard(*wanted) < 1
 
