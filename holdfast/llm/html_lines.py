@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre".split())
+PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 CONTAINERS = frozenset("article body center div form html main section td".split())
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_OTHER_BLOCKS = frozenset("address br details dl fieldset figure hgroup hr ol summary table th tr ul".split())
+_OTHER_BLOCKS = frozenset("address br details dl fieldset figure hgroup hr ol summary table tr ul".split())
 _BLOCKS = PROSE | CONTAINERS | _FURNITURE_TAGS | _OTHER_BLOCKS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text a reader does not see as part of the page.
@@ -50,6 +50,10 @@ class Element:
     start: int
     stop: int = 0
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        return self.tag, self.classes
+
     def holds(self, line_no: int) -> bool:
         return self.start <= line_no < self.stop
 

@@ -6,7 +6,8 @@ sparse cluster. The dense lines locate the article. Its region then extends to t
 them, so that its headings and short paragraphs stay although they are sparse.
 """
 
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from holdfast.llm.html_lines import CONTAINERS, HEADINGS, PROSE, Element, Line,
 _PROMINENCE = 4
 _TITLE_REACH = 3
 _MOST_LINK_SHARE = 0.7
+_LONGEST_LABEL = 60
 
 
 def extract_main_text(pages: DataFrame, column: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -41,7 +43,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = smooth(chars / np.array([max(line.tags, 1) for line in lines]), sigma)
     levels = np.log1p(np.where(chars > 0, ratios, 0))
     dense_chars = np.where(levels >= split_threshold(levels), chars, 0)
-    return " ".join(lines[no].text for no in _article_region(lines, elements, may_stay, dense_chars))
+    return " ".join(lines[no].text for no in _Layout(lines, elements, may_stay, dense_chars).article())
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -77,67 +79,110 @@ def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
             if element.tag == tag or element in holders:
                 holders.add(element.parent)
 
-    furniture, in_article = set(), set()
+    comments, furniture, in_article = _comment_entries(lines, elements), set(), set()
     for element in elements:
         is_most = 2 * (chars_before[element.stop] - chars_before[element.start]) > chars_before[-1]
         wraps_article = element in holds_main or (element in holds_title and is_most and element.tag != "header")
         is_article_title = element.tag == "h1" and element.parent in in_article
-        if (element.parent in furniture and not is_article_title) or (element.is_furniture and not wraps_article):
+        is_marked = element.is_furniture or (element in comments and element not in holds_title)
+        if (element.parent in furniture and not is_article_title) or (is_marked and not wraps_article):
             furniture.add(element)
         if element.parent in in_article or (element.tag in ("article", "main") and element not in furniture):
             in_article.add(element)
     return furniture
 
 
-def _article_region(
-    lines: list[Line], elements: list[Element], may_stay: list[bool], dense_chars: np.ndarray
-) -> list[int]:
-    """The numbers of the lines in the element with the most dense text, in its other parts, and in its title."""
-    page = elements[0]
-    holder, landmark = {page: page}, {page: None}
-    for element in elements[1:]:
-        is_landmark = element.tag in ("article", "main")
-        gathers_lines = element.tag in CONTAINERS and element.stop - element.start > 1
-        holder[element] = element if is_landmark or gathers_lines else holder[element.parent]
-        landmark[element] = element if is_landmark else landmark[element.parent]
-    titles = {no for no, line in enumerate(lines) if line.element.tag == "h1" and may_stay[no]}
-
-    def title_of(element: Element) -> int | None:
-        near = range(element.start - _TITLE_REACH, min(element.start + _TITLE_REACH, element.stop))
-        return max(titles.intersection(near), default=None)
-
-    weights = Counter()
-    for no in np.flatnonzero(dense_chars).tolist():
-        weights[holder[lines[no].element]] += int(dense_chars[no])
-    for element in weights:
-        weights[element] *= _PROMINENCE ** (bool(landmark[element]) + (title_of(element) is not None))
-    core = max(weights, key=weights.get)
-
-    if landmark[core] and landmark[core].tag == "article":
-        core = landmark[core]
-    title = title_of(core)
-    parts = [core]
-    if (title is None or not core.holds(title)) and (core.classes or core.tag == "section"):
-        kind = (core.parent, core.tag, core.classes)
-        parts = [each for each in elements if (each.parent, each.tag, each.classes) == kind]
-        title = title_of(parts[0])
-    region = [no for part in parts for no in range(part.start, part.stop) if may_stay[no]]
-    if core.tag != "article":
-        region = _trimmed(region, lines, dense_chars)
-    if title is not None and title < region[0]:
-        lead = (no for no in range(title, region[0]) if may_stay[no])
-        region = [*(no for no in lead if dense_chars[no] or lines[no].element.tag in PROSE), *region]
-    return region
-
-
-def _trimmed(region: list[int], lines: list[Line], dense_chars: np.ndarray) -> list[int]:
-    """Cut off the lines at either end that are neither prose nor marked up like the densest line."""
-    usual = lines[max(region, key=dense_chars.__getitem__)].element
-
-    def belongs(no: int) -> bool:
-        element = lines[no].element
-        is_usual = (element.tag, element.classes) == (usual.tag, usual.classes)
-        return is_usual or element.tag in PROSE or element.tag == "td"
-
-    places = [place for place, no in enumerate(region) if belongs(no)]
-    return region[places[0] : places[-1] + 1]
+def _comment_entries(lines: list[Line], elements: list[Element]) -> set[Element]:
+    """Unmarked reader comments: like siblings that each start with a short label, such as their author's name."""
+    siblings = defaultdict(list)
+    for element in elements:
+        if element.tag in CONTAINERS and element.tag != "td" and element.stop - element.start > 1:
+            siblings[element.parent, element.kind].append(element)
+
+    def is_labelled(element: Element) -> bool:
+        label, text = lines[element.start], lines[element.start + 1]
+        is_set_apart = label.element.tag not in HEADINGS and label.element.kind != text.element.kind
+        return is_set_apart and len(label.text) <= _LONGEST_LABEL
+
+    return {entry for group in siblings.values() if len(group) > 1 and all(map(is_labelled, group)) for entry in group}
+
+
+class _Layout:
+    """Where on a page the dense text lies. A line's *holder* is the nearest container of several lines."""
+
+    def __init__(self, lines: list[Line], elements: list[Element], may_stay: list[bool], dense: np.ndarray) -> None:
+        self.lines, self.elements, self.may_stay, self.dense_chars = lines, elements, may_stay, dense
+        self.titles = [no for no, line in enumerate(lines) if line.element.tag == "h1" and may_stay[no]]
+        page = elements[0]
+        self.holder, self.landmark = {page: page}, {page: None}
+        for element in elements[1:]:
+            is_landmark = element.tag in ("article", "main")
+            gathers_lines = element.tag in CONTAINERS and element.stop - element.start > 1
+            self.holder[element] = element if is_landmark or gathers_lines else self.holder[element.parent]
+            self.landmark[element] = element if is_landmark else self.landmark[element.parent]
+
+    def article(self) -> list[int]:
+        """The numbers of the lines in the densest element, in its other parts, and from its title on."""
+        core = self._core()
+        title = self._title(core)
+        parts = self._parts(core, title)
+        region = [no for part in parts for no in range(part.start, part.stop) if self.may_stay[no]]
+        if core.tag != "article":
+            region = self._trimmed(region, core)
+        title = self._title(parts[0])
+        if title is None or title >= region[0]:
+            return region
+        lead = [no for no in range(title, region[0]) if self.dense_chars[no] or self._is_prose(no)]
+        around = self._holder_of(title)
+        later = () if self._is_whole_page(around) else range(region[0], around.stop)
+        return sorted({*lead, *region, *(no for no in later if self._holder_of(no) is around and self._is_prose(no))})
+
+    def _core(self) -> Element:
+        weights = Counter()
+        for no in np.flatnonzero(self.dense_chars).tolist():
+            weights[self._holder_of(no)] += int(self.dense_chars[no])
+        for element in weights:
+            title = self._title(element)
+            is_titled = title is not None and title >= element.start - _TITLE_REACH
+            weights[element] *= _PROMINENCE ** (bool(self.landmark[element]) + is_titled)
+        core = max(weights, key=weights.get)
+        landmark = self.landmark[core]
+        return landmark if landmark and landmark.tag == "article" else core
+
+    def _title(self, element: Element) -> int | None:
+        """The title at an element's start, or else the one at the start of its parent."""
+        for each in (element, element.parent):
+            if each is element or (each and not self._is_whole_page(each)):
+                before = bisect_left(self.titles, min(each.start + _TITLE_REACH, each.stop))
+                if before and self.titles[before - 1] >= each.start - _TITLE_REACH:
+                    return self.titles[before - 1]
+        return None
+
+    def _parts(self, core: Element, title: int | None) -> list[Element]:
+        """The core with its like siblings. Plain ones count only where they share a parent with their title."""
+        has_title = title is not None and core.holds(title)
+        is_beside_title = title is not None and not has_title and self._holder_of(title) is core.parent
+        is_named = core.tag == "section" or (core.classes and not has_title)
+        if not is_named and (not is_beside_title or self._is_whole_page(core.parent)):
+            return [core]
+        first = min(title or 0, core.start)
+        return [e for e in self.elements if e.parent is core.parent and e.kind == core.kind and e.stop > first]
+
+    def _trimmed(self, region: list[int], core: Element) -> list[int]:
+        """Cut off the lines at either end that are neither prose nor marked up like the densest line.
+
+        Where the article lies bare in the page, the containers before and after it go too.
+        """
+        own = [no for no in region if self._holder_of(no) is core] if self._is_whole_page(core) else region
+        usual = self.lines[max(own, key=self.dense_chars.__getitem__)].element.kind
+        kept = [no for no in own if self._is_prose(no) or self.lines[no].element.kind == usual]
+        return [no for no in region if kept[0] <= no <= kept[-1]]
+
+    def _holder_of(self, line_no: int) -> Element:
+        return self.holder[self.lines[line_no].element]
+
+    def _is_prose(self, line_no: int) -> bool:
+        return self.may_stay[line_no] and self.lines[line_no].element.tag in PROSE
+
+    def _is_whole_page(self, element: Element) -> bool:
+        return element.stop - element.start == len(self.lines)

@@ -2,7 +2,7 @@
 
 Only a document that is longer than a sequence is cut (Ding et al., ICML 2024). Each task packs its
 own pieces by best-fit decreasing. The bins that come out nearly full are final. The others climb a
-tree of further best-fit rounds, in which each counts as one item. Only a bin's number and load
+tree of further best-fit steps, in which each counts as one item. Only a bin's number and load
 travel through that tree, so no token is shuffled.
 """
 

@@ -17,6 +17,7 @@ PARAGRAPHS = ["Short.", prose(1, 80), "Yes.", prose(2, 60), prose(3, 40), "End."
 ARTICLE = " ".join(" ".join(["Title", *PARAGRAPHS]).split())
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 INTERRUPTED = BODY.replace("<p>Yes", "</div><div>Buy</div><div class=part><p>Yes")
+SECTIONED = "<div><p>{}<p>{}</div><div><p>{}<p>{}<p>{}</div><p>{}".format(*PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{no}">{prose(no, 3)}</a></li>' for no in range(6)) + "</ul>"
 REMARKS = "".join(f"<div><b>reader {no}</b><p>{prose(no, 25)}</p></div>" for no in range(10, 14))
 LONG = prose(9, 400)
@@ -32,6 +33,11 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{'<br>'.join(PARAGRAPHS)}<td>Buy now<tr><td>Imprint</table>",
     "divisions": f"{LINKS}<div><h1>Title</h1>{BODY.replace('<p>', '<div>').replace('</p>', '</div>')}</div>{REMARKS}",
     "parts": f'{LINKS}<h1>Title</h1><div class="part">{INTERRUPTED}</div>',
+    "sections": f"{LINKS}<div><h1>Title</h1>{SECTIONED}<div>{REMARKS}</div></div><div><p>About<p>{prose(8, 30)}</div>",
+    "commented": f"{LINKS}<div><h1>Title</h1>{BODY}{REMARKS}</div>",
+    "bare": f"<div><p>Welcome<p>{prose(7, 20)}</div><h1>Title</h1>{BODY}<div><p>About<p>{prose(8, 30)}</div>",
+    "columns": f'{LINKS}<div class="c0"><div class="c1"><h3>About</h3><p>{prose(7, 50)}</div><div class="c2">'
+    f'<h1>Title</h1><div class="c3">{BODY}</div><div class="c4"><h3>Readers</h3><p>{prose(8, 90)}</div></div></div>',
     "wrapped": f'<form><div class="sidebar-left">{LINKS}<div><h1>Title</h1>{BODY}</div></div>'
     "<button>Send</button></form>",
     "furnished": f"<article><header><h1>Title</h1><p>by nobody</p></header><script>a = '</p>'</script>{BODY}{LINKS}"
