@@ -65,7 +65,7 @@ def expiring_cohort(
     return decided.where(f"expiry_date >= {literal(start)} AND expiry_date <= {literal(end)}")
 
 
-def _billing_days(billing: DataFrame) -> DataFrame:
+def _billing_days(billing: DataFrame, **more: str) -> DataFrame:
     """What each subscriber did on each day, and the ``expiry_date`` that the day ended with."""
     return summarize(
         _dated_events(billing),
@@ -74,15 +74,15 @@ def _billing_days(billing: DataFrame) -> DataFrame:
         cancellations="count_if(cancels)",
         cancelled_to="min(IF(cancels, expiry, NULL))",
         bought="bool_or(NOT cancels)",
-        was_free="bool_and(IF(cancels, NULL, actual_amount_paid <=> 0))",
         plan_days="max(IF(cancels, NULL, payment_plan_days))",
+        **more,
     )
 
 
-def _membership_states(billing: DataFrame, grace_days: int) -> DataFrame:
+def _membership_states(billing: DataFrame, grace_days: int, **per_day: str) -> DataFrame:
     """Every state that a membership was in, from ``day`` until ``next_day``, with its label."""
     days = derive(
-        _billing_days(billing),
+        _billing_days(billing, **per_day),
         next_day=f"lag(day) OVER ({_BACKWARDS})",
         renewal_date=f"min(IF(bought, day, NULL)) OVER ({_BACKWARDS} {_LATER_DAYS})",
     )
@@ -166,9 +166,10 @@ def promotion_runs(billing: DataFrame, grace_days: int = GRACE_DAYS) -> DataFram
     Only a day with a paid purchase ends a run. It has converted if that purchase came within the
     grace period, and is open while the billing history does not yet reach the end of that period.
     """
+    was_free = "bool_and(IF(cancels, NULL, actual_amount_paid <=> 0))"
     paid_days = f"count_if(NOT was_free) OVER ({_BACKWARDS} ROWS UNBOUNDED PRECEDING)"
     runs = summarize(
-        derive(_membership_states(billing, grace_days), run=paid_days).where("was_free"),
+        derive(_membership_states(billing, grace_days, was_free=was_free), run=paid_days).where("was_free"),
         [KEY, "run"],
         first_date="min(day)",
         last_date="max(day)",
