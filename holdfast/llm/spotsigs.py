@@ -20,12 +20,14 @@ from holdfast.functions.sql import literal
 from holdfast.llm.frames import map_texts, store, unwrap
 from holdfast.llm.words import COMMON_WORDS, chain_hashes, word_hashes
 from holdfast.operators.components import component_leaders
-from holdfast.operators.frames import concat, derive, project, summarize
+from holdfast.operators.frames import concat, derive, literal_rows, project, summarize
 from holdfast.operators.joins import join_salted
+from holdfast.operators.ordering import top_per_group
 from holdfast.scratch import checkpoint
 
 _COMPARED = "array<struct<fingerprint: binary, length_partition: int, likeness: double, is_match: boolean>>"
 _SIGNATURES_AT_ONCE = 256
+_PIVOT_GROWTH = 8
 # Keeps rounding on the safe side of every bound.
 _SLACK = 1e-9
 
@@ -122,22 +124,7 @@ def matching_classes(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFram
     found = map_texts(lambda text: method.signatures(text).view(np.int64), "array<bigint>", "text")
     prints = store(derive(docs.select("doc_id", found.alias("signatures")), node="xxhash64(signatures)"))
     sets = store(project(prints, "node", "signatures").dropDuplicates(["node"]))
-    index = checkpoint(_index(sets, method))
-
-    # Each set is first compared with one member of each of its lists. That joins up a family of near
-    # copies with as many comparisons as it has members.
-    pivots = summarize(index, ["list"], b="min(node)")
-    links = _verified(project(join_salted(index, pivots, ["list"]), "b", a="node"), sets, method)
-
-    # Pairs within a list's largest class can add nothing, so only the sets outside it meet the whole list.
-    placed = checkpoint(_with_leaders(index, links))
-    sizes = summarize(placed, ["list", "leader"], members="count(*)")
-    largest = summarize(sizes, ["list"], largest="max(struct(members, leader)).leader")
-    outsiders = join_salted(placed, largest, ["list"]).where("leader != largest")
-    met = join_salted(placed, project(outsiders, "list", other="node", other_leader="leader"), ["list"])
-    open_pairs = project(met.where("leader != other_leader"), a="greatest(node, other)", b="least(node, other)")
-    links = concat([links, _verified(open_pairs, sets, method)])
-
+    links = _link_lists(_index(sets, method), sets, method)
     members = checkpoint(_with_leaders(project(prints, "doc_id", "node"), links))
     classes = summarize(members, ["leader"], class_id="min(doc_id)")
     return project(join_salted(members, classes, ["leader"]), "doc_id", "class_id")
@@ -160,6 +147,30 @@ def _index(sets: DataFrame, method: SpotSigs) -> DataFrame:
     return project(rarest, "node", list=f"explode({lists})")
 
 
+def _link_lists(index: DataFrame, sets: DataFrame, method: SpotSigs) -> DataFrame:
+    """Enough of the matches ``(a, b)`` within the lists to connect every class.
+
+    In each step, a few pivots of each list meet the members of its other classes, and then leave it.
+    A list is done once it has one class left. So a family of near copies is joined up by its first
+    pivots, and its members never meet pair by pair.
+    """
+    links, pivots_per_list = literal_rows(index.sparkSession, {"a": "bigint", "b": "bigint"}, []), 1
+    placed = checkpoint(derive(index, leader="node"))
+    while True:
+        sizes = summarize(placed, ["list", "leader"], members="count(*)")
+        lists = summarize(sizes, ["list"], classes="count(*)", largest="max(struct(members, leader)).leader")
+        undecided = checkpoint(join_salted(placed, lists.where("classes > 1"), ["list"]))
+        if undecided.isEmpty():
+            return links
+        pivots = checkpoint(top_per_group(undecided.where("leader != largest"), "list", "node", pivots_per_list, "no"))
+        met = join_salted(undecided, project(pivots, "list", other="node", other_leader="leader"), ["list"])
+        pairs = project(met.where("leader != other_leader"), a="greatest(node, other)", b="least(node, other)")
+        links = concat([links, _verified(pairs, sets, method)])
+        remaining = project(undecided, "list", "node").join(pivots, ["list", "node"], "anti")
+        placed = checkpoint(_with_leaders(remaining, links))
+        pivots_per_list *= _PIVOT_GROWTH
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, method: SpotSigs) -> DataFrame:
     """The pairs ``(a, b)`` whose sets match."""
 
