@@ -28,7 +28,8 @@ def extract_main_text(pages: DataFrame, column: str = "html", sigma: float = 1.0
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space in page order. ``sigma`` is the width of the smoothing, in lines. A null
     page, or one without content, gives the empty text. Broken markup is read as far as it goes.
-    Rows are independent, so repeated rows get the same result, and nothing is shuffled.
+    Rows are independent, so repeated rows get the same result, and nothing is shuffled. Other
+    columns pass through, an earlier ``text`` is replaced, and no pages give no rows.
     """
     return pages.withColumn("text", map_texts(lambda html: main_text(html, sigma), "string", column))
 

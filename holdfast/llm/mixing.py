@@ -47,7 +47,8 @@ def plan_mix(
     The targets are those of :func:`source_targets`. A null source is a source like any other, and
     a null size counts as 0. Rows of size 0 are sampled too, unless their whole source is empty.
     Equal sizes are ordered by a seeded hash of ``key``, so reruns agree whatever the partitioning.
-    Repeated rows each have their own place in the line. ``docs`` is read twice and shuffled once.
+    Repeated rows each have their own place in the line. Columns named like the results are replaced,
+    and no rows give no rows. ``docs`` is read twice and shuffled once.
     """
     # The line is cut into runs of one size, and those into slices by hash. Each level sums over the
     # one below, so no task gets a whole source, or a whole group of copies.

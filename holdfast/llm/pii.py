@@ -76,6 +76,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     spans, which stay whatever the classifier says. It adds names, street addresses, birth dates,
     national and bank numbers, secrets, and other ways to write the base kinds. Spans are ordered by
     start, then by kind, and may overlap. A null or empty text has none. Rows are independent.
+    Earlier ``spans`` are replaced, and no documents give no rows.
     """
     return docs.withColumn("spans", map_texts(model.spans, _SPANS, "text"))
 

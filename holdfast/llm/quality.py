@@ -103,6 +103,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that a text is good, from the whole text and nothing else.
 
     A null text scores as the empty one, which is a chunk of padding. Equal texts score equally.
+    An earlier ``score`` is replaced, and no documents give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:

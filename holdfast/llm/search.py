@@ -46,7 +46,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_bytes: in
     go to the smaller id. Rows with a null id or vector take no part. Missing and null components
     count as 0. A repeated candidate takes several ranks, and a repeated query is answered each time.
     Scores are exact up to ``MAX_SCORE`` in either direction, and stop there. ``block_bytes`` bounds
-    the vectors and histograms of the queries that are searched together.
+    the vectors and histograms of the queries that are searched together. Other columns are ignored,
+    and without queries or candidates there are no rows.
     """
     spark = candidates.sparkSession
     candidates = store(_vectors(candidates))

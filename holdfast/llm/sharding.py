@@ -33,7 +33,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[s
     A shard is named ``s`` plus the leading hash bits of its rows' ``key``. It holds at most
     ``max_bytes``, except that a document which is larger than that is a shard by itself. No bit can
     part rows with equal or null keys, so where those exceed the limit they fill overflow pages,
-    whose names have a suffix. A null text has 0 bytes. ``docs`` is read twice.
+    whose names have a suffix. A null text has 0 bytes. Columns named like the results are replaced,
+    and no documents give no shards. ``docs`` is read twice.
     """
     address = f"shiftrightunsigned(xxhash64({quote_all(key)}), {64 - _HASH_BITS}) | {1 << _HASH_BITS}"
     rows = wrap(docs, address=address, n_bytes="bigint(coalesce(octet_length(text), 0))")

@@ -60,6 +60,7 @@ def near_duplicate_groups(
     Documents are linked where at most ``radius`` bits differ, and ``component_id`` is the smallest
     id that links lead to. Null texts count as empty, so all texts without words are one group.
     Repeated rows stay repeated. Null ids are passed over, so a group that has only those gets null.
+    Other columns are ignored, and no documents give no rows.
     """
     prints = checkpoint(docs.select("doc_id", _fingerprints(shingle_words)))
     firsts = _first_members(prints, "doc_id", radius, tile_rows)
@@ -72,6 +73,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of :func:`near_duplicate_groups`: that with the smallest id.
 
     A null id comes last, equal ids go by a hash of the text, and of repeated rows any one stays.
+    The rows keep all their columns, whatever their names.
     """
     members = derive(project(docs, "doc_id", "text"), member=_IDENTITY)
     prints = checkpoint(members.select("member", _fingerprints(shingle_words)))

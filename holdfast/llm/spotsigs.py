@@ -101,6 +101,7 @@ def compare_texts(frame: DataFrame, columns: Sequence[str] = ("text",), method:
     It holds the ``fingerprint`` (sorted signatures of eight bytes each), its ``length_partition``,
     the exact ``likeness`` to the first text, and whether that ``is_match``. Null counts as empty,
     and texts without words have the empty fingerprint and are fully alike. Rows are independent.
+    Columns named like the results are replaced, and no rows give no rows.
     """
 
     def compare(*texts: str) -> list[tuple]:
@@ -120,6 +121,7 @@ def matching_classes(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFram
 
     No match is missed. Null texts count as empty, and all texts without words are one class.
     Repeated rows stay repeated. Null ids are passed over, so a class that has only those gets null.
+    Other columns are ignored, and no documents give no rows.
     """
     found = map_texts(lambda text: method.signatures(text).view(np.int64), "array<bigint>", "text")
     prints = store(derive(docs.select("doc_id", found.alias("signatures")), node="xxhash64(signatures)"))
