@@ -7,6 +7,7 @@ import pytest
 from holdfast.operators import joins
 from holdfast.operators.components import connected_components
 from holdfast.operators.dbscan import dbscan
+from holdfast.operators.frames import summarize
 from holdfast.plans.segments.queries import dbscan_all_subscribers
 from tests.support import frame
 
@@ -69,6 +70,19 @@ def test_dense_cells_that_barely_touch_or_barely_miss(spark):
     assert cluster(spark, np.vstack(points)).dbscan_cluster.nunique() == 3
 
 
+def test_points_far_from_sparse_cells_are_never_grouped_by_location(spark, monkeypatch):
+    grouped = []
+
+    def watched(rows, by=(), /, **aggregates):
+        if "copies" in aggregates:
+            grouped.append(rows.count())
+        return summarize(rows, by, **aggregates)
+
+    monkeypatch.setattr("holdfast.operators.dbscan.summarize", watched)
+    cluster(spark, [*((no / 1000, 0.0) for no in range(100)), (9.0, 9.0)])
+    assert grouped == [1]
+
+
 def test_all_subscribers(spark, medium_tables):
     result = dbscan_all_subscribers(spark, medium_tables).toPandas()
     assert result.msno.nunique() == 2_000

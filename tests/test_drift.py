@@ -7,7 +7,7 @@ from holdfast.operators import distances, drift, drift_sketch
 from holdfast.operators.frames import derive, project
 from holdfast.plans.drift import queries
 from tests.awkward import log_line
-from tests.support import by_key, frame
+from tests.support import by_key, frame, physical_plan
 
 
 def numbers(spark, values):
@@ -104,3 +104,8 @@ def test_the_drift_job_alerts_and_tolerates_a_missing_log(spark, tmp_path):
     assert [row.drifted for row in check()] == [False] and not alerts
     log.write_text("\n".join(log_line(total_payment=paid + 60) for paid in range(100)))
     assert [row.drifted for row in check()] == [True] and len(alerts) == 1
+
+
+def test_a_log_that_is_read_once_is_not_stored(spark, small_tables, monkeypatch):
+    monkeypatch.delattr(queries, "checkpoint")
+    assert physical_plan(queries.proportion_drift(spark, small_tables)).count("from_json") == 1

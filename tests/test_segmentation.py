@@ -101,3 +101,8 @@ def test_the_ready_made_profiles_cover_the_cohort(spark, small_tables):
     density = queries.dbscan_profile(spark, small_tables).collect()
     assert {row.dbscan_cluster: row.user_count for row in density} == sample.dbscan_cluster.value_counts().to_dict()
     assert sum(row.user_count for row in queries.kmeans_profile(spark, small_tables).collect()) == len(sample) == 200
+
+
+def test_the_ready_made_analysis_places_every_subscriber(spark, small_tables):
+    table = queries.run_segmentation_analysis(spark, small_tables).toPandas()
+    assert table.shape == (200, 46) and table.msno.is_unique and set(table.kmeans_cluster) == set(range(5))

@@ -7,14 +7,17 @@ import time
 from collections import Counter
 from datetime import UTC, datetime
 from functools import partial
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.jobs import models
+from holdfast.operators import binned_drift
 from holdfast.operators.training import TrainingSettings
 from holdfast.plans.definitions import sql_definition
+from holdfast.plans.features import queries as feature_queries
 from holdfast.plans.inputs import feature_table, publish_model
 from holdfast.plans.serving.queries import score_request_stream
 from holdfast.schemas import REQUEST_FIELDS, SOURCE_TABLES
@@ -107,6 +110,32 @@ def test_the_monitor_alerts_once_the_log_has_drifted(spark, tmp_path):
     assert verdicts == [(datetime(2017, 3, 1, 10, 30, tzinfo=UTC), 100), (datetime(2017, 3, 1, 11, tzinfo=UTC), 200)]
 
 
+def test_the_monitor_recomputes_only_from_the_earliest_changed_hour(spark, monkeypatch, tmp_path):
+    baseline, checks, verdicts = frame(spark, "total_payment double", [(1,)]), [], binned_drift.cumulative_verdicts
+
+    def watched(counts, bins):
+        checks.append(counts.select("window_end").distinct().count())
+        return verdicts(counts, bins)
+
+    monkeypatch.setattr(binned_drift, "cumulative_verdicts", watched)
+    (tmp_path / "log").mkdir()
+    for batch, hours in enumerate([range(10, 15), [13]]):
+        # These log lines are made up for the test.
+        (tmp_path / "log" / str(batch)).write_text("\n".join(log_line(f"2017-03-01T{hour}:00:00Z") for hour in hours))
+        lines = stream_log_lines(spark, str(tmp_path / "log"))
+        result = drift.start_drift_monitor(lines, baseline, str(tmp_path / "job")).result()
+    assert checks == [5, 2] and sorted(row.line_count for row in result.collect()) == [1, 2, 3, 5, 6]
+
+
+def test_the_usage_stream_sizes_its_state_by_subscribers(spark, small_tables, monkeypatch):
+    started = MagicMock()
+    monkeypatch.setattr(feature_queries, "start_usage_features", started)
+    monkeypatch.setattr(feature_queries, "SUBSCRIBERS_PER_STORE", 10)
+    feature_queries.usage_features_stream(spark, small_tables)
+    subscribers = len(pq.read_table(f"{small_tables}/user_logs.parquet")["msno"].unique())
+    assert started.call_args.kwargs["state_partitions"] == pytest.approx(subscribers / 10, rel=0.2)
+
+
 @pytest.mark.parametrize("broadcast_rows", [10, 0])
 def test_unseen_text_shares_one_count_however_large_the_baseline(spark, monkeypatch, tmp_path, broadcast_rows):
     monkeypatch.setattr(drift, "MAX_BROADCAST_ROWS", broadcast_rows)
