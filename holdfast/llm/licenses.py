@@ -38,6 +38,8 @@ class Bands(NamedTuple):
 
 def plan_bands(similarity: float, recall: float) -> Bands:
     """Bands in which two sets of this Jaccard similarity collide with at least the probability ``recall``."""
+    if similarity == 1:
+        return Bands(1, 1)
     plans = [Bands(math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows)), rows) for rows in (3, 2, 1)]
     return next((plan for plan in plans if plan.count * plan.rows <= _HASH_BUDGET), plans[-1])
 
@@ -60,6 +62,9 @@ class _WindowIndex:
         self.containment = containment
         self.templates = [(name, frozenset(shingles.tolist())) for name, shingles in templates]
         self.stride = int(_STRETCH * max(len(shingles) for _, shingles in templates))
+        # A template of one shingle cannot straddle two windows, so its windows need no second half.
+        self.overlaps = int(self.stride > 1)
+        self.window = (1 + self.overlaps) * self.stride
         self.least_similarity = min(self._least_similarity(len(shingles)) for _, shingles in self.templates)
         self.bands = plan_bands(self.least_similarity, recall)
         random = np.random.default_rng(42)
@@ -75,7 +80,7 @@ class _WindowIndex:
 
     def _least_similarity(self, shingles: int) -> float:
         shared = math.ceil(self.containment * shingles - 1e-9)
-        return shared / (2 * self.stride + shingles - shared)
+        return shared / (self.window + shingles - shared)
 
     def _permuted(self, shingles: np.ndarray) -> np.ndarray:
         return (shingles >> 32 | 1).astype(np.uint32)[..., None] * self.multipliers
@@ -88,13 +93,13 @@ class _WindowIndex:
 
     def candidates(self, shingles: np.ndarray) -> set[tuple[int, int]]:
         """The first shingle of each window that shares a band with a template, with that template's number."""
-        windows = max(-(-len(shingles) // self.stride) - 1, 1)
+        windows = max(-(-len(shingles) // self.stride) - self.overlaps, 1)
         found = set()
         for first in range(0, windows, _WINDOWS_AT_ONCE):
             # Each half of a window is hashed once. Repeating the last shingle fills up the last half.
-            starts = np.arange(first, min(first + _WINDOWS_AT_ONCE, windows) + 1) * self.stride
+            starts = np.arange(first, min(first + _WINDOWS_AT_ONCE, windows) + self.overlaps) * self.stride
             halves = self._permuted(shingles.take(np.arange(self.stride)[:, None] + starts, mode="clip")).min(axis=0)
-            keys = self._band_keys(np.minimum(halves[:-1], halves[1:])).ravel()
+            keys = self._band_keys(np.minimum(halves[:-1], halves[1:]) if self.overlaps else halves).ravel()
             hits = self.sieve.take(keys & np.uint32(_SIEVE_SLOTS - 1)).nonzero()[0]
             for hit, key in zip(hits.tolist(), keys[hits].tolist()):
                 window, band = divmod(hit, self.bands.count)
@@ -105,7 +110,7 @@ class _WindowIndex:
     def passages(self, shingles: np.ndarray) -> Iterator[_Passage]:
         for start, number in self.candidates(shingles):
             name, template = self.templates[number]
-            window = shingles[start : start + 2 * self.stride].tolist()
+            window = shingles[start : start + self.window].tolist()
             shared = template.intersection(window)
             if (containment := len(shared) / len(template)) >= self.containment:
                 places = [start + window.index(shingle) for shingle in shared]
