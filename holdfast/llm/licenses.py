@@ -164,6 +164,7 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
 
     Places are code points, with the end excluded. Where templates overlap in a text, the one that
     is contained best wins, then the longer one, then the later name. A null or empty text has no
-    notice. Rows are independent, so repeated rows get the same result.
+    notice. Rows are independent, so repeated rows get the same result. Earlier ``notices`` are
+    replaced, and no documents give no rows.
     """
     return docs.withColumn("notices", map_texts((scanner or LicenseScanner()).scan, _MATCHES, "text"))

@@ -19,6 +19,7 @@ from holdfast.llm.frames import map_texts, unwrap, wrap
 from holdfast.llm.pii_labelers import LABELERS, describe
 from holdfast.llm.pii_patterns import find_candidates
 from holdfast.operators.frames import derive, summarize
+from holdfast.operators.sampling import sample_exactly
 from holdfast.scratch import checkpoint
 
 MAX_EXAMPLES = 100_000
@@ -112,8 +113,8 @@ def fit_span_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanMod
     votes = np.array([pattern.votes for pattern in patterns]).reshape(-1, len(LABELERS))
     reliabilities = estimate_reliabilities(votes, np.array([pattern.spans for pattern in patterns]))
 
-    drawn = derive(examples, draw="xxhash64(features)").orderBy("draw", "features").limit(max_examples)
-    sample = checkpoint(drawn).toArrow().sort_by("draw")
+    drawn = checkpoint(sample_exactly(examples, max_examples, key="features"))
+    sample = derive(drawn, place="xxhash64(features)").toArrow().sort_by("place")
     labels = soft_labels(pc.list_flatten(sample["votes"]).to_numpy().reshape(-1, len(LABELERS)), reliabilities)
     # Copies of one passage add little to what the first one teaches.
     weights = _logistic_regression(sample["features"].combine_chunks(), labels, 1 + np.log(sample["spans"].to_numpy()))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from holdfast import files
 from holdfast.llm.frames import map_texts, texts_of, unwrap, wrap
-from holdfast.operators.frames import derive, project, summarize
+from holdfast.operators.frames import project, summarize
+from holdfast.operators.sampling import sample_exactly
 from holdfast.scratch import checkpoint
 
 THRESHOLD = 0.3
@@ -126,8 +127,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: QualityTraining =
     text scores the same: the share of good labels, with one more of each kind counted in.
     """
     marks = summarize(labels.where("quality IN (0, 1)"), ["doc_id"], label="avg(quality)")
-    marks = derive(marks.join(project(docs, "doc_id").distinct(), "doc_id"), draw=f"xxhash64({training.seed}, doc_id)")
-    chosen = checkpoint(marks.orderBy("draw", "doc_id").limit(training.max_documents))
+    marks = checkpoint(marks.join(project(docs, "doc_id").distinct(), "doc_id"))
+    chosen = checkpoint(sample_exactly(marks, training.max_documents, training.seed, "doc_id"))
 
     def spread_chunks(text: str) -> bytes:
         chunks = chunks_of(text)
