@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from typing import Any, NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -85,10 +87,12 @@ def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame
     """The same stream in a copy of its session, so that its settings never reach the caller's other work."""
     caller = stream.sparkSession
     own = caller.newSession()
-    initial = own.conf.getAll
-    for name, value in {**caller.conf.getAll, **settings}.items():
-        if initial.get(name) != value:
+    for name, value in caller.conf.getAll.items() - own.conf.getAll.items():
+        # A session may list settings that were fixed when the application started, and so have no effect.
+        with suppress(AnalysisException):
             own.conf.set(name, value)
+    for name, value in settings.items():
+        own.conf.set(name, value)
     view = f"stream_{uuid.uuid4().hex}"
     stream.createGlobalTempView(view)
     try:

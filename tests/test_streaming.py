@@ -21,11 +21,13 @@ from holdfast.plans.features import queries as feature_queries
 from holdfast.plans.inputs import feature_table, publish_model
 from holdfast.plans.serving.queries import score_request_stream
 from holdfast.schemas import REQUEST_FIELDS, SOURCE_TABLES
+from holdfast.session import build_session
 from holdfast.sources.log_files import stream_log_lines
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.tables import read_table, stream_table, write_table
 from holdfast.streaming import drift, metrics, runner, scoring, usage
 from tests.awkward import log_line
+from tests.conftest import TEST_SETTINGS
 from tests.support import assert_same_rows, connect, frame, stopped_before_commit
 
 
@@ -178,6 +180,7 @@ def test_a_stream_never_changes_the_callers_settings(spark, arrive, monkeypatch,
         return start(*arguments)
 
     monkeypatch.setattr(runner, "start", watched)
+    build_session("holdfast tests", {**TEST_SETTINGS, "spark.executor.memory": "3g"})
     stream = metrics.start_sliding_throughput(arrive("score_requests", 0), str(tmp_path / "job"))
     stream.wait()
     assert seen == ["8"] and stream.query.lastProgress.stateOperators[0].numShufflePartitions == 4
