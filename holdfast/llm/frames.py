@@ -1,6 +1,6 @@
 """What the corpus operators share in their handling of DataFrames."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -41,14 +41,18 @@ def texts_of(column: pa.Array) -> Iterator[str]:
 
 def map_texts(function: Callable[..., Any], data_type: str, *columns: str) -> Column:
     """Apply a function to the texts of each row. They travel in Arrow batches, and null counts as empty."""
+    return map_slices(lambda *texts: map(function, *map(texts_of, texts)), data_type, *columns)
+
+
+def map_slices(function: Callable[..., Iterable], data_type: str, *columns: str) -> Column:
+    """Apply a function to an Arrow array of texts for each column. It yields one result per row."""
     result_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(result_type)
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                texts = map(texts_of, batch.slice(start, _ROWS_AT_ONCE).flatten())
-                yield pa.array(list(map(function, *texts)), arrow_type)
+                yield pa.array(list(function(*batch.slice(start, _ROWS_AT_ONCE).flatten())), arrow_type)
 
     arguments = (F.col(quote(name)).cast("string").alias(f"text_{no}") for no, name in enumerate(columns))
     return F.arrow_udf(on_texts, result_type)(F.struct(*arguments))

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import map_texts, store, unwrap, wrap
+from holdfast.llm.frames import map_slices, store, unwrap, wrap
 from holdfast.llm.tokens import ID_BYTES, Encoder, pack_ids
 from holdfast.operators.frames import concat, derive, project, summarize
 from holdfast.operators.joins import join_lookup
@@ -26,6 +26,7 @@ SEQUENCE_LENGTH = 2048
 
 _FAN_IN = 16
 _BINS_PER_TASK = 2**33
+_PIECES = "array<struct<start: bigint, ids: binary>>"
 _MERGED = "bin bigint, target bigint, shift bigint, load bigint, climbs boolean"
 
 
@@ -40,12 +41,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_LE
     encoder, end = Encoder.from_file(tokenizer_file), pack_ids([end_id])
     full = capacity * ID_BYTES
 
-    def pieces_of(text: str) -> list[tuple[int, bytes]]:
-        ids = encoder.encode(text) + end
+    def pieces_of(encoded: pa.Scalar) -> list[tuple[int, bytes]]:
+        ids = encoded.as_py() + end
         starts = [0, *range(len(ids) % full or full, len(ids), full)]
         return [(start // ID_BYTES, ids[start:stop]) for start, stop in zip(starts, [*starts[1:], len(ids)])]
 
-    pieces = map_texts(pieces_of, "array<struct<start: bigint, ids: binary>>", "text")
+    pieces = map_slices(lambda texts: map(pieces_of, encoder.encode(texts)), _PIECES, "text")
     return project(
         docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "cut")),
         "doc_id",

@@ -1,24 +1,26 @@
 """Token ids from a Hugging Face ``tokenizers`` file, as little-endian unsigned 32-bit integers."""
 
+import codecs
 import json
 import re
 import struct
 from collections.abc import Sequence
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_LATIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]++"
-_IS_LATIN_WORD = re.compile(_LATIN_WORD).fullmatch
-# A byte-level tokenizer never merges across the end of a word, the start of a word's leading space,
-# or the end of a lone line break. So the segments between those places can be encoded on their own.
-_SEGMENTS = re.compile(rf"{_LATIN_WORD}(?![^\x00-\x7f])|.+?(?:(?= \S)|(?<=\S\n)(?=\S)|\Z)", re.DOTALL).findall
+_IS_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+# In UTF-8, every white space character beyond ASCII starts with one of these.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 # Byte-level vocabularies spell unprintable bytes with the code points from 256 on.
-_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 # Together about 100 MB per Python worker.
 _MAX_REMEMBERED = 650_000
@@ -32,7 +34,7 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 class Encoder(dict):
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    It remembers the ids of the segments that it has seen, so that the tokenizer works only on new
+    It cuts texts into segments and remembers their ids, so that the tokenizer works only on new
     words. That shortcut is exact for plain byte-level tokenizers; any other gets whole texts.
     """
 
@@ -43,6 +45,7 @@ class Encoder(dict):
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added_words = any(map(_IS_LATIN_WORD, self.added_tokens))
         splitter = json.loads(definition)["pre_tokenizer"] or {}
         self.is_byte_level = (
             self.tokenizer.normalizer is None
@@ -58,22 +61,56 @@ class Encoder(dict):
     def __reduce__(self):
         return type(self), (self.definition,)
 
-    def encode(self, text: str) -> bytes:
-        if not self.is_byte_level or any(token in text for token in self.added_tokens):
-            return self._encode_whole(text)
-        return b"".join(map(self.__getitem__, _SEGMENTS(text)))
-
-    def _encode_whole(self, text: str) -> bytes:
-        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as one binary value. Null counts as empty."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        limits, data = _limits(texts), texts.buffers()[2]
+        starts = np.zeros(limits[-1] - limits[0] + 1, bool)
+        if self.is_byte_level:
+            starts[:-1] = _safe_cuts(np.frombuffer(data, np.uint8)[limits[0] : limits[-1]])
+        for token in self.added_tokens:
+            starts[:-1] &= ~pc.match_substring(texts, token).to_numpy(zero_copy_only=False).repeat(np.diff(limits))
+        starts[limits - limits[0]] = True
+        cuts = np.flatnonzero(starts) + limits[0]
+
+        segments = _divided(data, cuts, pa.large_string()).dictionary_encode()
+        distinct = pa.array(list(map(self.__getitem__, segments.dictionary.to_numpy(False))), pa.large_binary())
+        ids = distinct.take(segments.indices)
+        return _divided(ids.buffers()[2], _limits(ids)[np.searchsorted(cuts, limits)], pa.large_binary())
 
     def __missing__(self, segment: str) -> bytes:
-        if _IS_LATIN_WORD(segment):
-            spelled = segment.encode().decode("latin-1").translate(_SPELLING)
+        if self.is_byte_level and _IS_LATIN_WORD(segment) and not self.has_added_words:
+            spelled, _ = codecs.charmap_decode(segment.encode(), "strict", _SPELLING)
             ids = pack_ids([token.id for token in self.model.tokenize(spelled)])
         else:
-            ids = self._encode_whole(segment)
+            ids = pack_ids(self.tokenizer.encode(segment, add_special_tokens=False).ids)
         if len(segment) <= _LONGEST_REMEMBERED:
             if len(self) >= _MAX_REMEMBERED:
                 self.clear()
             self[segment] = ids
         return ids
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Which bytes start a segment that has the same ids on its own as within its text.
+
+    A byte-level tokenizer never merges across the end of a word, the start of a word's leading
+    space, or the end of a lone line break.
+    """
+    is_ascii = data < 0x80
+    is_letter = (data | 0x20) - ord("a") < 26
+    starts_visible = (data > 0x20) & np.logical_and.reduce([data != lead for lead in _WIDE_SPACE_LEADS])
+    cuts = np.zeros(len(data), bool)
+    cuts[1:] = is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
+    cuts[:-1] |= (data[:-1] == ord(" ")) & starts_visible[1:]
+    cuts[2:] |= (is_ascii & starts_visible)[:-2] & (data[1:-1] == ord("\n")) & starts_visible[2:]
+    return cuts
+
+
+def _limits(values: pa.Array) -> np.ndarray:
+    """Where each value starts in the array's bytes, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+
+
+def _divided(data: pa.Buffer, limits: np.ndarray, data_type: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(data_type, len(limits) - 1, [None, pa.py_buffer(limits), data])

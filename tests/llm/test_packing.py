@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,15 +43,16 @@ def sequence_loads(packed, capacity: int = 2048) -> list[int]:
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text())
-def test_remembered_words_give_the_tokenizers_own_ids(text):
-    assert ENCODER.encode(text) == pack_ids(TOKENIZER.encode(text, add_special_tokens=False).ids)
+@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text() | st.none(), max_size=5))
+def test_remembered_words_give_the_tokenizers_own_ids(texts):
+    wanted = [pack_ids(TOKENIZER.encode(text or "", add_special_tokens=False).ids) for text in texts]
+    assert ENCODER.encode(pa.array(["not in the slice", *texts])[1:]).to_pylist() == wanted
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Two  Words, twice"
     wanted = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert Encoder.from_file(path).encode(text) == pack_ids(wanted)
+    assert Encoder.from_file(path).encode(pa.array([text])).to_pylist() == [pack_ids(wanted)]
 
 
 def test_an_item_goes_to_the_tightest_bin_and_not_the_first():
