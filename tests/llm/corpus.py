@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.frames import derive
@@ -14,6 +15,9 @@ DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "
 # The names that the operators use for their working columns.
 CLASHING = ("row", "all", "bin", "load", "line", "slot", "home", "member", "draw", "before", "redacted", "odd.name")
 
+# Many examples, and no failure just because the machine is busy.
+thorough = settings(max_examples=1500, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+
 _COMMON = ("the", "of", "and", "to", "in", "is")
 _SYLLABLES = ("ba", "ké", "lo", "mu", "nä", "pi", "ro", "su", "ti", "vo", "wa", "ze")
 

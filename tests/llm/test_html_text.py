@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm import queries
 from holdfast.llm.html_text import extract_main_text, main_text
-from tests.llm.corpus import keeps_clashes, prose, stored_rows, with_clashes
+from tests.llm.corpus import keeps_clashes, prose, stored_rows, thorough, with_clashes
 from tests.support import frame, physical_plan
 
 PARAGRAPHS = ["Short.", prose(1, 80), "Yes.", prose(2, 60), prose(3, 40), "End."]
@@ -67,6 +67,7 @@ def test_references_white_space_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
+@thorough
 @given(st.lists(st.sampled_from([*"<>&x ", *TAGS, "<![", "<!--", "&#x110000;"])))
 def test_no_markup_raises(parts):
     text = main_text("".join(parts))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from holdfast.llm import licenses, queries
 from holdfast.llm.license_templates import TEMPLATES, Template
 from holdfast.llm.words import word_hashes, word_spans
-from tests.llm.corpus import documents, keeps_clashes, odd_rows, prose, reworded, stored_rows, with_clashes
+from tests.llm.corpus import documents, keeps_clashes, odd_rows, prose, reworded, stored_rows, thorough, with_clashes
 from tests.support import physical_plan
 
 SCANNER = licenses.LicenseScanner()
@@ -24,6 +24,7 @@ def containment_by_hand(template: str, text: str) -> float:
     return sum(f" {shingle} " in text for shingle in shingles) / len(shingles)
 
 
+@thorough
 @given(st.text())
 def test_words_and_their_places_agree(text):
     assert len(word_spans(text)) == len(word_hashes(text))

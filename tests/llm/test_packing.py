@@ -7,14 +7,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from holdfast.llm import packing, queries
 from holdfast.llm.tokens import Encoder, pack_ids
-from tests.llm.corpus import documents, keeps_clashes, odd_rows, stored_rows, with_clashes
+from tests.llm.corpus import documents, keeps_clashes, odd_rows, stored_rows, thorough, with_clashes
 from tests.support import frame
 
 TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -42,7 +42,7 @@ def sequence_loads(packed, capacity: int = 2048) -> list[int]:
     return list(loads.values())
 
 
-@settings(max_examples=1500, deadline=None)
+@thorough
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text() | st.none(), max_size=5))
 def test_remembered_words_give_the_tokenizers_own_ids(texts):
     wanted = [pack_ids(TOKENIZER.encode(text or "", add_special_tokens=False).ids) for text in texts]

@@ -7,12 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from holdfast.llm import pii, queries
 from holdfast.llm.pii_patterns import find_candidates
-from tests.llm.corpus import DOCUMENTS, documents, keeps_clashes, odd_rows, stored_rows, with_clashes
+from tests.llm.corpus import DOCUMENTS, documents, keeps_clashes, odd_rows, stored_rows, thorough, with_clashes
 from tests.support import frame
 
 PLAIN_PATTERNS = {
@@ -55,7 +55,7 @@ def base_by_hand(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: span[1])
 
 
-@settings(max_examples=1500, deadline=None)
+@thorough
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
     assert [span[:3] for span in pii.SpanModel({}, {}).spans(text)] == base_by_hand(text)

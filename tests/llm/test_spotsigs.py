@@ -10,7 +10,16 @@ from hypothesis import strategies as st
 from holdfast.llm import spotsigs
 from holdfast.llm.spotsigs import SpotSigs
 from holdfast.llm.words import COMMON_WORDS
-from tests.llm.corpus import documents, keeps_clashes, odd_rows, prose, reworded, smallest_reachable, with_clashes
+from tests.llm.corpus import (
+    documents,
+    keeps_clashes,
+    odd_rows,
+    prose,
+    reworded,
+    smallest_reachable,
+    thorough,
+    with_clashes,
+)
 
 
 def signatures_by_hand(text: str | None, chain_words: int = 4, spacing: int = 1) -> set[tuple]:
@@ -41,6 +50,7 @@ def test_a_menu_hardly_changes_a_fingerprint():
     assert SpotSigs().matches(*map(SpotSigs().signatures, (prose(1), f"{menu}\n{prose(1).upper()}\n{menu}")))
 
 
+@thorough
 @given(st.integers(0, 700), st.integers(0, 700), st.integers(0, 200), st.sampled_from([0.3, 0.5, 0.8, 1.0]))
 def test_pruning_loses_no_match(first, second, shift, threshold):
     a, b = np.arange(first, dtype=np.uint64), np.arange(shift, shift + second, dtype=np.uint64)
