@@ -9,7 +9,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -44,14 +43,15 @@ class Encoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.has_added_words = any(map(_IS_LATIN_WORD, self.added_tokens))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added_tokens = [token.content.encode() for token in added]
         splitter = json.loads(definition)["pre_tokenizer"] or {}
         self.is_byte_level = (
             self.tokenizer.normalizer is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
+            and not any(t.lstrip or t.rstrip or t.single_word or _IS_LATIN_WORD(t.content) for t in added)
         )
 
     @classmethod
@@ -67,9 +67,7 @@ class Encoder(dict):
         limits, data = _limits(texts), texts.buffers()[2]
         starts = np.zeros(limits[-1] - limits[0] + 1, bool)
         if self.is_byte_level:
-            starts[:-1] = _safe_cuts(np.frombuffer(data, np.uint8)[limits[0] : limits[-1]])
-        for token in self.added_tokens:
-            starts[:-1] &= ~pc.match_substring(texts, token).to_numpy(zero_copy_only=False).repeat(np.diff(limits))
+            starts[:-1] = _safe_cuts(data[limits[0] : limits[-1]].to_pybytes(), self.added_tokens)
         starts[limits - limits[0]] = True
         cuts = np.flatnonzero(starts) + limits[0]
 
@@ -79,7 +77,7 @@ class Encoder(dict):
         return _divided(ids.buffers()[2], _limits(ids)[np.searchsorted(cuts, limits)], pa.large_binary())
 
     def __missing__(self, segment: str) -> bytes:
-        if self.is_byte_level and _IS_LATIN_WORD(segment) and not self.has_added_words:
+        if self.is_byte_level and _IS_LATIN_WORD(segment):
             spelled, _ = codecs.charmap_decode(segment.encode(), "strict", _SPELLING)
             ids = pack_ids([token.id for token in self.model.tokenize(spelled)])
         else:
@@ -91,12 +89,13 @@ class Encoder(dict):
         return ids
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _safe_cuts(text: bytes, added_tokens: Sequence[bytes]) -> np.ndarray:
     """Which bytes start a segment that has the same ids on its own as within its text.
 
     A byte-level tokenizer never merges across the end of a word, the start of a word's leading
-    space, or the end of a lone line break.
+    space, or the end of a lone line break. An added token stays whole, and with the white space before it.
     """
+    data = np.frombuffer(text, np.uint8)
     is_ascii = data < 0x80
     is_letter = (data | 0x20) - ord("a") < 26
     starts_visible = (data > 0x20) & np.logical_and.reduce([data != lead for lead in _WIDE_SPACE_LEADS])
@@ -104,6 +103,10 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     cuts[1:] = is_letter[:-1] & is_ascii[1:] & ~is_letter[1:]
     cuts[:-1] |= (data[:-1] == ord(" ")) & starts_visible[1:]
     cuts[2:] |= (is_ascii & starts_visible)[:-2] & (data[1:-1] == ord("\n")) & starts_visible[2:]
+    for token in added_tokens:
+        place = -1
+        while (place := text.find(token, place + 1)) >= 0:
+            cuts[max(place - 1, 0) : place + len(token)] = False
     return cuts
 
 
