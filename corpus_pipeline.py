@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm import mixing, packing, pii, quality, simhash
+from holdfast.llm.frames import store
 from holdfast.llm.queries import SOURCE_WEIGHTS, quality_model, read_corpus_table, token_pieces
 from holdfast.scratch import scratch_folder
 from holdfast.session import build_session
@@ -38,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
-    packed = packing.pack(token_pieces(docs))
+    # Stored in between, so that a task never needs a Python worker for each of the two steps at once.
+    packed = packing.pack(store(token_pieces(docs)))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
