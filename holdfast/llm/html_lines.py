@@ -11,6 +11,7 @@ from html.parser import HTMLParser
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 CONTAINERS = frozenset("article body center div form html main section td".split())
+LANDMARKS = frozenset({"article", "main"})
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _OTHER_BLOCKS = frozenset("address br details dl fieldset figure hgroup hr ol summary table tr ul".split())
@@ -20,6 +21,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_CONTROLS = frozenset("button input select textarea".split())
 # The start of one of these ends an open element of its own kind, if nothing but inline markup lies between.
 _SELF_ENDING = frozenset("a dd dt li td th tr".split())
 
@@ -37,6 +39,9 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])").findall
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
+# The parser raises on a reference of thousands of digits. Eight that count are already beyond every character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MOST_LINK_SHARE = 0.7
 
 
 @dataclass(eq=False)
@@ -49,6 +54,7 @@ class Element:
     is_furniture: bool
     start: int
     stop: int = 0
+    has_control: bool = False
 
     @property
     def kind(self) -> tuple[str, str]:
@@ -65,17 +71,27 @@ class Line:
     tags: int
     link_chars: int
 
+    @property
+    def is_mostly_links(self) -> bool:
+        return self.link_chars > _MOST_LINK_SHARE * len(self.text)
+
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines, and its block elements with parents before children. The first stands for the page."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines, reader.elements
 
 
+def _meaning(tag: str, attributes: dict[str, str | None]) -> str:
+    """The landmark that a plain container stands for by its role or its microdata, or else its own tag."""
+    role = "main" if attributes.get("itemprop") == "articleBody" else attributes.get("role")
+    return role if role in LANDMARKS and tag in ("div", "section") else tag
+
+
 def _names_furniture(attributes: dict[str, str | None]) -> bool:
-    if attributes.get("role") in _FURNITURE_ROLES:
+    if attributes.get("role") in _FURNITURE_ROLES or attributes.get("aria-hidden") == "true":
         return True
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         words = [word.lower() for word in _NAME_WORDS(name)]
@@ -106,6 +122,7 @@ class _LineReader(HTMLParser):
         if is_block:
             self._end_line()
         self.tags += 1
+        self.block.has_control |= tag in _CONTROLS
         if tag in _VOID:
             return
 
@@ -118,7 +135,10 @@ class _LineReader(HTMLParser):
         self.stack.append((tag, self.block, hides))
         self.open_tags[tag] += 1
         self.hidden += hides
-        if is_block:
+        # A custom element, whose name has a hyphen, is a block where it is marked as furniture.
+        if is_block or (is_named and "-" in tag):
+            self._end_line()
+            tag = _meaning(tag, attributes)
             is_furniture = tag in _FURNITURE_TAGS or (is_named and tag not in ("html", "body", "main"))
             self.block = Element(tag, attributes.get("class") or "", self.block, is_furniture, len(self.lines))
             self.elements.append(self.block)

@@ -7,19 +7,18 @@ them, so that its headings and short paragraphs stay although they are sparse.
 """
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from holdfast.llm.frames import map_texts
-from holdfast.llm.html_lines import CONTAINERS, HEADINGS, PROSE, Element, Line, read_lines
+from holdfast.llm.html_furniture import furniture_lines
+from holdfast.llm.html_lines import CONTAINERS, HEADINGS, LANDMARKS, PROSE, Element, Line, read_lines
 
 # How much more dense text counts inside an <article> or <main>, and again right behind a page's title.
 _PROMINENCE = 4
 _TITLE_REACH = 3
-_MOST_LINK_SHARE = 0.7
-_LONGEST_LABEL = 60
 
 
 def extract_main_text(pages: DataFrame, column: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -36,8 +35,7 @@ def extract_main_text(pages: DataFrame, column: str = "html", sigma: float = 1.0
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     lines, elements = read_lines(html)
-    furniture = _furniture(lines, elements)
-    may_stay = [line.element not in furniture and not _is_link_list(line) for line in lines]
+    may_stay = [not is_furniture for is_furniture in furniture_lines(lines, elements)]
     chars = np.where(may_stay, [len(line.text) - line.link_chars for line in lines], 0)
     if not chars.any():
         return ""
@@ -62,52 +60,6 @@ def split_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _is_link_list(line: Line) -> bool:
-    is_running_text = line.element.tag == "p" or line.element.tag in HEADINGS
-    return not is_running_text and line.link_chars > _MOST_LINK_SHARE * len(line.text)
-
-
-def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """The elements that the page marks as no part of its article, with all inside them.
-
-    Marks are overruled where they cover the article itself: around a ``<main>``, around a title
-    with most of the page's text, and on the title in an article's own header.
-    """
-    chars_before = np.cumsum([0, *(len(line.text) for line in lines)])
-    holds_main, holds_title = set(), set()
-    for element in reversed(elements):
-        for tag, holders in (("main", holds_main), ("h1", holds_title)):
-            if element.tag == tag or element in holders:
-                holders.add(element.parent)
-
-    comments, furniture, in_article = _comment_entries(lines, elements), set(), set()
-    for element in elements:
-        is_most = 2 * (chars_before[element.stop] - chars_before[element.start]) > chars_before[-1]
-        wraps_article = element in holds_main or (element in holds_title and is_most and element.tag != "header")
-        is_article_title = element.tag == "h1" and element.parent in in_article
-        is_marked = element.is_furniture or (element in comments and element not in holds_title)
-        if (element.parent in furniture and not is_article_title) or (is_marked and not wraps_article):
-            furniture.add(element)
-        if element.parent in in_article or (element.tag in ("article", "main") and element not in furniture):
-            in_article.add(element)
-    return furniture
-
-
-def _comment_entries(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """Unmarked reader comments: like siblings that each start with a short label, such as their author's name."""
-    siblings = defaultdict(list)
-    for element in elements:
-        if element.tag in CONTAINERS and element.tag != "td" and element.stop - element.start > 1:
-            siblings[element.parent, element.kind].append(element)
-
-    def is_labelled(element: Element) -> bool:
-        label, text = lines[element.start], lines[element.start + 1]
-        is_set_apart = label.element.tag not in HEADINGS and label.element.kind != text.element.kind
-        return is_set_apart and len(label.text) <= _LONGEST_LABEL
-
-    return {entry for group in siblings.values() if len(group) > 1 and all(map(is_labelled, group)) for entry in group}
-
-
 class _Layout:
     """Where on a page the dense text lies. A line's *holder* is the nearest container of several lines."""
 
@@ -117,7 +69,7 @@ class _Layout:
         page = elements[0]
         self.holder, self.landmark = {page: page}, {page: None}
         for element in elements[1:]:
-            is_landmark = element.tag in ("article", "main")
+            is_landmark = element.tag in LANDMARKS
             gathers_lines = element.tag in CONTAINERS and element.stop - element.start > 1
             self.holder[element] = element if is_landmark or gathers_lines else self.holder[element.parent]
             self.landmark[element] = element if is_landmark else self.landmark[element.parent]
@@ -172,11 +124,20 @@ class _Layout:
     def _trimmed(self, region: list[int], core: Element) -> list[int]:
         """Cut off the lines at either end that are neither prose nor marked up like the densest line.
 
-        Where the article lies bare in the page, the containers before and after it go too.
+        Paragraphs of links go there too. So do, where the article lies bare in the page, the
+        containers and the copyright line before and after it.
         """
-        own = [no for no in region if self._holder_of(no) is core] if self._is_whole_page(core) else region
-        usual = self.lines[max(own, key=self.dense_chars.__getitem__)].element.kind
-        kept = [no for no in own if self._is_prose(no) or self.lines[no].element.kind == usual]
+        is_bare = self._is_whole_page(core)
+        own = [no for no in region if self._holder_of(no) is core] if is_bare else region
+        densest = self.lines[max(own, key=self.dense_chars.__getitem__)]
+
+        def belongs(line: Line) -> bool:
+            if line is densest or line.element.tag in HEADINGS:
+                return True
+            is_trim = line.is_mostly_links or (is_bare and line.text.startswith("©"))
+            return not is_trim and (line.element.tag in PROSE or line.element.kind == densest.element.kind)
+
+        kept = [no for no in own if belongs(self.lines[no])]
         return [no for no in region if kept[0] <= no <= kept[-1]]
 
     def _holder_of(self, line_no: int) -> Element:

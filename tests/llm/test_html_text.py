@@ -43,7 +43,25 @@ LAYOUTS = {
     "furnished": f"<article><header><h1>Title</h1><p>by nobody</p></header><script>a = '</p>'</script>{BODY}{LINKS}"
     f'<p hidden>x</p><form><p>Sign up</p></form><footer>Tags</footer><div class="comment">{LONG}</div></article>',
 }
-TAGS = sorted(set(re.findall("<[^>]+>", "".join(LAYOUTS.values()))))
+# These have no title that would lead to the article.
+UNTITLED = {
+    "form around all": f'<form><div class="menu">{LINKS}</div><div>{BODY}</div></form>',
+    "wrapper named after its sidebar": f'<div class="content-sidebar"><div>{BODY}</div><aside>{LONG}</aside></div>',
+    "article in a named wrapper": f'<div class="sidebar-right"><article>{BODY}</article></div><p>Imprint',
+    "named article": f'<article class="post comments-open">{BODY}</article><footer>{LONG}</footer>',
+    "role": f'<div role="main">{BODY}</div><div class="x"><p>About<p>{LONG}</div>',
+    "microdata": f'<div itemprop="articleBody">{BODY}</div><div class="x"><p>About<p>{LONG}</div>',
+    "inner marks": f'<article><div aria-hidden="true">Menu</div>{BODY}<my-box class="ad">Buy</my-box></article>',
+    "advert label": f"<article><div><span>Advertisement</span><p>Buy now</p></div>{BODY}</article>",
+    "comment heading": f"<div>{BODY}<h3>12 comments</h3><p>{LONG}<h4>Reply</h4><p>{LONG}</div>",
+    "wrapped heading": f"<div>{BODY}</div><div><div><h3>Kommentare (2)</h3></div><p>{LONG}<p>{LONG}</div>",
+    "nested articles": f"<article>{BODY}<article><p>{LONG}</article><article><p>{LONG}</article></article>",
+    "listed comments": f"<div>{BODY}</div><ol><li><b>ann</b><p>{LONG}</li><li><b>bob</b><p>{LONG}</li></ol>",
+    "paragraphs of links": f'<div><p><a href="/">Home</a> | <a href="/a">About</a></p>{BODY}<p><a>Next</a></div>',
+    "prompt": f"<div><p>We use cookies. {LONG}</p><button>OK</button></div><div>{BODY}</div>",
+    "copyright line": f"{BODY}<p>&copy; 2020 Nobody",
+}
+TAGS = sorted(set(re.findall("<[^>]+>", "".join([*LAYOUTS.values(), *UNTITLED.values()]))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -51,6 +69,30 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(f"<html><head><title>Tab</title><style>p {{}}</style></head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("layout", UNTITLED)
+def test_articles_without_a_title(layout):
+    assert main_text(f"<body>{UNTITLED[layout]}") == ARTICLE.removeprefix("Title ")
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<p>Advertisement</p><p>We use cookies.</p><p>&copy; 2020 Nobody</p>",
+        "<ol><li><b>First</b><p>Stir.</p></li><li><b>Then</b><p>Bake.</p></li></ol>",
+        "<h2>Comments on the draft</h2><p>None.</p><table><tr><th>Comments<td>Two</table>",
+    ],
+    ids=range(3),
+)
+def test_article_text_that_resembles_furniture_stays(part):
+    words = html.unescape(re.sub("<[^>]*>", " ", part)).split()
+    for tag in ("article", "div"):
+        assert main_text(f"{LINKS}<{tag}><h1>Title</h1>{BODY}{part}</{tag}>") == " ".join([ARTICLE, *words])
+
+
+def test_a_page_of_furniture_has_no_text():
+    assert main_text(f'<nav>{LINKS}</nav><div class="sidebar"><p>{LONG}</div><footer><nav>a</nav>b</footer>') == ""
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -60,15 +102,16 @@ def test_the_whole_article_and_nothing_else(layout):
         ("<p>one <a href=x>link</a> <!-- no --><![odd]>here</p><p>cut <a href='", "one link here cut"),
         ("<nav>only a menu</nav><script>never closed", ""),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
+        (f"<p title='&#{'9' * 5000};'>&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_references_white_space_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
 @thorough
-@given(st.lists(st.sampled_from([*"<>&x ", *TAGS, "<![", "<!--", "&#x110000;"])))
+@given(st.lists(st.sampled_from([*"<>&x ", *TAGS, "<![", "<!--", "&#x110000;", "comments", "cookies", "©"])))
 def test_no_markup_raises(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
