@@ -14,7 +14,8 @@
 
 An operator on documents reads ``text`` and, where it says so, ``doc_id`` and ``source``. Other
 columns pass through, except that a column named like one of the results is replaced by it.
-An empty table gives an empty result with the usual columns.
+An empty table gives an empty result with the usual columns. Bytes of a text that are not valid UTF-8
+are read as U+FFFD; a text that passes through unchanged keeps them.
 
 Nothing else in the library imports this package.
 """

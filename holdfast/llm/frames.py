@@ -34,6 +34,11 @@ def store(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession))
 
 
+def valid_text(column: str) -> Column:
+    """A text column that Python can decode. Spark lets invalid UTF-8 through, which becomes U+FFFD here."""
+    return F.make_valid_utf8(F.col(quote(column)).cast("string"))
+
+
 def texts_of(column: pa.Array) -> Iterator[str]:
     """The texts of a batch, one at a time. Null counts as empty."""
     return (text.as_py() or "" for text in column)
@@ -54,5 +59,5 @@ def map_slices(function: Callable[..., Iterable], data_type: str, *columns: str)
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 yield pa.array(list(function(*batch.slice(start, _ROWS_AT_ONCE).flatten())), arrow_type)
 
-    arguments = (F.col(quote(name)).cast("string").alias(f"text_{no}") for no, name in enumerate(columns))
+    arguments = (valid_text(name).alias(f"text_{no}") for no, name in enumerate(columns))
     return F.arrow_udf(on_texts, result_type)(F.struct(*arguments))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import files
-from holdfast.llm.frames import map_texts, texts_of, unwrap, wrap
+from holdfast.llm.frames import map_texts, texts_of, unwrap, valid_text, wrap
 from holdfast.operators.frames import project, summarize
 from holdfast.operators.sampling import sample_exactly
 from holdfast.scratch import checkpoint
@@ -111,7 +111,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         # Rounding hides the last digits, in which matrix products differ with the size of a batch.
         return pa.array(model.probabilities([chunks_of(text) for text in texts_of(texts)]).round(10))
 
-    return docs.withColumn("score", F.arrow_udf(score, "double")(F.col("text").cast("string")))
+    return docs.withColumn("score", F.arrow_udf(score, "double")(valid_text("text")))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
