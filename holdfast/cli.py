@@ -54,6 +54,7 @@ OPTIONS = {
     "seed": {"help": "seed of all sampling", "type": int},
     "folds": {"help": "number of cross-validation folds", "type": int},
     "trees": {"help": "most boosted trees", "type": int},
+    "min_trees": {"help": "trees that are grown however early the loss stops falling", "type": int},
     "validation_share": {"help": "share of the rows that decides when to stop; 0 grows all trees", "type": float},
     "tolerance": {"help": "stop once a tree lowers the loss by less than this share", "type": float},
     "rows_per_task": {"help": "training rows per partition", "type": int},

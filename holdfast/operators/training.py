@@ -36,11 +36,13 @@ class TrainingSettings:
 
     MLlib grows trees by depth (5 gives at most 32 leaves), samples columns per node, and has no
     L1 or L2 penalty on leaves. ``trees`` is a limit: boosting stops at the first tree that lowers the
-    loss on ``validation_share`` of the rows by less than the share ``tolerance``. With a
+    loss on ``validation_share`` of the rows by less than the share ``tolerance``. On a few hundred
+    rows one tree can fail by chance, so a stop before ``min_trees`` is overruled. With a
     ``validation_share`` of 0, all trees are grown.
     """
 
     trees: int = 1000
+    min_trees: int = 8
     validation_share: float = 0.2
     tolerance: float = 0.001
     learning_rate: float = 0.05
@@ -60,7 +62,7 @@ class TrainingSettings:
 class ConvergingTrees(Estimator):
     """MLlib's boosted trees, grown until a slice of the rows, chosen by key, stops gaining from them.
 
-    With ``refit``, that many trees are then grown again on all rows, the slice included.
+    With ``refit``, or after too early a stop, the trees are grown again on all rows, the slice included.
     """
 
     def __init__(self, settings: TrainingSettings, refit: bool):
@@ -93,7 +95,8 @@ class ConvergingTrees(Estimator):
         (sides,) = summarize(rows, sides=f"count(DISTINCT {_JUDGES})").first()
         sliced = rows if sides == 2 else concat([rows, derive(rows, **{_JUDGES: f"NOT {_JUDGES}"})])
         converged = trees.fit(sliced, {trees.validationIndicatorCol: _JUDGES})
-        return trees.setMaxIter(converged.getNumTrees).fit(rows) if self.refit else converged
+        wanted = max(converged.getNumTrees, min(settings.min_trees, settings.trees))
+        return trees.setMaxIter(wanted).fit(rows) if self.refit or wanted > converged.getNumTrees else converged
 
 
 def churn_pipeline(inputs: Sequence[str], settings: TrainingSettings, refit: bool = True) -> Pipeline:

@@ -72,7 +72,7 @@ def test_default_scores_reach_their_accuracy_on_a_small_cohort(spark, medium_tab
     folds = queries.stratified_folds(spark, medium_tables)
     held_out = queries.out_of_fold_predictions(spark, medium_tables).toArrow()
     assert_same_rows(held_out.select(folds.columns), folds)
-    assert pairwise_auc(held_out.to_pandas()) >= 0.65
+    assert pairwise_auc(held_out.to_pandas()) >= 0.74
     assert pairwise_auc(queries.score_subscribers(spark, medium_tables).join(folds, "msno").toPandas()) >= 0.75
 
 
@@ -86,7 +86,7 @@ def test_the_final_trees_are_grown_on_all_rows(spark, features, monkeypatch):
     monkeypatch.setattr(GBTClassifier, "_fit", recorded)
     data = TrainingSet.of(spark.read.parquet(features), TrainingSettings())
     trees = data.fit().stages[-1].getNumTrees
-    assert fits == [(True, 1000, data.size), (False, trees, data.size)]
+    assert fits == [(True, 1000, data.size), (False, trees, data.size)] and trees >= data.settings.min_trees
 
 
 def test_every_category_has_its_own_code_unless_pooling_is_asked_for(spark):
