@@ -3,9 +3,10 @@
 Only a document that is longer than a sequence is cut (Ding et al., ICML 2024). Each task packs its
 own pieces by best-fit decreasing. The bins that come out nearly full are final. The others climb a
 tree of further best-fit steps, in which each counts as one item. Only a bin's number and load
-travel through that tree, so no token is shuffled.
+travel through that tree, and the pieces of final bins are never joined or shuffled.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import partial
@@ -70,11 +71,11 @@ def pack(
     schema = project(rows, "row", bin="length", offset="length", load="length").schema.toNullable()
     placed = store(rows.mapInArrow(partial(_pack_locally, capacity), schema))
 
-    final_load = capacity * nearly_full
-    underfull = project(placed.where(f"offset = 0 AND load < {final_load}"), "bin", "load")
-    moves = _merge_bins(underfull, capacity, final_load, merge_width)
-    moved = join_lookup(placed, moves, ["bin"], moves.count(), "left")
-    return unwrap(moved, sequence_id="coalesce(target, bin)", offset="offset + coalesce(shift, 0)")
+    final_load = math.ceil(capacity * nearly_full)
+    final, underfull = placed.where(f"load >= {final_load}"), placed.where(f"load < {final_load}")
+    moves = _merge_bins(project(underfull.where("offset = 0"), "bin", "load"), capacity, final_load, merge_width)
+    moved = join_lookup(underfull, moves, ["bin"], moves.count(), "left")
+    return unwrap(concat([final, moved]), sequence_id="coalesce(target, bin)", offset="offset + coalesce(shift, 0)")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def _pack_locally(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         first_bin += len(lengths)
 
 
-def _merge_bins(bins: DataFrame, capacity: int, final_load: float, width: int) -> DataFrame:
+def _merge_bins(bins: DataFrame, capacity: int, final_load: int, width: int) -> DataFrame:
     """Each ``bin`` that joins another one, with that ``target`` and the ``shift`` of its offsets there."""
 
     def merge(group: pa.Table) -> pa.Table:

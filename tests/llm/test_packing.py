@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from holdfast.llm import packing, queries
 from holdfast.llm.tokens import Encoder, pack_ids
+from holdfast.operators.joins import join_salted
 from tests.llm.corpus import documents, keeps_clashes, odd_rows, stored_rows, thorough, with_clashes
 from tests.support import frame
 
@@ -87,6 +88,18 @@ def test_underfull_bins_merge_over_several_levels(spark):
     assert len(sequence_loads(packed, 200)) == 1
 
 
+def test_pieces_of_final_bins_stay_out_of_the_shuffle(spark, monkeypatch):
+    shuffled = []
+
+    def join_unbroadcast(rows, lookup, on, lookup_rows, how):
+        shuffled.extend(each.row.length for each in rows.collect())
+        return join_salted(rows, lookup, on, how)
+
+    monkeypatch.setattr(packing, "join_lookup", join_unbroadcast)
+    pieces = spark.range(8, numPartitions=2).selectExpr("IF(id % 4 = 0, 5, 10) AS length")
+    assert sequence_loads(packing.pack(pieces, capacity=10).collect(), 10) == [10] * 7 and shuffled == [5, 5]
+
+
 def test_no_documents_give_no_sequences(spark):
     assert packing.pack(queries.token_pieces(documents(spark, []))).collect() == []
 
