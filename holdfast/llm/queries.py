@@ -22,6 +22,28 @@ SOURCE_WEIGHTS = (5, 2, 1)
 # A fifth of the labels is never learned from, so that the classifier can be judged on it.
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
+# What nearest_vectors returns, in DuckDB's dialect. It sorts all scores, so it suits only the small tables of tests.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT row_number() OVER () AS row_no, vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT
+        wanted.row_no,
+        wanted.vec_id AS query_id,
+        found.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(wanted.vector, found.vector)]), 0)::BIGINT AS score
+    FROM vectors AS wanted
+    JOIN vectors AS found ON found.vec_id != wanted.vec_id
+    WHERE wanted.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(folder, name))

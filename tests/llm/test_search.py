@@ -2,10 +2,14 @@ import math
 import random
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.llm import queries, search
 from tests.llm.corpus import stored_rows, with_clashes
+from tests.support import assert_same_rows
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -30,6 +34,17 @@ def test_the_embeddings_have_the_neighbours_of_a_full_sort(spark, small_tables):
     assert Counter(map(tuple, found)) == top_by_hand([row for row in rows if row[0] % 50 == 0], rows)
 
 
+def test_the_query_equals_its_sql_also_with_unusable_and_repeated_rows(spark, medium_tables, tmp_path):
+    stored = pq.read_table(f"{medium_tables}/embeddings.parquet", columns=["vec_id", "embedding"])
+    vectors = [None, [], [1.0, None], [math.nan], [math.inf], [3.0, -2.0]]
+    odd = pa.table({"vec_id": [*range(-300, 0, 50), None], "embedding": [*vectors, [9.0]]}, stored.schema)
+    embeddings = pa.concat_tables([stored, stored.slice(0, 60), odd])
+    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    with duckdb.connect() as duck:
+        expected = duck.register("embeddings", embeddings).sql(queries.NEAREST_VECTORS_SQL).to_arrow_table()
+    assert_same_rows(queries.nearest_vectors(spark, str(tmp_path)), expected)
+
+
 def test_ties_repeats_and_extreme_vectors_over_several_blocks(spark, like_a_cluster):
     chance = random.Random(4)
     rows = [(no, [3, -1, 2] if no % 3 else [chance.randint(-4, 4) for _ in range(3)]) for no in range(300)]
