@@ -8,9 +8,9 @@ from holdfast.functions.churn import IS_LABELLED, predicts_churn
 from holdfast.functions.dates import utc_date
 from holdfast.functions.numbers import to_number
 from holdfast.functions.sql import quote
-from holdfast.operators.frames import name_of, project, stack_numbers, summarize, with_every_column
+from holdfast.operators.frames import derive, name_of, project, stack_numbers, summarize, with_every_column
 from holdfast.operators.joins import join_salted
-from holdfast.operators.ordering import running_sum, scan
+from holdfast.operators.ordering import group_sum, running_sum, scan
 from holdfast.schemas import KEY, LABEL
 
 # Aggregates over the rows of _label_counts. The area is the Mann-Whitney statistic.
@@ -39,6 +39,30 @@ def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     return summarize(_label_counts(values, by), by, **_AUC)
 
 
+def gains_table(scored: DataFrame, score: str, bands: int = 10) -> DataFrame:
+    """What a campaign reaches that contacts subscribers from the highest score down, in bands of equal size.
+
+    ``share_contacted``, ``share_caught`` of all churners, and their ratio ``lift`` include the bands above.
+    Equal scores all join the band of the first of them, so ``lowest_score`` serves as a threshold, and a
+    band that is left empty has no row. Rows without a label or a score take no part.
+    """
+    values = project(scored.where(IS_LABELLED), LABEL, value=to_number(quote(score))).where("value IS NOT NULL")
+    counts = summarize(values, ["value"], tied="count(*)", churned=f"count_if({LABEL} = 1)")
+    placed = scan(counts, [], ["value"], through=running_sum("tied"), total=group_sum("tied"))
+    banded = summarize(
+        derive(placed, band=f"int((total - through) * {bands} div total) + 1"),
+        ["band"],
+        subscribers="sum(tied)",
+        churned="sum(churned)",
+        lowest_score="min(value)",
+        mean_score="sum(value * tied) / sum(tied)",
+        churn_rate="sum(churned) / sum(tied)",
+    )
+    so_far = "try_divide(sum({0}) OVER (ORDER BY band), sum({0}) OVER ())".format
+    reached = derive(banded, share_contacted=so_far("subscribers"), share_caught=so_far("churned"))
+    return derive(reached, lift="share_caught / share_contacted")
+
+
 def feature_auc(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The area under the ROC curve that each column reaches as a score on its own."""
     counts = _label_counts(stack_numbers(frame, columns, LABEL), ["column_no"])

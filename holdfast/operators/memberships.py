@@ -182,6 +182,31 @@ def promotion_runs(billing: DataFrame, grace_days: int = GRACE_DAYS) -> DataFram
     return derive(dated, outcome=outcome).drop("run", LABEL, "horizon")
 
 
+def membership_spells(billing: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Each unbroken stretch of a membership, from a purchase to the first expiry that was not renewed in time.
+
+    No purchase expires before its own day. Churn shows only once the grace period is over, so a spell is
+    observed up to ``grace_days`` before the newest billing day. One that began later has null ``observed_days``.
+    """
+    states = _membership_states(billing, grace_days, auto_renews="bool_or(NOT cancels AND is_auto_renew <=> 1)")
+    terms = derive(states.where("bought"), end_date="greatest(day, effective_expiry)")
+    lapses = f"count_if(datediff(renewal_date, end_date) > {grace_days}) OVER ({_BACKWARDS} ROWS UNBOUNDED PRECEDING)"
+    spells = summarize(
+        derive(terms, spell=lapses),
+        [KEY, "spell"],
+        start_date="min(day)",
+        end_date="max_by(end_date, day)",
+        purchase_dates="count(*)",
+        began_with_auto_renew="min_by(auto_renews, day)",
+    )
+    settled = summarize(_dated_events(billing), settled=f"date_sub(max(day), {grace_days})").scalar()
+    return derive(
+        spells.withColumn("settled", settled),
+        has_churned="end_date <= settled",
+        observed_days="IF(start_date <= settled, datediff(least(end_date, settled), start_date), NULL)",
+    ).drop("spell", "settled")
+
+
 def label_agreement(supplied: DataFrame, derived: DataFrame) -> DataFrame:
     """Count the subscribers of two labelled cohorts by the pair of labels that they have."""
     name = first_match([(f"{LABEL} = 1", "churn"), (f"{LABEL} = 0", "stay")], "unlabelled")

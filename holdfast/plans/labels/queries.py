@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import memberships
+from holdfast.operators import memberships, survival
 from holdfast.sources.tables import read_table
 
 
@@ -34,3 +34,13 @@ def cancellation_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 def promo_run_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Follow each run of free promotions to its end, and tell whether the subscriber then paid or churned."""
     return memberships.promotion_runs(read_table(spark, tables, "billing_events"))
+
+
+def membership_spells(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut each billing history into unbroken stretches of membership, and tell which have ended in churn."""
+    return memberships.membership_spells(read_table(spark, tables, "billing_events"))
+
+
+def retention_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate the share of memberships that outlasts each number of days, with and without automatic renewal."""
+    return survival.retention_curve(membership_spells(spark, tables), ["began_with_auto_renew"])

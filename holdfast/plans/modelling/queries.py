@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.dates import month_end
 from holdfast.jobs import models
-from holdfast.operators import churn_model, churn_rates, memberships, rfm, sampling
+from holdfast.operators import churn_model, churn_rates, evaluation, memberships, rfm, sampling
 from holdfast.operators.churn_model import PROBABILITY, with_probability
 from holdfast.operators.features import build_features, look_up
 from holdfast.operators.frames import project
@@ -42,6 +42,11 @@ def out_of_fold_predictions(spark: SparkSession, tables: str, settings: Training
     return TrainingSet.of(settled_features(spark, tables), settings, folded=True).out_of_fold_predictions()
 
 
+def churn_gains(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
+    """Size a retention campaign: the churners that each further tenth of the out-of-fold scores reaches."""
+    return evaluation.gains_table(out_of_fold_predictions(spark, tables, settings), PROBABILITY)
+
+
 def out_of_time_predictions(spark: SparkSession, tables: str, settings: TrainingSettings = _DEFAULTS) -> DataFrame:
     """Back-test across time: train on the cohort that billing gives two months earlier."""
     histories = read_histories(spark, tables)
