@@ -23,12 +23,15 @@ from holdfast.operators.frames import concat, derive, project, summarize
 from holdfast.operators.preprocessing import FeaturePreparer, FeaturePreparerModel, input_columns
 from holdfast.operators.sampling import draw, stratified_folds
 from holdfast.schemas import DEFAULT_SEED, FEATURE_TABLE, KEY, LABEL
-from holdfast.scratch import checkpoint
+from holdfast.scratch import brief_checkpoint, checkpoint
 from holdfast.session import concurrently
 
 _WEIGHT = "_weight"
 _JUDGES = "_judges"
 
+# Enough to keep a core busy while some fits are between two tree levels.
+_TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -70,9 +73,13 @@ class ConvergingTrees(Estimator):
         self.settings, self.refit = settings, refit
 
     def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        judges = f"{draw(KEY, self.settings.seed, 'convergence')} < {literal(self.settings.validation_share)}"
+        # MLlib reads its input several times per fit, and sends the input's plan with each task of each tree level.
+        with brief_checkpoint(project(dataset, INPUT_VECTOR, LABEL, _WEIGHT, **{_JUDGES: judges})) as rows:
+            return self._grow(rows)
+
+    def _grow(self, rows: DataFrame) -> GBTClassificationModel:
         settings = self.settings
-        judges = f"{draw(KEY, settings.seed, 'convergence')} < {literal(settings.validation_share)}"
-        rows = project(dataset, INPUT_VECTOR, LABEL, _WEIGHT, **{_JUDGES: judges})
         trees = GBTClassifier(
             featuresCol=INPUT_VECTOR,
             labelCol=LABEL,
@@ -155,7 +162,10 @@ class TrainingSet:
         return churn_pipeline(self.inputs, self.settings, refit=without_fold is None).fit(weighted)
 
     def out_of_fold_predictions(self) -> DataFrame:
-        """Score each fold with a model that was fitted on the other folds. The fits run together."""
+        """Score each fold with a model that was fitted on the other folds.
+
+        Each running fit caches its own copy of the rows, so only as many run together as keep the cores busy.
+        """
         if self.size < 2:
             raise ValueError("Cross-validation needs at least two labelled rows")
 
@@ -163,5 +173,6 @@ class TrainingSet:
             scored = with_probability(self.rows.where(f"fold = {fold}"), self.fit(without_fold=fold))
             return project(scored, KEY, LABEL, "fold", PROBABILITY)
 
-        folds = range(1, self.settings.folds + 1)
-        return concat(concurrently(self.rows.sparkSession, [partial(held_out, fold) for fold in folds]))
+        spark, folds = self.rows.sparkSession, range(1, self.settings.folds + 1)
+        at_once = math.ceil(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism / self.rows.rdd.getNumPartitions())
+        return concat(concurrently(spark, [partial(held_out, fold) for fold in folds], at_once))

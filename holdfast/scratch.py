@@ -5,6 +5,8 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,5 +42,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, and cut its lineage. The files go when the application ends."""
     shared_folder(frame.sparkSession)
     stored = frame.checkpoint()
-    files.remove_on_exit(frame.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    files.remove_on_exit(frame.sparkSession, _folder_of(stored))
     return stored
+
+
+@contextmanager
+def brief_checkpoint(frame: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`checkpoint`, for rows that are read inside the block only. The files go when it ends."""
+    stored = checkpoint(frame)
+    try:
+        yield stored
+    finally:
+        files.remove(frame.sparkSession, _folder_of(stored))
+
+
+def _folder_of(stored: DataFrame) -> str:
+    return stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()

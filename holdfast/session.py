@@ -24,11 +24,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark work at the same time and return the results in order."""
+def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark work at the same time, or so many ``at_once``, and return the results in order."""
     tasks = list(tasks)
     if len(tasks) < 2:
         return [task() for task in tasks]
-    with ThreadPoolExecutor(len(tasks)) as pool:
+    with ThreadPoolExecutor(at_once or len(tasks)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

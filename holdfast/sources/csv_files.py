@@ -23,6 +23,8 @@ _INTEGER = literal(r"\A *[+-]?\d+ *\z")
 _DECIMAL = literal(r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z")
 _FIELD_AND_COMMA = literal(r'("(?:[^"]++|"")*+"(?=,)|[^,]*+),')
 _QUOTED = literal(r'\A"(?:[^"]++|"")*+"\z')
+# Fields of these forms need no further pattern: their cast is null exactly if they do not fit their type.
+_PLAIN_FIELDS = {"string": r'[^,"]*', "bigint": r"-?\d*", "double": r"-?\d{0,18}(?:\.\d+)?"}
 _HEADER = "header"
 _HEADER_READERS = 32
 
@@ -84,6 +86,31 @@ def check_lines(lines: DataFrame, names: str, schema: Schema) -> DataFrame:
     has_lost_one = f"{has_all_fields} AND {filled} < size(array_remove(_fields, ''))"
     leftmost = f"get(filter({names}, (name, no) -> {is_bad}), 0)"
     blamed = derive_once(typed, column_name=f"IF({has_lost_one}, {leftmost}, NULL)")
+    return _with_reason(blamed, has_all_fields)
+
+
+def _check_in_order(lines: DataFrame, names: Sequence[str], schema: Schema) -> DataFrame:
+    """As :func:`check_lines`, for lines that all have the schema's columns in the order of ``names``.
+
+    With the order known, one pattern vouches for all fields of a plain line, each of them is cast once,
+    and the search for the column at fault is part of the generated code.
+    """
+    plain_line = literal(rf"\A{','.join(_PLAIN_FIELDS[schema[name]] for name in names)}\z")
+    texts = {name: f"get(_fields, {no})" for no, name in enumerate(names)}
+
+    def value(text: str, data_type: str) -> str:
+        may_fit = f"{text} RLIKE {_INTEGER}" if data_type == "bigint" else _fits(text, data_type)
+        return f"IF({text} != '' AND (_plain OR {may_fit}), try_cast({text} AS {data_type}), NULL)"
+
+    split = derive(lines, _fields=split_fields("line"), _plain=f"line RLIKE {plain_line}")
+    typed = derive(split, **{name: value(texts[name], data_type) for name, data_type in schema.items()})
+    has_all_fields = f"size(_fields) = {len(names)}"
+    leftmost = first_match([(f"{quote(name)} IS NULL AND {text} != ''", name) for name, text in texts.items()])
+    blamed = derive_once(typed, column_name=f"IF({has_all_fields}, {leftmost}, NULL)")
+    return _with_reason(blamed, has_all_fields).drop("_plain")
+
+
+def _with_reason(blamed: DataFrame, has_all_fields: str) -> DataFrame:
     reason = first_match([(f"NOT {has_all_fields}", "field_count"), ("column_name IS NOT NULL", "bad_value")])
     return derive(blamed, reason=reason).drop("_fields")
 
@@ -121,7 +148,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     def read(names: Sequence[str], headers: dict[str, str]) -> DataFrame:
         lines = project(spark.read.text(list(headers)), file_name="_metadata.file_path", line="value")
         is_header = f"line IN ({', '.join(map(literal, sorted(set(headers.values()))))})"
-        checked = check_lines(lines.where("line != ''"), literal(names), schema)
+        checked = _check_in_order(lines.where("line != ''"), names, schema)
         return derive(checked, reason=f"IF({is_header}, {literal(_HEADER)}, reason)")
 
     return concat(read(*layout) for layout in layouts.items())

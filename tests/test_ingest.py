@@ -5,11 +5,12 @@ import gzip
 import pyarrow.parquet as pq
 import pytest
 
+from holdfast.functions.sql import literal
 from holdfast.jobs.ingest import RejectedLineError, ingest
 from holdfast.operators.frames import project
 from holdfast.operators.rollups import activity_windows
 from holdfast.schemas import CAPTURE_TABLES, SOURCE_TABLES
-from holdfast.sources.csv_files import HeaderError, accepted_rows, infer_schema, read_csv
+from holdfast.sources.csv_files import HeaderError, accepted_rows, check_lines, infer_schema, read_csv
 from holdfast.sources.deliveries import delivered_rows, rejected_delivery_lines, unpack_delivery
 from holdfast.sources.tables import read_table
 from tests.support import frame, physical_plan
@@ -60,6 +61,26 @@ def test_even_strict_ingestion_reads_each_byte_once(spark, load):
     assert len(text) <= bytes_read() - before < 1.5 * len(text)
 
 
+def test_the_integers_of_a_file_are_cast_once_and_its_faults_found_without_a_loop(spark, tmp_path):
+    path, schema = tmp_path / "billing.csv", SOURCE_TABLES["billing_events"]
+    path.write_text(",".join(schema) + "\n")
+    plan = physical_plan(read_csv(spark, str(path), schema))
+    assert plan.count("try_cast(") == list(schema.values()).count("bigint")
+    assert "filter(" not in plan
+
+
+def test_plain_and_awkward_fields_get_the_same_verdict_in_files_and_deliveries(spark, tmp_path):
+    fields = ["", " ", "0", "007", "-1", "+1", " 1 ", "\t1", "1\x01", "-", "--1", "1-", ".", "-.5", "1.", "1.5", "1e3"]
+    fields += ["1e999", "9" * 400, str(2**63), str(-(2**63)), "1d", "NaN", "\u0661", "x", '"1"', '""', '"a,""b"', '"']
+    lines = [f"{secs},{key},{plays}" for secs in fields for key in ("a", "", '"b,c"', "d,e") for plays in fields]
+    names, schema = ["secs", "msno", "plays"], {"msno": "string", "plays": "bigint", "secs": "double"}
+    path = tmp_path / "plays.csv"
+    path.write_text("\n".join([",".join(names), *lines, "1,a"]))
+    wanted = check_lines(frame(spark, "line string", [*zip(lines), ("1,a",)]), literal(names), schema)
+    found = read_csv(spark, str(path), schema).where("reason IS DISTINCT FROM 'header'").drop("file_name")
+    assert found.columns == wanted.columns and found.collect() == wanted.collect()
+
+
 def test_a_file_with_only_a_header_gives_an_empty_table(load):
     load("msno,is_churn\na,1\n")
     assert [rows.count() for rows in load("msno,is_churn\n")] == [0, 0]

@@ -1,4 +1,5 @@
 import logging
+import threading
 from dataclasses import replace
 
 import pandas as pd
@@ -6,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
+from holdfast import files
 from holdfast.jobs import models
 from holdfast.jobs.features import look_up_keys, write_features
 from holdfast.operators import churn_model, evaluation
@@ -89,6 +91,40 @@ def test_the_final_trees_are_grown_on_all_rows(spark, features, monkeypatch):
     assert fits == [(True, 1000, data.size), (False, trees, data.size)] and trees >= data.settings.min_trees
 
 
+def test_the_trees_read_inputs_that_are_encoded_once_and_not_kept(spark, features, monkeypatch):
+    inputs, fit = [], GBTClassifier._fit
+
+    def recorded(trees, rows):
+        inputs.append(rows._jdf.queryExecution().logical())
+        return fit(trees, rows)
+
+    monkeypatch.setattr(GBTClassifier, "_fit", recorded)
+    data = TrainingSet.of(spark.read.parquet(features), TINY)
+    model = data.fit()
+    assert [plan.nodeName() for plan in inputs] == ["LogicalRDD"] * 2
+    (folder,) = {plan.rdd().getCheckpointFile().get() for plan in inputs}
+    assert not files.exists(spark, folder)
+    assert with_probability(data.rows, model).where("churn_probability BETWEEN 0 AND 1").count() == data.size
+
+
+def test_folds_take_turns_when_one_fit_keeps_the_cores_busy(spark, features, monkeypatch):
+    threads, fit = set(), TrainingSet.fit
+
+    def recorded(data, without_fold):
+        threads.add(threading.get_ident())
+        return fit(data, without_fold)
+
+    monkeypatch.setattr(TrainingSet, "fit", recorded)
+    data = TrainingSet.of(spark.read.parquet(features), replace(TINY, folds=2, rows_per_task=500), folded=True)
+    scores = []
+    for cores, at_once in ((1, 1), (8, 2)):
+        threads.clear()
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(data.out_of_fold_predictions())
+        assert len(threads) == at_once
+    assert_same_rows(*scores)
+
+
 def test_every_category_has_its_own_code_unless_pooling_is_asked_for(spark):
     table = project(spark.range(400), msno="string(id)", is_churn="id % 2", city="IF(id < 90, id, 0)")
     encoders = (TrainingSet.of(table, replace(TINY, min_rows_per_category=rows)).fit().stages[1] for rows in (1, 2))
