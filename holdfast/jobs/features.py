@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from holdfast import files
 from holdfast.operators import validation
-from holdfast.operators.features import build_feature_snapshots, build_features, look_up
-from holdfast.operators.frames import literal_rows, summarize
+from holdfast.operators.features import build_feature_snapshots, build_features, features_from_totals, look_up
+from holdfast.operators.frames import literal_rows, observe, summarize
 from holdfast.schemas import DEFAULT_SNAPSHOT, KEY
 from holdfast.session import concurrently
 from holdfast.sources.tables import COMPRESSION, read_histories, read_stored, read_table, write_table
@@ -18,10 +18,24 @@ from holdfast.sources.tables import COMPRESSION, read_histories, read_stored, re
 SNAPSHOTS_PER_SCAN = 4
 
 
-def write_features(spark: SparkSession, tables: str, output: str, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:
-    """Replace the feature table at ``output`` by that of the cohort in the folder ``tables``."""
-    features = build_features(read_table(spark, tables, "cohort"), read_histories(spark, tables), snapshot)
-    return write_table(features, output)
+def write_features(
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    snapshot: date = DEFAULT_SNAPSHOT,
+    totals: DataFrame | None = None,
+    written: Observation | None = None,
+) -> DataFrame:
+    """Replace the feature table at ``output`` by that of the cohort in the folder ``tables``.
+
+    Given the ``totals`` of its events at this snapshot, no event is read. ``written`` gets the number of ``rows``.
+    """
+    cohort, histories = read_table(spark, tables, "cohort"), read_histories(spark, tables)
+    if totals is None:
+        features = build_features(cohort, histories, snapshot)
+    else:
+        features = features_from_totals(cohort, histories.members, totals, snapshot)
+    return write_table(observe(features, written, rows="count(*)") if written else features, output)
 
 
 def backfill_features(spark: SparkSession, tables: str, output: str, snapshots: Sequence[date]) -> DataFrame:
@@ -49,11 +63,12 @@ def look_up_keys(spark: SparkSession, features: str, keys: Sequence[str], fall_b
 
 
 class Validation(NamedTuple):
-    """The checked table, the stored count of failures per rule, and the stored failure cases."""
+    """The checked table, the stored count of failures per rule, the stored failure cases, and the rows with any."""
 
     features: DataFrame
     report: DataFrame
     failures: DataFrame
+    broken_rows: int
 
     def passed(self) -> bool:
         return self.report.first().table_passed
@@ -63,12 +78,13 @@ def validate_features(
     spark: SparkSession, features: str, output: str, rules: Sequence[validation.Rule] = validation.FEATURE_RULES
 ) -> Validation:
     """Check the stored feature table, and write the report and every failure case to ``output``."""
-    table = read_stored(spark, features)
+    table, seen = read_stored(spark, features), Observation()
+    counted = observe(table, seen, broken_rows=f"count_if({validation.breaks_a_rule(table, rules)})")
     report, failures = concurrently(
         spark,
         [
             lambda: write_table(validation.validate(table, rules), files.join(output, "report.parquet")),
-            lambda: write_table(validation.failure_cases(table, rules), files.join(output, "failures.parquet")),
+            lambda: write_table(validation.failure_cases(counted, rules), files.join(output, "failures.parquet")),
         ],
     )
-    return Validation(table, report, failures)
+    return Validation(table, report, failures, seen.get["broken_rows"])

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from holdfast import files
 from holdfast.functions.sql import ddl
-from holdfast.operators.frames import derive
+from holdfast.operators.frames import derive, observe
 from holdfast.operators.rollups import BILLING_DATE, LOG_DATE
 from holdfast.schemas import SOURCE_TABLES
 from holdfast.session import concurrently
@@ -33,18 +33,27 @@ class Ingested(NamedTuple):
 
 
 def ingest(
-    spark: SparkSession, sources: Mapping[str, str], tables: str, strict: bool = False, by_day: bool = False
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    tables: str,
+    strict: bool = False,
+    by_day: bool = False,
+    written: Mapping[str, Observation] | None = None,
 ) -> dict[str, Ingested]:
     """Replace each source's table in the folder ``tables`` by the rows of its CSV files.
 
     Rejected lines are set aside under ``rejected``, with file and reason; with ``strict`` the first
     one raises instead. All sources are checked, in order, before any table is replaced.
     ``by_day`` partitions the two event tables by date, so that later jobs open only the days they need.
+    A source's observation in ``written`` gets the number of its accepted ``rows``.
     """
     checked = {name: csv_files.read_csv(spark, path, SOURCE_TABLES[name]) for name, path in sources.items()}
     staging = files.join(tables, f"_ingest-{uuid.uuid4().hex}")
     try:
-        conversions = [partial(_convert, name, lines, staging, by_day) for name, lines in checked.items()]
+        conversions = [
+            partial(_convert, name, lines, staging, by_day, (written or {}).get(name))
+            for name, lines in checked.items()
+        ]
         rejected = dict(zip(checked, concurrently(spark, conversions)))
         for lines in rejected.values() if strict else ():
             if fault := lines.first():
@@ -55,7 +64,7 @@ def ingest(
         files.remove(spark, staging)
 
 
-def _convert(name: str, lines: DataFrame, staging: str, by_day: bool) -> DataFrame:
+def _convert(name: str, lines: DataFrame, staging: str, by_day: bool, written: Observation | None) -> DataFrame:
     """Parse a source once, into one folder of accepted rows and one of rejected lines. Returns the latter."""
     fates = {"fate": f"IF({IS_REJECTED}, 'rejected', 'accepted')"}
     if by_day and name in _DATE_COLUMNS:
@@ -63,6 +72,8 @@ def _convert(name: str, lines: DataFrame, staging: str, by_day: bool) -> DataFra
     # The columns that describe a rejected line stay null, and so take no room, beside an accepted row.
     sorted_out = derive(lines, **fates, **{column: f"IF({IS_REJECTED}, {column}, NULL)" for column in _REJECTED})
     rows = sorted_out.hint("rebalance", *fates) if len(fates) > 1 else sorted_out
+    if written:
+        rows = observe(rows, written, rows="count_if(fate = 'accepted')")
     rows.write.parquet(files.join(staging, name), partitionBy=list(fates), compression=COMPRESSION)
     stored = lines.sparkSession.read.schema(ddl(_REJECTED)).parquet(files.join(staging, name, "fate=rejected"))
     return csv_files.without_headers(stored)

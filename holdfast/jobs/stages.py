@@ -7,18 +7,19 @@ from datetime import date
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from holdfast import files
 from holdfast.jobs.features import validate_features, write_features
 from holdfast.jobs.ingest import ingest
 from holdfast.jobs.models import train
+from holdfast.operators.features import event_totals
 from holdfast.operators.training import TrainingSettings
-from holdfast.operators.validation import FEATURE_RULES, breaks_a_rule
+from holdfast.operators.validation import FEATURE_RULES
 from holdfast.schemas import DEFAULT_SNAPSHOT, SOURCE_TABLES
 from holdfast.session import concurrently
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.tables import table_path
+from holdfast.sources.tables import read_histories, read_stored, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,7 @@ class Workspace:
     It is skipped while those and its settings still match, so a missing or half-written output
     makes it run again. Each source is ingested by a step of its own. With ``by_day``, the event tables
     are partitioned by date, so that the features open only the days up to their snapshot.
+    The events are totalled by a step of their own too, so a new cohort or member file does not read them again.
     """
 
     spark: SparkSession
@@ -70,6 +72,10 @@ class Workspace:
     def tables(self) -> str:
         return files.join(self.folder, "tables")
 
+    @property
+    def totals(self) -> str:
+        return files.join(self.folder, "event_totals.parquet")
+
     @property
     def features(self) -> str:
         return files.join(self.folder, "features.parquet")
@@ -127,18 +133,24 @@ class Workspace:
         return True, outcome
 
     def _ingest(self, name: str) -> _Outcome:
-        ingested = ingest(self.spark, {name: self.sources[name]}, self.tables, by_day=self.by_day)[name]
-        return _Outcome(ingested.table.count(), table_path(self.tables, name))
+        written = Observation()
+        ingest(self.spark, {name: self.sources[name]}, self.tables, by_day=self.by_day, written={name: written})
+        return _Outcome(written.get["rows"], table_path(self.tables, name))
+
+    def _total_events(self) -> _Outcome:
+        write_table(event_totals(read_histories(self.spark, self.tables), self.snapshot), self.totals)
+        return _Outcome(0, self.totals)
 
     def _build_features(self) -> _Outcome:
-        return _Outcome(write_features(self.spark, self.tables, self.features, self.snapshot).count(), self.features)
+        events = [table_path(self.tables, name) for name in ("billing_events", "user_logs")]
+        self._run_step(_Step("event_totals", events, self.snapshot.isoformat(), self._total_events))
+        totals, written = read_stored(self.spark, self.totals), Observation()
+        write_features(self.spark, self.tables, self.features, self.snapshot, totals, written)
+        return _Outcome(written.get["rows"], self.features)
 
     def _validate(self) -> _Outcome:
         result = validate_features(self.spark, self.features, self.validation)
-        if result.passed():
-            return _Outcome(0, self.validation)
-        broken = result.features.where(breaks_a_rule(result.features))
-        return _Outcome(broken.count(), self.validation, succeeded=False)
+        return _Outcome(result.broken_rows, self.validation, succeeded=result.passed())
 
     def _train(self) -> _Outcome:
         version = train(self.spark, self.features, self.models, self.training)

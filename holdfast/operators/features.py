@@ -81,6 +81,23 @@ def build_features(
     return _finish(joined, histories, literal(snapshot), cohort.columns)
 
 
+def event_totals(histories: Histories, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:
+    """The billing and listening totals of everybody with an event up to the snapshot. They serve any cohort."""
+    billing, listening = (
+        rollups.total(rollups.as_of(events, date_column, snapshot), measures_at(snapshot))
+        for events, date_column, measures_at in histories.event_tables()
+    )
+    return billing.join(listening, KEY, "full")
+
+
+def features_from_totals(
+    cohort: DataFrame, members: DataFrame, totals: DataFrame, snapshot: date = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """The feature table of a labelled cohort, from the :func:`event_totals` of the same snapshot."""
+    totalled = rollups.with_billing_dates(cohort.join(totals, KEY, "left"), literal(snapshot))
+    return project(build_features(totalled, Histories(members), snapshot), *FEATURE_TABLE)
+
+
 def build_feature_snapshots(
     cohort: DataFrame, histories: Histories, snapshots: Sequence[date]
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -59,6 +59,14 @@ def summarize(frame: DataFrame, by: Sequence[str] = (), /, **aggregates: str) ->
     return frame.groupBy(*map(quote, by)).agg(*map(F.expr, _named(aggregates)))
 
 
+def observe(frame: DataFrame, observation: Observation, /, **aggregates: str) -> DataFrame:
+    """The same rows. Their first action also computes the aggregates, which ``observation.get`` waits for.
+
+    Observe after the last shuffle: an earlier stage counts again when it is rerun for a lost executor.
+    """
+    return frame.observe(observation, *map(F.expr, _named(aggregates)))
+
+
 def concat(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

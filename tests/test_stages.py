@@ -1,15 +1,20 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from holdfast.cli import main
+from holdfast.jobs import features as feature_jobs
 from holdfast.jobs.models import run_history
 from holdfast.jobs.stages import Workspace
+from holdfast.operators.features import build_features
 from holdfast.operators.training import TrainingSettings
 from holdfast.schemas import SOURCE_TABLES
 from holdfast.sources.model_store import ModelStore
+from holdfast.sources.tables import read_histories, read_table, write_table
+from tests.support import assert_same_rows
 
 TRAINING = TrainingSettings(trees=1, max_depth=1, folds=2)
 COHORT = [f"u{no},{no % 2}" for no in range(8)]
@@ -32,6 +37,15 @@ def outcomes(workspace: Workspace, stage: str = "train") -> list[tuple]:
     return [result[1:] for result in workspace.run(stage)]
 
 
+def assert_features_follow_the_tables(workspace: Workspace) -> None:
+    spark, tables = workspace.spark, workspace.tables
+    outcome = outcomes(workspace, "features")[-1]
+    wanted = build_features(read_table(spark, tables, "cohort"), read_histories(spark, tables), workspace.snapshot)
+    stored = spark.read.parquet(workspace.features).toArrow()
+    assert_same_rows(stored, wanted)
+    assert outcome == ("done", stored.num_rows)
+
+
 def test_a_failed_validation_blocks_training_until_the_data_is_fixed(spark, workspace, tmp_path):
     deliver(tmp_path, "cohort", [*COHORT, "unlabelled,"])
     assert outcomes(workspace) == [("done", 10), ("done", 9), ("failed", 1), ("blocked", None)]
@@ -55,6 +69,49 @@ def test_a_stage_runs_again_if_its_output_is_damaged_or_its_settings_change(work
     assert outcomes(replace(workspace, snapshot=date(2017, 1, 31)), "features") == [("skipped", None), ("done", 8)]
 
 
+def test_a_new_cohort_or_member_file_reads_no_event_again(workspace, tmp_path):
+    deliver(tmp_path, "cohort", COHORT[2:])
+    workspace.run("features")
+    totals = set(Path(workspace.totals).iterdir())
+
+    deliver(tmp_path, "cohort", COHORT[:4])
+    deliver(tmp_path, "members", ["u1,5,30,female,7,20150101"])
+    with patch.object(feature_jobs, "write_table", wraps=write_table) as write:
+        assert_features_follow_the_tables(workspace)
+    read = {Path(file).parent.stem for file in write.call_args.args[0].inputFiles()}
+    assert read == {"cohort", "members", "event_totals"} and set(Path(workspace.totals).iterdir()) == totals
+
+
+def test_totals_follow_the_events_and_the_snapshot_on_odd_rows(workspace, tmp_path):
+    workspace.run("features")
+    # Made up for the test: repeated and missing keys, empty fields and an impossible date.
+    deliver(tmp_path, "cohort", [*COHORT, "u1,0", ",1", "u9,"])
+    deliver(tmp_path, "members", ["u1,5,30,,7,20150101", "u1,,,,,", ",1,20,male,3,20150231"])
+    logs = ["u2,20170120,1,0,0,0,4,5,900.5"] * 2 + ["u1,20170227,,,,,,,", "u3,20161399,1,1,1,1,1,1,-5", ",,,,,,,,1"]
+    deliver(tmp_path, "user_logs", logs)
+    assert_features_follow_the_tables(workspace)
+
+    january = replace(workspace, snapshot=date(2017, 1, 31))
+    assert_features_follow_the_tables(january)
+    next(Path(january.totals).glob("part-*")).write_bytes(b"")
+    deliver(tmp_path, "cohort", COHORT)
+    assert_features_follow_the_tables(january)
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_rows_are_counted_without_a_pass_of_their_own(spark, workspace, tmp_path, monkeypatch, by_day):
+    workspace = replace(workspace, by_day=by_day)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("A table was read only to count it"))
+    # Made up for the test: u1 comes twice and breaks two rules each time, and the last line is rejected.
+    deliver(tmp_path, "cohort", ["u0,0", "u1,7", "u1,7", ",1", "u2,maybe"])
+    deliver(tmp_path, "billing_events", ["u1,3,30,149,-149,1,20170210,20170312,0"])
+    assert outcomes(workspace, "validate") == [("done", 5), ("done", 4), ("failed", 3)]
+
+    for name in ("cohort", "billing_events"):
+        deliver(tmp_path, name, [])
+    assert outcomes(workspace, "validate") == [("done", 0)] * 3
+
+
 def test_the_command_line_fails_with_the_validation(spark, workspace, tmp_path, capsys):
     deliver(tmp_path, "cohort", ["a,7"])
     sources = [f"--{name.replace('_', '-')}={path}" for name, path in workspace.sources.items()]
