@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from holdfast.functions.churn import IS_LABELLED
 from holdfast.functions.sql import literal
@@ -19,7 +19,7 @@ from holdfast.operators.churn_model import (
     widest_category,
     with_probability,
 )
-from holdfast.operators.frames import concat, derive, project, summarize
+from holdfast.operators.frames import concat, derive, observe, project, summarize
 from holdfast.operators.preprocessing import FeaturePreparer, FeaturePreparerModel, input_columns
 from holdfast.operators.sampling import draw, stratified_folds
 from holdfast.schemas import DEFAULT_SEED, FEATURE_TABLE, KEY, LABEL
@@ -74,11 +74,12 @@ class ConvergingTrees(Estimator):
 
     def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
         judges = f"{draw(KEY, self.settings.seed, 'convergence')} < {literal(self.settings.validation_share)}"
+        encoded, seen = project(dataset, INPUT_VECTOR, LABEL, _WEIGHT, **{_JUDGES: judges}), Observation()
         # MLlib reads its input several times per fit, and sends the input's plan with each task of each tree level.
-        with brief_checkpoint(project(dataset, INPUT_VECTOR, LABEL, _WEIGHT, **{_JUDGES: judges})) as rows:
-            return self._grow(rows)
+        with brief_checkpoint(observe(encoded, seen, has_both_sides=f"min({_JUDGES}) != max({_JUDGES})")) as rows:
+            return self._grow(rows, seen.get["has_both_sides"])
 
-    def _grow(self, rows: DataFrame) -> GBTClassificationModel:
+    def _grow(self, rows: DataFrame, has_both_sides: bool) -> GBTClassificationModel:
         settings = self.settings
         trees = GBTClassifier(
             featuresCol=INPUT_VECTOR,
@@ -99,8 +100,7 @@ class ConvergingTrees(Estimator):
         if not settings.validation_share:
             return trees.fit(rows)
         # A handful of rows may all fall on one side of the slice. They then serve as both.
-        (sides,) = summarize(rows, sides=f"count(DISTINCT {_JUDGES})").first()
-        sliced = rows if sides == 2 else concat([rows, derive(rows, **{_JUDGES: f"NOT {_JUDGES}"})])
+        sliced = rows if has_both_sides else concat([rows, derive(rows, **{_JUDGES: f"NOT {_JUDGES}"})])
         converged = trees.fit(sliced, {trees.validationIndicatorCol: _JUDGES})
         wanted = max(converged.getNumTrees, min(settings.min_trees, settings.trees))
         return trees.setMaxIter(wanted).fit(rows) if self.refit or wanted > converged.getNumTrees else converged

@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from holdfast import files
 from holdfast.jobs import models
 from holdfast.jobs.features import look_up_keys, write_features
-from holdfast.operators import churn_model, evaluation
+from holdfast.operators import churn_model, evaluation, training
 from holdfast.operators.churn_model import with_probability
 from holdfast.operators.frames import derive, project
 from holdfast.operators.training import TrainingSet, TrainingSettings
@@ -107,6 +107,25 @@ def test_the_trees_read_inputs_that_are_encoded_once_and_not_kept(spark, feature
     assert with_probability(data.rows, model).where("churn_probability BETWEEN 0 AND 1").count() == data.size
 
 
+@pytest.mark.parametrize(
+    ("key", "share", "copies"),
+    [("string(id)", 0.2, 1), ("string(id)", 1e-9, 2), ("string(id)", 1, 2), ("'a'", 0.2, 2), ("string(NULL)", 0.2, 2)],
+)
+def test_a_one_sided_slice_is_noticed_without_a_pass_of_its_own(spark, monkeypatch, key, share, copies):
+    sizes, fit = [], GBTClassifier._fit
+
+    def recorded(trees, rows):
+        sizes.append(rows.count())
+        return fit(trees, rows)
+
+    table = project(spark.range(50), msno=key, is_churn="id % 2", bd="double(id)")
+    data = TrainingSet.of(table, replace(TINY, validation_share=share))
+    monkeypatch.setattr(GBTClassifier, "_fit", recorded)
+    monkeypatch.setattr(training, "summarize", lambda *_, **__: pytest.fail("The encoded rows were read again"))
+    data.fit()
+    assert sizes == [50 * copies, 50]
+
+
 def test_folds_take_turns_when_one_fit_keeps_the_cores_busy(spark, features, monkeypatch):
     threads, fit = set(), TrainingSet.fit
 
