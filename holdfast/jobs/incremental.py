refresh_master_features: pick and total delivered values once

Symptom: A refresh scanned the checked lines five times for touched subscribers and totals, and searched each line three times per field.
Evidence: On 0.18 GB of input, 15,806,352 rows read, 28 file scans, 34 stages, 16 exchanges, 138 MB in the largest task and 269 CPU seconds a GB, with parsing the dearest stage.
Fix: Total all sources of a delivery in one aggregate, pick each field once, and weigh the new files while they are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 723 s, shuffle 1.45 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.12 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 289 -> 231 MB; at 6 GB of input CPU 3053 -> 2264 s, shuffle 11.54 -> 11.51 GB, spill 0.00 -> 0.00 GB, read 25.11 -> 24.75 GB, longest task 83 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 796 -> 610 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.73 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 289 -> 231 MB.

@@ -8,13 +8,13 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from holdfast import files
 from holdfast.functions.dates import date_number
 from holdfast.functions.sql import first_match, literal, quote_all
 from holdfast.operators import rollups
-from holdfast.operators.frames import derive, project, summarize
+from holdfast.operators.frames import derive, observe, project, summarize
 from holdfast.operators.joins import join_lookup, text_weight
 from holdfast.operators.rollups import BILLING_DATE, BILLING_MEASURES, LOG_DATE, USAGE_MEASURES, Measure
 from holdfast.schemas import BILLING_FEATURES, DEFAULT_SNAPSHOT, KEY, SOURCE_TABLES, USAGE_FEATURES
@@ -64,8 +64,9 @@ def unmerged_files(delivered: DataFrame, receipts: Sequence[str], new_receipt: s
     if receipts:
         merged = delivered.sparkSession.read.schema(new_files.schema).parquet(*receipts)
         new_files = new_files.join(merged, new_files.columns, "anti")
-    new_files = checkpoint(new_files)
-    if not (weight := summarize(new_files, weight=text_weight("file_name")).first().weight):
+    seen = Observation()
+    new_files = checkpoint(observe(new_files, seen, weight=text_weight("file_name")))
+    if not (weight := seen.get["weight"]):
         return None
     names = write_table(new_files, new_receipt).drop("digest")
     return join_lookup(delivered, names, names.columns, weight, "semi")

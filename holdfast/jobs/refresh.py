@@ -1,6 +1,7 @@
 """Source tables and their feature table, kept up to date from deliveries of CSV files."""
 
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,7 +12,8 @@ from holdfast import files
 from holdfast.jobs import incremental
 from holdfast.operators import rollups
 from holdfast.operators.features import Histories, advance_features
-from holdfast.operators.frames import concat, derive, project, summarize
+from holdfast.operators.frames import concat, derive, project
+from holdfast.operators.rollups import Measure
 from holdfast.schemas import DEFAULT_SNAPSHOT, FEATURE_TABLE, KEY, SOURCE_TABLES
 from holdfast.session import concurrently
 from holdfast.sources import csv_files
@@ -27,6 +29,32 @@ _EVENTS = {
 _LATE_COUNTS = [count for _, count in _EVENTS.values()]
 
 
+class _Delivery(Histories):
+    """News whose one event table is the accepted lines of all sources.
+
+    One scan and one shuffle then give the touched subscribers, their totals and their late counts.
+    """
+
+    @classmethod
+    def of(cls, checked: DataFrame, members: DataFrame) -> "_Delivery":
+        # A member's line has no date, and touches its subscriber at any snapshot.
+        days = " ".join(f"WHEN '{source}' THEN {date_column}" for source, (date_column, _) in _EVENTS.items())
+        lines = derive(checked.where(f"NOT ({csv_files.IS_REJECTED})"), _day=f"CASE source_name {days} ELSE 0 END")
+        return cls(members, billing_events=lines, user_logs=lines)
+
+    def event_tables(self) -> list[tuple[DataFrame, str, Callable[[date], Sequence[Measure]]]]:
+        return [(self.billing_events, "_day", self._measures)]
+
+    @staticmethod
+    def _measures(snapshot: date) -> list[Measure]:
+        totals = {"billing_events": rollups.BILLING_MEASURES, "user_logs": rollups.listening_measures(snapshot)}
+        return [
+            Measure(name, f"IF(source_name = '{source}', {per_row}, NULL)", combine)
+            for source, (_, count) in _EVENTS.items()
+            for name, per_row, combine in (*totals[source], Measure(count, "1"))
+        ]
+
+
 @dataclass(frozen=True)
 class FeatureStore:
     """A folder with the four source tables, the deliveries that were applied to them, and the features.
@@ -71,15 +99,7 @@ class FeatureStore:
 
         checked = write_table(check_delivery(fresh, ["members", *_EVENTS]), self._path(delivery, "lines"))
         members = incremental.merge_members(_accepted(checked, "members", "line_id"), self._path("members"))
-        touches = [project(_accepted(checked, "members"), KEY)]
-        for name, (date_column, count) in _EVENTS.items():
-            late = rollups.as_of(_accepted(checked, name), date_column, self.snapshot)
-            touches.append(project(late, KEY, **{count: "1"}))
-        touched = summarize(concat(touches), [KEY], **{f"new_{count}": f"count({count})" for count in _LATE_COUNTS})
-        stored = table.read()
-        counted = derive(stored.join(touched, KEY), **{count: f"{count} + new_{count}" for count in _LATE_COUNTS})
-        news = Histories(members, **{name: _accepted(checked, name) for name in _EVENTS})
-        changes = advance_features(project(counted, *stored.columns), news, self.snapshot)
+        changes = advance_features(table.read(), _Delivery.of(checked, members), self.snapshot, only_touched=True)
         table.upsert(changes, snapshot=snapshot, deliveries=[*applied, delivery])
         return self.features()
 

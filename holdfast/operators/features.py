@@ -122,22 +122,33 @@ def build_feature_snapshots(
     return _finish(rows, histories, "snapshot_date", [*cohort.columns, "snapshot_date"])
 
 
-def advance_features(stored: DataFrame, news: Histories, snapshot: date = DEFAULT_SNAPSHOT) -> DataFrame:
+def advance_features(
+    stored: DataFrame, news: Histories, snapshot: date = DEFAULT_SNAPSHOT, only_touched: bool = False
+) -> DataFrame:
     """Count further events into feature rows, without the events that they already hold.
 
     ``news`` has only those further events, and the whole current member table. The rows keep the
     totals that their features come from as extra columns. A plain cohort has no events yet.
+    With ``only_touched``, a subscriber is left out unless each event table of ``news`` has a row for them.
     """
-    derived = [*MEMBER_FEATURES, *(ratio.name for ratio in rollups.RATIOS)]
-    joined, kept = _with_members(stored.drop(*derived), news), list(stored.columns)
+    rows = stored.drop(*MEMBER_FEATURES, *(ratio.name for ratio in rollups.RATIOS))
+    if only_touched:
+        joined = _with_members(_add_events(rows, news, snapshot, "inner"), news)
+    else:
+        joined = _add_events(_with_members(rows, news), news, snapshot, "left")
+    totals = [measure.name for _, _, measures_at in news.event_tables() for measure in measures_at(snapshot)]
+    return _finish(joined, news, literal(snapshot), [*stored.columns, *totals])
+
+
+def _add_events(rows: DataFrame, news: Histories, snapshot: date, how: str) -> DataFrame:
+    joined = rows
     for events, date_column, measures_at in news.event_tables():
         measures = measures_at(snapshot)
-        held = {measure: f"later_{measure.name}" for measure in measures if measure.name in stored.columns}
+        held = {measure: f"later_{measure.name}" for measure in measures if measure.name in rows.columns}
         later = rollups.total(rollups.as_of(events, date_column, snapshot), measures)
-        joined = joined.join(later.withColumnsRenamed({m.name: name for m, name in held.items()}), KEY, "left")
+        joined = joined.join(later.withColumnsRenamed({m.name: name for m, name in held.items()}), KEY, how)
         joined = derive(joined, **{m.name: f"coalesce({m.of_two(m.name, name)}, {m.name})" for m, name in held.items()})
-        kept += [measure.name for measure in measures]
-    return _finish(joined, news, literal(snapshot), kept)
+    return joined
 
 
 def _with_members(cohort: DataFrame, histories: Histories) -> DataFrame:

@@ -74,9 +74,12 @@ def check_lines(lines: DataFrame, names: str, schema: Schema) -> DataFrame:
     ``names`` is SQL for the column names in the line's own header. The reason is ``field_count``, or
     ``bad_value`` with the leftmost such ``column_name``. A column that the schema lacks is an integer.
     """
-    texts = {name: f"get(_fields, int(array_position({names}, {literal(name)})) - 1)" for name in schema}
+    texts = {name: f"_text_{no}" for no, name in enumerate(schema)}
+    picks = {text: f"get(_fields, int(array_position({names}, {literal(n)})) - 1)" for n, text in texts.items()}
     values = {n: f"IF({_fits(text, schema[n])}, try_cast({text} AS {schema[n]}), NULL)" for n, text in texts.items()}
-    typed = derive_once(derive_once(lines, _fields=split_fields("line")), **values)
+    # Picking a field inside each of its tests would repeat the search, in a method too large for the JVM to compile.
+    picked = derive(derive_once(lines, _fields=split_fields("line")), **picks)
+    typed = derive_once(picked, **values).drop(*picks)
 
     # The search for the column at fault is interpreted, so it runs only where some field has found no value.
     filled = " + ".join(f"int({quote(name)} IS NOT NULL)" for name in schema)

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -9,13 +10,13 @@ from holdfast.jobs.refresh import FeatureStore
 from holdfast.operators import rollups
 from holdfast.operators.features import Histories, build_features
 from holdfast.plans.ingestion.queries import merge_member_delivery
-from holdfast.schemas import FEATURE_TABLE, SOURCE_TABLES
+from holdfast.schemas import CAPTURE_TABLES, FEATURE_TABLE, SOURCE_TABLES
 from holdfast.scratch import checkpoint
 from holdfast.sources.deliveries import delivered_rows
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import read_table
 from tests.awkward import awkward_rows
-from tests.support import assert_same_rows, by_key, frame, stopped_before_commit, write_tables
+from tests.support import assert_same_rows, by_key, frame, physical_plan, stopped_before_commit, write_tables
 
 
 def test_upserts_replace_rows_by_key_across_merges(spark, tmp_path):
@@ -122,6 +123,39 @@ def test_a_refresh_equals_a_rebuild_after_stops_and_repeats(spark, tmp_path):
     assert [not each.isEmpty() for each in store.rejected_lines()] == [True, True]
 
 
+def test_one_scan_of_a_delivery_finds_the_touched_subscribers_and_their_totals(spark, tmp_path):
+    # Made up for the test: repeated lines, missing keys and dates, dates after the snapshot, and a bad value.
+    delivered = {
+        "members": ["a,5,30,,7,20170401", ",1,,,,", "stranger,1,,,,"],
+        "billing_events": ["b,3,30,149,149,1,20170210,20170312,0"] * 2 + ["d,3,30,1,1,1,20170301,,0", "d,,,,,,,,"],
+        "user_logs": ["b,20170227,,,,,,,60", "c,20161399,,,,,,,5", ",20170227,,,,,,,1", "d,20170227,x,,,,,,", "", None],
+    }
+    rows = [
+        (no, source, "late.csv", no, line)
+        for source, texts in delivered.items()
+        for no, line in enumerate([",".join(SOURCE_TABLES[source]), *texts], start=1)
+    ]
+    lines, store = frame(spark, CAPTURE_TABLES["csv_lines"], rows), FeatureStore(spark, str(tmp_path / "store"))
+    paid = [{"msno": key, "actual_amount_paid": 100, "transaction_date": 20170101} for key in "ab"]
+    store.create(write_tables(tmp_path, cohort=[(key, 0) for key in [*"abbcd", None]], billing_events=paid))
+
+    with patch.object(KeyedTable, "upsert", autospec=True, side_effect=KeyedTable.upsert) as upsert:
+        refreshed = store.refresh(lines)
+    changes = upsert.call_args.args[1]
+    scans = [node for node in physical_plan(changes).splitlines() if "FileScan" in node and "source_name" in node]
+    assert sorted(row.msno for row in changes.collect()) == list("abbc")
+    shown = refreshed.select("msno", "city", "total_payment", "total_secs_played", "late_billing_rows", "late_log_rows")
+    assert shown.orderBy("msno").collect() == [
+        (None, -1, 0, 0, 0, 0),
+        ("a", 5, 100, 0, 0, 0),
+        *[("b", -1, 398, 60, 2, 1)] * 2,
+        ("c", -1, 0, 5, 0, 1),
+        ("d", -1, 0, 0, 0, 0),
+    ]
+    assert_same_rows(store.refresh(lines.limit(0)), refreshed)
+    assert len(scans) == 1
+
+
 def test_advancing_reads_only_new_rows_and_counts_them_once(spark, small_tables, tmp_path):
     billing, folder, march = read_table(spark, small_tables, "billing_events"), str(tmp_path), date(2017, 3, 31)
     incremental.store_billing(billing, folder, date(2017, 1, 31))

@@ -69,6 +69,12 @@ def test_the_integers_of_a_file_are_cast_once_and_its_faults_found_without_a_loo
     assert "filter(" not in plan
 
 
+def test_each_field_of_a_delivered_line_is_looked_up_once(spark):
+    schema = SOURCE_TABLES["members"]
+    lines = project(spark.range(1), line="string(id)", names="array(string(id))")
+    assert physical_plan(check_lines(lines, "names", schema)).count("array_position(") == len(schema)
+
+
 def test_plain_and_awkward_fields_get_the_same_verdict_in_files_and_deliveries(spark, tmp_path):
     fields = ["", " ", "0", "007", "-1", "+1", " 1 ", "\t1", "1\x01", "-", "--1", "1-", ".", "-.5", "1.", "1.5", "1e3"]
     fields += ["1e999", "9" * 400, str(2**63), str(-(2**63)), "1d", "NaN", "\u0661", "x", '"1"', '""', '"a,""b"', '"']
